@@ -1,0 +1,90 @@
+"""Checks on a finished backtest: does it obey the service's limits, serve the load, and match reality?"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loadledger.functions.clock import MINUTE, bucket_number, utc_date
+from loadledger.functions.metrics import PROVISIONED, SIDES
+from loadledger.operators.scaling_rule import FAST_DECREASE_WAIT, SLOW_DECREASE_WAIT
+
+NEGLIGIBLE_CAPACITY = 1e-6
+
+
+def audit_decreases(estimates: DataFrame) -> DataFrame:
+    """Mark each fall in capacity, whether another lies within the last 15 and 60 rows, and the day's count.
+
+    A fall lies within the previous N rows while fewer than N rows have passed since, so the position
+    of the latest fall replaces both sliding frames.
+    """
+    series = Window.partitionBy("name", "metric_name").orderBy("day", "ts")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy("name", "metric_name", "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    fell = F.coalesce(F.col("estunit") < F.lag("estunit").over(series), F.lit(False))
+
+    def fell_within(rows: int) -> Column:
+        return F.coalesce(F.col("position") - F.col("last_fall") < rows, F.lit(False)).alias(f"recent_fall_{rows}")
+
+    return (
+        estimates.withColumn("day", utc_date("ts"))
+        .withColumns({"fell": fell, "position": F.row_number().over(series)})
+        .withColumn("last_fall", F.max(F.when(F.col("fell"), F.col("position"))).over(earlier))
+        .select(
+            "name",
+            "metric_name",
+            "ts",
+            "estunit",
+            "fell",
+            fell_within(FAST_DECREASE_WAIT),
+            fell_within(SLOW_DECREASE_WAIT),
+            F.count_if("fell").over(same_day).alias("falls_today"),
+        )
+    )
+
+
+def shortfall_episodes(estimates: DataFrame) -> DataFrame:
+    """Runs of consecutive clock minutes in which demand was above the backtested capacity."""
+    rate, capacity = F.col("unitps"), F.col("estunit")
+    position = F.row_number().over(Window.partitionBy("name", "metric_name").orderBy("ts"))
+    return (
+        estimates.where(rate > capacity)
+        .withColumn("episode", bucket_number("ts", MINUTE) - position)
+        .groupBy("name", "metric_name", "episode")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("short_minutes"),
+            F.sum((rate - capacity) * MINUTE).alias("unserved_units"),
+            F.max(F.try_divide(rate, capacity)).alias("peak_ratio"),
+        )
+        .drop("episode")
+    )
+
+
+def configured_policies(settings: DataFrame) -> DataFrame:
+    """``name`` and the fields of a scaling policy, for resources with exactly one valid setting per side."""
+    valid = (F.col("target_utilization") > 0) & (F.col("target_utilization") <= 100) & (F.col("min_capacity") >= 0)
+    values, complete = [], F.lit(True)
+    for side, metric in zip(SIDES, PROVISIONED):
+        own = F.col("metric_name") == metric
+        values.append(F.max(F.when(own, F.col("target_utilization"))).alias(f"{side}_utilization"))
+        values.append(F.max(F.when(own, F.col("min_capacity"))).cast("double").alias(f"{side}_min"))
+        complete &= (F.count_if(own) == 1) & (F.count_if(own & valid) == 1)
+    resources = settings.groupBy(F.col("index_name").alias("name")).agg(*values, complete.alias("complete"))
+    return resources.where("complete").drop("complete")
+
+
+def compare_with_observed(hours: DataFrame) -> DataFrame:
+    """Per resource and side, backtested against real capacity over the hours that have both."""
+    error = F.abs(F.col("est_provisioned_unit") - F.col("provisioned_unit"))
+    return (
+        hours.where(F.col("provisioned_unit").isNotNull())
+        .groupBy("name", "side")
+        .agg(
+            F.count("*").alias("compared_hours"),
+            F.avg("est_provisioned_unit").alias("mean_estimated"),
+            F.avg("provisioned_unit").alias("mean_observed"),
+            F.avg(F.when(error < NEGLIGIBLE_CAPACITY, 0.0).otherwise(error)).alias("mean_abs_error"),
+        )
+    )
