@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, fields
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 SECONDS_PER_DAY = 86_400
 
@@ -83,6 +83,17 @@ class Lookback:
     def start_second(self) -> int:
         return max(self.end_second - self.days * SECONDS_PER_DAY, _FIRST_SECOND)
 
+    @property
+    def whole_hours(self) -> tuple[int, int]:
+        """The start and end second, for work that cuts or fills usage after it has been bucketed."""
+        if self.end.minute or self.end.second:
+            raise ValueError(f"this job needs a look-back that ends on a whole hour, got {self.end}")
+        return self.start_second, self.end_second
+
+    @property
+    def first_date(self) -> date:
+        return (self.end - timedelta(days=self.days)).date()
+
     @property
     def hours(self) -> int:
         return self.days * 24

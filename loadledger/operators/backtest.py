@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,17 +32,12 @@ HOUR_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class Trial:
+class Trial(NamedTuple):
     """A policy to backtest afresh on one window of the usage."""
 
     policy: ScalingPolicy
     lookback: Lookback
 
-    def __post_init__(self) -> None:
-        if self.lookback.end_second % HOUR:
-            raise ValueError("a trial cuts usage that is already bucketed, so it must end on a whole hour")
-
 
 def stack_sides(pairs: DataFrame) -> DataFrame:
     """Backtested pairs as long rows, each side under its own time."""
@@ -72,7 +67,10 @@ def hour_blocks(timeline: Timeline, pairs: Pairs, capacity: np.ndarray) -> Itera
     if not pairs.length:
         return
     for side, (seconds, units, held) in enumerate(zip(pairs.seconds, pairs.units, capacity)):
-        hours, starts, minutes = np.unique(seconds // HOUR * HOUR, return_index=True, return_counts=True)
+        hour_of_minute = seconds // HOUR * HOUR
+        edges = np.flatnonzero(np.concatenate([[True], hour_of_minute[1:] != hour_of_minute[:-1], [True]]))
+        starts, minutes = edges[:-1], edges[1:] - edges[:-1]
+        hours = hour_of_minute[starts]
         short_minutes = np.add.reduceat(units / MINUTE > held, starts, dtype=np.int64)
         consumed, mean_held = np.add.reduceat(units, starts), np.add.reduceat(held, starts) / minutes
         yield side, hours, minutes, short_minutes, consumed, mean_held, timeline.capacity_at(side, hours)
@@ -125,7 +123,7 @@ def backtest_trials(usage: DataFrame, trials: Mapping[int, Trial]) -> DataFrame:
     """Like ``backtest_hours`` for many trials in one shuffle; the column ``trial`` holds their keys."""
     policies_by_window = defaultdict(dict)
     for key, trial in trials.items():
-        policies_by_window[trial.lookback.start_second, trial.lookback.end_second][key] = trial.policy
+        policies_by_window[trial.lookback.whole_hours][key] = trial.policy
 
     def work(timeline: Timeline) -> Iterator[tuple]:
         for window, policies in policies_by_window.items():

@@ -68,6 +68,13 @@ def measure_demand(rate: np.ndarray, starts_day: np.ndarray, earlier_rate: np.nd
     return Demand(rate, low, high, _moving_max(past, FALL_WINDOW), starts_day)
 
 
+def _eventful_minutes(wants_minimum: np.ndarray, starts_day: np.ndarray) -> np.ndarray:
+    """The minutes in which the state can change. Two slow waits into a lull, both sides are at their minimum."""
+    minute = np.arange(len(starts_day))
+    last_busy = np.maximum.accumulate(np.where(wants_minimum.all(axis=0), -1, minute))
+    return np.flatnonzero((minute - last_busy <= 2 * SLOW_DECREASE_WAIT) | starts_day)
+
+
 def hold_capacity(
     demand: Demand, policy: ScalingPolicy, state: ScalingState = ScalingState()
 ) -> tuple[np.ndarray, ScalingState]:
@@ -91,8 +98,9 @@ def hold_capacity(
     lowered = np.maximum(needed(demand.trailing_peak), minimum)
 
     reads, writes = [], []
-    inputs = zip(demand.starts_day.tolist(), *trigger.tolist(), *lowered.tolist())
-    for step, (starts_day, read_trigger, write_trigger, read_lowered, write_lowered) in enumerate(inputs, first):
+    visited = _eventful_minutes(lowered == minimum, demand.starts_day)
+    columns = (visited + first, demand.starts_day[visited], *trigger[:, visited], *lowered[:, visited])
+    for step, starts_day, read_trigger, write_trigger, read_lowered, write_lowered in zip(*(c.tolist() for c in columns)):
         if starts_day:
             fast_decreases = 0
         if read_trigger >= read:
@@ -118,4 +126,4 @@ def hold_capacity(
         writes.append(write)
 
     after = ScalingState(first + minutes, read, write, read_fell_at, write_fell_at, fast_decreases, write_has_turn)
-    return np.array([reads, writes]), after
+    return np.array([reads, writes]).repeat(np.diff(visited, append=minutes), axis=1), after

@@ -56,15 +56,15 @@ class Timeline(NamedTuple):
         rows = np.array([reads[: len(writes)], writes[: len(reads)]])
         return Pairs(self.seconds[rows], np.take_along_axis(self.units, rows, axis=1))
 
-    def paired_by_clock(self) -> Pairs:
-        """Every minute from the first used hour to the last, with no load where there is no sample."""
+    def paired_by_clock(self, span: tuple[int, int] | None = None) -> Pairs:
+        """Every minute of ``span``, or from the first used hour to the last; no sample means no load."""
         used = ~np.isnan(self.units).all(axis=0)
         seconds = self.seconds[used]
-        if not len(seconds):
-            return self.paired_by_position()
-        grid = np.arange(seconds[0] // HOUR * HOUR, (seconds[-1] // HOUR + 1) * HOUR, MINUTE)
+        if span is None:
+            span = (seconds[0] // HOUR * HOUR, (seconds[-1] // HOUR + 1) * HOUR) if len(seconds) else (0, 0)
+        grid = np.arange(*span, MINUTE)
         units = np.zeros((2, len(grid)))
-        units[:, (seconds - grid[0]) // MINUTE] = np.fmax(self.units[:, used], 0)
+        units[:, (seconds - span[0]) // MINUTE] = np.fmax(self.units[:, used], 0)
         return Pairs(np.array([grid, grid]), units)
 
     def capacity_at(self, side: int, hour_starts: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.config import Lookback, RateCard
-from loadledger.functions.clock import DAY, bucket_number, instant, utc_date
+from loadledger.functions.clock import DAY, bucket_number
 from loadledger.functions.metrics import CONSUMED, side_of_metric
 from loadledger.functions.names import base_table
 from loadledger.functions.numbers import array_total, nearly_equal, or_zero
@@ -91,7 +91,7 @@ def level_segments(samples: DataFrame, lookback: Lookback, min_days: int, min_ra
     for _ in range(lookback.days // min_days - 1):
         segments = segments.withColumn("errors", cut_errors).withColumn("cut", best_cut)
         segments = segments.select("base_table_name", pieces)
-    first_date = F.date_add(utc_date(instant(lookback.start_second)), F.col("first_day"))
+    first_date = F.date_add(F.lit(lookback.first_date), F.col("first_day"))
     return segments.select(
         "base_table_name",
         first_date.alias("first_date"),

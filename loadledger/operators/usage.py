@@ -19,7 +19,6 @@ from loadledger.config import Lookback
 from loadledger.functions.clock import HOUR, MINUTE, floor_time, within
 from loadledger.functions.metrics import CONSUMED, PROVISIONED, SIDES, MetricFamily, is_usable, side_of_metric, unit_of
 from loadledger.functions.names import belongs_to
-from loadledger.functions.numbers import or_zero
 
 UNIT_COLUMNS = ("read_units", "write_units")
 CAPACITY_COLUMNS = ("read_capacity", "write_capacity")
@@ -98,9 +97,15 @@ def dense_curves(consumed: DataFrame, keys: Sequence[Column | str], slot: Column
     """Per key, the array ``curve`` of ``unit`` summed in each ``slot`` from 0 to ``length - 1``; 0 where idle."""
     slots = consumed.groupBy(*keys, slot.cast("int").alias("slot")).agg(F.sum("unit").alias("units"))
     key_names = slots.columns[: len(keys)]
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "units"))).alias("by_slot")
-    curve = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda at: or_zero(F.try_element_at("by_slot", at)))
-    return slots.groupBy(*key_names).agg(by_slot).select(*key_names, curve.alias("curve"))
+    sparse = slots.groupBy(*key_names).agg(F.sort_array(F.collect_list(F.struct("slot", "units"))).alias("used"))
+
+    def gap_then_units(used: Column, previous_slot: Column) -> Column:
+        idle_slots = F.coalesce(used["slot"], F.lit(length)) - previous_slot - 1
+        return F.array_append(F.array_repeat(F.lit(0.0), idle_slots), used["units"])
+
+    # The second list is one longer, so the last pair adds the idle tail and a null that is cut off.
+    padded = F.flatten(F.zip_with("used", F.array_prepend("used.slot", -1), gap_then_units))
+    return sparse.select(*key_names, F.slice(padded, 1, length).alias("curve"))
 
 
 def bucket_usage(points: DataFrame, lookback: Lookback | None = None) -> DataFrame:

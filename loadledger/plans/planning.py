@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadledger.config import DEFAULTS, Analysis
+from loadledger.config import DEFAULTS, Analysis, RateCard
 from loadledger.functions.metrics import PROVISIONED
+from loadledger.operators.joint_plan import plan_jointly
 from loadledger.operators.mode_schedule import schedule_modes
 from loadledger.operators.sizing import plan_reservations, schedule_capacity, size_fixed_capacity
 from loadledger.plans.fleet import Fleet
+from loadledger.sources.workspace import checkpoint
 
 
 def fixed_capacity_sizing(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
@@ -32,3 +37,30 @@ def optimal_mode_schedule(
 ) -> DataFrame:
     """The cheapest way for each table to switch billing modes hour by hour, given a wait between switches."""
     return schedule_modes(Fleet(spark, data_dir, analysis).priced_hours(), analysis.lookback, wait_hours)
+
+
+def joint_fleet_plan(
+    spark: SparkSession,
+    data_dir: str,
+    analysis: Analysis = DEFAULTS,
+    plan_name: str | None = None,
+    budget: float = 0.005,
+) -> DataFrame:
+    """Modes, scaling policies and reservations for a low bill with at most ``budget`` of used minutes throttled.
+
+    Prices are those of ``plan_name``; by default, of the price list with the deepest reservation
+    discount; without any list, the rates of ``analysis`` with no discount.
+    """
+    fleet = Fleet(spark, data_dir, analysis)
+    discount = F.when(F.col("reserved_discount_pct").between(1, 99), F.col("reserved_discount_pct")).otherwise(0)
+    plans = fleet.table("price_plans").withColumn("discount", discount)
+    if plan_name is not None:
+        plans = plans.where(F.col("plan_name") == plan_name)
+    plan = plans.orderBy(F.desc("discount"), "plan_name").first()
+    if plan:
+        rates = RateCard(plan.read_unit_hour, plan.write_unit_hour, plan.read_per_million, plan.write_per_million)
+        analysis = replace(analysis, rates=rates)
+    elif plan_name is not None:
+        raise ValueError(f"there is no price list called {plan_name!r}")
+    planned = plan_jointly(fleet.usage(), checkpoint(fleet.settings()), analysis, plan.discount if plan else 0, budget)
+    return planned.withColumn("plan_name", F.lit(plan.plan_name if plan else None).cast("string"))

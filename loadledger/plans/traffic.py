@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.config import DEFAULTS, Analysis, Lookback
-from loadledger.operators import approximate, profiles, trends
+from loadledger.operators import approximate, correlation, profiles, trends
 from loadledger.operators.series import trailing_windows
 from loadledger.operators.usage import series_minutes
 from loadledger.plans.fleet import Fleet
@@ -54,6 +54,13 @@ def load_level_shifts(
     return trends.level_segments(read_samples(spark, data_dir), lookback, min_days, min_ratio)
 
 
+def correlated_load_groups(
+    spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULTS.lookback, threshold: float = 0.8
+) -> DataFrame:
+    """Groups of tables whose traffic rises and falls together, so their capacity can be reviewed together."""
+    return correlation.correlated_groups(read_samples(spark, data_dir), lookback, threshold)
+
+
 def approx_load_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rate percentiles of each series, answered from stored daily digests that combine over any range of days."""
     digests = approximate.daily_digests(read_samples(spark, data_dir))

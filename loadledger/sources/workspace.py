@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,12 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
     clustered.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' caches for a block of actions. Their lineage stays, and no files do."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
