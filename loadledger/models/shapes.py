@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ def learn_centres(shapes: DataFrame, clusters: int) -> Centres:
         return []
     # The seeded draw of first centres depends on the layout, so that is made a function of the data alone.
     laid_out = shapes.repartition(count // _SHAPES_PER_TASK + 1, "name").sortWithinPartitions("name")
-    model = KMeans(k=clusters, featuresCol="day_shape", seed=_SEED, maxIter=100, tol=1e-4).fit(laid_out)
+    vectors = laid_out.select(array_to_vector("day_shape").alias("features"))
+    model = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=1e-4).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -10,10 +10,14 @@ from loadledger.functions.metrics import CONSUMED, PROVISIONED
 from loadledger.functions.names import name_from_dimensions
 
 
+def in_namespace(metric_catalog: DataFrame, namespace: str) -> DataFrame:
+    return metric_catalog.where(F.col("metric_namespace") == namespace)
+
+
 def listed_series(metric_catalog: DataFrame, namespace: str) -> DataFrame:
     """``name`` and ``metric_name`` of the catalog entries in a namespace that name a resource."""
     return (
-        metric_catalog.where(F.col("metric_namespace") == namespace)
+        in_namespace(metric_catalog, namespace)
         .select(name_from_dimensions("dimensions").alias("name"), "metric_name")
         .where(F.col("name").isNotNull())
     )
