@@ -69,6 +69,8 @@ class Timeline(NamedTuple):
 
     def capacity_at(self, side: int, hour_starts: np.ndarray) -> np.ndarray:
         """The capacity really held in these hours; NaN where there is no reading."""
+        if not len(self.seconds):
+            return np.full(len(hour_starts), np.nan)
         rows = np.minimum(np.searchsorted(self.seconds, hour_starts), len(self.seconds) - 1)
         return np.where(self.seconds[rows] == hour_starts, self.capacity[side, rows], np.nan)
 
