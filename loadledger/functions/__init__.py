@@ -1 +1,4 @@
-"""Column expressions. All are Spark built-ins and none depends on the session's time zone."""
+"""Column expressions. All are Spark built-ins and none depends on the session's time zone.
+
+Fixed expressions are written as SQL text, which takes one call into the JVM rather than hundreds.
+"""

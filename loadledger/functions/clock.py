@@ -16,7 +16,7 @@ DAY = SECONDS_PER_DAY
 
 def instant(epoch_second: int) -> Column:
     """A timestamp literal."""
-    return F.timestamp_seconds(F.lit(epoch_second))
+    return F.expr(f"timestamp_seconds({epoch_second:d})")
 
 
 def midnight_after(day: date) -> Column:
@@ -24,37 +24,37 @@ def midnight_after(day: date) -> Column:
     return instant(Lookback.until(day).end_second + DAY)
 
 
-def floor_time(ts: Column | str, seconds: Column | int) -> Column:
-    """The start of the bucket that holds ``ts``; buckets are aligned to UTC midnight."""
-    second = F.unix_seconds(ts)
-    return F.timestamp_seconds(second - F.pmod(second, F.lit(seconds)))
+def floor_time(ts: str, seconds: int | str) -> Column:
+    """The start of the bucket that holds ``ts``. Buckets are aligned to UTC midnight; a column may give their length."""
+    return F.expr(f"timestamp_seconds(unix_seconds({ts}) - pmod(unix_seconds({ts}), {seconds}))")
 
 
-def bucket_number(ts: Column | str, seconds: int, origin: int = 0) -> Column:
+def bucket_number(ts: str, seconds: int, origin: int = 0) -> Column:
     """How many whole buckets lie between the epoch second ``origin`` and ``ts``."""
-    return F.floor((F.unix_seconds(ts) - origin) / seconds)
+    return F.expr(f"floor((unix_seconds({ts}) - ({origin:d})) / {seconds:d})")
 
 
 def shift_time(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + seconds * 1_000_000)
 
 
-def utc_date(ts: Column | str) -> Column:
+def utc_date(ts: str) -> Column:
     return F.date_from_unix_date(bucket_number(ts, DAY).cast("int"))
 
 
-def hour_of_day(ts: Column | str) -> Column:
+def hour_of_day(ts: str) -> Column:
     return F.pmod(bucket_number(ts, HOUR), F.lit(24))
 
 
-def iso_weekday(ts: Column | str) -> Column:
+def iso_weekday(ts: str) -> Column:
     """Monday is 1 and Sunday is 7."""
     return (F.weekday(utc_date(ts)) + 1).cast("long")
 
 
 def within(ts: str, lookback: Lookback) -> Column:
     """A plain range test, so that it reaches the file scan."""
-    return (F.col(ts) >= instant(lookback.start_second)) & (F.col(ts) < instant(lookback.end_second))
+    start, end = lookback.start_second, lookback.end_second
+    return F.expr(f"{ts} >= timestamp_seconds({start}) AND {ts} < timestamp_seconds({end})")
 
 
 def days_covered(first: Column | str, last: Column | str) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -16,6 +15,13 @@ SIDES = (READ, WRITE)
 
 LATE_AFTER_SECONDS = HOUR
 
+# Spark orders NaN above infinity, so NaN fails this test too.
+_VALID_UNIT = "unit IS NOT NULL AND unit >= 0 AND unit < double('Infinity')"
+
+
+def _metric_in(*metric_names: str) -> str:
+    return f"metric_name IN ({', '.join(map(repr, metric_names))})"
+
 
 class MetricFamily(NamedTuple):
     """The read and the write metric that measure the same thing."""
@@ -25,11 +31,11 @@ class MetricFamily(NamedTuple):
 
     def matches(self) -> Column:
         """Whether the row's ``metric_name`` is one of the two."""
-        return F.col("metric_name").isin(*self)
+        return F.expr(_metric_in(*self))
 
     def of_side(self) -> Column:
         """The metric that belongs to the row's ``side``."""
-        return by_side(F.lit(self.read), F.lit(self.write)).alias("metric_name")
+        return F.expr(f"if(side = {READ!r}, {self.read!r}, {self.write!r}) AS metric_name")
 
 
 # Metric names as the monitoring service publishes them.
@@ -38,31 +44,33 @@ PROVISIONED = MetricFamily("ProvisionedReadCapacityUnits", "ProvisionedWriteCapa
 THROTTLED = MetricFamily("ReadThrottleEvents", "WriteThrottleEvents")
 
 
+def in_families(*families: MetricFamily) -> Column:
+    return F.expr(_metric_in(*(metric for family in families for metric in family)))
+
+
 def by_side(read: Column | float, write: Column | float) -> Column:
     """Choose between two values by the row's ``side``."""
-    return F.when(F.col("side") == READ, read).otherwise(write)
+    return F.when(F.expr(f"side = {READ!r}"), read).otherwise(write)
 
 
 def side_of_metric() -> Column:
     """The ``side`` of a row whose ``metric_name`` belongs to one of the three families."""
-    is_read = F.col("metric_name").isin(CONSUMED.read, PROVISIONED.read, THROTTLED.read)
-    return F.when(is_read, READ).otherwise(WRITE).alias("side")
+    return F.expr(f"if({_metric_in(CONSUMED.read, PROVISIONED.read, THROTTLED.read)}, {READ!r}, {WRITE!r}) AS side")
 
 
 def unit_of(*metric_names: str) -> Column:
     """The row's ``unit`` if it is of one of these metrics, else null; for conditional aggregates."""
-    return F.when(F.col("metric_name").isin(*metric_names), F.col("unit"))
+    return F.expr(f"if({_metric_in(*metric_names)}, unit, NULL)")
 
 
 def has_valid_unit() -> Column:
-    """``unit`` is finite and not negative. Spark orders NaN above infinity, so NaN fails too."""
-    unit = F.col("unit")
-    return unit.isNotNull() & (unit >= 0) & (unit < math.inf)
+    """``unit`` is finite and not negative."""
+    return F.expr(_VALID_UNIT)
 
 
 def is_usable() -> Column:
     """The sample has a resource, a metric, a time and a valid unit."""
-    return F.col("name").isNotNull() & F.col("metric_name").isNotNull() & F.col("ts").isNotNull() & has_valid_unit()
+    return F.expr(f"name IS NOT NULL AND metric_name IS NOT NULL AND ts IS NOT NULL AND {_VALID_UNIT}")
 
 
 def rejection_reason() -> Column:

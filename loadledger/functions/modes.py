@@ -19,11 +19,18 @@ NOT_OPTIMIZED = "Not Optimized"
 
 COSTS = ("est_provisioned_cost", "current_provisioned_cost", "ondemand_cost")
 
+_IS_FOLLOWED = "current_mode = recommended_mode"
+_CURRENT_COST = f"if(current_mode = {PROVISIONED_MODE!r}, current_provisioned_cost, ondemand_cost)"
+_RECOMMENDED_COST = f"""CASE
+    WHEN recommended_mode = {ONDEMAND_MODE!r} THEN ondemand_cost
+    WHEN {_IS_FOLLOWED} THEN current_provisioned_cost
+    ELSE est_provisioned_cost END"""
+
 
 def throughput_mode() -> Column:
     """The mode of a table description. Tables that predate pay-per-request state none and are provisioned."""
-    on_demand = F.col("billing_mode_summary.billing_mode") == PAY_PER_REQUEST
-    return F.when(on_demand, ONDEMAND_MODE).otherwise(PROVISIONED_MODE).alias("throughput_mode")
+    on_demand = f"billing_mode_summary.billing_mode = {PAY_PER_REQUEST!r}"
+    return F.expr(f"if({on_demand}, {ONDEMAND_MODE!r}, {PROVISIONED_MODE!r}) AS throughput_mode")
 
 
 def mode_or_ondemand(*modes: Column | str) -> Column:
@@ -33,36 +40,28 @@ def mode_or_ondemand(*modes: Column | str) -> Column:
 
 def recommended_mode(retune_threshold: float) -> Column:
     """Re-tune when that is cheapest by a margin; else stay provisioned if either way of it beats on-demand."""
-    estimated, held, on_demand = map(F.col, COSTS)
-    worth_retuning = F.try_divide(held - estimated, held) > retune_threshold
-    estimate_wins = estimated < on_demand
-    held_wins = (held != 0) & (held < on_demand)
+    retuning_saves = F.expr("try_divide(current_provisioned_cost - est_provisioned_cost, current_provisioned_cost)")
+    estimate_wins = F.expr("est_provisioned_cost < ondemand_cost")
+    held_wins = F.expr("current_provisioned_cost <> 0 AND current_provisioned_cost < ondemand_cost")
     return (
-        F.when(estimate_wins & worth_retuning, RETUNE_MODE)
+        F.when(estimate_wins & (retuning_saves > retune_threshold), RETUNE_MODE)
         .when(estimate_wins | held_wins, PROVISIONED_MODE)
         .otherwise(ONDEMAND_MODE)
     )
 
 
-def _advice_is_followed() -> Column:
-    return F.col("current_mode") == F.col("recommended_mode")
-
-
 def status() -> Column:
-    return F.when(_advice_is_followed(), OPTIMIZED).otherwise(NOT_OPTIMIZED)
+    return F.expr(f"if({_IS_FOLLOWED}, {OPTIMIZED!r}, {NOT_OPTIMIZED!r})")
 
 
 def current_cost() -> Column:
     """What the period cost under ``current_mode``."""
-    _, held, on_demand = map(F.col, COSTS)
-    return F.when(F.col("current_mode") == PROVISIONED_MODE, held).otherwise(on_demand)
+    return F.expr(_CURRENT_COST)
 
 
 def recommended_cost() -> Column:
     """What the period would have cost under ``recommended_mode``."""
-    estimated, held, on_demand = map(F.col, COSTS)
-    to_ondemand = F.col("recommended_mode") == ONDEMAND_MODE
-    return F.when(to_ondemand, on_demand).when(_advice_is_followed(), held).otherwise(estimated)
+    return F.expr(_RECOMMENDED_COST)
 
 
 def savings_fraction() -> Column:
@@ -71,6 +70,6 @@ def savings_fraction() -> Column:
     Null when nothing changes, when nothing is paid now, and when an on-demand resource is told to
     re-tune capacity that it no longer holds.
     """
-    stale_retune = (F.col("current_mode") == ONDEMAND_MODE) & (F.col("recommended_mode") == RETUNE_MODE)
-    saving = F.try_divide(current_cost() - recommended_cost(), current_cost())
-    return F.when(~_advice_is_followed() & ~stale_retune, saving)
+    stale_retune = f"current_mode = {ONDEMAND_MODE!r} AND recommended_mode = {RETUNE_MODE!r}"
+    saving = f"try_divide({_CURRENT_COST} - {_RECOMMENDED_COST}, {_CURRENT_COST})"
+    return F.expr(f"if({_IS_FOLLOWED} OR {stale_retune}, NULL, {saving})")

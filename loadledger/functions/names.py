@@ -15,16 +15,13 @@ READ_DIMENSION = "ReadCapacityUnits"
 WRITE_DIMENSION = "WriteCapacityUnits"
 
 
-def name_from_dimensions(dimensions: Column | str) -> Column:
+def name_from_dimensions(dimensions: str) -> Column:
     """``table`` or ``table:index`` from a metric's dimensions in any order; null if none has a value."""
-
-    def values(of_table: bool) -> Column:
-        def wanted(dimension: Column) -> Column:
-            return dimension.dim_value.isNotNull() & (dimension.dim_name.eqNullSafe(TABLE_DIMENSION) == of_table)
-
-        return F.filter(dimensions, wanted).dim_value
-
-    parts = F.concat(values(of_table=True), values(of_table=False))
+    parts = F.expr(
+        f"""array_compact(concat(
+            filter({dimensions}, one -> one.dim_name <=> {TABLE_DIMENSION!r}).dim_value,
+            filter({dimensions}, one -> NOT one.dim_name <=> {TABLE_DIMENSION!r}).dim_value))"""
+    )
     return F.when(F.size(parts) > 0, F.array_join(F.slice(parts, 1, 2), SEPARATOR))
 
 

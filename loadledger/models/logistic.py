@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.numbers import total
 from loadledger.operators.joins import literal_table
+from loadledger.sources.workspace import cached
 
 INTERCEPT = "intercept"
 RIDGE = 1e-4
@@ -25,7 +26,7 @@ Weights = Mapping[str, float]
 
 
 def fit(cases: DataFrame, features: Sequence[str], label: str) -> Weights:
-    """Fit the chance of the boolean ``label``. ``cases`` is read once per iteration, so checkpoint it first.
+    """Fit the chance of the boolean ``label``.
 
     Half a case of each outcome serves as a prior, so the fit exists with one outcome or no cases too.
     """
@@ -33,8 +34,9 @@ def fit(cases: DataFrame, features: Sequence[str], label: str) -> Weights:
     prior = cases.sparkSession.range(0, 2, 1, 1).select(
         F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(0.5)
     )
-    training = observed.union(prior).toDF("values", "label", "weight").withColumn("features", array_to_vector("values"))
-    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, weightCol="weight", tol=1e-3).fit(training)
+    rows = observed.union(prior).toDF("features", "label", "weight").withColumn("features", array_to_vector("features"))
+    with cached(rows) as training:
+        model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, weightCol="weight", tol=1e-3).fit(training)
     fitted = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
     return {feature: float(f"{weight:.{_WEIGHT_DECIMALS}f}") for feature, weight in fitted.items()}
 

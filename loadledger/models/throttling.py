@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.functions.clock import HOUR, MINUTE, bucket_number, floor_time
+from loadledger.functions.clock import HOUR, MINUTE, bucket_number, floor_time, hour_of_day
 from loadledger.functions.metrics import CONSUMED, PROVISIONED, THROTTLED, side_of_metric, unit_of
 from loadledger.functions.numbers import or_zero, total
 from loadledger.operators.usage import usable_samples
@@ -36,6 +36,7 @@ def throttling_cases(samples: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "hour": bucket_number("hour_start", HOUR),
+                "hour_of_day": hour_of_day("hour_start"),
                 "hit": F.col("throttled").cast("double"),
                 "active": (F.col("units") > 0).cast("double"),
                 "utilization": _squashed_utilization(F.col("units"), HOUR),
@@ -44,22 +45,18 @@ def throttling_cases(samples: DataFrame) -> DataFrame:
         )
     )
 
+    # Only running frames and lags: Spark recomputes a sliding frame for every row.
     series = Window.partitionBy("name", "side").orderBy("hour")
-    ever = series.rangeBetween(Window.unboundedPreceding, -1)
-    same_time = Window.partitionBy("name", "side", F.pmod("hour", F.lit(24))).orderBy("hour")
-    frames = {
-        "last_hour": series.rangeBetween(-1, -1),
-        "last_6_hours": series.rangeBetween(-6, -1),
-        "last_day": series.rangeBetween(-24, -1),
-        "same_time": same_time.rangeBetween(Window.unboundedPreceding, -1),
-    }
-    features = {
-        f"{measure}_{label}": or_zero(F.avg(measure).over(frame))
-        for measure in ("hit", "active", "utilization")
-        for label, frame in frames.items()
-    }
-    for measure in ("closing_hit", "closing_utilization"):
-        features[f"{measure}_last_hour"] = or_zero(F.max(measure).over(frames["last_hour"]))
-    features["log_hit_rate"] = F.log((or_zero(F.sum("hit").over(ever)) + 0.1) / (F.count("*").over(ever) + 5))
+    same_time = Window.partitionBy("name", "side", "hour_of_day").orderBy("hour")
+    ever, ever_at_same_time = (window.rowsBetween(Window.unboundedPreceding, -1) for window in (series, same_time))
+    follows_on = F.lag("hour").over(series) == F.col("hour") - 1
+    features = {"log_hit_rate": F.log((or_zero(F.sum("hit").over(ever)) + 0.1) / (F.count("*").over(ever) + 5))}
+    for measure in ("hit", "active", "utilization", "closing_hit", "closing_utilization"):
+        features[f"{measure}_last_hour"] = F.when(follows_on, F.lag(measure).over(series)).otherwise(0.0)
+    for measure in ("hit", "active", "utilization"):
+        features[f"{measure}_at_same_time"] = or_zero(F.avg(measure).over(ever_at_same_time))
+    features["active_so_far"] = or_zero(F.avg("active").over(ever))
+    last_hit = F.max(F.when(F.col("throttled"), F.col("hour"))).over(ever)
+    features["hit_recency"] = or_zero(1 / F.sqrt(F.col("hour") - last_hit))
     featured = hours.select(*CASE_COLUMNS, "capacity", *(value.alias(name) for name, value in features.items()))
     return featured.where(F.col("capacity").isNotNull()).drop("capacity")

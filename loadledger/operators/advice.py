@@ -133,9 +133,8 @@ def advice_of_runs(usage: DataFrame, run_dates: Iterable[date], analysis: Analys
     """The advice that a run at the start of each ``run_date`` would have given."""
     windows = (Lookback.until(day, analysis.lookback.days) for day in run_dates)
     trials = {window.end_second: Trial(analysis.policy, window) for window in windows}
-    return advice_of_trials(usage, trials, analysis).select(
-        utc_date(F.timestamp_seconds("trial")).alias("run_date"), *ADVICE_KEY, *COSTS, "recommended_mode"
-    )
+    runs = advice_of_trials(usage, trials, analysis).withColumn("run_end", F.timestamp_seconds("trial"))
+    return runs.select(utc_date("run_end").alias("run_date"), *ADVICE_KEY, *COSTS, "recommended_mode")
 
 
 def with_flips(history: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def active_resources(samples: DataFrame) -> DataFrame:
     )
 
 
-def heavy_resources(samples: DataFrame, percent: float, shards: int = 256) -> DataFrame:
+def heavy_resources(samples: DataFrame, percent: float, shards: int = 4_096) -> DataFrame:
     """The resources with at least ``percent`` of a day's units of one side.
 
     A resource that heavy for the day is at least as heavy within its hash shard, so each shard passes

@@ -12,7 +12,7 @@ from loadledger.functions.numbers import or_zero, total
 from loadledger.operators.scaling_rule import FAST_DECREASES_PER_DAY
 from loadledger.operators.sequences import with_previous
 from loadledger.operators.settings import TARGET_KEY
-from loadledger.operators.usage import bucket_usage, split_sides, usable_samples
+from loadledger.operators.usage import bucket_usage, split_sides, unit_sums, usable_samples
 
 READING_VALID_SECONDS = 2 * HOUR
 
@@ -51,21 +51,23 @@ def minutes_over_capacity(samples: DataFrame) -> DataFrame:
     """
     minute = floor_time("ts", MINUTE)
     filed_under = F.when(PROVISIONED.matches() & (F.col("ts") > minute), shift_time(minute, MINUTE)).otherwise(minute)
-    reading = F.when(PROVISIONED.matches(), F.struct(F.col("ts").alias("capacity_ts"), F.col("unit").alias("capacity")))
+    reading = F.struct(F.col("ts").alias("capacity_ts"), F.col("unit").alias("capacity"))
+    so_far = Window.partitionBy("name").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    aggregates, carried_forward = unit_sums(), {}
+    for side, provisioned, throttled in zip(SIDES, PROVISIONED, THROTTLED):
+        aggregates.append(total(unit_of(throttled)).alias(f"{side}_throttle_events"))
+        aggregates.append(F.max(F.when(F.col("metric_name") == provisioned, reading)).alias(f"{side}_reading"))
+        carried_forward[f"{side}_reading"] = F.last(f"{side}_reading", ignorenulls=True).over(so_far)
     minutes = (
         usable_samples(samples, CONSUMED, PROVISIONED, THROTTLED)
-        .groupBy("name", side_of_metric(), filed_under.alias("ts"))
-        .agg(
-            F.sum(unit_of(*CONSUMED)).alias("units"),
-            total(unit_of(*THROTTLED)).alias("throttle_events"),
-            F.max(reading).alias("reading"),
-        )
+        .groupBy(filed_under.alias("ts"), "name")
+        .agg(*aggregates)
+        .withColumns(carried_forward)
     )
-    so_far = Window.partitionBy("name", "side").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     limit = F.col("reading.capacity") * MINUTE
     is_fresh = F.col("reading.capacity_ts") >= shift_time("ts", -READING_VALID_SECONDS)
     return (
-        minutes.withColumn("reading", F.last("reading", ignorenulls=True).over(so_far))
+        split_sides(minutes, "units", "throttle_events", "reading")
         .where(is_fresh & (limit > 0) & (F.col("units") > limit))
         .select(
             "name",

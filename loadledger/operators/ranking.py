@@ -13,7 +13,7 @@ from loadledger.sources.workspace import checkpoint
 
 
 def with_global_rank(rows: DataFrame, order: Sequence[Column | str], weight: str | None = None) -> DataFrame:
-    """Add ``rank``, counted from 1 in ``order``, which must leave no ties.
+    """Add ``rank``, counted from 1 in ``order``, which must leave no ties and be the same if recomputed.
 
     With a ``weight`` column, also add its sum over the rows ranked earlier (``weight_before``) and
     over all rows (``total_weight``). Rows are cut into ranges and ranked within them; only one

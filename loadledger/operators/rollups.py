@@ -27,7 +27,7 @@ def rollup_tiers(samples: DataFrame) -> DataFrame:
             F.max("units").alias("max_minute_units"),
         )
     )
-    bucket_start = floor_time("ts", F.col("period_seconds")).alias("bucket_start")
+    bucket_start = floor_time("ts", "period_seconds").alias("bucket_start")
     return (
         finest.withColumn("period_seconds", F.explode(F.lit(list(TIER_SECONDS)).cast("array<long>")))
         .groupBy("name", CONSUMED.of_side(), "period_seconds", bucket_start)

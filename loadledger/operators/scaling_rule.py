@@ -27,13 +27,17 @@ FAST_DECREASES_PER_DAY = 4
 
 
 class Demand(NamedTuple):
-    """What the rule looks at in each minute. It does not depend on the policy."""
+    """The rate of each minute, and what the rule sees during each *run* of minutes that look alike to it.
+
+    It does not depend on the policy. An idle stretch of any length is a single run.
+    """
 
     rate: np.ndarray
+    run_starts: np.ndarray
+    starts_day: np.ndarray
     recent_low: np.ndarray
     recent_high: np.ndarray
     trailing_peak: np.ndarray
-    starts_day: np.ndarray
 
 
 class ScalingState(NamedTuple):
@@ -58,29 +62,32 @@ def _moving_max(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def measure_demand(rate: np.ndarray, starts_day: np.ndarray, earlier_rate: np.ndarray | None = None) -> Demand:
-    """Trailing windows over ``rate``, continuing from ``earlier_rate`` when a series is resumed."""
-    lead_in = np.full((2, FALL_WINDOW), -np.inf)
-    if earlier_rate is not None:
-        lead_in = np.hstack([lead_in, earlier_rate])[:, -FALL_WINDOW:]
-    past = np.hstack([lead_in, rate])[:, :-1]
+    """Trailing windows over ``rate``. A resumed series passes its last ``FALL_WINDOW`` rates as ``earlier_rate``."""
+    earlier_rate = rate[:, :0] if earlier_rate is None else earlier_rate
+    seen = earlier_rate.shape[1]
+    past = np.concatenate([np.full((2, FALL_WINDOW - seen), -np.inf), earlier_rate, rate], axis=1)[:, :-1]
     recent = past[:, FALL_WINDOW - RISE_WINDOW :]
     low, high = -_moving_max(-recent, RISE_WINDOW), _moving_max(recent, RISE_WINDOW)
-    return Demand(rate, low, high, _moving_max(past, FALL_WINDOW), starts_day)
+    low[:, : max(WARM_UP_MINUTES - seen, 0)] = -np.inf
+    windows = np.concatenate([low, high, _moving_max(past, FALL_WINDOW)])
+
+    starts_run = starts_day.copy()
+    starts_run[:1] = True
+    starts_run[1:] |= (windows[:, 1:] != windows[:, :-1]).any(axis=0)
+    (runs,) = starts_run.nonzero()
+    return Demand(rate, runs, starts_day[runs], *windows.take(runs, axis=1).reshape(3, 2, -1))
 
 
-def _eventful_minutes(wants_minimum: np.ndarray, starts_day: np.ndarray) -> np.ndarray:
-    """The minutes in which the state can change. Two slow waits into a lull, both sides are at their minimum."""
-    minute = np.arange(len(starts_day))
-    last_busy = np.maximum.accumulate(np.where(wants_minimum.all(axis=0), -1, minute))
-    return np.flatnonzero((minute - last_busy <= 2 * SLOW_DECREASE_WAIT) | starts_day)
+def _by_minute(changes: dict[int, float], end: int) -> np.ndarray:
+    steps = np.array([*changes, end])
+    return np.array(list(changes.values())).repeat(steps[1:] - steps[:-1])
 
 
 def hold_capacity(
     demand: Demand, policy: ScalingPolicy, state: ScalingState = ScalingState()
 ) -> tuple[np.ndarray, ScalingState]:
     """The capacity held in each minute, and the state from which the series can be continued."""
-    minutes = demand.rate.shape[1]
-    if not minutes:
+    if not demand.rate.size:
         return demand.rate, state
     utilization = np.array([[policy.read_utilization], [policy.write_utilization]], dtype=float)
     minimum = np.array([[policy.read_min], [policy.write_min]], dtype=float)
@@ -92,38 +99,39 @@ def hold_capacity(
     first, read, write, read_fell_at, write_fell_at, fast_decreases, write_has_turn = state
     if first == 0:
         read, write = np.maximum(needed(demand.rate[:, :1]), minimum).ravel().tolist()
-    trigger = needed(demand.recent_low)
-    trigger[:, : max(WARM_UP_MINUTES - first, 0)] = -np.inf
-    raised = needed(demand.recent_high)
-    lowered = np.maximum(needed(demand.trailing_peak), minimum)
+    quota_spent = fast_decreases >= FAST_DECREASES_PER_DAY
+    next_chance = max(read_fell_at, write_fell_at) + SLOW_DECREASE_WAIT if quota_spent else 0
+    reads, writes = {first: read}, {first: write}
 
-    reads, writes = [], []
-    visited = _eventful_minutes(lowered == minimum, demand.starts_day)
-    columns = (visited + first, demand.starts_day[visited], *trigger[:, visited], *lowered[:, visited])
-    for step, starts_day, read_trigger, write_trigger, read_lowered, write_lowered in zip(*(c.tolist() for c in columns)):
+    bounds = [*(demand.run_starts + first).tolist(), first + demand.rate.shape[1]]
+    triggers, raised = needed(demand.recent_low), needed(demand.recent_high)
+    lowered = np.maximum(needed(demand.trailing_peak), minimum)
+    runs = zip(bounds[1:], demand.starts_day.tolist(), *triggers.tolist(), *lowered.tolist())
+    for run, (run_end, starts_day, read_trigger, write_trigger, read_lowered, write_lowered) in enumerate(runs):
         if starts_day:
-            fast_decreases = 0
+            fast_decreases = next_chance = 0
         if read_trigger >= read:
-            read = raised.item(0, step - first)
+            read = reads[bounds[run]] = raised.item(0, run)
         if write_trigger >= write:
-            write = raised.item(1, step - first)
-
-        if fast_decreases < FAST_DECREASES_PER_DAY:
-            if read_lowered < read and step - read_fell_at >= FAST_DECREASE_WAIT:
-                read, read_fell_at, fast_decreases = read_lowered, step, fast_decreases + 1
-            if write_lowered < write and step - write_fell_at >= FAST_DECREASE_WAIT:
-                write, write_fell_at, fast_decreases = write_lowered, step, fast_decreases + 1
-        elif step - read_fell_at >= SLOW_DECREASE_WAIT and step - write_fell_at >= SLOW_DECREASE_WAIT:
+            write = writes[bounds[run]] = raised.item(1, run)
+
+        while next_chance < run_end and (read_lowered < read or write_lowered < write):
+            step = max(bounds[run], next_chance)
             read_falls, write_falls = read_lowered < read, write_lowered < write
-            if read_falls and write_falls:
+            if fast_decreases < FAST_DECREASES_PER_DAY:
+                read_falls &= step - read_fell_at >= FAST_DECREASE_WAIT
+                write_falls &= step - write_fell_at >= FAST_DECREASE_WAIT
+                fast_decreases += read_falls + write_falls
+            elif read_falls and write_falls:
                 read_falls, write_falls = not write_has_turn, write_has_turn
                 write_has_turn = not write_has_turn
             if read_falls:
-                read, read_fell_at = read_lowered, step
+                read = reads[step] = read_lowered
+                read_fell_at = step
             if write_falls:
-                write, write_fell_at = write_lowered, step
-        reads.append(read)
-        writes.append(write)
+                write = writes[step] = write_lowered
+                write_fell_at = step
+            next_chance = step + (1 if fast_decreases < FAST_DECREASES_PER_DAY else SLOW_DECREASE_WAIT)
 
-    after = ScalingState(first + minutes, read, write, read_fell_at, write_fell_at, fast_decreases, write_has_turn)
-    return np.array([reads, writes]).repeat(np.diff(visited, append=minutes), axis=1), after
+    after = ScalingState(bounds[-1], read, write, read_fell_at, write_fell_at, fast_decreases, write_has_turn)
+    return np.array([_by_minute(reads, bounds[-1]), _by_minute(writes, bounds[-1])]), after

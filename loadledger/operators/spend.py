@@ -72,7 +72,7 @@ def concentration(samples: DataFrame, rates: RateCard) -> DataFrame:
     """All tables ranked by the pay-per-request value of their traffic, with cumulative share and tier."""
     # Tables are weighed in millionths, in which list prices give exact sums and so exact ties.
     weight = F.col("read_units") * rates.read_per_million + F.col("write_units") * rates.write_per_million
-    tables = _unit_totals(samples, base_table()).select("base_table_name", weight.alias("weight"))
+    tables = checkpoint(_unit_totals(samples, base_table()).select("base_table_name", weight.alias("weight")))
     before, fleet = F.col("weight_before"), F.col("total_weight")
     tiers = (F.when(before * 100 < fleet * limit, tier) for tier, limit in TIER_LIMITS.items())
     return with_global_rank(tables, [F.desc("weight"), "base_table_name"], "weight").select(

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from loadledger.config import Lookback
 from loadledger.functions.clock import HOUR, MINUTE, floor_time, within
-from loadledger.functions.metrics import CONSUMED, PROVISIONED, SIDES, MetricFamily, is_usable, side_of_metric, unit_of
+from loadledger.functions.metrics import (
+    CONSUMED,
+    PROVISIONED,
+    SIDES,
+    MetricFamily,
+    in_families,
+    is_usable,
+    side_of_metric,
+    unit_of,
+)
 from loadledger.functions.names import belongs_to
 
 UNIT_COLUMNS = ("read_units", "write_units")
@@ -28,7 +37,7 @@ def usable_samples(samples: DataFrame, *families: MetricFamily, lookback: Lookba
     """The usable samples, of the given metric families and look-back if there are any."""
     keep = is_usable()
     if families:
-        keep &= F.col("metric_name").isin([metric for family in families for metric in family])
+        keep &= in_families(*families)
     if lookback:
         keep &= within("ts", lookback)
     return samples.where(keep)
@@ -52,11 +61,12 @@ def capacity_means() -> list[Column]:
 def split_sides(wide: DataFrame, *measures: str) -> DataFrame:
     """Wide to long: ``read_x`` and ``write_x`` become ``x`` in two rows, told apart by ``side``."""
     sided = {f"{side}_{measure}" for side in SIDES for measure in measures}
-    rows = [
-        F.struct(F.lit(side).alias("side"), *(F.col(f"{side}_{measure}").alias(measure) for measure in measures))
+    rows = (
+        f"struct({side!r} AS side, {', '.join(f'{side}_{measure} AS {measure}' for measure in measures)})"
         for side in SIDES
-    ]
-    return wide.select(*(column for column in wide.columns if column not in sided), F.inline(F.array(*rows)))
+    )
+    kept = (column for column in wide.columns if column not in sided)
+    return wide.selectExpr(*kept, f"inline(array({', '.join(rows)}))")
 
 
 def wide_loads(
@@ -113,21 +123,21 @@ def bucket_usage(points: DataFrame, lookback: Lookback | None = None) -> DataFra
 
     An hour's capacity stands in the row of its first minute.
     """
-    bucket = floor_time("ts", F.when(CONSUMED.matches(), MINUTE).otherwise(HOUR))
     return (
         usable_samples(points, CONSUMED, PROVISIONED, lookback=lookback)
-        .groupBy("name", bucket.alias("ts"))
+        .withColumn("period", F.when(CONSUMED.matches(), MINUTE).otherwise(HOUR))
+        .groupBy("name", floor_time("ts", "period").alias("ts"))
         .agg(*unit_sums(), *capacity_means())
     )
 
 
 def keep_discovered(usage: DataFrame, discovered: DataFrame) -> DataFrame:
     """Wide usage without the resources and metric families that the catalog does not admit."""
-    return usage.join(discovered, "name").select(
+    return usage.join(discovered, "name").selectExpr(
         "name",
         "ts",
-        *(F.when(F.col("consumed"), F.col(column)).alias(column) for column in UNIT_COLUMNS),
-        *(F.when(F.col("provisioned"), F.col(column)).alias(column) for column in CAPACITY_COLUMNS),
+        *(f"if(consumed, {column}, NULL) AS {column}" for column in UNIT_COLUMNS),
+        *(f"if(provisioned, {column}, NULL) AS {column}" for column in CAPACITY_COLUMNS),
     )
 
 

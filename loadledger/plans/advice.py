@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from loadledger.operators.usage import usage_by_metric
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import read_report, write_report
 from loadledger.sources.workspace import checkpoint, job_folder, stage
+from loadledger.threads import run_together
 
 SETTINGS_REPORT = "table_info"
 SUMMARY_REPORT = "recommendation_summary"
@@ -43,23 +44,25 @@ def publish_advice(fleet: Fleet, output_dir: str, debug: bool = False) -> dict[s
     and the hourly ledger; each stage is then stored once and feeds the next, so the reports agree.
     """
     analysis = fleet.analysis
-    settings = checkpoint(fleet.settings())
-    reports = {SETTINGS_REPORT: settings}
+    reports = {SETTINGS_REPORT: fleet.settings()}
     if debug:
         usage = stage(fleet.usage())
         estimates = stage(backtest_minutes(usage, analysis.policy))
-        hours = stage(price_hours(attach_provisioned(hourly_usage(estimates), usage), analysis.rates))
+        hours = checkpoint(price_hours(attach_provisioned(hourly_usage(estimates), usage), analysis.rates))
         advice = recommend_modes(hours, analysis.retune_threshold)
         reports["metrics"] = usage_by_metric(usage)
         reports["estimate"] = estimates
         reports["cost_estimate"] = ledger_report(hours, analysis.policy)
     else:
         advice = fleet.advice()
-    reports[SUMMARY_REPORT] = checkpoint(summarize(advice, settings, analysis.policy))
 
-    for name, rows in reports.items():
-        write_report(rows.orderBy(*ADVICE_KEY) if name == SUMMARY_REPORT else rows, f"{output_dir}/{name}")
-    return reports
+    def publish_summary() -> DataFrame:
+        summary = checkpoint(summarize(advice, reports[SETTINGS_REPORT], analysis.policy))
+        write_report(summary.orderBy(*ADVICE_KEY), f"{output_dir}/{SUMMARY_REPORT}")
+        return summary
+
+    writes = (partial(write_report, rows, f"{output_dir}/{name}") for name, rows in reports.items())
+    return {**reports, SUMMARY_REPORT: run_together(fleet.spark, publish_summary, *writes)[0]}
 
 
 def recommendation_summary(

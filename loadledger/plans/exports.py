@@ -17,7 +17,7 @@ from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import write_report
 from loadledger.sources.exports import FILE_ORDER, read_numbered_exports, read_raw_exports, write_numbered_exports
 from loadledger.sources.stored import store
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_table, spread
 from loadledger.sources.workspace import checkpoint, job_folder
 
 # Kinds in which a later line replaces an earlier one with the same key.
@@ -29,7 +29,8 @@ class ExportedFleet(Fleet):
 
     def records(self, kind: str) -> DataFrame:
         """The records in force of one kind, with their ``line_id``."""
-        records = records_of(judge_lines(read_numbered_exports(self.spark, self.data_dir, kind)), kind)
+        lines = read_numbered_exports(self.spark, self.data_dir, kind)
+        records = records_of(judge_lines(spread(lines, "line_id") if kind == "metric_responses" else lines), kind)
         return keep_latest(records, RECORD_KEYS[kind], LINE_ORDER) if kind in RECORD_KEYS else records
 
     def table(self, name: str) -> DataFrame:
@@ -46,7 +47,7 @@ def unpack_exports(
     lines = read_table(spark, data_dir, "export_lines")
     if kinds:
         lines = lines.where(F.col("export_kind").isin(*kinds))
-    export_dir = f"{folder}/exports"
+    export_dir = f"{folder}/numbered_exports"
     write_numbered_exports(lines, export_dir, list(EXPORT_KINDS))
     store(rejected_lines(judge_lines(read_numbered_exports(spark, export_dir))), f"{folder}/quarantine")
     return ExportedFleet(spark, export_dir, analysis)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,8 @@ def early_mode_classifier(
 
     fold = F.col("fold")
     trainings = [cases, *(cases.where(fold != number) for number in range(folds))]
-    overall, *held_out = run_together(lambda rows: logistic.fit(rows, first_day.FEATURES, "ondemand_advised"), trainings)
+    fits = (partial(logistic.fit, rows, first_day.FEATURES, "ondemand_advised") for rows in trainings)
+    overall, *held_out = run_together(spark, *fits)
     logistic.save(spark, overall, f"{folder}/model")
 
     chance = F.coalesce(*(F.when(fold == number, logistic.probability(model)) for number, model in enumerate(held_out)))

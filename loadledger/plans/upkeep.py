@@ -27,7 +27,7 @@ from loadledger.sources.folders import Progress
 from loadledger.sources.loads import split_into_loads
 from loadledger.sources.stored import StoredTable, store
 from loadledger.sources.tables import read_samples, read_table
-from loadledger.sources.workspace import job_folder, stage
+from loadledger.sources.workspace import checkpoint, job_folder, stage
 
 WEEKLY_ANALYSIS = Analysis(lookback=Lookback(days=7))
 
@@ -185,7 +185,11 @@ def advice_history_backfill(
     if pending:
         span = Lookback.until(pending[-1], (pending[-1] - pending[0]).days + analysis.lookback.days)
         usage = Fleet(spark, data_dir, analysis).over(span).usage()
-        history.replace_partitions(advice_of_runs(usage, pending, analysis))
+        advice = checkpoint(advice_of_runs(usage, pending, analysis))
+        history.replace_partitions(advice)
+        for day in rerun:
+            if advice.where(F.col("run_date") == day).isEmpty():
+                history.write_partition(day, advice.limit(0))
         for day in pending:
             progress.mark_done(day)
     return with_flips(history.read())

@@ -20,6 +20,20 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if it doesn't exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class Progress:
     """The finished steps of a resumable job, one empty marker file each.
 
@@ -32,9 +46,7 @@ class Progress:
         self._path = path
 
     def done(self) -> list[str]:
-        file_system, location = _locate(self._spark, self._path)
-        markers = file_system.listStatus(location) if file_system.exists(location) else []
-        return [marker.getPath().getName() for marker in markers]
+        return list_names(self._spark, self._path)
 
     def is_done(self, step: object) -> bool:
         return exists(self._spark, f"{self._path}/{step}")

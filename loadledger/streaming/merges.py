@@ -6,14 +6,12 @@ stored table that it touches, in a way that a repeated batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from loadledger.config import DEFAULTS, RateCard
-from loadledger.functions.metrics import PROVISIONED, unit_of
+from loadledger.functions.clock import HOUR, floor_time
+from loadledger.functions.metrics import CONSUMED, PROVISIONED, side_of_metric, unit_of
 from loadledger.functions.modes import ONDEMAND_MODE, mode_or_ondemand
 from loadledger.functions.names import base_table
 from loadledger.functions.numbers import or_zero
@@ -23,11 +21,13 @@ from loadledger.operators.quality import rejected_samples
 from loadledger.operators.responses import POINT_COLUMNS, POINT_KEY, flatten_responses
 from loadledger.operators.settings import table_modes
 from loadledger.operators.upserts import latest_wins
-from loadledger.operators.usage import side_hours, usable_samples
+from loadledger.operators.usage import usable_samples
 from loadledger.sources.stored import StoredTable
+from loadledger.sources.tables import spread
 from loadledger.sources.workspace import cached
 from loadledger.streaming import outputs
 from loadledger.streaming.feed import Feed
+from loadledger.streaming.runner import Stages
 
 RUNNING_SUMS = ("units", "capacity_sum", "readings")
 
@@ -36,8 +36,14 @@ def add_batch_to_bill(
     bill: StoredTable, samples: DataFrame, batch_id: int, table_catalog: DataFrame, rates: RateCard
 ) -> None:
     """Add a batch of samples to the hourly bill. An hour that already bears ``batch_id`` is left as it is."""
-    reading = unit_of(*PROVISIONED)
-    hours = side_hours(samples, F.sum(reading).alias("capacity_sum"), F.count(reading).alias("readings"))
+    additions = usable_samples(samples, CONSUMED, PROVISIONED).select(
+        "name",
+        side_of_metric(),
+        floor_time("ts", HOUR).alias("hour_start"),
+        unit_of(*CONSUMED).alias("units"),
+        unit_of(*PROVISIONED).alias("capacity_sum"),
+        PROVISIONED.matches().cast("long").alias("readings"),
+    )
     is_stored = F.col("batch_id").isNotNull()
     is_replay = F.max("batch_id") >= batch_id
     sums = (
@@ -62,19 +68,19 @@ def add_batch_to_bill(
             .withColumn("billed_cost", billed.otherwise(F.col("provisioned_cost")))
         )
 
-    bill.merge(outputs.HOURLY_COSTS.dated(hours), combine)
+    bill.merge(outputs.HOURLY_COSTS.dated(additions), combine)
 
 
 def hourly_costs(
     feed: Feed, output_dir: str, table_catalog: DataFrame, rates: RateCard = DEFAULTS.rates
-) -> Iterator[DataStreamWriter]:
+) -> Stages:
     """An hourly bill for every resource and side under its table's mode, corrected as late samples arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bill = outputs.HOURLY_COSTS.table(batch.sparkSession, output_dir)
         add_batch_to_bill(bill, batch, batch_id, table_catalog, rates)
 
-    yield outputs.HOURLY_COSTS.maintain(feed.stream(), output_dir, apply)
+    yield [outputs.HOURLY_COSTS.maintain(feed.stream(), output_dir, apply)]
 
 
 def append_unseen(table: StoredTable, samples: DataFrame) -> None:
@@ -83,25 +89,27 @@ def append_unseen(table: StoredTable, samples: DataFrame) -> None:
     table.append(arrived.distinct().join(table.read_touched(arrived), arrived.columns, "left_anti"))
 
 
-def unique_samples(feed: Feed, output_dir: str) -> Iterator[DataStreamWriter]:
+def unique_samples(feed: Feed, output_dir: str) -> Stages:
     """Each sample stored once, however much later it is redelivered. Unusable rows are quarantined."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         append_unseen(outputs.UNIQUE_SAMPLES.table(batch.sparkSession, output_dir), batch)
 
-    yield outputs.UNIQUE_SAMPLES.maintain(feed.stream(), output_dir, apply)
-    yield outputs.REJECTED_SAMPLES.append(rejected_samples(feed.stream()), output_dir)
+    yield [
+        outputs.UNIQUE_SAMPLES.maintain(feed.stream(), output_dir, apply),
+        outputs.REJECTED_SAMPLES.append(rejected_samples(feed.stream()), output_dir),
+    ]
 
 
-def exported_points(feed: Feed, output_dir: str) -> Iterator[DataStreamWriter]:
+def exported_points(feed: Feed, output_dir: str) -> Stages:
     """The points of exported metric responses, where the newest line wins whichever batch it came in."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch)
+        judged = judge_lines(spread(batch, "line_id"))
         rejected_lines(judged).write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
         table = outputs.EXPORTED_POINTS.table(batch.sparkSession, output_dir)
         with cached(records_of(judged, "metric_responses")) as responses:
             points = outputs.EXPORTED_POINTS.dated(flatten_responses(responses, LINE_ORDER))
             table.merge(points, latest_wins(POINT_KEY, [*LINE_ORDER, "unit"]))
 
-    yield outputs.EXPORTED_POINTS.maintain(feed.stream(), output_dir, apply)
+    yield [outputs.EXPORTED_POINTS.maintain(feed.stream(), output_dir, apply)]

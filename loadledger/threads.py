@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together[Item, Result](action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``action`` of each item, in order. The Spark jobs keep the caller's job group and scheduler pool."""
-    inherit = inheritable_thread_target(SparkSession.active())
+def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of ``actions``, in order. Their Spark jobs keep the caller's job group and scheduler pool."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

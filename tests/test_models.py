@@ -175,9 +175,15 @@ def test_the_outlook_matches_a_held_out_week_and_doubts_close_calls(spark, make_
         assert (rows[name].recommended_mode, rows[name].confidence) == (mode, 1)
         assert rows[name].expected_saving > 0
     assert 0.3 < rows["close"].confidence < 0.9
+
+    errors = []
     for name, row in rows.items():
-        held_out = sum(unit for metric, ts, of, unit, _ in samples if (metric, of) == (CONSUMED.read, name) and ts >= at(days=7))
-        assert row.ondemand_cost == pytest.approx(held_out * 0.25e-6, rel=0.1)
+        reads = [(ts, unit * 0.25e-6) for metric, ts, of, unit, _ in samples if (metric, of) == (CONSUMED.read, name)]
+        seen, held_out = (sum(cost for ts, cost in reads if (ts >= at(days=7)) == later) for later in (False, True))
+        errors.append(abs(row.ondemand_cost / held_out - 1))
+        # The days are independent draws, so repeating the seen week is the best that a forecast can do.
+        assert errors[-1] <= abs(seen / held_out - 1) + 0.03
+    assert np.mean(errors) <= 0.05
 
 
 def test_the_outlook_covers_odd_tables_and_repeats_itself(spark, awkward_dir):
