@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--days", type=int, default=DEFAULTS.lookback.days, help="length of the look-back")
     parser.add_argument("--end", type=datetime.fromisoformat, help="end of the look-back; default: last UTC midnight")
     parser.add_argument("--debug", action="store_true", help="also write usage, estimates and the hourly ledger")
-    parser.add_argument("--namespace", default=DEFAULTS.namespace, help="the database's namespace in the metric catalog")
+    parser.add_argument("--namespace", default=DEFAULTS.namespace, help="the database's metric namespace")
     parser.add_argument("--service", default=DEFAULTS.service, help="the database's prefix in scalable dimensions")
     for field in (*fields(ScalingPolicy), *fields(RateCard)):
         flag = f"--{field.name.replace('_', '-')}"

@@ -25,7 +25,7 @@ def midnight_after(day: date) -> Column:
 
 
 def floor_time(ts: str, seconds: int | str) -> Column:
-    """The start of the bucket that holds ``ts``. Buckets are aligned to UTC midnight; a column may give their length."""
+    """The start of the UTC-aligned bucket that holds ``ts``; its length is a number or a column."""
     return F.expr(f"timestamp_seconds(unix_seconds({ts}) - pmod(unix_seconds({ts}), {seconds}))")
 
 

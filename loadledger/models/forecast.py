@@ -58,7 +58,8 @@ def forecast_series(samples: DataFrame, training: Lookback, horizon_days: int) -
         return pd.Series(list(extend_curves(np.stack(history), is_weekend)))
 
     consumed = usable_samples(samples, CONSUMED, lookback=span)
-    curves = dense_curves(consumed, ["name", side_of_metric()], bucket_number("ts", HOUR, span.start_second), span.hours)
+    hour = bucket_number("ts", HOUR, span.start_second)
+    curves = dense_curves(consumed, ["name", side_of_metric()], hour, span.hours)
     horizon = span.hours - training.hours
     baseline = F.flatten(F.array_repeat(F.slice("history", -24, 24), horizon_days))
     errors = {

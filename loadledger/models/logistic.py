@@ -35,8 +35,9 @@ def fit(cases: DataFrame, features: Sequence[str], label: str) -> Weights:
         F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(0.5)
     )
     rows = observed.union(prior).toDF("features", "label", "weight").withColumn("features", array_to_vector("features"))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, weightCol="weight", tol=1e-3)
     with cached(rows) as training:
-        model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, weightCol="weight", tol=1e-3).fit(training)
+        model = regression.fit(training)
     fitted = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
     return {feature: float(f"{weight:.{_WEIGHT_DECIMALS}f}") for feature, weight in fitted.items()}
 

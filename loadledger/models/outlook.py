@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from loadledger.models.forecast import weekend_flags
 from loadledger.operators.advice import with_recommendation
 from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.settings import AUTOSCALED
-from loadledger.operators.timeline import Pairs, Timeline, for_each_resource, pack_timelines
+from loadledger.operators.timeline import Timeline, for_each_resource, pack_timelines
 
 LOAD_SCALES = (0.5, 1.0, 2.0)
 RECENCY_HALF_LIFE_DAYS = 4
@@ -42,14 +43,20 @@ MIN_GROWTH_SPREAD = 0.1
 def _resource_days(timelines: DataFrame, analysis: Analysis) -> DataFrame:
     """Per resource, side, day and load ``scale``: units, and unit-hours as backtested and as really held."""
     span, days = analysis.lookback.whole_hours, analysis.lookback.days
+    # Only the minimum is not proportional to the load, so scaling the load is shrinking the minimum.
+    standard = analysis.policy
+    policies = {
+        scale: replace(standard, read_min=standard.read_min / scale, write_min=standard.write_min / scale)
+        for scale in LOAD_SCALES
+    }
 
     def work(timeline: Timeline) -> Iterator[tuple]:
-        seconds, units = timeline.paired_by_clock(span)
-        daily_units = units.reshape(2, days, -1).sum(axis=2)
-        unit_hours = {}
-        for scale in LOAD_SCALES:
-            capacity, _ = hold_capacity(Pairs(seconds, units * scale).demand(), analysis.policy)
-            unit_hours[scale] = capacity.reshape(2, days, -1).mean(axis=2) * 24
+        pairs = timeline.paired_by_clock(span)
+        demand, daily_units = pairs.demand(), pairs.units.reshape(2, days, -1).sum(axis=2)
+        unit_hours = {
+            scale: hold_capacity(demand, policy)[0].reshape(2, days, -1).mean(axis=2) * 24 * scale
+            for scale, policy in policies.items()
+        }
         for side, label in enumerate(SIDES):
             read = ~np.isnan(timeline.capacity[side])
             readings = (timeline.seconds[read], timeline.capacity[side, read]) if read.any() else ([0], [np.nan])
@@ -112,7 +119,9 @@ def draw_months(costs: np.ndarray, is_weekend: np.ndarray, months: int, random:
     return np.einsum("msc,sm->cm", np.tensordot(times_drawn, costs, axes=1), mix)
 
 
-def advise_ahead(usage: DataFrame, settings: DataFrame, analysis: Analysis, horizon_days: int, months: int) -> DataFrame:
+def advise_ahead(
+    usage: DataFrame, settings: DataFrame, analysis: Analysis, horizon_days: int, months: int
+) -> DataFrame:
     """Per table: expected costs of the days ahead, the mode to be in, its saving, and the confidence in it.
 
     ``confidence`` is the share of possible months in which an advised change saves money. Where no

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from loadledger.config import Analysis, Lookback, ScalingPolicy
 from loadledger.functions import modes
 from loadledger.functions.clock import days_covered, utc_date
-from loadledger.functions.metrics import PROVISIONED, SIDES, by_side, side_of_metric
+from loadledger.functions.metrics import PROVISIONED, by_side, side_of_metric
 from loadledger.functions.modes import COSTS, PROVISIONED_MODE
 from loadledger.functions.names import base_table
 from loadledger.operators.backtest import Trial, backtest_trials
 from loadledger.operators.ledger import cost_totals, price_hours
-from loadledger.operators.settings import NOT_AUTOSCALED, table_modes
+from loadledger.operators.settings import AUTOSCALED, NOT_AUTOSCALED, table_modes
+from loadledger.sources.workspace import checkpoint
 
 ADVICE_KEY = ["index_name", "metric_name"]
 
@@ -49,10 +50,11 @@ def attach_settings(advice: DataFrame, settings: DataFrame) -> DataFrame:
 
     Settings are first folded to one row per resource, so the join can never multiply advice.
     """
-    scaling = F.struct("min_capacity", "target_utilization", "autoscaling_enabled")
+    scaling = F.struct("min_capacity", "target_utilization", "max_capacity", "autoscaling_enabled")
     per_resource = settings.groupBy("index_name").agg(
         F.when(F.bool_or(F.col("throughput_mode") == PROVISIONED_MODE), PROVISIONED_MODE).alias("known_mode"),
-        *(F.max(F.when(F.col("metric_name") == metric, scaling)).alias(side) for side, metric in zip(SIDES, PROVISIONED)),
+        F.max(F.when(F.col("metric_name") == PROVISIONED.read, scaling)).alias("read"),
+        F.max(F.when(F.col("metric_name") == PROVISIONED.write, scaling)).alias("write"),
     )
     own = F.when(F.col("metric_name") == PROVISIONED.read, F.col("read")).otherwise(F.col("write"))
     fixed_capacity = F.when(F.col("known_mode") == PROVISIONED_MODE, NOT_AUTOSCALED)
@@ -60,6 +62,7 @@ def attach_settings(advice: DataFrame, settings: DataFrame) -> DataFrame:
         *advice.columns,
         modes.mode_or_ondemand("known_mode").alias("current_mode"),
         own.min_capacity.alias("current_min_capacity"),
+        own.max_capacity.alias("current_max_capacity"),
         own.target_utilization.alias("current_target_utilization"),
         F.coalesce(own.autoscaling_enabled, fixed_capacity).alias("autoscaling_enabled"),
     )
@@ -99,7 +102,9 @@ def advise_whole_tables(advice: DataFrame, table_catalog: DataFrame, retune_thre
     votes = F.map_from_arrays(
         F.lit(list(choices)), F.array(*(F.count_if(F.col("recommended_mode") == mode) for mode in choices))
     )
-    totals = advice.groupBy("base_table_name").agg(F.count("*").alias("row_count"), *cost_totals(), votes.alias("votes"))
+    totals = advice.groupBy("base_table_name").agg(
+        F.count("*").alias("row_count"), *cost_totals(), votes.alias("votes")
+    )
     return (
         with_recommendation(totals, retune_threshold)
         .join(table_modes(table_catalog), "base_table_name", "left")
@@ -117,6 +122,45 @@ def advise_whole_tables(advice: DataFrame, table_catalog: DataFrame, retune_thre
     )
 
 
+def plan_changes(priced_hours: DataFrame, settings: DataFrame, catalog: DataFrame, analysis: Analysis) -> DataFrame:
+    """The settings to apply to each used resource and side of the tables that a change would save money on.
+
+    The new maximum is the highest capacity of the backtest: any lower, and the backtest would not hold.
+    """
+    peak = F.ceil(F.max("est_peak_unit")).alias("peak")
+    totals = with_report_keys(priced_hours.groupBy("name", "side").agg(*cost_totals(), peak))
+    sides = checkpoint(with_recommendation(totals, analysis.retune_threshold))
+    tables = advise_whole_tables(sides, catalog, analysis.retune_threshold).select(
+        "base_table_name",
+        F.col("current_mode").alias("table_mode"),
+        (F.col("recommended_mode") != modes.ONDEMAND_MODE).alias("needs_capacity"),
+        (F.col("current_cost") - F.col("recommended_cost")).alias("table_saving"),
+    )
+    policy, needs_capacity = analysis.policy, F.col("needs_capacity")
+    action = (
+        F.when(~needs_capacity, "switch_to_ondemand")
+        .when(F.col("table_mode") == modes.ONDEMAND_MODE, "switch_to_provisioned")
+        .when(F.col("autoscaling_enabled") == AUTOSCALED, "retune_autoscaling")
+        .otherwise("enable_autoscaling")
+    )
+    new_settings = {
+        "new_min_capacity": F.ceil(by_side(policy.read_min, policy.write_min)),
+        "new_max_capacity": F.col("peak"),
+        "new_target_utilization": by_side(policy.read_utilization, policy.write_utilization).cast("double"),
+    }
+    changing = sides.select("*", side_of_metric()).join(tables.where(F.col("table_saving") > 0), "base_table_name")
+    return attach_settings(changing, settings).select(
+        *ADVICE_KEY,
+        "base_table_name",
+        action.alias("action"),
+        "current_min_capacity",
+        "current_max_capacity",
+        "current_target_utilization",
+        *(F.when(needs_capacity, value).alias(column) for column, value in new_settings.items()),
+        "table_saving",
+    )
+
+
 def advice_of_trials(usage: DataFrame, trials: Mapping[int, Trial], analysis: Analysis) -> DataFrame:
     """Costs, recommended mode and minutes short of capacity, per ``trial``, resource and side."""
     totals = (

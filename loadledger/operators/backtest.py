@@ -28,7 +28,7 @@ PAIR_COLUMNS = (
 )
 HOUR_COLUMNS = (
     "side_number tinyint, second bigint, backtest_minutes bigint, short_minutes bigint, "
-    "ondemand_unit double, est_provisioned_unit double, provisioned_unit double"
+    "ondemand_unit double, est_provisioned_unit double, est_peak_unit double, provisioned_unit double"
 )
 
 
@@ -73,7 +73,8 @@ def hour_blocks(timeline: Timeline, pairs: Pairs, capacity: np.ndarray) -> Itera
         hours = hour_of_minute[starts]
         short_minutes = np.add.reduceat(units / MINUTE > held, starts, dtype=np.int64)
         consumed, mean_held = np.add.reduceat(units, starts), np.add.reduceat(held, starts) / minutes
-        yield side, hours, minutes, short_minutes, consumed, mean_held, timeline.capacity_at(side, hours)
+        peak_held = np.maximum.reduceat(held, starts)
+        yield side, hours, minutes, short_minutes, consumed, mean_held, peak_held, timeline.capacity_at(side, hours)
 
 
 def label_hours(hours: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.config import RateCard
-from loadledger.functions.clock import HOUR, floor_time
+from loadledger.functions.clock import HOUR, bucket_number, floor_time
 from loadledger.functions.modes import ONDEMAND_MODE, mode_or_ondemand, throughput_mode
 from loadledger.functions.names import base_table
 from loadledger.functions.numbers import total
@@ -89,10 +89,10 @@ def mode_periods(catalog_changes: DataFrame) -> DataFrame:
     )
 
 
-def bill_by_mode_in_force(
+def billed_hours(
     samples: DataFrame, catalog_changes: DataFrame, table_catalog: DataFrame, rates: RateCard
 ) -> DataFrame:
-    """Each table's bill per mode, with every hour billed in the mode that was in force at its end.
+    """Each table's hours, billed in the ``throughput_mode`` that was in force at their end.
 
     Usage and changes are both reduced to a row per table and hour, and the mode is carried forward
     along that one timeline, so no hour is ever matched against all of a table's changes.
@@ -118,11 +118,48 @@ def bill_by_mode_in_force(
         .where(F.col("requests_cost").isNotNull())
         .join(table_modes(table_catalog), "base_table_name", "left")
         .withColumn("throughput_mode", mode_or_ondemand("logged_mode", "throughput_mode"))
-        .groupBy("base_table_name", "throughput_mode")
-        .agg(
-            F.count("*").alias("billed_hours"),
-            F.sum(F.when(is_ondemand, F.col("requests_cost")).otherwise(F.col("capacity_cost"))).alias("billed_cost"),
-            F.min("hour_start").alias("first_hour"),
-            F.max("hour_start").alias("last_hour"),
+        .withColumn("cost", F.when(is_ondemand, F.col("requests_cost")).otherwise(F.col("capacity_cost")))
+    )
+
+
+def _bill(hours: DataFrame, *keys: str) -> DataFrame:
+    return hours.groupBy("base_table_name", "throughput_mode", *keys).agg(
+        F.count("*").alias("billed_hours"),
+        F.sum("cost").alias("billed_cost"),
+        F.min("hour_start").alias("first_hour"),
+        F.max("hour_start").alias("last_hour"),
+        F.sum("requests_cost").alias("requests_cost"),
+    )
+
+
+def bill_by_mode(hours: DataFrame) -> DataFrame:
+    """Each table's ``billed_hours`` totalled per mode."""
+    return _bill(hours).drop("requests_cost")
+
+
+def switch_outcomes(hours: DataFrame) -> DataFrame:
+    """For each change of mode within ``billed_hours``, the bill since then against that of not switching.
+
+    Staying on demand would have cost the requests really made. Staying provisioned would have cost
+    the earlier mean hourly bill in every hour, the idle ones too.
+    """
+    by_hour = Window.partitionBy("base_table_name").orderBy("hour_start")
+    by_spell = Window.partitionBy("base_table_name").orderBy("spell")
+    numbered = hours.withColumn("switched", F.col("throughput_mode") != F.lag("throughput_mode").over(by_hour))
+    spells = _bill(numbered.withColumn("spell", F.count_if("switched").over(by_hour)), "spell")
+    elapsed = bucket_number("last_hour", HOUR) - bucket_number("first_hour", HOUR) + 1
+    kept_capacity = F.lag(F.col("billed_cost") / F.col("billed_hours")).over(by_spell) * elapsed
+    unchanged = F.when(F.col("throughput_mode") == ONDEMAND_MODE, kept_capacity).otherwise(F.col("requests_cost"))
+    return (
+        spells.withColumn("cost_if_unchanged", unchanged)
+        .where(F.col("spell") > 0)
+        .select(
+            "base_table_name",
+            "first_hour",
+            F.col("throughput_mode").alias("new_mode"),
+            elapsed.alias("elapsed_hours"),
+            "billed_cost",
+            "cost_if_unchanged",
+            (F.col("cost_if_unchanged") - F.col("billed_cost")).alias("saving"),
         )
     )

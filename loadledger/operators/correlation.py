@@ -43,7 +43,9 @@ def _unit_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hours = curves.shape[1]
         harmonic = shapes @ np.exp(2j * np.pi * np.arange(hours) / 24) * math.sqrt(2 / hours)
         packed = pa.array([shape.tobytes() for shape in shapes], pa.binary())
-        yield pa.record_batch({"table": batch["base_table_name"], "shape": packed, "x": harmonic.real, "y": harmonic.imag})
+        yield pa.record_batch(
+            {"table": batch["base_table_name"], "shape": packed, "x": harmonic.real, "y": harmonic.imag}
+        )
 
 
 def _unpack_block(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,18 +67,24 @@ def _anchors(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of_rows, of_columns
 
 
+def _findings(leaders: np.ndarray, anchors: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    found = pa.record_batch({"leader": leaders, "anchor": anchors, "links": links})
+    return found.filter(pa.array(links > 0))
+
+
 def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Per tile and linked shape: its ``links`` in the tile, and the ``anchor`` of its group there."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for same, left, right in zip(batch["same"].to_pylist(), batch["left"], batch["right"]):
                 left_leaders, left_copies, left_shapes = _unpack_block(left)
                 right_leaders, right_copies, right_shapes = _unpack_block(right)
                 linked = left_shapes @ right_shapes.T >= threshold
-                found = zip((left_leaders, right_leaders), (linked @ right_copies, left_copies @ linked), _anchors(linked))
-                for leaders, links, anchors in list(found)[: 1 if same else 2]:
-                    kept = links > 0
-                    ends = (pa.array(end[kept], pa.string()) for end in (leaders, left_leaders[anchors]))
-                    yield pa.record_batch([*ends, pa.array(links[kept])], names=["leader", "anchor", "links"])
+                left_anchors, right_anchors = _anchors(linked)
+                yield _findings(left_leaders, left_leaders[left_anchors], linked @ right_copies)
+                if not same:
+                    yield _findings(right_leaders, left_leaders[right_anchors], left_copies @ linked)
 
     return tiles.mapInArrow(compare, "leader string, anchor string, links bigint")
 

@@ -25,6 +25,7 @@ from loadledger.functions.numbers import total
 from loadledger.functions.pricing import ondemand_cost_of_both, unit_hour_price
 from loadledger.operators.backtest import HOUR_COLUMNS, label_hours, trial_blocks
 from loadledger.operators.backtest_checks import configured_policies
+from loadledger.operators.partitioning import spread
 from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.sizing import with_best_reservation
 from loadledger.operators.timeline import Timeline, for_each_resource, pack_timelines
@@ -134,7 +135,9 @@ def _reservations(
     return {(row.trial, row.side): row for row in best.collect()}
 
 
-def plan_jointly(usage: DataFrame, settings: DataFrame, analysis: Analysis, discount_pct: int, budget: float) -> DataFrame:
+def plan_jointly(
+    usage: DataFrame, settings: DataFrame, analysis: Analysis, discount_pct: int, budget: float
+) -> DataFrame:
     """One row per resource that has usage or settings: its mode, its policy and its share of the planned bill.
 
     At most the share ``budget`` of the fleet's minutes with load may be short of capacity. A
@@ -145,7 +148,7 @@ def plan_jointly(usage: DataFrame, settings: DataFrame, analysis: Analysis, disc
     modes = settings.groupBy(F.col("index_name").alias("name")).agg(F.max("throughput_mode").alias("current_mode"))
     configured = configured_policies(settings).select("name", F.struct(*_POLICY_FIELDS).alias("configured"))
     timelines = checkpoint(pack_timelines(usage).join(modes.join(configured, "name", "left"), "name", "full"))
-    resources = checkpoint(_resource_options(timelines, analysis))
+    resources = spread(checkpoint(_resource_options(timelines, analysis)), "name")
 
     factors = sorted({1 - rebate * discount_pct / 100 for rebate in REBATES})
     allowed_minutes = budget * resources.agg(total("active_minutes")).first()[0]

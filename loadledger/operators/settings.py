@@ -106,7 +106,9 @@ def flatten_settings(
     )
 
 
-def audit_scaling_config(table_catalog: DataFrame, scaling_targets: DataFrame, scaling_policies: DataFrame) -> DataFrame:
+def audit_scaling_config(
+    table_catalog: DataFrame, scaling_targets: DataFrame, scaling_policies: DataFrame
+) -> DataFrame:
     """One row per scaling target or policy and thing that is wrong with it."""
     scales_reads = F.col("scalable_dimension").endswith(names.READ_DIMENSION)
     scales_writes = F.col("scalable_dimension").endswith(names.WRITE_DIMENSION)

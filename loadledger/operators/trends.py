@@ -73,21 +73,24 @@ def level_segments(samples: DataFrame, lookback: Lookback, min_days: int, min_ra
     def halves(at: Column) -> tuple[Column, Column]:
         return F.slice(curve, 1, at), F.slice(curve, at + 1, F.size(curve) - at)
 
-    cuts = F.when(F.size(curve) >= 2 * min_days, F.sequence(F.lit(min_days), F.size(curve) - min_days))
+    def segment(first_day: Column, days: Column, final: bool = False) -> Column:
+        return F.struct(first_day.alias("first_day"), days.alias("curve"), F.lit(final).alias("final"))
+
+    is_open = ~F.col("final") & (F.size(curve) >= 2 * min_days)
+    cuts = F.when(is_open, F.sequence(F.lit(min_days), F.size(curve) - min_days))
     cut_errors = F.transform(cuts, lambda at: sum(map(_squared_distances, halves(at))))
     is_best = F.transform(errors, lambda error: nearly_equal(error, F.array_min(errors), CUT_TOLERANCE))
     best_cut = F.get(cuts, F.array_position(is_best, True).cast("int") - 1)
 
     before, after = halves(cut)
     higher, lower = F.greatest(_mean(before), _mean(after)), F.least(_mean(before), _mean(after))
-    whole = F.array(F.struct("first_day", "curve"))
-    split = F.array(
-        F.struct("first_day", before.alias("curve")),
-        F.struct((F.col("first_day") + cut).alias("first_day"), after.alias("curve")),
-    )
+    first_day = F.col("first_day")
+    whole = F.array(segment(first_day, curve, final=True))
+    split = F.array(segment(first_day, before), segment(first_day + cut, after))
     pieces = F.inline(F.when((higher > 0) & (higher >= min_ratio * lower), split).otherwise(whole))
 
-    segments = _daily_curves(samples, lookback, base_table()).withColumn("first_day", F.lit(0))
+    segments = _daily_curves(samples, lookback, base_table())
+    segments = segments.withColumns({"first_day": F.lit(0), "final": F.lit(False)})
     for _ in range(lookback.days // min_days - 1):
         segments = segments.withColumn("errors", cut_errors).withColumn("cut", best_cut)
         segments = segments.select("base_table_name", pieces)

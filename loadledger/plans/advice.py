@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.config import DEFAULTS, Analysis, Lookback, ScalingPolicy
-from loadledger.operators.advice import ADVICE_KEY, advise_whole_tables, recommend_modes, summarize
+from loadledger.operators.advice import ADVICE_KEY, advise_whole_tables, plan_changes, recommend_modes, summarize
 from loadledger.operators.backtest import backtest_minutes
 from loadledger.operators.discovery import admitted_series
 from loadledger.operators.ledger import attach_provisioned, hourly_usage, ledger_report, price_hours
@@ -141,3 +141,9 @@ def table_level_advice(spark: SparkSession, data_dir: str, analysis: Analysis =
     """One recommendation per table, since both sides and all its indexes must share a billing mode."""
     fleet = Fleet(spark, data_dir, analysis)
     return advise_whole_tables(fleet.advice(), fleet.table("table_catalog"), analysis.retune_threshold)
+
+
+def settings_change_plan(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
+    """The table-level advice as a work list: the action and the new settings for each resource and side."""
+    fleet = Fleet(spark, data_dir, analysis)
+    return plan_changes(fleet.priced_hours(), fleet.settings(), fleet.catalog(), analysis)

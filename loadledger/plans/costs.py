@@ -8,7 +8,7 @@ from loadledger.config import DEFAULTS, Analysis, RateCard
 from loadledger.functions.metrics import CONSUMED
 from loadledger.operators import spend
 from loadledger.operators.approximate import estimate_fleet_cost
-from loadledger.operators.catalog import bill_by_mode_in_force, mode_periods
+from loadledger.operators.catalog import bill_by_mode, billed_hours, mode_periods, switch_outcomes
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.tables import read_samples, read_table
 
@@ -50,10 +50,19 @@ def billing_mode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return mode_periods(read_table(spark, data_dir, "catalog_changes"))
 
 
+def _billed_hours(spark: SparkSession, data_dir: str, rates: RateCard) -> DataFrame:
+    tables = (read_table(spark, data_dir, name) for name in ("metric_samples", "catalog_changes", "table_catalog"))
+    return billed_hours(*tables, rates)
+
+
 def billed_cost_by_mode(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULTS.rates) -> DataFrame:
     """Each table's bill under the mode that was in force in each hour, rather than today's."""
-    tables = (read_table(spark, data_dir, name) for name in ("metric_samples", "catalog_changes", "table_catalog"))
-    return bill_by_mode_in_force(*tables, rates)
+    return bill_by_mode(_billed_hours(spark, data_dir, rates))
+
+
+def mode_switch_outcomes(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULTS.rates) -> DataFrame:
+    """What each past switch of billing mode has saved or lost, which shows whether advice paid off."""
+    return switch_outcomes(_billed_hours(spark, data_dir, rates))
 
 
 def sampled_fleet_cost(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadledger.config import DEFAULTS, Analysis
 from loadledger.functions.clock import utc_date
 from loadledger.operators.exports import EXPORT_KINDS, LINE_ORDER, OK, judge_lines, records_of, rejected_lines
+from loadledger.operators.partitioning import spread
 from loadledger.operators.ranking import with_global_rank
 from loadledger.operators.responses import settled_points
 from loadledger.operators.settings import TARGET_KEY, attach_policies, explode_resources
@@ -17,7 +18,7 @@ from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import write_report
 from loadledger.sources.exports import FILE_ORDER, read_numbered_exports, read_raw_exports, write_numbered_exports
 from loadledger.sources.stored import store
-from loadledger.sources.tables import read_table, spread
+from loadledger.sources.tables import read_table
 from loadledger.sources.workspace import checkpoint, job_folder
 
 # Kinds in which a later line replaces an earlier one with the same key.
@@ -67,7 +68,7 @@ def import_raw_exports(spark: SparkSession, raw_dir: str, data_dir: str) -> Data
 def validate_json_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A verdict for every exported line. Rejected lines are quarantined unchanged, and counts are reported."""
     folder = job_folder(spark, "exports", output_dir)
-    judged = judge_lines(read_table(spark, data_dir, "export_lines"))
+    judged = judge_lines(spread(read_table(spark, data_dir, "export_lines"), "line_id"))
     verdicts = checkpoint(judged.withColumn("json_text", F.when(F.col("verdict") != OK, F.col("json_text"))))
     store(rejected_lines(verdicts), f"{folder}/quarantine")
     counts = verdicts.groupBy("export_kind", "verdict").agg(F.count("*").alias("lines"))

@@ -101,7 +101,9 @@ def early_mode_classifier(
     logistic.save(spark, overall, f"{folder}/model")
 
     chance = F.coalesce(*(F.when(fold == number, logistic.probability(model)) for number, model in enumerate(held_out)))
-    scored = cases.select(*ADVICE_KEY, "base_table_name", "ondemand_advised", fold, chance.alias("ondemand_probability"))
+    scored = cases.select(
+        *ADVICE_KEY, "base_table_name", "ondemand_advised", fold, chance.alias("ondemand_probability")
+    )
     write_report(logistic.quality(scored, "ondemand_probability", "ondemand_advised"), f"{folder}/quality")
     return scored
 

@@ -1,17 +1,3 @@
-WITH charges AS (
-    SELECT base_table_name, hour_start, units * per_unit AS requests, 0 AS held FROM $hour_loads
-    UNION ALL
-    SELECT base_table_name, hour_start, 0, capacity * unit_hour FROM $hour_capacities
-),
-billed AS (
-    SELECT *, coalesce((
-        SELECT state FROM $logged_changes
-        WHERE table_name = base_table_name AND state <> 'Deleted' AND changed_at < hour_start + INTERVAL 1 HOUR
-        ORDER BY changed_at DESC, change_id DESC LIMIT 1
-    ), throughput_mode, 'Ondemand') AS in_force
-    FROM charges LEFT JOIN $table_billing_modes USING (base_table_name)
-)
-SELECT base_table_name, in_force AS throughput_mode, count(DISTINCT hour_start) AS billed_hours,
-    sum(if(in_force = 'Ondemand', requests, held)) AS billed_cost,
+SELECT base_table_name, in_force AS throughput_mode, count(*) AS billed_hours, sum(cost) AS billed_cost,
     min(hour_start) AS first_hour, max(hour_start) AS last_hour
-FROM billed GROUP BY base_table_name, in_force
+FROM $billed_hours GROUP BY ALL

@@ -6,6 +6,7 @@ sized AS (
     FROM series
 )
 SELECT name, metric_name, p99_minute_units, fixed_units, fixed_units * 336 * unit_hour AS fixed_cost,
-    list_sum(loads) * per_unit AS ondemand_cost, len([1 FOR units IN loads IF units > 60 * fixed_units]) AS minutes_over,
+    list_sum(loads) * per_unit AS ondemand_cost,
+    len([1 FOR units IN loads IF units > 60 * fixed_units]) AS minutes_over,
     list_sum([greatest(units - 60 * fixed_units, 0) FOR units IN loads]) AS unserved_units
 FROM sized

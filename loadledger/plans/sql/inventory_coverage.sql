@@ -1,6 +1,8 @@
 WITH sampled AS (SELECT DISTINCT name FROM metric_samples WHERE name IS NOT NULL),
 known AS (
-    SELECT index_name AS name FROM $catalog_resources UNION SELECT name FROM $discover_series UNION SELECT name FROM sampled
+    SELECT index_name AS name FROM $catalog_resources
+    UNION SELECT name FROM $discover_series
+    UNION SELECT name FROM sampled
 )
 SELECT name, name IN (SELECT index_name FROM $catalog_resources) AS in_catalog,
     name IN (SELECT name FROM $discover_series WHERE statistic = 'Sum') AS discovered,

@@ -4,20 +4,17 @@ WITH advised AS (
         'Provisioned', 'Ondemand') AS current_mode
     FROM $run_advice JOIN $runs USING (run)
 ),
-own_settings AS (
-    SELECT DISTINCT ON (index_name, metric_name) * EXCLUDE (base_table_name)
-    FROM $settings_inventory ORDER BY min_capacity DESC NULLS LAST, target_utilization DESC
-),
 costed AS (
     SELECT *, if(current_mode = 'Provisioned', c, o) AS current_cost,
         CASE WHEN recommended_mode = 'Ondemand' THEN o
             WHEN recommended_mode = 'Provisioned' AND current_mode = 'Provisioned' THEN c ELSE e END AS recommended_cost
-    FROM advised LEFT JOIN own_settings USING (index_name, metric_name)
+    FROM advised LEFT JOIN $side_settings USING (index_name, metric_name)
 )
 SELECT index_name, base_table_name, metric_name, e AS est_provisioned_cost, c AS current_provisioned_cost,
     o AS ondemand_cost, recommended_mode, current_mode,
     if(recommended_mode = current_mode, 'Optimized', 'Not Optimized') AS status,
-    CASE WHEN recommended_mode <> current_mode AND (current_mode, recommended_mode) <> ('Ondemand', 'Provisioned_Modify')
+    CASE WHEN recommended_mode <> current_mode
+        AND (current_mode, recommended_mode) <> ('Ondemand', 'Provisioned_Modify')
         THEN (current_cost - recommended_cost) / nullif(current_cost, 0) END AS savings_pct,
     current_cost, recommended_cost, number_of_days, min_capacity AS current_min_capacity,
     if(side = 'read', read_min, write_min)::DOUBLE AS simulated_min_capacity,

@@ -1,4 +1,7 @@
-WITH fleet AS (SELECT side, ts, sum(unit) AS held FROM $usage_history JOIN $sides ON metric_name = provisioned GROUP BY ALL),
+WITH fleet AS (
+    SELECT side, ts, sum(unit) AS held
+    FROM $usage_history JOIN $sides ON metric_name = provisioned GROUP BY ALL
+),
 levels AS (SELECT side, list(coalesce(held, 0)) AS hourly FROM $sides LEFT JOIN fleet USING (side) GROUP BY side),
 sizes AS (SELECT *, unnest(range(0, list_max(hourly)::BIGINT + 200, 100)) AS reserved FROM levels),
 overflows AS (SELECT side, reserved, list_sum([greatest(held - reserved, 0) FOR held IN hourly]) AS above FROM sizes),

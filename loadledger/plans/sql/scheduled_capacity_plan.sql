@@ -2,7 +2,10 @@
 WITH slots AS (
     SELECT *, unnest(range(24)) AS hour_of_day FROM (SELECT DISTINCT name, metric_name, unit_hour FROM $minute_loads)
 ),
-peaks AS (SELECT name, metric_name, hour(hour_start) AS hour_of_day, list(peak ORDER BY peak DESC) AS daily FROM $hour_loads GROUP BY ALL),
+peaks AS (
+    SELECT name, metric_name, hour(hour_start) AS hour_of_day, list(peak ORDER BY peak DESC) AS daily
+    FROM $hour_loads GROUP BY ALL
+),
 sized AS (
     SELECT slots.*, coalesce(daily[2], 0) AS design_peak, greatest(ceil(design_peak / 42), 1)::BIGINT AS scheduled_units
     FROM slots LEFT JOIN peaks USING (name, metric_name, hour_of_day)

@@ -1,5 +1,6 @@
 WITH results AS (
-    SELECT line_id, record -> 'Dimensions' AS listed, unnest(from_json(record -> 'MetricDataResults', '["JSON"]')) AS result
+    SELECT line_id, record -> 'Dimensions' AS listed,
+        unnest(from_json(record -> 'MetricDataResults', '["JSON"]')) AS result
     FROM $judged_lines WHERE export_kind = 'metric_responses' AND verdict = 'ok'
 )
 SELECT line_id AS response_id, NULL::TIMESTAMP AS fetched_at,

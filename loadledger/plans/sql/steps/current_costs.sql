@@ -1,2 +1,3 @@
-SELECT index_name, metric_name, est_provisioned_cost, current_provisioned_cost, ondemand_cost, current_mode, current_cost
+SELECT index_name, metric_name, est_provisioned_cost, current_provisioned_cost, ondemand_cost,
+    current_mode, current_cost
 FROM $recommendation_summary

@@ -1,5 +1,8 @@
 -- let counted_samples = lookback_samples
-WITH daily AS (SELECT name, metric_name, per_unit, day(ts) - 1 AS x, sum(unit) AS units FROM $consumed_samples GROUP BY ALL),
+WITH daily AS (
+    SELECT name, metric_name, per_unit, day(ts) - 1 AS x, sum(unit) AS units
+    FROM $consumed_samples GROUP BY ALL
+),
 calendar AS (SELECT *, unnest(range(14)) AS x FROM (SELECT DISTINCT name, metric_name, per_unit FROM daily)),
 filled AS (SELECT *, coalesce(units, 0) AS y FROM calendar LEFT JOIN daily USING (name, metric_name, per_unit, x)),
 fitted AS (

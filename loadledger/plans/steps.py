@@ -15,7 +15,13 @@ from loadledger.operators import advice, discovery, ledger, series, settings, us
 from loadledger.operators.advice import ADVICE_KEY
 from loadledger.operators.backtest_checks import audit_decreases
 from loadledger.operators.responses import POINT_COLUMNS, flatten_responses
-from loadledger.plans.advice import CHECKOUT_ANALYSIS, SETTINGS_REPORT, SUMMARY_REPORT, publish_advice, settings_inventory
+from loadledger.plans.advice import (
+    CHECKOUT_ANALYSIS,
+    SETTINGS_REPORT,
+    SUMMARY_REPORT,
+    publish_advice,
+    settings_inventory,
+)
 from loadledger.plans.exports import unpack_exports
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import read_report
@@ -53,7 +59,8 @@ def resource_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scaling target with all of its policies, in the order in which they are listed."""
-    targets, policies = (read_table(spark, data_dir, name).distinct() for name in ("scaling_targets", "scaling_policies"))
+    targets = read_table(spark, data_dir, "scaling_targets").distinct()
+    policies = read_table(spark, data_dir, "scaling_policies").distinct()
     return (
         targets.join(policies, settings.TARGET_KEY, "left")
         .select(*targets.columns, F.posexplode_outer("policies"))

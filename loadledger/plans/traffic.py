@@ -57,7 +57,7 @@ def load_level_shifts(
 def correlated_load_groups(
     spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULTS.lookback, threshold: float = 0.8
 ) -> DataFrame:
-    """Groups of tables whose traffic rises and falls together, so their capacity can be reviewed together."""
+    """Groups of tables whose traffic rises and falls together, so their capacity can be planned together."""
     return correlation.correlated_groups(read_samples(spark, data_dir), lookback, threshold)
 
 

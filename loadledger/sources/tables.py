@@ -14,12 +14,3 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan with fewer splits than there are cores among all of them, before its rows are unpacked.
-
-    A small file of JSON lines holds much work. A large scan is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows

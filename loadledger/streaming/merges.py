@@ -17,13 +17,13 @@ from loadledger.functions.names import base_table
 from loadledger.functions.numbers import or_zero
 from loadledger.functions.pricing import ondemand_cost, provisioned_cost
 from loadledger.operators.exports import LINE_ORDER, judge_lines, records_of, rejected_lines
+from loadledger.operators.partitioning import spread
 from loadledger.operators.quality import rejected_samples
 from loadledger.operators.responses import POINT_COLUMNS, POINT_KEY, flatten_responses
 from loadledger.operators.settings import table_modes
 from loadledger.operators.upserts import latest_wins
 from loadledger.operators.usage import usable_samples
 from loadledger.sources.stored import StoredTable
-from loadledger.sources.tables import spread
 from loadledger.sources.workspace import cached
 from loadledger.streaming import outputs
 from loadledger.streaming.feed import Feed
@@ -86,7 +86,10 @@ def hourly_costs(
 def append_unseen(table: StoredTable, samples: DataFrame) -> None:
     """Append the usable samples that the table doesn't hold yet, each once."""
     arrived = outputs.UNIQUE_SAMPLES.dated(usable_samples(samples).select(*POINT_COLUMNS))
-    table.append(arrived.distinct().join(table.read_touched(arrived), arrived.columns, "left_anti"))
+    stored = table.read_touched(arrived).withColumn("stored", F.lit(True))
+    # One aggregate drops the repeats within the batch and the samples already stored, with no sort.
+    copies = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*arrived.columns)
+    table.append(copies.agg(F.count("stored").alias("stored")).where(F.col("stored") == 0))
 
 
 def unique_samples(feed: Feed, output_dir: str) -> Stages:

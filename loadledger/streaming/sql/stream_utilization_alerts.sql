@@ -6,5 +6,6 @@ WITH hot AS (
     JOIN $hour_capacities USING (name, side, hour_start)
     WHERE highest > 0 AND units > 42 * highest
 )
-SELECT name, side, min(ts) AS start_ts, max(ts) AS last_ts, count(*) AS hot_minutes, max(utilization) AS peak_utilization
+SELECT name, side, min(ts) AS start_ts, max(ts) AS last_ts, count(*) AS hot_minutes,
+    max(utilization) AS peak_utilization
 FROM hot GROUP BY name, side, episode HAVING count(*) >= 2

@@ -32,7 +32,8 @@ def _traffic(draw: random.Random) -> list[tuple]:
             rows.append(sample(metric, ts, HOT, unit, draw.choice([3] * 30 + [1_800, 7_200, 200_000, -90])))
     for name, phase in DAILY.items():
         for hour in range(-24, 342):
-            level = (1.2 + math.sin((hour - phase) * math.pi / 12)) * (3_000 if name == "tide-d" and hour > 190 else 900)
+            size = 3_000 if name == "tide-d" and hour > 190 else 900
+            level = (1.2 + math.sin((hour - phase) * math.pi / 12)) * size
             for metric in CONSUMED:
                 unit = float(int(level * draw.choice([1] * 60 + [4]) + draw.randrange(90)))
                 rows.append(sample(metric, at(hours=hour, minutes=draw.randrange(60)), name, unit))
@@ -55,7 +56,7 @@ def _readings(draw: random.Random) -> list[tuple]:
 
 def _boundaries() -> list[tuple]:
     read, write = CONSUMED
-    moment, tick = at(days=3), timedelta(microseconds=1)
+    moment, tick, session_gap = at(days=3), timedelta(microseconds=1), timedelta(minutes=15)
     edges = [at() - tick, at(), at(days=14) - tick, at(days=14)]
     bad_units = [None, math.nan, math.nan, math.inf, -math.inf, -1.0, -0.0, 0.0]
     return [
@@ -63,7 +64,7 @@ def _boundaries() -> list[tuple]:
         *(sample(read, moment, "zeroes", unit) for unit in bad_units),
         *(sample(metric, moment, "steady", 1.0) for metric in (None, read.lower(), f"{write} ", "RequestLatency")),
         *(sample(read, moment, "late", 2.0, delay) for delay in (3_600, 3_600.000001, 400_000, 900_000)),
-        *(sample(write, moment + timedelta(minutes=gap) + extra, "gaps", 1.0) for gap, extra in _SESSION_GAPS),
+        *(sample(write, moment + later, "gaps", 1.0) for later in (timedelta(), session_gap, 2 * session_gap + tick)),
         sample(PROVISIONED.read, moment, "stale", 1.0),
         *(sample(read, moment + timedelta(minutes=minute), "stale", 61.0) for minute in (0, 119, 120, 121)),
         sample(read, moment, None, 1.0),
@@ -75,9 +76,6 @@ def _boundaries() -> list[tuple]:
     ]
 
 
-_SESSION_GAPS = [(0, timedelta()), (15, timedelta()), (30, timedelta(microseconds=1))]
-
-
 def _responses() -> list[tuple]:
     times = [at(days=12, minutes=minute) for minute in range(40)]
     both = [(metric, times, [float(900 - 20 * minute) for minute in range(40)]) for metric in CONSUMED]
@@ -127,9 +125,11 @@ def _changes(draw: random.Random) -> list[tuple]:
     rows = []
     for change_id in range(240):
         table = draw.choice([HOT] * 8 + ["steady", "tide-b", "fresh", "gone", ""])
-        when = at(days=9, hours=draw.choice([19, 21, 22, 23]), minutes=draw.choice([0, 1, 59]), seconds=draw.randrange(9))
+        hour, minute = draw.choice([19, 21, 22, 23]), draw.choice([0, 1, 59])
+        when = at(days=9, hours=hour, minutes=minute, seconds=draw.randrange(9))
         kind = draw.choice(["UPDATE"] * 6 + ["CREATE", "DELETE"])
-        description = draw.choice([ON_DEMAND, FIXED, FIXED, (None,), None]), draw.choice([None, [], [("i",), ("i",), None]])
+        mode = draw.choice([ON_DEMAND, FIXED, FIXED, (None,), None])
+        description = mode, draw.choice([None, [], [("i",), ("i",), None]])
         rows.append((change_id, when, kind, table, *((None, None) if kind == "DELETE" else description)))
     return rows + rows[:20]
 
@@ -139,17 +139,19 @@ def _export_lines() -> list[tuple]:
         return [{"Name": "Operation", "Value": None}, {"Name": "TableName", "Value": table}]
 
     def response(table: str, label: str, times: list, values: list) -> dict:
-        return {"Dimensions": named(table), "MetricDataResults": [{"Label": label, "Timestamps": times, "Values": values}]}
+        result = {"Label": label, "Timestamps": times, "Values": values}
+        return {"Dimensions": named(table), "MetricDataResults": [result]}
 
     millis = [int(at(days=5, minutes=minute).timestamp() * 1000) for minute in range(30)]
     texts = ["2024-03-06T05:30:00+05:30", "2024-03-06T00:01:00Z", "2024-03-05T16:02:00.5-08:00"]
     unreadable = ["2024-03-06T00:03:00", "soon", "20240306", None, True]
     target = {"ResourceId": "table/café", "ScalableDimension": "kvdb:table:ReadCapacityUnits"}
     policy = {"TargetTrackingScalingPolicyConfiguration": {"TargetValue": 55}}
+    listing = {"Namespace": NAMESPACE, "MetricName": CONSUMED.read}
     tables = ["café", "cut"]
     records = [
         ("table_catalog", {"TableName": tables[0], "BillingModeSummary": {"BillingMode": "PAY_PER_REQUEST"}}),
-        ("table_catalog", {"TableName": tables[0], "GlobalSecondaryIndexes": [{"IndexName": "g"}, {"IndexName": "g"}, {}]}),
+        ("table_catalog", {"TableName": tables[0], "GlobalSecondaryIndexes": [{"IndexName": "g"}] * 2 + [{}]}),
         ("table_catalog", {"tablename": "wrong-case"}),
         ("Table_Catalog", {"TableName": "wrong-kind"}),
         ("scaling_targets", {**target, "MinCapacity": 1, "MaxCapacity": 2}),
@@ -157,9 +159,9 @@ def _export_lines() -> list[tuple]:
         ("scaling_targets", {**target, "ScalableDimension": "kvdb:table:WriteCapacityUnits"}),
         ("scaling_policies", {**target, "ScalingPolicies": [policy, {}]}),
         ("scaling_policies", {**target, "ResourceId": "table/ghost", "ScalingPolicies": None}),
-        ("metric_catalog", {"Namespace": NAMESPACE, "MetricName": CONSUMED.read, "Dimensions": []}),
+        ("metric_catalog", {**listing, "Dimensions": []}),
         ("metric_catalog", {"Namespace": None, "MetricName": CONSUMED.read, "Dimensions": []}),
-        *(("metric_catalog", {"Namespace": NAMESPACE, "MetricName": CONSUMED.read, "Dimensions": named(t)}) for t in tables),
+        *(("metric_catalog", {**listing, "Dimensions": named(t)}) for t in tables),
         *(("metric_responses", response(t, m, millis, [600.5] * 29)) for t in tables for m in CONSUMED),
         ("metric_responses", {"Error": {"Code": "Throttling"}}),
     ]

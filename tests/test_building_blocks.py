@@ -75,12 +75,14 @@ def test_components_of_long_chains_and_a_hub(spark):
     edges += [(999, spoke) for spoke in range(500, 600)] + [(700, 700)]
     found = smallest_connected(literal_table(spark, edges * 2, "a int, b int"), "a", "b")
     groups.append([999, *range(500, 600)])
-    assert sorted(found.collect()) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
+    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_joins_give_the_same_rows_beyond_the_broadcast_limit(spark):
     rows, options = list(product("rw", range(20))), list(product("rw", "abc"))
-    left, right = literal_table(spark, rows, "side string, id int"), literal_table(spark, options, "side string, o string")
+    left = literal_table(spark, rows, "side string, id int")
+    right = literal_table(spark, options, "side string, o string")
     expected = sorted((side, number, option) for side, number in rows for option in "abc")
     for limit in (2, 100):
         assert sorted(join_options(left, right, "side", "id", limit).collect()) == expected
@@ -95,7 +97,8 @@ def test_loads_hold_every_row_once_even_at_the_ends_of_the_id_range(spark):
 
 
 def test_csv_keeps_text_precision_and_nulls(spark, out):
-    texts = [None, "", " ", " padded\t", '"', '""', "a,b", "\\", '\\"', "\n", "\r", "x\r\ny", "#", "null", "在庫📦", "text"]
+    texts = [None, "", " ", " padded\t", '"', '""', "a,b", "\\", '\\"', "\n", "\r", "x\r\ny"]
+    texts += ["#", "null", "在庫📦", "text"]
     numbers = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
     times = [None, at() + timedelta(microseconds=1)]
     rows = literal_table(spark, list(product(texts, numbers, times)), "text string, number double, ts timestamp")

@@ -91,7 +91,8 @@ def test_clusters_find_kinds_of_day_whatever_their_size(spark, make_fleet, out):
     assert (rows["distance"] ** 2).sum() <= 0.75 * ((points - points.mean(axis=0)) ** 2).sum()
     assert len({(n % 4, rows["cluster_id"][f"t{n}"]) for n in range(160)}) == 4
 
-    assigned = shapes.assign_clusters(clustered.select("name", "day_shape"), shapes.load_centres(spark, f"{out}/centres"))
+    centres = shapes.load_centres(spark, f"{out}/centres")
+    assigned = shapes.assign_clusters(clustered.select("name", "day_shape"), centres)
     assert_same_rows(assigned, clustered.drop("distance"))
     assert_same_rows(predictions.cluster_workload_shapes(spark, make_fleet(metric_samples=samples[::-1])), clustered)
 
@@ -150,7 +151,8 @@ def test_the_first_day_predicts_the_advice_for_unseen_tables(spark, make_fleet,
     young_dir = make_fleet(metric_samples=ODD["metric_samples"] + first, metric_catalog=catalog)
     young, full = (first_day.first_day_features(Fleet(spark, one).usage(), DEFAULTS) for one in (young_dir, data_dir))
     assert_same_rows(young, full)
-    fresh = young.withColumn("chance", logistic.probability(logistic.load(spark, f"{out}/model"))).toPandas().merge(rows)
+    saved = logistic.load(spark, f"{out}/model")
+    fresh = young.withColumn("chance", logistic.probability(saved)).toPandas().merge(rows)
     assert roc_auc(fresh["chance"], fresh["ondemand_advised"]) >= 0.85
 
 

@@ -144,7 +144,8 @@ class TestJointPlan:
         provisioned = {name for name, row in plan.items() if row.planned_mode == "Provisioned"}
         assert provisioned == {"calm", "calm:by_x", "calm:idle", "wild"}
         assert plan.keys() - provisioned == {"rare", "unused"}
-        assert sum(row.short_minutes for row in plan.values()) <= 0.005 * sum(row.active_minutes for row in plan.values())
+        budget = 0.005 * sum(row.active_minutes for row in plan.values())
+        assert sum(row.short_minutes for row in plan.values()) <= budget
 
         fleet = np.zeros((2, 24))
         for name in provisioned:

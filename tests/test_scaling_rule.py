@@ -75,7 +75,8 @@ def test_the_longer_side_loses_its_tail(writes):
     assert backtest(timeline([50] * 5, [50] * writes), HALF).shape == (2, writes)
 
 
-stretches = st.tuples(st.sampled_from([np.nan, 0, 0, 0.5, 3, 7, 7.5, 40, 41, 900]), st.sampled_from([1, 2, 16, 17, 140]))
+levels = st.sampled_from([np.nan, 0, 0, 0.5, 3, 7, 7.5, 40, 41, 900])
+stretches = st.tuples(levels, st.sampled_from([1, 2, 16, 17, 140]))
 loads = st.lists(stretches, max_size=25).map(lambda parts: [rate for rate, minutes in parts for _ in range(minutes)])
 targets, minimums = st.sampled_from([20, 62.5, 70, 100]), st.sampled_from([0, 1, 10])
 policies = st.builds(ScalingPolicy, targets, targets, minimums, minimums)
