@@ -18,6 +18,7 @@ from loadledger.operators.usage import usable_samples
 HOURS = range(24)
 _CENTRE_COLUMNS = "cluster_id bigint, centre array<double>"
 _SHAPES_PER_TASK = 200_000
+_MIN_TASKS = 8
 _SEED = 7
 
 Centres = Sequence[Sequence[float]]
@@ -43,7 +44,7 @@ def learn_centres(shapes: DataFrame, clusters: int) -> Centres:
     if not count:
         return []
     # The seeded draw of first centres depends on the layout, so that is made a function of the data alone.
-    laid_out = shapes.repartition(count // _SHAPES_PER_TASK + 1, "name").sortWithinPartitions("name")
+    laid_out = shapes.repartition(_MIN_TASKS + count // _SHAPES_PER_TASK, "name").sortWithinPartitions("name")
     vectors = laid_out.select(array_to_vector("day_shape").alias("features"))
     model = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=1e-4).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())

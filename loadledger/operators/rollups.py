@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.config import RateCard
 from loadledger.functions.clock import DAY, HOUR, MINUTE, floor_time, utc_date
 from loadledger.functions.metrics import CONSUMED, side_of_metric
+from loadledger.functions.numbers import array_total
 from loadledger.functions.pricing import ondemand_cost
 from loadledger.operators.usage import series_minutes, usable_samples
 
 TIER_SECONDS = (5 * MINUTE, HOUR, DAY)
+RESTATED_COLUMNS = (
+    "name string, metric_name string, hour_start timestamp, units double, ondemand_cost double, first_units double, "
+    "restatements bigint, last_load_date date, loads array<struct<load_date: date, units: double>>, day date"
+)
 _HOUR_KEY = ("name", "metric_name", "hour_start")
 
 
@@ -40,48 +45,37 @@ def rollup_tiers(samples: DataFrame) -> DataFrame:
     )
 
 
-def _restated_layout(hours: DataFrame, rates: RateCard) -> DataFrame:
-    return hours.select("*", side_of_metric()).select(
-        *_HOUR_KEY,
-        "units",
-        ondemand_cost(F.col("units"), rates).alias("ondemand_cost"),
-        "first_units",
-        "restatements",
-        "last_load_date",
-        utc_date("hour_start").alias("day"),
-    )
-
-
-def hourly_arrivals(samples: DataFrame, rates: RateCard) -> DataFrame:
-    """What each daily load adds to each hour, laid out as if it were the hour's only load."""
-    hour_start, load_date = floor_time("ts", HOUR).alias("hour_start"), utc_date("received_at").alias("last_load_date")
-    hours = (
+def hourly_arrivals(samples: DataFrame) -> DataFrame:
+    """The ``units`` that each daily load, named by its ``load_date``, holds for each hour."""
+    hour_start, load_date = floor_time("ts", HOUR).alias("hour_start"), utc_date("received_at").alias("load_date")
+    return (
         usable_samples(samples, CONSUMED)
         .groupBy("name", "metric_name", hour_start, load_date)
         .agg(F.sum("unit").alias("units"))
-        .withColumns({"first_units": F.col("units"), "restatements": F.lit(0).cast("long")})
+        .withColumn("day", utc_date("hour_start"))
     )
-    return _restated_layout(hours, rates)
 
 
 def restate_hours(stored: DataFrame, arrivals: DataFrame, rates: RateCard) -> DataFrame:
-    """Add the ``arrivals`` of one or more loads to stored hours.
+    """Merge the ``arrivals`` of one or more loads into stored hours.
 
-    Loads come oldest first, so one that is not newer than an hour's ``last_load_date`` is already in
-    that hour and is ignored.
+    An hour keeps what each of its ``loads`` contributed. A load that comes again replaces its own
+    share, so it counts once, even if it has grown in the meantime.
     """
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
-    load_date = F.col("last_load_date")
-    stored_through = F.max(F.when(~F.col("is_new"), load_date)).over(Window.partitionBy(*_HOUR_KEY))
-    hours = (
-        rows.withColumn("is_replay", (F.col("is_new") & (load_date <= stored_through)).eqNullSafe(True))
-        .where(~F.col("is_replay"))
-        .groupBy(*_HOUR_KEY)
-        .agg(
-            F.sum("units").alias("units"),
-            F.min_by("first_units", load_date).alias("first_units"),
-            (F.sum("restatements") + F.count("*") - 1).alias("restatements"),
-            F.max(load_date).alias("last_load_date"),
+    share = F.when(F.col("load_date").isNotNull(), F.struct("load_date", "units"))
+    unchanged = F.filter("earlier", lambda load: ~F.array_contains("arrived.load_date", load.load_date))
+    return (
+        stored.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(*_HOUR_KEY, "day")
+        .agg(F.flatten(F.collect_list("loads")).alias("earlier"), F.collect_list(share).alias("arrived"))
+        .select(*_HOUR_KEY, "day", side_of_metric(), F.sort_array(F.concat(unchanged, "arrived")).alias("loads"))
+        .withColumn("units", array_total("loads.units"))
+        .withColumns(
+            {
+                "ondemand_cost": ondemand_cost(F.col("units"), rates),
+                "first_units": F.get("loads.units", 0),
+                "restatements": F.size("loads").cast("long") - 1,
+                "last_load_date": F.array_max("loads.load_date"),
+            }
         )
     )
-    return _restated_layout(hours, rates)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger.config import DEFAULTS, Analysis, Lookback, RateCard
-from loadledger.functions.clock import midnight_after, utc_date, within
+from loadledger.functions.clock import DAY, midnight_after, utc_date, within
 from loadledger.functions.metrics import CONSUMED
 from loadledger.operators.advice import advice_of_runs, with_flips
 from loadledger.operators.catalog import change_entries, listing_entries, live_tables, merge_entries
 from loadledger.operators.quality import distinct_samples, rejected_samples
 from loadledger.operators.responses import FETCH_ORDER, POINT_KEY, flatten_responses
 from loadledger.operators.resumable import INSTALMENT_COLUMNS, backtest_instalment, instalment_totals
-from loadledger.operators.rollups import hourly_arrivals, restate_hours, rollup_tiers
+from loadledger.operators.rollups import RESTATED_COLUMNS, hourly_arrivals, restate_hours, rollup_tiers
 from loadledger.operators.timeline import pack_timelines
 from loadledger.operators.upserts import latest_wins
 from loadledger.plans.fleet import Fleet
@@ -56,7 +56,10 @@ def _not_yet_done(ts: str, progress: Progress, through: date | None) -> Column:
 
 
 def ingest_metric_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each valid sample once, by UTC date, and quarantine the other rows with their reason."""
+    """Store each valid sample once, by UTC date, and quarantine the other rows with their reason.
+
+    Both tables are rebuilt from all raw samples, so a rerun adds no rows.
+    """
     folder = job_folder(spark, "ingest", output_dir)
     samples = read_samples(spark, data_dir)
     store(rejected_samples(samples), f"{folder}/quarantine")
@@ -103,19 +106,22 @@ def restate_late_samples(
 ) -> DataFrame:
     """Keep an hourly usage table current from daily loads, correcting the hours that late samples change.
 
-    A load is everything received on one UTC date. The loads not yet applied are merged oldest first,
-    up to the last complete date ``through``. A backlog is taken ``loads_per_merge`` at a time, so that
-    a day is not rewritten once for each of them; the result is the same for any such grouping.
+    A load is everything received on one UTC date. Each load not yet applied is merged, oldest first
+    and up to ``through``. The newest may still be growing, so the next run merges it again. A backlog
+    is taken ``loads_per_merge`` at a time, so that a day is not rewritten once for each of its loads.
     """
     folder = job_folder(spark, "restate", output_dir)
     progress = Progress(spark, f"{folder}/applied_loads")
+    hours = StoredTable(spark, f"{folder}/hourly_usage", StructType.fromDDL(RESTATED_COLUMNS), ["day"])
     samples = read_samples(spark, data_dir).where(_not_yet_done("received_at", progress, through))
-    arrivals = stage(hourly_arrivals(samples, rates), "last_load_date")
-    hours = StoredTable.like(arrivals, f"{folder}/hourly_usage", "day")
-    for load_dates in batched(_distinct_dates(arrivals, "last_load_date"), loads_per_merge):
-        hours.merge(arrivals.where(F.col("last_load_date").isin(*load_dates)), partial(restate_hours, rates=rates))
-        progress.mark_done(load_dates[-1])
-    return hours.read().drop("day")
+    arrivals = stage(hourly_arrivals(samples), "load_date")
+    pending = _distinct_dates(arrivals, "load_date")
+    for load_dates in batched(pending, loads_per_merge):
+        hours.merge(arrivals.where(F.col("load_date").isin(*load_dates)), partial(restate_hours, rates=rates))
+        for load_date in load_dates:
+            if load_date < pending[-1]:
+                progress.mark_done(load_date)
+    return hours.read().drop("loads", "day")
 
 
 def usage_rollup_tiers(
@@ -149,6 +155,8 @@ def backtest_daily_resume(
     A day reads only its own usage and the state saved by the day before. Its estimates and its state
     are one partition, written together, and finished days are neither read nor run again.
     """
+    if analysis.lookback.end_second % DAY:
+        raise ValueError("only whole days can be finished, so the look-back must end at UTC midnight")
     folder = job_folder(spark, "daily-backtest", output_dir)
     progress = Progress(spark, f"{folder}/finished_days")
     table = daily_backtest_table(spark, folder)

@@ -81,6 +81,13 @@ def test_restating_resumes_and_counts_a_repeated_load_once(spark, make_fleet, ou
     assert rewritten(before, files_under(f"{out}/hourly_usage")) == {"day=2024-03-01", "day=2024-03-03"}
 
 
+def test_a_load_that_was_still_growing_is_completed_by_the_next_run(spark, make_fleet, out):
+    samples = [sample(READS, at(), "t", 2.0, delay) for delay in (5, 86_400, 100_000)]
+    upkeep.restate_late_samples(spark, make_fleet(metric_samples=samples[:2]), output_dir=out)
+    stored = upkeep.restate_late_samples(spark, make_fleet(metric_samples=samples), output_dir=out)
+    assert stored.select("units", "first_units", "restatements").collect() == [(6, 2, 1)]
+
+
 def test_rebuilding_a_date_of_the_tiers_replaces_only_that_date(spark, awkward_dir, out):
     upkeep.usage_rollup_tiers(spark, awkward_dir, out)
     before = files_under(f"{out}/tiers")
