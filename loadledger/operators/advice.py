@@ -15,6 +15,7 @@ from loadledger.functions.metrics import PROVISIONED, by_side, side_of_metric
 from loadledger.functions.modes import COSTS, PROVISIONED_MODE
 from loadledger.functions.names import base_table
 from loadledger.operators.backtest import Trial, backtest_trials
+from loadledger.operators.joins import join_totals
 from loadledger.operators.ledger import cost_totals, price_hours
 from loadledger.operators.settings import AUTOSCALED, NOT_AUTOSCALED, table_modes
 from loadledger.sources.workspace import checkpoint
@@ -148,8 +149,8 @@ def plan_changes(priced_hours: DataFrame, settings: DataFrame, catalog: DataFram
         "new_max_capacity": F.col("peak"),
         "new_target_utilization": by_side(policy.read_utilization, policy.write_utilization).cast("double"),
     }
-    changing = sides.select("*", side_of_metric()).join(tables.where(F.col("table_saving") > 0), "base_table_name")
-    return attach_settings(changing, settings).select(
+    changing = join_totals(sides, tables.where(F.col("table_saving") > 0), "base_table_name")
+    return attach_settings(changing.select("*", side_of_metric()), settings).select(
         *ADVICE_KEY,
         "base_table_name",
         action.alias("action"),

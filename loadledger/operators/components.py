@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.operators.joins import join_totals
 from loadledger.sources.workspace import checkpoint
 
 
@@ -20,14 +21,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour, or to itself if it has no smaller one."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    linked = join_totals(edges, smallest, "root", how="left")
+    return linked.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    linked = join_totals(edges, smallest, "node")
+    return linked.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _only_stars_remain(edges: DataFrame) -> bool:

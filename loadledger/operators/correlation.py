@@ -25,11 +25,14 @@ from loadledger.functions.clock import HOUR, bucket_number
 from loadledger.functions.metrics import CONSUMED
 from loadledger.functions.names import base_table
 from loadledger.operators.components import smallest_connected
+from loadledger.operators.joins import join_totals
 from loadledger.operators.usage import dense_curves, usable_samples
 from loadledger.sources.workspace import checkpoint
 
 SHAPES_PER_BLOCK = 2_000
 MAX_CELLS_PER_RADIUS = 4
+# Coordinates lie between -1 and 1, so the grid has under 2,000 cells and can be broadcast.
+MIN_CELL_WIDTH = 0.05
 # Enough to make rescaled copies of a curve equal, and too little to move a correlation by 1e-10.
 _SHAPE_DECIMALS = 12
 
@@ -93,9 +96,9 @@ def _nearby_tiles(shapes: DataFrame, threshold: float, block_size: int) -> DataF
     """Each pair of blocks whose cells are near enough to hold a link, once."""
     # Finer cells prune more but make more tiles, so they pay only when there are shapes to fill them.
     steps = min(max(math.isqrt(shapes.count() // (10 * block_size)), 1), MAX_CELLS_PER_RADIUS)
-    width = (math.sqrt(2 - 2 * threshold) + 1e-6) / steps
+    width = max((math.sqrt(2 - 2 * threshold) + 1e-6) / steps, MIN_CELL_WIDTH)
     cells = shapes.withColumns({axis: F.floor(F.col(axis) / width) for axis in ("x", "y")})
-    sizes = cells.groupBy("x", "y").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sizes = F.broadcast(cells.groupBy("x", "y").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
     block = F.struct("x", "y", F.pmod(F.xxhash64("leader"), F.col("blocks")).alias("part"))
     members = F.collect_list(F.struct("leader", "copies", "shape"))
     blocks = checkpoint(cells.join(sizes, ["x", "y"]).groupBy(block.alias("block")).agg(members.alias("members")))
@@ -135,7 +138,7 @@ def group_curves(curves: DataFrame, threshold: float, block_size: int = SHAPES_P
     roots = smallest_connected(found, "leader", "anchor").withColumnRenamed("node", "leader")
     grouped = shapes.join(roots, "leader", "left").withColumn("group_name", F.coalesce("root", "leader"))
     sizes = grouped.groupBy("group_name").agg(F.sum("copies").alias("group_size"))
-    return tables.join(grouped.join(links, "leader").join(sizes, "group_name"), "digest").select(
+    return tables.join(join_totals(grouped.join(links, "leader"), sizes, "group_name"), "digest").select(
         F.col("table").alias("base_table_name"), "group_name", "group_size", "link_count"
     )
 

@@ -1,4 +1,4 @@
-"""Joins with a side that is expected to be small, but is checked rather than trusted."""
+"""Joins that hold up when a side is larger, or a key is hotter, than expected."""
 
 from __future__ import annotations
 
@@ -38,6 +38,16 @@ def join_options(
     return salted.join(repeated, [on, "salt"]).drop("salt")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate by ``on`` back to its rows, of which one key may hold any share.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate that already is partitioned by the key does not. The added hash key gives it one.
+    """
+    rows, totals = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, totals))
+    return rows.join(totals, ["key_hash", *on], how).drop("key_hash")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """A few rows as a relation of known size, which Spark broadcasts by itself if it is small enough."""
     schema = StructType.fromDDL(columns)

@@ -25,6 +25,7 @@ from loadledger.functions.numbers import total
 from loadledger.functions.pricing import ondemand_cost_of_both, unit_hour_price
 from loadledger.operators.backtest import HOUR_COLUMNS, label_hours, trial_blocks
 from loadledger.operators.backtest_checks import configured_policies
+from loadledger.operators.joins import join_totals
 from loadledger.operators.partitioning import spread
 from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.sizing import with_best_reservation
@@ -154,7 +155,7 @@ def plan_jointly(
     allowed_minutes = budget * resources.agg(total("active_minutes")).first()[0]
     prices = _prices_within_budget(resources, factors, analysis.rates, allowed_minutes)
     chosen, tables = _choose(resources, prices, analysis.rates)
-    plans = checkpoint(chosen.join(tables, ["case", "base_table_name"]))
+    plans = checkpoint(join_totals(chosen, tables, "case", "base_table_name"))
     reservations = _reservations(timelines, plans.where("provisioned"), analysis, discount_pct)
 
     provisioned = F.col("provisioned")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import names
 from loadledger.functions.modes import ONDEMAND_MODE, PROVISIONED_MODE, throughput_mode
 from loadledger.functions.numbers import or_zero
+from loadledger.operators.joins import join_totals
 
 TARGET_KEY = ["resource_id", "scalable_dimension"]
 
@@ -121,9 +122,7 @@ def audit_scaling_config(
         .agg(F.bool_or(F.col("throughput_mode") == ONDEMAND_MODE).alias("on_demand"))
     )
     pairs = (
-        scaling_targets.distinct()
-        .join(sides, "resource_id")
-        .join(known, "resource_id", "left")
+        join_totals(scaling_targets.distinct(), sides.join(known, "resource_id", "left"), "resource_id")
         .withColumn("is_target", F.lit(True))
         .join(first_policies(scaling_policies), TARGET_KEY, "full")
     )

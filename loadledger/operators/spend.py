@@ -12,6 +12,7 @@ from loadledger.functions.modes import NOT_OPTIMIZED
 from loadledger.functions.names import base_table, is_index
 from loadledger.functions.numbers import or_zero, total
 from loadledger.functions.pricing import MILLION, ondemand_cost_of_both, provisioned_cost
+from loadledger.operators.joins import join_totals
 from loadledger.operators.ledger import cost_totals
 from loadledger.operators.ranking import top_with_near_ties, with_global_rank
 from loadledger.operators.usage import UNIT_COLUMNS, side_hours, usable_samples
@@ -126,17 +127,13 @@ def index_amplification(samples: DataFrame, rates: RateCard) -> DataFrame:
     tables = resources.groupBy("base_table_name").agg(
         total(F.when(~is_index(), writes)).alias("table_write_units"), F.sum("ondemand_cost").alias("table_cost")
     )
-    return (
-        resources.where(is_index())
-        .join(tables, "base_table_name")
-        .select(
-            "name",
-            "base_table_name",
-            *UNIT_COLUMNS,
-            "table_write_units",
-            F.try_divide("write_units", "table_write_units").alias("write_ratio"),
-            "ondemand_cost",
-            F.try_divide("ondemand_cost", "table_cost").alias("cost_share"),
-            ((reads == 0) & (writes > 0)).alias("never_read"),
-        )
+    return join_totals(resources.where(is_index()), tables, "base_table_name").select(
+        "name",
+        "base_table_name",
+        *UNIT_COLUMNS,
+        "table_write_units",
+        F.try_divide("write_units", "table_write_units").alias("write_ratio"),
+        "ondemand_cost",
+        F.try_divide("ondemand_cost", "table_cost").alias("cost_share"),
+        ((reads == 0) & (writes > 0)).alias("never_read"),
     )

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The advice alone generates more classes than the default cache holds, and repeats would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Samples compress so well that a few megabytes already are work for several cores.
     "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, this type has statistics, so time filters skip stored row groups.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger.jobs import all_jobs
+from loadledger.operators.joins import join_totals
 from loadledger.operators.timeline import pack_timelines
 from loadledger.plans.advice import CHECKOUT_ANALYSIS
 from loadledger.plans.fleet import Fleet
@@ -69,3 +70,18 @@ def test_a_hot_resource_reaches_its_task_as_one_row_a_minute(spark, make_fleet):
     samples = [sample("ConsumedReadCapacityUnits", at(milliseconds=10 * n), "hot", 1.0) for n in range(30_000)]
     usage = Fleet(spark, make_fleet(metric_samples=samples, metric_catalog=listings("hot"))).usage()
     assert pack_timelines(usage).select(F.size("timeline")).collect() == [(5,)]
+
+
+def test_totals_are_joined_back_to_a_hot_key_in_several_tasks(spark, capsys):
+    thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    rows = spark.range(0, 100_000, 1, 8).withColumn("key", F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0))
+    totals = rows.groupBy("key").count()
+    joined = join_totals(rows, totals, "key")
+    try:
+        for threshold in thresholds:
+            spark.conf.set(f"spark.sql.adaptive.{threshold}", "10k")
+        assert sorted(joined.collect()) == sorted(rows.join(totals, "key").collect())
+    finally:
+        for threshold in thresholds:
+            spark.conf.unset(f"spark.sql.adaptive.{threshold}")
+    assert "skew=true" in plan_of(joined, capsys)
