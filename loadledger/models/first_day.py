@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.config import Analysis
-from loadledger.functions.clock import DAY, HOUR, floor_time, shift_time
+from loadledger.functions.clock import DAY, HOUR, floor_time
 from loadledger.functions.metrics import PROVISIONED, SIDES, by_side, per_second
 from loadledger.functions.numbers import total
 from loadledger.functions.pricing import ondemand_cost, provisioned_cost
 from loadledger.operators.ranking import with_global_rank
+from loadledger.operators.timeline import explode_timelines
 from loadledger.operators.usage import long_loads, split_sides
 
 FEATURES = ("has_load", "peak_cost_ratio", "mean_cost_ratio", "log_hours", "log_minutes", "log_pairs", "log_units")
 _MEASURES = ("hours", "minutes", "units", "peak_unit_hours", "mean_unit_hours")
 
 
-def first_day_features(usage: DataFrame, analysis: Analysis) -> DataFrame:
-    """``FEATURES`` for both sides of each resource, from the 24 hours that begin with its first consumed minute."""
+def _first_days(timelines: DataFrame) -> DataFrame:
+    """Wide usage of the 24 hours that begin with each resource's first consumed minute."""
+    consumed = F.filter("timeline", lambda minute: F.coalesce(minute.read_units, minute.write_units).isNotNull())
+    # As a generator's output the first second is computed once, and not again for every minute.
+    dated = timelines.withColumn("first_second", F.explode(F.array(F.array_min(consumed["second"]))))
+    early = F.filter("timeline", lambda minute: minute["second"] < F.col("first_second") + DAY)
+    return explode_timelines(dated.withColumn("timeline", early))
+
+
+def first_day_features(timelines: DataFrame, analysis: Analysis) -> DataFrame:
+    """``FEATURES`` for both sides of each resource, from its first day of consumption alone."""
     policy, rates = analysis.policy, analysis.rates
 
     def held_for(units: Column) -> Column:
@@ -26,9 +36,7 @@ def first_day_features(usage: DataFrame, analysis: Analysis) -> DataFrame:
         return F.greatest(needed, by_side(policy.read_min, policy.write_min))
 
     hours = (
-        long_loads(usage)
-        .withColumn("first_ts", F.min("ts").over(Window.partitionBy("name")))
-        .where(F.col("ts") < shift_time("first_ts", DAY))
+        long_loads(_first_days(timelines))
         .groupBy("name", "side", floor_time("ts", HOUR))
         .agg(
             F.lit(1).alias("hours"),

@@ -31,7 +31,7 @@ from loadledger.models.forecast import weekend_flags
 from loadledger.operators.advice import with_recommendation
 from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.settings import AUTOSCALED
-from loadledger.operators.timeline import Timeline, for_each_resource, pack_timelines
+from loadledger.operators.timeline import Timeline, for_each_resource
 
 LOAD_SCALES = (0.5, 1.0, 2.0)
 RECENCY_HALF_LIFE_DAYS = 4
@@ -72,7 +72,7 @@ def _resource_days(timelines: DataFrame, analysis: Analysis) -> DataFrame:
     return for_each_resource(timelines, work, columns)
 
 
-def _table_days(usage: DataFrame, settings: DataFrame, analysis: Analysis) -> DataFrame:
+def _table_days(timelines: DataFrame, settings: DataFrame, analysis: Analysis) -> DataFrame:
     """Per table, ``costs``: a flat array of the three costs for each day and, within it, each load scale."""
     listed = settings.select(F.col("index_name").alias("name")).distinct()
     autoscaled = settings.where((F.col("autoscaling_enabled") == AUTOSCALED) & PROVISIONED.matches()).select(
@@ -87,7 +87,7 @@ def _table_days(usage: DataFrame, settings: DataFrame, analysis: Analysis) -> Da
         ondemand_cost(F.col("units"), analysis.rates),
     )
     return (
-        _resource_days(pack_timelines(usage).join(listed, "name", "full"), analysis)
+        _resource_days(timelines.join(listed, "name", "full"), analysis)
         .join(autoscaled.distinct(), ["name", "side"], "left")
         .groupBy(base_table(), "day", "scale")
         .agg(F.array(*map(F.sum, costs)).alias("costs"))
@@ -120,7 +120,7 @@ def draw_months(costs: np.ndarray, is_weekend: np.ndarray, months: int, random:
 
 
 def advise_ahead(
-    usage: DataFrame, settings: DataFrame, analysis: Analysis, horizon_days: int, months: int
+    timelines: DataFrame, settings: DataFrame, analysis: Analysis, horizon_days: int, months: int
 ) -> DataFrame:
     """Per table: expected costs of the days ahead, the mode to be in, its saving, and the confidence in it.
 
@@ -142,7 +142,7 @@ def advise_ahead(
     expected = {cost: array_total(f"months.{cost}") / months for cost in COSTS}
     expected["current_provisioned_cost"] = F.when(is_provisioned, expected["current_provisioned_cost"]).otherwise(0.0)
     tables = (
-        _table_days(usage, settings, analysis)
+        _table_days(timelines, settings, analysis)
         .join(table_modes, "base_table_name", "left")
         .withColumn("current_mode", modes.mode_or_ondemand("throughput_mode"))
         .withColumn("months", possible_months("base_table_name", "costs"))

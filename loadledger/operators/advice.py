@@ -162,10 +162,10 @@ def plan_changes(priced_hours: DataFrame, settings: DataFrame, catalog: DataFram
     )
 
 
-def advice_of_trials(usage: DataFrame, trials: Mapping[int, Trial], analysis: Analysis) -> DataFrame:
+def advice_of_trials(timelines: DataFrame, trials: Mapping[int, Trial], analysis: Analysis) -> DataFrame:
     """Costs, recommended mode and minutes short of capacity, per ``trial``, resource and side."""
     totals = (
-        price_hours(backtest_trials(usage, trials), analysis.rates)
+        price_hours(backtest_trials(timelines, trials), analysis.rates)
         .groupBy("trial", "name", "side")
         .agg(*cost_totals(), *(F.sum(minutes).alias(minutes) for minutes in ("backtest_minutes", "short_minutes")))
     )
@@ -174,11 +174,11 @@ def advice_of_trials(usage: DataFrame, trials: Mapping[int, Trial], analysis: An
     )
 
 
-def advice_of_runs(usage: DataFrame, run_dates: Iterable[date], analysis: Analysis) -> DataFrame:
+def advice_of_runs(timelines: DataFrame, run_dates: Iterable[date], analysis: Analysis) -> DataFrame:
     """The advice that a run at the start of each ``run_date`` would have given."""
     windows = (Lookback.until(day, analysis.lookback.days) for day in run_dates)
     trials = {window.end_second: Trial(analysis.policy, window) for window in windows}
-    runs = advice_of_trials(usage, trials, analysis).withColumn("run_end", F.timestamp_seconds("trial"))
+    runs = advice_of_trials(timelines, trials, analysis).withColumn("run_end", F.timestamp_seconds("trial"))
     return runs.select(utc_date("run_end").alias("run_date"), *ADVICE_KEY, *COSTS, "recommended_mode")
 
 

@@ -12,8 +12,9 @@ from loadledger.functions.numbers import or_zero, total
 from loadledger.functions.pricing import provisioned_cost
 from loadledger.operators.backtest import backtest_hours
 from loadledger.operators.ranking import with_global_rank
+from loadledger.operators.timeline import explode_timelines
 from loadledger.operators.usage import long_loads, split_sides, usable_samples, wide_loads
-from loadledger.sources.workspace import checkpoint, stage
+from loadledger.sources.workspace import checkpoint
 
 DIGEST_POINTS = 100
 QUANTILE_PERCENTS = (50, 95, 99)
@@ -101,13 +102,13 @@ def heavy_resources(samples: DataFrame, percent: float, shards: int = 4_096) ->
     )
 
 
-def _size_guides(usage: DataFrame, policy: ScalingPolicy) -> DataFrame:
+def _size_guides(timelines: DataFrame, policy: ScalingPolicy) -> DataFrame:
     """For resources with both sides, a rough ``guide`` to each side's unit-hours that needs no backtest.
 
     It adds up what the peak minute of each hour needs, over the hours that pairing by position keeps.
     """
     hours = (
-        long_loads(usage)
+        long_loads(explode_timelines(timelines))
         .groupBy("name", "side", floor_time("ts", HOUR).alias("ts"))
         .agg(F.count("*").alias("minutes"), F.max("units").alias("peak"))
     )
@@ -124,15 +125,15 @@ def _size_guides(usage: DataFrame, policy: ScalingPolicy) -> DataFrame:
     )
 
 
-def estimate_fleet_cost(usage: DataFrame, analysis: Analysis, min_sample_size: int = MIN_SAMPLE_SIZE) -> DataFrame:
+def estimate_fleet_cost(timelines: DataFrame, analysis: Analysis, min_sample_size: int = MIN_SAMPLE_SIZE) -> DataFrame:
     """Each side's re-tuned provisioned cost, from a backtest of a tenth of the resources.
 
     Priority sampling (Duffield, Lund and Thorup, 2007) draws resources by their share of the size
     guide, with a hash of the name as the random number. The large ones are certain to be drawn and
     count as they are; the others calibrate the guide for the rest of the fleet.
     """
-    usage = stage(usage)
-    guides = checkpoint(_size_guides(usage, analysis.policy))
+    timelines = checkpoint(timelines)
+    guides = checkpoint(_size_guides(timelines, analysis.policy))
     population, *guide_totals = guides.agg(F.count("*"), *(F.sum(f"{side}_guide") for side in SIDES)).first()
     sample_size = min(population, max(min_sample_size, population // 10))
 
@@ -145,7 +146,7 @@ def estimate_fleet_cost(usage: DataFrame, analysis: Analysis, min_sample_size: i
 
     sample = ranked.where(F.col("rank") <= sample_size)
     measured = (
-        backtest_hours(usage.join(sample, "name", "left_semi"), analysis.policy)
+        backtest_hours(timelines.join(sample, "name", "left_semi"), analysis.policy)
         .groupBy("name", "side")
         .agg(F.sum("est_provisioned_unit").alias("unit_hours"))
     )

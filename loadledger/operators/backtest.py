@@ -1,7 +1,7 @@
 """The capacity that autoscaling would have held for the fleet's recorded usage.
 
-All operators take wide usage and shuffle it once, by resource. Those that return hours reduce the
-minutes before they leave the task, and several trials share one shuffle.
+All operators take usage as ``pack_timelines`` packs it and shuffle it no further. Those that return
+hours reduce the minutes before they leave the task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from loadledger.config import Lookback, ScalingPolicy
 from loadledger.functions.clock import HOUR, MINUTE
 from loadledger.functions.metrics import CONSUMED, READ, WRITE, per_second
 from loadledger.operators.scaling_rule import hold_capacity
-from loadledger.operators.timeline import Pairs, Timeline, for_each_resource, pack_timelines
+from loadledger.operators.timeline import Pairs, Timeline, for_each_resource
 from loadledger.operators.usage import split_sides
 
 PAIR_COLUMNS = (
@@ -51,7 +51,7 @@ def stack_sides(pairs: DataFrame) -> DataFrame:
     )
 
 
-def backtest_minutes(usage: DataFrame, policy: ScalingPolicy) -> DataFrame:
+def backtest_minutes(timelines: DataFrame, policy: ScalingPolicy) -> DataFrame:
     """Every paired minute of each side, with its rate ``unitps`` and the capacity ``estunit``."""
 
     def work(timeline: Timeline) -> Iterator[tuple]:
@@ -59,7 +59,7 @@ def backtest_minutes(usage: DataFrame, policy: ScalingPolicy) -> DataFrame:
         capacity, _ = hold_capacity(pairs.demand(), policy)
         yield *pairs.seconds, *pairs.units, *capacity
 
-    return stack_sides(for_each_resource(pack_timelines(usage), work, PAIR_COLUMNS))
+    return stack_sides(for_each_resource(timelines, work, PAIR_COLUMNS))
 
 
 def hour_blocks(timeline: Timeline, pairs: Pairs, capacity: np.ndarray) -> Iterator[tuple]:
@@ -87,7 +87,7 @@ def _backtest_hours(timeline: Timeline, pairs: Pairs, policy: ScalingPolicy) ->
     return hour_blocks(timeline, pairs, hold_capacity(pairs.demand(), policy)[0])
 
 
-def backtest_hours(usage: DataFrame, policy: ScalingPolicy, fill_gaps: bool = False) -> DataFrame:
+def backtest_hours(timelines: DataFrame, policy: ScalingPolicy, fill_gaps: bool = False) -> DataFrame:
     """Per resource, side and hour: units consumed, mean backtested capacity and capacity really held.
 
     Reads and writes pair by position. With ``fill_gaps`` they pair by the clock, idle minutes included.
@@ -97,16 +97,16 @@ def backtest_hours(usage: DataFrame, policy: ScalingPolicy, fill_gaps: bool = Fa
         pairs = timeline.paired_by_clock() if fill_gaps else timeline.paired_by_position()
         return _backtest_hours(timeline, pairs, policy)
 
-    return label_hours(for_each_resource(pack_timelines(usage), work, HOUR_COLUMNS))
+    return label_hours(for_each_resource(timelines, work, HOUR_COLUMNS))
 
 
-def backtest_own_policies(usage: DataFrame, policies: DataFrame) -> DataFrame:
+def backtest_own_policies(timelines: DataFrame, policies: DataFrame) -> DataFrame:
     """Like ``backtest_hours`` for the resources in ``policies``, whose columns are a policy's fields."""
 
     def work(timeline: Timeline, **settings: float) -> Iterator[tuple]:
         return _backtest_hours(timeline, timeline.paired_by_position(), ScalingPolicy(**settings))
 
-    return label_hours(for_each_resource(pack_timelines(usage).join(policies, "name"), work, HOUR_COLUMNS))
+    return label_hours(for_each_resource(timelines.join(policies, "name"), work, HOUR_COLUMNS))
 
 
 def trial_blocks(timeline: Timeline, pairs: Pairs, policies: Mapping[int, ScalingPolicy]) -> Iterator[tuple]:
@@ -120,8 +120,8 @@ def trial_blocks(timeline: Timeline, pairs: Pairs, policies: Mapping[int, Scalin
             yield key, *block
 
 
-def backtest_trials(usage: DataFrame, trials: Mapping[int, Trial]) -> DataFrame:
-    """Like ``backtest_hours`` for many trials in one shuffle; the column ``trial`` holds their keys."""
+def backtest_trials(timelines: DataFrame, trials: Mapping[int, Trial]) -> DataFrame:
+    """Like ``backtest_hours`` for many trials in one pass; the column ``trial`` holds their keys."""
     policies_by_window = defaultdict(dict)
     for key, trial in trials.items():
         policies_by_window[trial.lookback.whole_hours][key] = trial.policy
@@ -130,4 +130,4 @@ def backtest_trials(usage: DataFrame, trials: Mapping[int, Trial]) -> DataFrame:
         for window, policies in policies_by_window.items():
             yield from trial_blocks(timeline, timeline.between(*window).paired_by_position(), policies)
 
-    return label_hours(for_each_resource(pack_timelines(usage), work, f"trial bigint, {HOUR_COLUMNS}"))
+    return label_hours(for_each_resource(timelines, work, f"trial bigint, {HOUR_COLUMNS}"))

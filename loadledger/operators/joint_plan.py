@@ -29,7 +29,7 @@ from loadledger.operators.joins import join_totals
 from loadledger.operators.partitioning import spread
 from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.sizing import with_best_reservation
-from loadledger.operators.timeline import Timeline, for_each_resource, pack_timelines
+from loadledger.operators.timeline import Timeline, for_each_resource
 from loadledger.sources.workspace import checkpoint
 
 # Candidates: each target at the standard minimum, and the highest target on each quantile of the load as minimum.
@@ -137,7 +137,7 @@ def _reservations(
 
 
 def plan_jointly(
-    usage: DataFrame, settings: DataFrame, analysis: Analysis, discount_pct: int, budget: float
+    timelines: DataFrame, settings: DataFrame, analysis: Analysis, discount_pct: int, budget: float
 ) -> DataFrame:
     """One row per resource that has usage or settings: its mode, its policy and its share of the planned bill.
 
@@ -148,7 +148,7 @@ def plan_jointly(
         raise ValueError(f"the budget is a share of minutes between 0 and 1, got {budget!r}")
     modes = settings.groupBy(F.col("index_name").alias("name")).agg(F.max("throughput_mode").alias("current_mode"))
     configured = configured_policies(settings).select("name", F.struct(*_POLICY_FIELDS).alias("configured"))
-    timelines = checkpoint(pack_timelines(usage).join(modes.join(configured, "name", "left"), "name", "full"))
+    timelines = checkpoint(timelines.join(modes.join(configured, "name", "left"), "name", "full"))
     resources = spread(checkpoint(_resource_options(timelines, analysis)), "name")
 
     factors = sorted({1 - rebate * discount_pct / 100 for rebate in REBATES})

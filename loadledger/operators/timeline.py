@@ -92,6 +92,12 @@ def pack_timelines(usage: DataFrame, *keys: str) -> DataFrame:
     return usage.repartition("name", *keys).groupBy("name", *keys).agg(F.collect_list(minute).alias("timeline"))
 
 
+def explode_timelines(timelines: DataFrame) -> DataFrame:
+    """Packed rows as wide usage again. A resource's rows stay together, so they aggregate before any shuffle."""
+    minutes = timelines.select("name", F.inline("timeline"))
+    return minutes.select("name", F.timestamp_seconds("second").alias("ts"), *UNIT_COLUMNS, *CAPACITY_COLUMNS)
+
+
 def unpack_timelines(timelines: pa.ListArray) -> Iterator[Timeline]:
     """The timelines of a batch of packed rows; a null one is empty."""
     seconds, *columns = (field.to_numpy(zero_copy_only=False) for field in timelines.flatten().flatten())

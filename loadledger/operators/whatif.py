@@ -19,7 +19,7 @@ from loadledger.operators.backtest import HOUR_COLUMNS, Trial, hour_blocks, labe
 from loadledger.operators.joins import join_options
 from loadledger.operators.ledger import cost_totals, price_hours
 from loadledger.operators.scaling_rule import hold_capacity
-from loadledger.operators.timeline import Timeline, for_each_resource, pack_timelines
+from loadledger.operators.timeline import Timeline, for_each_resource
 from loadledger.operators.usage import split_sides
 
 # A policy is safe if capacity runs short in at most one minute out of this many.
@@ -67,10 +67,12 @@ def cheapest_safe(sweep: DataFrame) -> DataFrame:
     )
 
 
-def tune_utilization(usage: DataFrame, policy: ScalingPolicy, rates: RateCard, lowest: int, highest: int) -> DataFrame:
+def tune_utilization(
+    timelines: DataFrame, policy: ScalingPolicy, rates: RateCard, lowest: int, highest: int
+) -> DataFrame:
     """Bisect each resource's target utilization between two bounds for a high value that is still safe.
 
-    All tries of a resource run in the task that already holds its minutes, so the search is one shuffle.
+    All tries of a resource run in the task that already holds its minutes, so the search is one pass.
     """
     if not 0 < lowest <= highest <= 100:
         raise ValueError(f"the bounds must satisfy 0 < lowest <= highest <= 100, got {lowest!r} and {highest!r}")
@@ -91,7 +93,7 @@ def tune_utilization(usage: DataFrame, policy: ScalingPolicy, rates: RateCard, l
         for block in hour_blocks(timeline, pairs, capacity(low)):
             yield low, *block
 
-    hours = label_hours(for_each_resource(pack_timelines(usage), search, f"target_utilization bigint, {HOUR_COLUMNS}"))
+    hours = label_hours(for_each_resource(timelines, search, f"target_utilization bigint, {HOUR_COLUMNS}"))
     return (
         price_hours(hours, rates)
         .groupBy("name", "target_utilization")

@@ -12,6 +12,7 @@ from loadledger.operators.backtest import backtest_minutes
 from loadledger.operators.discovery import admitted_series
 from loadledger.operators.ledger import attach_provisioned, hourly_usage, ledger_report, price_hours
 from loadledger.operators.quality import describe_dataset
+from loadledger.operators.timeline import pack_timelines
 from loadledger.operators.usage import usage_by_metric
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import read_report, write_report
@@ -47,7 +48,7 @@ def publish_advice(fleet: Fleet, output_dir: str, debug: bool = False) -> dict[s
     reports = {SETTINGS_REPORT: fleet.settings()}
     if debug:
         usage = stage(fleet.usage())
-        estimates = stage(backtest_minutes(usage, analysis.policy))
+        estimates = stage(backtest_minutes(pack_timelines(usage), analysis.policy))
         hours = checkpoint(price_hours(attach_provisioned(hourly_usage(estimates), usage), analysis.rates))
         advice = recommend_modes(hours, analysis.retune_threshold)
         reports["metrics"] = usage_by_metric(usage)

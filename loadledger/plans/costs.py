@@ -67,4 +67,4 @@ def mode_switch_outcomes(spark: SparkSession, data_dir: str, rates: RateCard = D
 
 def sampled_fleet_cost(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """A preview of the fleet's re-tuned provisioned cost that backtests only a sample of its resources."""
-    return estimate_fleet_cost(Fleet(spark, data_dir, analysis).usage(CONSUMED.matches()), analysis)
+    return estimate_fleet_cost(Fleet(spark, data_dir, analysis).timelines(CONSUMED.matches()), analysis)

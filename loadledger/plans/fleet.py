@@ -14,6 +14,7 @@ from loadledger.operators.discovery import discover_resources
 from loadledger.operators.ledger import price_hours
 from loadledger.operators.responses import POINT_COLUMNS, settled_points
 from loadledger.operators.settings import flatten_settings, keep_description
+from loadledger.operators.timeline import pack_timelines
 from loadledger.operators.usage import bucket_usage, keep_discovered, keep_table
 from loadledger.sources.tables import read_table
 
@@ -63,13 +64,17 @@ class Fleet:
             points = points.where(only)
         return keep_discovered(bucket_usage(points, self.analysis.lookback), self.discovered())
 
+    def timelines(self, only: Column | None = None) -> DataFrame:
+        """The same usage with one row per resource, as the backtest takes it."""
+        return pack_timelines(self.usage(only))
+
     def estimates(self) -> DataFrame:
         """The backtest, minute by minute."""
-        return backtest_minutes(self.usage(CONSUMED.matches()), self.analysis.policy)
+        return backtest_minutes(self.timelines(CONSUMED.matches()), self.analysis.policy)
 
     def priced_hours(self) -> DataFrame:
         """The backtest hour by hour, with its three costs."""
-        return price_hours(backtest_hours(self.usage(), self.analysis.policy), self.analysis.rates)
+        return price_hours(backtest_hours(self.timelines(), self.analysis.policy), self.analysis.rates)
 
     def advice(self) -> DataFrame:
         """The recommended mode of each resource and side."""

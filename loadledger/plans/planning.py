@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.config import DEFAULTS, Analysis, RateCard
-from loadledger.functions.metrics import PROVISIONED
+from loadledger.functions.metrics import CONSUMED, PROVISIONED
 from loadledger.operators.joint_plan import plan_jointly
 from loadledger.operators.mode_schedule import schedule_modes
 from loadledger.operators.sizing import plan_reservations, schedule_capacity, size_fixed_capacity
@@ -62,5 +62,6 @@ def joint_fleet_plan(
         analysis = replace(analysis, rates=rates)
     elif plan_name is not None:
         raise ValueError(f"there is no price list called {plan_name!r}")
-    planned = plan_jointly(fleet.usage(), checkpoint(fleet.settings()), analysis, plan.discount if plan else 0, budget)
+    timelines, settings = fleet.timelines(CONSUMED.matches()), checkpoint(fleet.settings())
+    planned = plan_jointly(timelines, settings, analysis, plan.discount if plan else 0, budget)
     return planned.withColumn("plan_name", F.lit(plan.plan_name if plan else None).cast("string"))

@@ -18,7 +18,7 @@ from loadledger.operators.ledger import price_hours
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import write_report
 from loadledger.sources.tables import read_samples
-from loadledger.sources.workspace import checkpoint, job_folder, stage
+from loadledger.sources.workspace import checkpoint, job_folder
 from loadledger.threads import run_together
 
 FORECAST_TRAINING = Lookback(days=12, end=DEFAULT_END - timedelta(days=2))
@@ -85,12 +85,12 @@ def early_mode_classifier(
     fitted on all rows is saved for scoring new resources.
     """
     folder = job_folder(spark, "early-advice", output_dir)
-    usage = stage(Fleet(spark, data_dir, analysis).usage())
-    hours = price_hours(backtest_hours(usage, analysis.policy), analysis.rates)
+    timelines = checkpoint(Fleet(spark, data_dir, analysis).timelines())
+    hours = price_hours(backtest_hours(timelines, analysis.policy), analysis.rates)
     labelled = (
         recommend_modes(hours, analysis.retune_threshold)
         .withColumn("ondemand_advised", F.col("recommended_mode") == ONDEMAND_MODE)
-        .join(first_day.first_day_features(usage, analysis), ADVICE_KEY)
+        .join(first_day.first_day_features(timelines, analysis), ADVICE_KEY)
     )
     cases = checkpoint(first_day.with_folds(checkpoint(labelled), folds))
 
@@ -113,4 +113,4 @@ def forward_looking_advice(
 ) -> DataFrame:
     """Each table's billing mode for the coming month from forecast traffic, and the confidence that it pays off."""
     fleet = Fleet(spark, data_dir, analysis)
-    return outlook.advise_ahead(fleet.usage(), checkpoint(fleet.settings()), analysis, horizon_days, months)
+    return outlook.advise_ahead(fleet.timelines(), checkpoint(fleet.settings()), analysis, horizon_days, months)

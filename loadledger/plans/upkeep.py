@@ -192,8 +192,8 @@ def advice_history_backfill(
     pending = sorted({*rerun, *(day for day in wanted if not progress.is_done(day))})
     if pending:
         span = Lookback.until(pending[-1], (pending[-1] - pending[0]).days + analysis.lookback.days)
-        usage = Fleet(spark, data_dir, analysis).over(span).usage()
-        advice = checkpoint(advice_of_runs(usage, pending, analysis))
+        timelines = Fleet(spark, data_dir, analysis).over(span).timelines()
+        advice = checkpoint(advice_of_runs(timelines, pending, analysis))
         history.replace_partitions(advice)
         for day in rerun:
             if advice.where(F.col("run_date") == day).isEmpty():

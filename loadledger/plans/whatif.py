@@ -29,8 +29,8 @@ def sweep_scenarios(fleet: Fleet, checked: DataFrame, per_pass: int = SCENARIOS_
     for scenarios in list(batched(valid, per_pass)) or [()]:
         trials = {scenario.scenario_id: trial_of(scenario, fleet.analysis) for scenario in scenarios}
         longest = max((trial.lookback.days for trial in trials.values()), default=1)
-        usage = fleet.over(replace(fleet.analysis.lookback, days=longest)).usage()
-        passes.append(advice_of_trials(usage, trials, fleet.analysis))
+        timelines = fleet.over(replace(fleet.analysis.lookback, days=longest)).timelines()
+        passes.append(advice_of_trials(timelines, trials, fleet.analysis))
     return reduce(DataFrame.unionByName, passes).withColumnRenamed("trial", "scenario_id")
 
 
@@ -59,8 +59,8 @@ def tune_target_utilization(
     spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS, lowest: int = 20, highest: int = 90
 ) -> DataFrame:
     """Per resource, a high target utilization at which capacity still covers 98 percent of its minutes."""
-    usage = Fleet(spark, data_dir, analysis).usage(CONSUMED.matches())
-    return tune_utilization(usage, analysis.policy, analysis.rates, lowest, highest)
+    timelines = Fleet(spark, data_dir, analysis).timelines(CONSUMED.matches())
+    return tune_utilization(timelines, analysis.policy, analysis.rates, lowest, highest)
 
 
 def price_plan_advice(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
@@ -71,6 +71,6 @@ def price_plan_advice(spark: SparkSession, data_dir: str, analysis: Analysis = D
 
 def gap_filled_advice(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The advice on clock-aligned series with idle minutes filled in, so idle hours and lone sides are priced."""
-    hours = backtest_hours(Fleet(spark, data_dir, analysis).usage(), analysis.policy, fill_gaps=True)
+    hours = backtest_hours(Fleet(spark, data_dir, analysis).timelines(), analysis.policy, fill_gaps=True)
     series = price_hours(hours, analysis.rates).groupBy("name", "side")
     return with_recommendation(series.agg(F.count("*").alias("span_hours"), *cost_totals()), analysis.retune_threshold)

@@ -149,8 +149,8 @@ def test_the_first_day_predicts_the_advice_for_unseen_tables(spark, make_fleet,
     assert reported(spark, out).cases == len(rows)
 
     young_dir = make_fleet(metric_samples=ODD["metric_samples"] + first, metric_catalog=catalog)
-    young, full = (first_day.first_day_features(Fleet(spark, one).usage(), DEFAULTS) for one in (young_dir, data_dir))
-    assert_same_rows(young, full)
+    young = first_day.first_day_features(Fleet(spark, young_dir).timelines(), DEFAULTS)
+    assert_same_rows(young, first_day.first_day_features(Fleet(spark, data_dir).timelines(), DEFAULTS))
     saved = logistic.load(spark, f"{out}/model")
     fresh = young.withColumn("chance", logistic.probability(saved)).toPandas().merge(rows)
     assert roc_auc(fresh["chance"], fresh["ondemand_advised"]) >= 0.85
