@@ -62,42 +62,45 @@ def growth_trend(samples: DataFrame, lookback: Lookback, rates: RateCard, horizo
     )
 
 
-def level_segments(samples: DataFrame, lookback: Lookback, min_days: int, min_ratio: float) -> DataFrame:
-    """Binary segmentation of each table's daily units into stretches of one level.
-
-    Every pass splits each segment at its best cut, if the levels on the two sides differ by
-    ``min_ratio``. Segments are arrays within a row, so the passes need no shuffle.
-    """
-    curve, errors, cut = F.col("curve"), F.col("errors"), F.col("cut")
+def _halves(at: Column) -> tuple[Column, Column]:
+    return F.slice("curve", 1, at), F.slice("curve", at + 1, F.size("curve") - at)
 
-    def halves(at: Column) -> tuple[Column, Column]:
-        return F.slice(curve, 1, at), F.slice(curve, at + 1, F.size(curve) - at)
 
-    def segment(first_day: Column, days: Column, final: bool = False) -> Column:
-        return F.struct(first_day.alias("first_day"), days.alias("curve"), F.lit(final).alias("final"))
+def _segment(first_day: Column, curve: Column, final: bool = False) -> Column:
+    return F.struct(first_day.alias("first_day"), curve.alias("curve"), F.lit(final).alias("final"))
 
-    is_open = ~F.col("final") & (F.size(curve) >= 2 * min_days)
-    cuts = F.when(is_open, F.sequence(F.lit(min_days), F.size(curve) - min_days))
-    cut_errors = F.transform(cuts, lambda at: sum(map(_squared_distances, halves(at))))
-    is_best = F.transform(errors, lambda error: nearly_equal(error, F.array_min(errors), CUT_TOLERANCE))
-    best_cut = F.get(cuts, F.array_position(is_best, True).cast("int") - 1)
 
-    before, after = halves(cut)
+def _pieces(min_ratio: float) -> Column:
+    """The two halves of a segment at its ``cut`` if their levels differ enough, else the segment as final."""
+    first_day, cut = F.col("first_day"), F.col("cut")
+    before, after = _halves(cut)
     higher, lower = F.greatest(_mean(before), _mean(after)), F.least(_mean(before), _mean(after))
-    first_day = F.col("first_day")
-    whole = F.array(segment(first_day, curve, final=True))
-    split = F.array(segment(first_day, before), segment(first_day + cut, after))
-    pieces = F.inline(F.when((higher > 0) & (higher >= min_ratio * lower), split).otherwise(whole))
+    split = F.array(_segment(first_day, before), _segment(first_day + cut, after))
+    whole = F.array(_segment(first_day, F.col("curve"), final=True))
+    return F.when((higher > 0) & (higher >= min_ratio * lower), split).otherwise(whole)
+
+
+def level_segments(samples: DataFrame, lookback: Lookback, min_days: int, min_ratio: float) -> DataFrame:
+    """Binary segmentation of each table's daily units into stretches of one level.
+
+    Every pass splits each segment at the earliest cut with the least squared error, if the levels on
+    its two sides differ by ``min_ratio``. Segments are arrays within a row, so the passes need no shuffle.
+    """
+    days = F.size("curve")
+    cuts = F.when(~F.col("final") & (days >= 2 * min_days), F.sequence(F.lit(min_days), days - min_days))
+    errors = F.transform(cuts, lambda at: sum(map(_squared_distances, _halves(at))))
+    is_best = F.transform("errors", lambda error: nearly_equal(error, F.array_min("errors"), CUT_TOLERANCE))
+    best_cut = F.get(cuts, F.array_position(is_best, True).cast("int") - 1)
+    pieces = F.inline(_pieces(min_ratio))
 
     segments = _daily_curves(samples, lookback, base_table())
     segments = segments.withColumns({"first_day": F.lit(0), "final": F.lit(False)})
     for _ in range(lookback.days // min_days - 1):
-        segments = segments.withColumn("errors", cut_errors).withColumn("cut", best_cut)
-        segments = segments.select("base_table_name", pieces)
+        segments = segments.withColumn("errors", errors).withColumn("cut", best_cut).select("base_table_name", pieces)
     first_date = F.date_add(F.lit(lookback.first_date), F.col("first_day"))
     return segments.select(
         "base_table_name",
         first_date.alias("first_date"),
-        F.date_add(first_date, F.size(curve) - 1).alias("last_date"),
-        _mean(curve).alias("mean_daily_units"),
+        F.date_add(first_date, days - 1).alias("last_date"),
+        _mean(F.col("curve")).alias("mean_daily_units"),
     )

@@ -14,7 +14,7 @@ from loadledger.operators.joins import broadcast_if_small, join_options, literal
 from loadledger.operators.ranking import top_with_near_ties, with_global_rank
 from loadledger.operators.sequences import collapse_runs, with_previous
 from loadledger.sources.csv_reports import read_report, write_report
-from loadledger.sources.loads import split_into_loads
+from loadledger.sources.loads import split_into_loads, with_load_number
 from loadledger.sources.workspace import job_folder, shared_folder
 from tests.compare import assert_same_rows
 from tests.fleets import at
@@ -96,6 +96,13 @@ def test_loads_hold_every_row_once_even_at_the_ends_of_the_id_range(spark):
     assert [row.id for load in loads for row in load.collect()] == ids
 
 
+def test_a_stray_arrival_time_does_not_unbalance_the_loads(spark):
+    times = [(at(days=-20_000),), *((at(seconds=second),) for second in range(999))]
+    numbered = with_load_number(literal_table(spark, times, "ts timestamp"), "ts", 5, "load").orderBy("ts").collect()
+    loads = [(load, len(list(rows))) for load, rows in groupby(row.load for row in numbered)]
+    assert loads == [(load, pytest.approx(200, abs=5)) for load in range(5)]
+
+
 def test_csv_keeps_text_precision_and_nulls(spark, out):
     texts = [None, "", " ", " padded\t", '"', '""', "a,b", "\\", '\\"', "\n", "\r", "x\r\ny"]
     texts += ["#", "null", "在庫📦", "text"]
