@@ -117,6 +117,14 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert job_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] == [str(made) for made in tmp_path.iterdir()]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
