@@ -24,7 +24,7 @@ from loadledger.functions.names import base_table
 from loadledger.functions.numbers import total
 from loadledger.functions.pricing import ondemand_cost_of_both, unit_hour_price
 from loadledger.operators.backtest import HOUR_COLUMNS, label_hours, trial_blocks
-from loadledger.operators.backtest_checks import configured_policies
+from loadledger.operators.backtest_audit import configured_policies
 from loadledger.operators.joins import join_totals
 from loadledger.operators.partitioning import spread
 from loadledger.operators.scaling_rule import hold_capacity

@@ -13,7 +13,7 @@ from loadledger.functions.modes import COSTS
 from loadledger.functions.pricing import provisioned_cost, request_price, unit_hour_price
 from loadledger.operators import advice, discovery, ledger, series, settings, usage
 from loadledger.operators.advice import ADVICE_KEY
-from loadledger.operators.backtest_checks import audit_decreases
+from loadledger.operators.backtest_audit import audit_decreases
 from loadledger.operators.responses import POINT_COLUMNS, flatten_responses
 from loadledger.plans.advice import (
     CHECKOUT_ANALYSIS,
