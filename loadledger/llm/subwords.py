@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +13,8 @@ BUCKETS = 1 << BUCKET_BITS
 
 _CHARS_AT_ONCE = 1 << 18
 _WORD_EDGE = ord(" ")
-# Whether each code point up to the end of the general punctuation block parts words; no later one does.
-_PARTS_WORDS = np.array([*(code not in range(0x100, 0x2000) and not chr(code).isalnum() for code in range(0x2070)), False])
+# Whether each code point is no letter, mark or digit, up to the first digit after the general punctuation block.
+_PARTS_WORDS = np.array([unicodedata.category(chr(code))[0] not in "LMN" for code in range(0x2071)])
 # The odd number nearest to 2**32 over the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B9)
 

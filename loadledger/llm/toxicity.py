@@ -26,12 +26,16 @@ from loadledger.sources.workspace import stage
 
 REJECT_FROM = 0.7
 
+# Up to this many different words of one text count as evidence for a subword, as a stem does with its endings.
+_WORDS_COUNTED = 3
 # The likelihood-ratio statistic that about one subword in 100,000 reaches by chance.
 _SIGNIFICANT = 20.0
+# A subword's contrast is the absolute log ratio of its frequencies under the two labels.
+_LEAST_CONTRAST, _TYPICAL_CONTRAST = 0.7, 3.0
 # The share of labels that is assumed to be wrong, so that none of them can pull the fit far.
 _LABEL_NOISE = 0.01
 _LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 3e-4
 
 
 class ToxicityModel(NamedTuple):
@@ -55,18 +59,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).select("text", "toxic").distinct()
 
 
-def _texts_per_subword(examples: DataFrame) -> np.ndarray:
-    """How many texts of each label hold each subword, as [label, bucket]."""
+def _subword_counts(examples: DataFrame) -> np.ndarray:
+    """In how many words each subword occurs under each label, as [label, bucket]."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts, last_text, number = np.zeros((2, BUCKETS), np.int32), np.zeros(BUCKETS, np.int32), 0
+        counts = np.zeros((2, BUCKETS), np.int32)
         for batch in sliced(batches, "text"):
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                number += 1
-                for buckets in subword_buckets(text):
-                    counts[label][buckets[last_text[buckets] != number]] += 1
-                    last_text[buckets] = number
-        seen = np.flatnonzero(last_text)
+                vocabulary = " ".join(set(text.lower().split()))
+                buckets, words = np.unique(np.concatenate(list(subword_buckets(vocabulary))), return_counts=True)
+                counts[label, buckets] += np.minimum(words, _WORDS_COUNTED)
+        seen = np.flatnonzero(counts.any(axis=0))
         yield seen, *counts[:, seen]
 
     summed = map_columns(examples, count, "bucket int, clean int, toxic int").groupBy("bucket")
@@ -76,21 +79,23 @@ def _texts_per_subword(examples: DataFrame) -> np.ndarray:
     return counts
 
 
-def _telling_subwords(counts: np.ndarray, label_totals: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that tell the labels apart best, and by how much: their absolute log ratio of frequencies."""
-    seen = np.flatnonzero(counts.any(axis=0))
-    holding, totals = counts[:, seen], label_totals[:, None]
+def _telling_subwords(counts: np.ndarray, label_totals: np.ndarray, max_shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that tell the labels apart best, and the scales of their vectors, which rise with the contrast."""
+    seen = np.flatnonzero(counts.sum(axis=0) > 1)
+    holding, totals = counts[:, seen], _WORDS_COUNTED * label_totals[:, None]
 
     def surprise(observed: np.ndarray) -> np.ndarray:
         expected = observed.sum(axis=0) * totals / totals.sum()
         return 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
 
-    evidence = surprise(holding) + surprise(totals - holding)
+    frequencies = (holding + totals / totals.sum()) / totals
+    contrasts = np.abs(np.log(frequencies[1] / frequencies[0]))
+    evidence = np.where(contrasts >= _LEAST_CONTRAST, surprise(holding) + surprise(totals - holding), 0)
     # With a handful of labels nothing is significant, and the best evidence there is has to do.
     enough = min(_SIGNIFICANT, evidence.max(initial=0) / 2)
-    best = np.argsort(-evidence, kind="stable")[: min(limit, np.count_nonzero(evidence > enough))]
-    frequencies = (holding[:, best] + totals / totals.sum()) / totals
-    return seen[best], np.abs(np.log(frequencies[1] / frequencies[0]))
+    best = np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence > enough)]
+    best = best[np.cumsum(holding[:, best].sum(axis=0)) <= max_shares]
+    return seen[best], contrasts[best] ** 3 / _TYPICAL_CONTRAST**2
 
 
 def _fetch_bags(examples: DataFrame, buckets: np.ndarray) -> pa.Table:
@@ -105,18 +110,18 @@ def _fetch_bags(examples: DataFrame, buckets: np.ndarray) -> pa.Table:
     return map_columns(examples, bag, "toxic int, subwords array<int>, shares array<float>").toArrow()
 
 
-def _fit(bags: pa.Table, contrasts: np.ndarray, dimensions: int, steps: int, seed: int) -> list[np.ndarray]:
-    """Embeddings, weights and bias by full-batch Adam. A subword's vector is learned in units of its contrast.
+def _fit(bags: pa.Table, scales: np.ndarray, dimensions: int, steps: int, seed: int) -> list[np.ndarray]:
+    """Embeddings, weights and bias by full-batch Adam. A subword's vector is learned in units of its scale.
 
     Averaging and the output layer are both linear, so vectors are projected first and averaged after.
     """
     labels = np.eye(2)[bags["toxic"].to_numpy()]
     texts = pc.list_parent_indices(bags["subwords"]).to_numpy()
     subwords = pc.list_flatten(bags["subwords"]).to_numpy().astype(np.intp)
-    shares = pc.list_flatten(bags["shares"]).to_numpy() * contrasts[subwords]
+    shares = pc.list_flatten(bags["shares"]).to_numpy() * scales[subwords]
 
     random = np.random.default_rng(seed)
-    embeddings = random.normal(0, 0.01, (len(contrasts), dimensions))
+    embeddings = random.normal(0, 0.01, (len(scales), dimensions))
     weights, bias = random.normal(0, 0.1, (dimensions, 2)), np.log(labels.mean(axis=0))
     parameters = [embeddings, weights, bias]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
@@ -125,7 +130,7 @@ def _fit(bags: pa.Table, contrasts: np.ndarray, dimensions: int, steps: int, see
         predicted = _softmax(np.column_stack(averaged) + bias)
         believed = predicted * np.where(labels == 1, 1 - _LABEL_NOISE, _LABEL_NOISE)
         errors = predicted - believed / believed.sum(axis=1, keepdims=True)
-        blame = np.column_stack([np.bincount(subwords, shares * error[texts], len(contrasts)) for error in errors.T])
+        blame = np.column_stack([np.bincount(subwords, shares * error[texts], len(scales)) for error in errors.T])
         gradients = [
             blame @ weights.T + _WEIGHT_DECAY * embeddings,
             embeddings.T @ blame + _WEIGHT_DECAY * weights,
@@ -135,22 +140,22 @@ def _fit(bags: pa.Table, contrasts: np.ndarray, dimensions: int, steps: int, see
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             parameter -= _LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return [embeddings * contrasts[:, None], weights, bias]
+    return [embeddings * scales[:, None], weights, bias]
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_subwords: int = 4096,
+    max_shares: int = 2_000_000,
     dimensions: int = 16,
     steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` (0 or 1) from the texts of ``docs`` with the same ``doc_id``, and from nothing else.
 
-    The fit uses at most ``max_examples`` labelled ids, chosen by hash, and fetches at most
-    ``max_subwords`` shares for each, however long its text. Labels with a null id or another value are
+    The fit uses at most ``max_examples`` labelled ids, chosen by hash, and fetches at most ``max_shares``
+    numbers for all their bags, however long the texts. Labels with a null id or another value are
     ignored. An id with both labels is toxic, one with several texts takes the last in sort order, and
     equal examples count once. Unless both labels occur, every text scores the smoothed share of toxic
     examples, which is a half if there are none at all.
@@ -161,8 +166,8 @@ def train_toxicity_model(
     if not label_totals.all():
         no_vectors = np.zeros(0, np.intp), np.zeros((0, dimensions))
         return ToxicityModel(*no_vectors, np.zeros((dimensions, 2)), np.log(label_totals + 1))
-    buckets, contrasts = _telling_subwords(_texts_per_subword(examples), label_totals, max_subwords)
-    return ToxicityModel(buckets, *_fit(_fetch_bags(examples, buckets), contrasts, dimensions, steps, seed))
+    buckets, scales = _telling_subwords(_subword_counts(examples), label_totals, max_shares)
+    return ToxicityModel(buckets, *_fit(_fetch_bags(examples, buckets), scales, dimensions, steps, seed))
 
 
 def _toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
