@@ -1,7 +1,7 @@
 """Extract the main text of web pages by differencing each against the pages with the nearest URLs.
 
-Pages of one host that lie close by path come from one template. A page's text lines are aligned with
-theirs by longest common subsequence, and the lines that they share are deleted. Markup settles what a
+A page is paired with those of its host that lie closest by path and use its template. Its text lines are
+aligned with theirs by longest common subsequence, and shared lines are deleted. Markup settles what a
 difference can't: it removes furniture that changes from page to page, such as adverts and reader
 comments, and it protects an article's prose that a neighbour happens to repeat.
 
@@ -17,7 +17,7 @@ import os
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, repeat
+from itertools import batched, chain, groupby, islice, repeat
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -32,9 +32,9 @@ from loadledger.llm.html_lines import FURNITURE, PROSE, UNMARKED, Line, text_lin
 from loadledger.operators.ranking import with_global_rank
 
 PARTNERS = 2
+# Partners are sought this many pages to either side in URL order, as a host may interleave many templates.
+REACH = 32
 
-# Partners are sought this many pages to either side in URL order.
-_REACH = 3
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 100_000
 _PAGES_AT_ONCE = 256
@@ -48,6 +48,7 @@ class Page(NamedTuple):
     path: str
     lines: list[Line]
     hashes: list[int]
+    distinct_hashes: frozenset[int]
     is_lent: bool
 
 
@@ -58,13 +59,13 @@ def _place() -> Column:
 
 
 def _range_edges(places: DataFrame) -> list[list[str]]:
-    """For every range but the first, the places ``_REACH`` before its start, at it, and ``_REACH`` after it."""
+    """For every range but the first, the places ``REACH`` before its start, at it, and ``REACH`` after it."""
     ranked = with_global_rank(places.distinct(), ["place"])
     count = ranked.count()
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    length = max(math.ceil(count / min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)), 2 * _REACH + 1)
-    phase, phases = (F.col("rank") - 1) % length, (length - _REACH, 0, _REACH)
-    edges = ranked.where(phase.isin(*phases) & (F.col("rank") > _REACH + 1)).select(phase, "place").collect()
+    length = max(math.ceil(count / min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)), 8 * REACH)
+    phase, phases = (F.col("rank") - 1) % length, (length - REACH, 0, REACH)
+    edges = ranked.where(phase.isin(*phases) & (F.col("rank") > REACH + 1)).select(phase, "place").collect()
     return [sorted(place for found, place in edges if found == wanted) for wanted in phases]
 
 
@@ -97,31 +98,41 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Page]]:
             texts = decompressor.decompress(packed).splitlines()
             lines = [Line(text.decode(), zone) for text, zone in zip(texts, zones, strict=True)]
             hashes = [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts]
-            yield number, Page(page_id, url, host, path, lines, hashes, is_lent)
+            yield number, Page(page_id, url, host, path, lines, hashes, frozenset(hashes), is_lent)
 
 
 def _with_neighbours(pages: Iterable[tuple[int, Page]]) -> Iterator[tuple[Page, list[Page]]]:
-    """Each page that isn't just lent, with the pages of its host and range within reach, the closest first."""
-    window: deque[tuple[int, Page] | None] = deque(repeat(None, 2 * _REACH), maxlen=2 * _REACH + 1)
-    for entry in chain(pages, repeat(None, _REACH)):
-        window.append(entry)
-        if window[_REACH] and not window[_REACH][1].is_lent:
-            number, page = window[_REACH]
-            nearby = filter(None, (window[_REACH + side * step] for step in range(1, _REACH + 1) for side in (-1, 1)))
-            yield page, [other for at, other in nearby if page.host and (at, other.host) == (number, page.host)]
+    """Each page that isn't just lent, with the pages of its host that are within reach, the closest first."""
+    closest_first = [REACH + side * step for step in range(1, REACH + 1) for side in (-1, 1)]
+    for (_, host), same_host in groupby(pages, lambda entry: (entry[0], entry[1].host)):
+        window: deque[Page | None] = deque(repeat(None, 2 * REACH), maxlen=2 * REACH + 1)
+        for arrival in chain((page for _, page in same_host), repeat(None, REACH)):
+            window.append(arrival)
+            if (page := window[REACH]) and not page.is_lent:
+                yield page, list(filter(None, map(window.__getitem__, closest_first))) if host else []
+
+
+def _by_nearness(page: Page, neighbours: Sequence[Page]) -> list[Page]:
+    """The closest neighbours that are framed most like the page, those whose paths agree longest with its own first.
+
+    A template wraps its content, so pages that use the same one begin and end with the same lines.
+    """
+    first, last = page.hashes[:1], page.hashes[-1:]
+    likeness = [(other.hashes[:1] == first) + (other.hashes[-1:] == last) for other in neighbours]
+    most = max(likeness, default=0)
+    alike = (other for other, ends in zip(neighbours, likeness) if ends == most)
+    return sorted(islice(alike, 2 * PARTNERS), key=lambda other: -len(os.path.commonprefix([page.path, other.path])))
 
 
 def _template_lines(page: Page, neighbours: Sequence[Page]) -> set[int]:
     """The positions of the lines that the page shares with each of its partners.
 
-    Partners are the neighbours whose paths agree longest with its own. One that has all of the page's
-    possible content is the same article under another URL, and would leave nothing.
+    A neighbour that has all of the page's possible content is the same article under another URL. It
+    would leave nothing, so it is no partner.
     """
-    content = {position for position, line in enumerate(page.lines) if line.zone != FURNITURE}
-    shared: list[set[int]] = []
-    for neighbour in sorted(neighbours, key=lambda other: -len(os.path.commonprefix([page.path, other.path]))):
-        if len(shared) < PARTNERS and not content <= (common := common_positions(page.hashes, neighbour.hashes)):
-            shared.append(common)
+    content = {line_hash for line_hash, line in zip(page.hashes, page.lines) if line.zone != FURNITURE}
+    others = [other for other in neighbours if not content <= other.distinct_hashes]
+    shared = [common_positions(page.hashes, partner.hashes) for partner in _by_nearness(page, others)[:PARTNERS]]
     return set.intersection(*shared) if shared else set()
 
 
