@@ -80,13 +80,13 @@ def _encode_rest(tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch]) -
 
 
 def _with_chunks(packed: DataFrame, chunks: DataFrame, payload: str) -> DataFrame:
-    """Every packed text with its ``chunks``. Both uses are the same outer join, so they share one shuffle of the texts."""
+    """Every packed text with its ``chunks``. Both uses are the same outer join, and so share the texts' shuffle."""
     listed = chunks.groupBy("key").agg(F.collect_set(F.struct("start", "stop", payload)).alias("chunks"))
     return packed.join(listed, "key", "left")
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Each row's ``doc_id``, the ``token_ids`` of its whole text, and the ``shared_chars`` that came from shared chunks.
+    """Each row's ``doc_id``, the ``token_ids`` of its whole text, and the ``shared_chars`` in reused chunks.
 
     ``tokenizer_path`` names a file of the ``tokenizers`` library on the submitting machine. Its merges
     must stop at white space, or it is refused. No special token is added, and nothing is truncated or
@@ -100,9 +100,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_chars: int = CH
     texts = keyed_texts(docs)
     key = declared(texts, "key")
     packed = map_columns(texts, _pack_texts, f"{key}, packed binary")
-    chunks = stage(map_columns(texts, partial(_digest_chunks, chunk_chars), f"{key}, start int, stop int, digest binary"))
+    digested = map_columns(texts, partial(_digest_chunks, chunk_chars), f"{key}, start int, stop int, digest binary")
+    chunks = stage(digested)
 
-    holders = chunks.groupBy("digest").agg(F.count("*").alias("uses"), F.min(F.struct("key", "start", "stop")).alias("first"))
+    first_holder = F.min(F.struct("key", "start", "stop")).alias("first")
+    holders = chunks.groupBy("digest").agg(F.count("*").alias("uses"), first_holder)
     owned = _with_chunks(packed, holders.where("uses > 1").select("digest", "first.*"), "digest")
     encoded = map_columns(owned, partial(_encode_owned, tokenizer), "digest binary, ids binary")
     # Both sides come straight from a shuffle, so adaptive execution splits the holders of a very common chunk.

@@ -42,7 +42,8 @@ def _merge_same_role(turns: Column) -> Column:
 
     def add(messages: Column, turn: Column) -> Column:
         last = F.try_element_at(messages, F.lit(-1))
-        extended = F.array_append(_all_but_last(messages), last.withField("texts", F.array_append(last.texts, turn.text)))
+        longer = last.withField("texts", F.array_append(last.texts, turn.text))
+        extended = F.array_append(_all_but_last(messages), longer)
         opened = F.array_append(messages, F.struct(turn.role.alias("role"), F.array(turn.text).alias("texts")))
         return F.when(last.role == turn.role, extended).otherwise(opened)
 

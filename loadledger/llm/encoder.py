@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # The characters that Unicode calls white space.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word takes the white space before it. No merge crosses from one word into the next.
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 WORD_START = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")

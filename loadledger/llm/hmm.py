@@ -87,6 +87,12 @@ def expected_counts(model: Hmm, sequences: Sequence[np.ndarray]) -> np.ndarray:
     return np.vstack([belief[: len(sequences)].sum(axis=0, dtype=float), flows * model.transition, emitted])
 
 
+def _stretches(sequences: pa.Array) -> Iterator[np.ndarray]:
+    for packed in sequences:
+        symbols = np.frombuffer(packed.as_buffer(), SYMBOL)
+        yield from (symbols[start : start + TRAINING_STRETCH] for start in range(0, len(symbols), TRAINING_STRETCH))
+
+
 def _corpus_counts(model: Hmm, sequences: DataFrame) -> np.ndarray:
     """``expected_counts`` summed over all partitions."""
     symbols, states = model.emission.shape
@@ -96,9 +102,7 @@ def _corpus_counts(model: Hmm, sequences: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         current, counts = Hmm(*shipped.value), np.zeros(shape)
         for batch in batches:
-            whole = (np.frombuffer(packed.as_buffer(), SYMBOL) for packed in batch["symbols"])
-            stretches = [one[at : at + TRAINING_STRETCH] for one in whole for at in range(0, len(one), TRAINING_STRETCH)]
-            stretches.sort(key=len, reverse=True)
+            stretches = sorted(_stretches(batch["symbols"]), key=len, reverse=True)
             for run in runs_of_size([len(stretch) for stretch in stretches], _TOKENS_AT_ONCE):
                 counts += expected_counts(current, stretches[run])
         used = np.flatnonzero(counts.any(axis=1))

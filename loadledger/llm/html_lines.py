@@ -100,7 +100,8 @@ class _LineCollector(HTMLParser):
             placement = tag, *_zone_of_block(tag, attributes, parent)
         else:
             placement = parent.block, parent.zone, parent.may_hold_article
-        self._open.append(_Element(tag, *placement, parent.is_seen and not is_hidden, parent.in_link or "href" in attributes))
+        is_seen, in_link = parent.is_seen and not is_hidden, parent.in_link or "href" in attributes
+        self._open.append(_Element(tag, *placement, is_seen, in_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -132,7 +132,8 @@ def _lay_out(vectors: DataFrame, block_values: int) -> _Layout:
     least = math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism) + 1
     counts = vectors.groupBy(F.size("embedding")).count().collect()
     blocks = {length: max(math.ceil(count * length / block_values), least) for length, count in counts}
-    return _Layout(blocks, {length: max(math.ceil(count / _BLOCKS_PER_STRIPE), least) for length, count in blocks.items()})
+    stripes = {length: max(math.ceil(count / _BLOCKS_PER_STRIPE), least) for length, count in blocks.items()}
+    return _Layout(blocks, stripes)
 
 
 def _for_length(counts: dict[int, int]) -> Column:
@@ -177,7 +178,9 @@ def _blocks(vectors: DataFrame, own: _Layout, other: _Layout, copies: int | None
     )
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_values: int = BLOCK_VALUES) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int, block_values: int = BLOCK_VALUES
+) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query skips its own id,
@@ -203,7 +206,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_
 
     lists = "query_id long, nearest array<struct<negated_score: double, vec_id: long>>"
     found = map_columns(tiles.select("queries", "candidates"), partial(_search_tiles, k), lists)
-    merged = map_columns(found.repartition("query_id").sortWithinPartitions("query_id"), partial(_merge_lists, k), lists)
+    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+    merged = map_columns(by_query, partial(_merge_lists, k), lists)
     return merged.select("query_id", F.posexplode("nearest").alias("place", "near")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.negated_score")).alias("score")
     )
