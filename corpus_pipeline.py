@@ -26,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut widely repeated lines out of the texts and recount ``n_chars``. Every document stays; a null text as it is."""
+    """Cut widely repeated lines out of the texts, and recount ``n_chars`` where there is one. Every document stays."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
