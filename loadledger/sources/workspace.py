@@ -46,7 +46,8 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = job_folder(spark, "staged")
     clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
     clustered.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    return staged.select(*rows.columns) if partition_by else staged
 
 
 @contextmanager
