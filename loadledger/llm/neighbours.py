@@ -30,6 +30,7 @@ BLOCK_VALUES = 1 << 19
 
 # Blocks travel in stripes. Each is shuffled once per stripe of the other side, rather than once per block.
 _BLOCKS_PER_STRIPE = 32
+_MAX_TASKS = 200_000
 _PRODUCTS_AT_ONCE = 1 << 18
 _CODE_LIMIT = 127
 # Widens every error bound by more than floating-point rounding can amount to.
@@ -201,8 +202,9 @@ def nearest_neighbours(
 
     # Blocks are few rows with much work, so the partitions are counted here and not left to their bytes.
     cell = ["length", "row", "column"]
-    cells = max(sum(count * columns.stripes.get(length, 0) for length, count in rows.stripes.items()), 1)
-    tiles = query_blocks.repartition(cells, *cell).join(candidate_blocks.repartition(cells, *cell).hint("merge"), cell)
+    cells = sum(count * columns.stripes.get(length, 0) for length, count in rows.stripes.items())
+    tasks = min(max(cells, 1), _MAX_TASKS)
+    tiles = query_blocks.repartition(tasks, *cell).join(candidate_blocks.repartition(tasks, *cell).hint("merge"), cell)
 
     lists = "query_id long, nearest array<struct<negated_score: double, vec_id: long>>"
     found = map_columns(tiles.select("queries", "candidates"), partial(_search_tiles, k), lists)
