@@ -152,8 +152,9 @@ def backtest_daily_resume(
 ) -> DataFrame:
     """Extend the backtest one UTC day at a time, up to ``through``, and return each day's totals.
 
-    A day reads only its own usage and the state saved by the day before. Its estimates and its state
-    are one partition, written together, and finished days are neither read nor run again.
+    A day reads its own usage, the state saved by the day before, and the saved minutes that were waiting
+    for a partner. Its estimates and its state are one partition, written together, and finished days
+    are not run again.
     """
     if analysis.lookback.end_second % DAY:
         raise ValueError("only whole days can be finished, so the look-back must end at UTC midnight")
@@ -166,7 +167,8 @@ def backtest_daily_resume(
     last_day = _last_done(progress)
     for day in _distinct_dates(timelines, "run_date"):
         today = timelines.where(F.col("run_date") == day).drop("run_date")
-        table.write_partition(day, backtest_instalment(today, table.read_partition(last_day), analysis.policy))
+        previous, earlier = table.read_partition(last_day), table.read().where(F.col("run_date") < day)
+        table.write_partition(day, backtest_instalment(today, previous, earlier, analysis.policy))
         progress.mark_done(day)
         last_day = day
     return instalment_totals(table.read(), "run_date")

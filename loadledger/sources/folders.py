@@ -15,6 +15,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from loadledger.sources.folders import exists
 
@@ -18,12 +18,14 @@ class StoredTable:
 
     Writes use Spark's dynamic partition overwrite: tasks write to a staging folder and partitions
     are swapped only once all have succeeded, so a lost executor never damages the table.
+    Files are ordered by ``sort_by``, so that filters on those columns skip most of their pages.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, *partition_by: str) -> StoredTable:
@@ -33,22 +35,23 @@ class StoredTable:
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
         if not exists(self.spark, self.path):
-            return self._empty()
+            return self.empty()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def read_touched(self, load: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``load`` has rows. No other files are opened."""
         if not exists(self.spark, self.path):
-            return self._empty()
+            return self.empty()
         (partition,) = self.partition_by
-        touched = [row[0] for row in load.select(partition).distinct().collect()]
-        return self.read().where(F.col(partition).isin(touched))
+        # Dates travel as numbers, since Python has none beyond the year 9999.
+        value = F.unix_date(partition) if self.schema[partition].dataType == DateType() else F.col(partition)
+        return self.read().where(value.isin([row[0] for row in load.select(value).distinct().collect()]))
 
     def read_partition(self, value: object) -> DataFrame:
         """The rows of one partition, found without listing the others; none if it doesn't exist."""
         path = self._partition_path(value)
         if not exists(self.spark, path):
-            return self._empty()
+            return self.empty()
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(path)
 
     def write_partition(self, value: object, rows: DataFrame) -> None:
@@ -69,7 +72,7 @@ class StoredTable:
         """Rewrite the partitions that ``load`` touches as ``combine(stored rows, load)``."""
         self.replace_partitions(combine(self.read_touched(load), load))
 
-    def _empty(self) -> DataFrame:
+    def empty(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
@@ -80,6 +83,8 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
         clustered = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            clustered = clustered.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return clustered.write.partitionBy(*self.partition_by)
 
 

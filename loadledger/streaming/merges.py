@@ -1,16 +1,20 @@
 """Pipelines for which no row is ever too late.
 
-No watermark could bound their state, so they keep none: each batch is merged into the days of the
-stored table that it touches, in a way that a repeated batch changes nothing.
+No watermark could bound their state, so they keep none. A batch writes only its own rows and rewrites
+no stored day, and a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.config import DEFAULTS, RateCard
-from loadledger.functions.clock import HOUR, floor_time
+from loadledger.config import RateCard
+from loadledger.functions.clock import HOUR, bucket_number, floor_time
 from loadledger.functions.metrics import CONSUMED, PROVISIONED, side_of_metric, unit_of
 from loadledger.functions.modes import ONDEMAND_MODE, mode_or_ondemand
 from loadledger.functions.names import base_table
@@ -19,9 +23,8 @@ from loadledger.functions.pricing import ondemand_cost, provisioned_cost
 from loadledger.operators.exports import LINE_ORDER, judge_lines, records_of, rejected_lines
 from loadledger.operators.partitioning import spread
 from loadledger.operators.quality import rejected_samples
-from loadledger.operators.responses import POINT_COLUMNS, POINT_KEY, flatten_responses
+from loadledger.operators.responses import POINT_COLUMNS, flatten_responses
 from loadledger.operators.settings import table_modes
-from loadledger.operators.upserts import latest_wins
 from loadledger.operators.usage import usable_samples
 from loadledger.sources.stored import StoredTable
 from loadledger.sources.workspace import cached
@@ -29,64 +32,64 @@ from loadledger.streaming import outputs
 from loadledger.streaming.feed import Feed
 from loadledger.streaming.runner import Stages
 
-RUNNING_SUMS = ("units", "capacity_sum", "readings")
+MAX_TIME_RANGES = 32
 
 
-def add_batch_to_bill(
-    bill: StoredTable, samples: DataFrame, batch_id: int, table_catalog: DataFrame, rates: RateCard
-) -> None:
-    """Add a batch of samples to the hourly bill. An hour that already bears ``batch_id`` is left as it is."""
-    additions = usable_samples(samples, CONSUMED, PROVISIONED).select(
-        "name",
-        side_of_metric(),
-        floor_time("ts", HOUR).alias("hour_start"),
-        unit_of(*CONSUMED).alias("units"),
-        unit_of(*PROVISIONED).alias("capacity_sum"),
-        PROVISIONED.matches().cast("long").alias("readings"),
-    )
-    is_stored = F.col("batch_id").isNotNull()
-    is_replay = F.max("batch_id") >= batch_id
-    sums = (
-        F.when(is_replay, F.sum(F.when(is_stored, F.col(column)))).otherwise(F.sum(column)).alias(column)
-        for column in RUNNING_SUMS
-    )
-    costs = {
-        "ondemand_cost": ondemand_cost(or_zero("units"), rates),
-        "provisioned_cost": provisioned_cost(F.try_divide("capacity_sum", "readings"), rates),
-        "throughput_mode": mode_or_ondemand("throughput_mode"),
-    }
-    billed = F.when(F.col("throughput_mode") == ONDEMAND_MODE, F.col("ondemand_cost"))
+def hourly_sums(feed: Feed, output_dir: str) -> Stages:
+    """What every resource and side used and held in each hour, corrected as late samples arrive."""
 
-    def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(load, allowMissingColumns=True)
-            .groupBy("name", "side", "hour_start", "day")
-            .agg(*sums, F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"))
-            .select("*", base_table())
-            .join(table_modes(table_catalog), "base_table_name", "left")
-            .withColumns(costs)
-            .withColumn("billed_cost", billed.otherwise(F.col("provisioned_cost")))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        additions = usable_samples(batch, CONSUMED, PROVISIONED).select(
+            "name",
+            side_of_metric(),
+            floor_time("ts", HOUR).alias("hour_start"),
+            unit_of(*CONSUMED).alias("units"),
+            unit_of(*PROVISIONED).alias("capacity_sum"),
+            PROVISIONED.matches().cast("long").alias("readings"),
         )
+        outputs.HOURLY_SUMS.add(additions, batch_id, output_dir)
 
-    bill.merge(outputs.HOURLY_COSTS.dated(additions), combine)
+    yield [outputs.HOURLY_SUMS.maintain(feed.stream(), output_dir, apply)]
 
 
-def hourly_costs(
-    feed: Feed, output_dir: str, table_catalog: DataFrame, rates: RateCard = DEFAULTS.rates
-) -> Stages:
-    """An hourly bill for every resource and side under its table's mode, corrected as late samples arrive."""
+def hourly_bill(sums: DataFrame, table_catalog: DataFrame, rates: RateCard) -> DataFrame:
+    """The stored ``hourly_sums``, priced both ways and billed under each table's mode."""
+    billed = F.when(F.col("throughput_mode") == ONDEMAND_MODE, F.col("ondemand_cost"))
+    return (
+        sums.select("*", base_table())
+        .join(table_modes(table_catalog), "base_table_name", "left")
+        .select(
+            "name",
+            "side",
+            "hour_start",
+            ondemand_cost(or_zero("units"), rates).alias("ondemand_cost"),
+            provisioned_cost(F.try_divide("capacity_sum", "readings"), rates).alias("provisioned_cost"),
+            mode_or_ondemand("throughput_mode").alias("throughput_mode"),
+        )
+        .withColumn("billed_cost", billed.otherwise(F.col("provisioned_cost")))
+    )
+
+
+def _at_times_of(arrived: DataFrame) -> Column:
+    """A few ranges of ``second`` that cover all of ``arrived`` and leave out the longest gaps. They reach the scan."""
+    hours = arrived.groupBy(bucket_number("ts", HOUR)).agg(F.min("second"), F.max("second"))
+    if not (spans := sorted((first, last) for _, first, last in hours.collect())):
+        return F.lit(False)
+    gaps = sorted(((last, first) for (_, last), (first, _) in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([spans[0][0], *(edge for gap in gaps[: MAX_TIME_RANGES - 1] for edge in gap), spans[-1][1]])
+    return reduce(or_, (F.col("second").between(first, last) for first, last in zip(edges[::2], edges[1::2])))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bill = outputs.HOURLY_COSTS.table(batch.sparkSession, output_dir)
-        add_batch_to_bill(bill, batch, batch_id, table_catalog, rates)
 
-    yield [outputs.HOURLY_COSTS.maintain(feed.stream(), output_dir, apply)]
+def possible_copies(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The stored samples from the times of ``arrived``. Parquet's statistics skip the pages of all others."""
+    return table.read_touched(arrived).where(_at_times_of(arrived))
 
 
 def append_unseen(table: StoredTable, samples: DataFrame) -> None:
     """Append the usable samples that the table doesn't hold yet, each once."""
-    arrived = outputs.UNIQUE_SAMPLES.dated(usable_samples(samples).select(*POINT_COLUMNS))
-    stored = table.read_touched(arrived).withColumn("stored", F.lit(True))
+    points = usable_samples(samples).select(*POINT_COLUMNS, F.unix_seconds("ts").alias("second"))
+    arrived = outputs.UNIQUE_SAMPLES.dated(points)
+    stored = possible_copies(table, arrived).withColumn("stored", F.lit(True))
     # One aggregate drops the repeats within the batch and the samples already stored, with no sort.
     copies = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*arrived.columns)
     table.append(copies.agg(F.count("stored").alias("stored")).where(F.col("stored") == 0))
@@ -108,11 +111,9 @@ def exported_points(feed: Feed, output_dir: str) -> Stages:
     """The points of exported metric responses, where the newest line wins whichever batch it came in."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(spread(batch, "line_id"))
-        rejected_lines(judged).write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
-        table = outputs.EXPORTED_POINTS.table(batch.sparkSession, output_dir)
-        with cached(records_of(judged, "metric_responses")) as responses:
-            points = outputs.EXPORTED_POINTS.dated(flatten_responses(responses, LINE_ORDER))
-            table.merge(points, latest_wins(POINT_KEY, [*LINE_ORDER, "unit"]))
+        with cached(judge_lines(spread(batch, "line_id"))) as judged:
+            rejected_lines(judged).write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
+            points = flatten_responses(records_of(judged, "metric_responses"), LINE_ORDER)
+            outputs.EXPORTED_POINTS.add(points, batch_id, output_dir)
 
     yield [outputs.EXPORTED_POINTS.maintain(feed.stream(), output_dir, apply)]

@@ -112,8 +112,9 @@ def test_capacity_respects_the_minimum_and_the_waits(usage, policy):
 def test_instalments_equal_one_run_wherever_they_are_cut(usage, policy, cuts):
     first = usage.seconds[0] if len(usage.seconds) else 0
     bounds = [0, *(first + 60 * cut for cut in sorted(cuts)), 10**9]
-    carry, capacity = None, []
+    carry, saved, capacity = None, [], []
     for start, end in zip(bounds, bounds[1:]):
-        pairs, carry = advance(carry, usage.between(start, end), policy)
+        pairs, carry, surplus = advance(carry, usage.between(start, end), saved, policy)
+        saved = [one for one in (*saved, surplus) if one and one.last_second >= carry[-1]]
         capacity.append(np.array(pairs[-2:]))
     assert np.hstack(capacity).tolist() == backtest(usage, policy).tolist()
