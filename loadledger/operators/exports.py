@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 OK = "ok"
 LINE_ORDER = ("line_id",)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
 _ZONED_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 _DIMENSIONS = "Dimensions array<struct<Name: string, Value: string>>"
@@ -129,7 +129,7 @@ def _verdict() -> Column:
         return verdict.otherwise("unknown_kind")
 
     # As the argument of a lambda the line is parsed once, however often the verdict looks at it.
-    judged = F.transform(F.array(F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)), judge)[0]
+    judged = F.transform(F.array(F.from_json(sealed, f"array<struct<{fields}>>", STRICT_JSON)), judge)[0]
     return F.when(F.btrim(text, F.lit(_JSON_WHITE_SPACE)) != "", judged).otherwise("empty")
 
 
@@ -147,6 +147,6 @@ def records_of(judged: DataFrame, kind: str) -> DataFrame:
     spec = EXPORT_KINDS[kind]
     return (
         judged.where((F.col("export_kind") == kind) & (F.col("verdict") == OK))
-        .select("line_id", F.inline(F.array(F.from_json("json_text", spec.schema, _STRICT_JSON))))
+        .select("line_id", F.inline(F.array(F.from_json("json_text", spec.schema, STRICT_JSON))))
         .select("line_id", *spec.columns())
     )

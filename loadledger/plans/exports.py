@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadledger.config import DEFAULTS, Analysis
 from loadledger.functions.clock import utc_date
-from loadledger.operators.exports import EXPORT_KINDS, LINE_ORDER, OK, judge_lines, records_of, rejected_lines
+from loadledger.operators.exports import LINE_ORDER, OK, judge_lines, rejected_lines
 from loadledger.operators.partitioning import spread
 from loadledger.operators.ranking import with_global_rank
 from loadledger.operators.responses import settled_points
@@ -16,7 +16,13 @@ from loadledger.operators.upserts import keep_latest
 from loadledger.plans.advice import SUMMARY_REPORT, publish_advice
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import write_report
-from loadledger.sources.exports import FILE_ORDER, read_numbered_exports, read_raw_exports, write_numbered_exports
+from loadledger.sources.exports import (
+    FILE_ORDER,
+    read_numbered_exports,
+    read_raw_exports,
+    read_rejected_exports,
+    write_numbered_exports,
+)
 from loadledger.sources.stored import store
 from loadledger.sources.tables import read_table
 from loadledger.sources.workspace import checkpoint, job_folder
@@ -30,8 +36,7 @@ class ExportedFleet(Fleet):
 
     def records(self, kind: str) -> DataFrame:
         """The records in force of one kind, with their ``line_id``."""
-        lines = read_numbered_exports(self.spark, self.data_dir, kind)
-        records = records_of(judge_lines(spread(lines, "line_id") if kind == "metric_responses" else lines), kind)
+        records = read_numbered_exports(self.spark, self.data_dir, kind)
         return keep_latest(records, RECORD_KEYS[kind], LINE_ORDER) if kind in RECORD_KEYS else records
 
     def table(self, name: str) -> DataFrame:
@@ -44,13 +49,13 @@ class ExportedFleet(Fleet):
 def unpack_exports(
     spark: SparkSession, data_dir: str, folder: str, *kinds: str, analysis: Analysis = DEFAULTS
 ) -> ExportedFleet:
-    """Lay the archived lines of ``kinds`` (or all) out as JSON-lines folders, and quarantine the unreadable."""
+    """Judge the lines of ``kinds`` (or all) once, lay them out as JSON-lines folders, and quarantine the unreadable."""
     lines = read_table(spark, data_dir, "export_lines")
     if kinds:
         lines = lines.where(F.col("export_kind").isin(*kinds))
     export_dir = f"{folder}/numbered_exports"
-    write_numbered_exports(lines, export_dir, list(EXPORT_KINDS))
-    store(rejected_lines(judge_lines(read_numbered_exports(spark, export_dir))), f"{folder}/quarantine")
+    write_numbered_exports(judge_lines(spread(lines, "line_id")), export_dir)
+    store(read_rejected_exports(spark, export_dir), f"{folder}/quarantine")
     return ExportedFleet(spark, export_dir, analysis)
 
 

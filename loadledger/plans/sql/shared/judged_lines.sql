@@ -1,5 +1,7 @@
 WITH parsed AS (
-    SELECT *, CASE WHEN json_valid(json_text) THEN json_text::JSON END AS record,
+    -- DuckDB takes a bare NaN or Infinity for JSON, so they are looked for outside the strings.
+    SELECT *, regexp_matches(regexp_replace(json_text, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf') AS non_numeric,
+        CASE WHEN json_valid(json_text) AND NOT non_numeric THEN json_text::JSON END AS record,
         CASE export_kind
             WHEN 'table_catalog' THEN ['TableName']
             WHEN 'scaling_targets' THEN ['ResourceId', 'ScalableDimension']

@@ -2,19 +2,18 @@
 
 A *raw* folder holds the files as exported, in one subfolder per kind. Later lines correct earlier
 ones, so the jobs work on *numbered* lines: the table ``export_lines``, or a numbered folder whose
-JSON lines carry ``line_id`` beside the untouched text.
+JSON lines carry ``line_id`` beside the exported ``record``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.operators.exports import EXPORT_KINDS, OK, STRICT_JSON
 from loadledger.sources.schemas import TABLE_SCHEMAS
 
-OTHER_KINDS = "other"
+REJECTED = "rejected"
 FILE_ORDER = ("file", "block", "position")
 
 
@@ -34,14 +33,31 @@ def read_raw_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def write_numbered_exports(lines: DataFrame, path: str, kinds: Sequence[str]) -> None:
-    """Write one JSON-lines folder for each of ``kinds``, and one for lines of any other kind."""
-    kind = F.col("export_kind")
-    folder = F.when(kind.isin(*kinds), kind).otherwise(OTHER_KINDS)
-    lines.withColumn("kind", folder).write.mode("overwrite").partitionBy("kind").json(path)
+def write_numbered_exports(judged: DataFrame, path: str) -> None:
+    """Sort judged lines, in one pass, into a JSON-lines folder for each kind and one for the rejected."""
+    is_ok = F.col("verdict") == OK
+    # In valid JSON, a line break can only be white space.
+    one_line = F.regexp_replace("json_text", r"[\r\n]", " ")
+    numbered = F.format_string('{"line_id":%d,"record":%s}', "line_id", one_line)
+    laid_out = judged.select(
+        F.when(is_ok, F.col("export_kind")).otherwise(REJECTED).alias("kind"),
+        F.when(is_ok, numbered).otherwise(F.to_json(F.struct(*judged.columns))).alias("line"),
+    )
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind").text(path)
+
+
+def _read_folder(spark: SparkSession, path: str, kind: str, columns: str) -> DataFrame:
+    lines = spark.read.schema(f"{columns}, kind string").options(**STRICT_JSON).json(path)
+    return lines.where(F.col("kind") == kind).drop("kind")
+
+
+def read_numbered_exports(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The records of one kind, read with its declared schema, as ``line_id`` and the columns of its table."""
+    spec = EXPORT_KINDS[kind]
+    records = _read_folder(spark, path, kind, f"line_id bigint, record struct<{spec.schema}>")
+    return records.select("line_id", "record.*").select("line_id", *spec.columns())
 
 
-def read_numbered_exports(spark: SparkSession, path: str, *kinds: str) -> DataFrame:
-    """The lines in the folders of ``kinds``, or in all folders."""
-    lines = spark.read.schema(f"{TABLE_SCHEMAS['export_lines']}, kind string").json(path)
-    return (lines.where(F.col("kind").isin(*kinds)) if kinds else lines).drop("kind")
+def read_rejected_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The unusable lines, unchanged, with their ``verdict``."""
+    return _read_folder(spark, path, REJECTED, f"{TABLE_SCHEMAS['export_lines']}, verdict string")

@@ -36,7 +36,7 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark, make_fleet):
     table = '{"BillingModeSummary": 7, "GlobalSecondaryIndexes": [{"IndexName": "g"}], "TableName": "t"}'
     response = (
         '{"Dimensions": [{"Value": "t"}], "MetricDataResults": [{"Label": "m", '
-        '"Timestamps": [1000, 2000, {}, 1e30, "1970-01-01T00:01Z"], "Values": [NaN, 2, 3, 4, 5]}]}'
+        '"Timestamps": [1000, 2000, {}, 1e30, "1970-01-01T00:01Z"], "Values": ["x", 2, 3, 4, 5]}]}'
     )
     data_dir = make_fleet(export_lines=[(1, "table_catalog", table), (2, "metric_responses", response)])
     resources = exports.load_table_exports(spark, data_dir).select("index_name", "throughput_mode")
@@ -45,6 +45,14 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark, make_fleet):
     assert dict(points.collect()) == {2: 2, 60: 5}
 
 
+def test_a_bare_nan_is_no_json_and_a_line_break_between_values_is(spark, make_fleet):
+    texts = ['{"TableName": "a", "n": NaN}', '{"TableName": "b", "n": [-Infinity]}', '{"TableName":\r\n"NaN"}\n']
+    data_dir = make_fleet(export_lines=[(number, "table_catalog", text) for number, text in enumerate(texts)])
+    verdicts = exports.validate_json_exports(spark, data_dir).orderBy("line_id").collect()
+    assert [row.verdict for row in verdicts] == ["malformed", "malformed", "ok"]
+    assert exports.load_table_exports(spark, data_dir).select("index_name").collect() == [("NaN",)]
+
+
 def test_raw_files_are_numbered_by_name_and_line(spark, tmp_path, out):
     folder = tmp_path / "raw" / "table_catalog"
     folder.mkdir(parents=True)
