@@ -48,22 +48,20 @@ def minutes_over_capacity(samples: DataFrame) -> DataFrame:
 
     A reading is filed under the first minute that it governs and carried forward from there. That
     makes the as-of lookup one window over at most a row a minute, with no range join.
+    Choosing a minute's last reading takes a sort, so the few readings are reduced apart from the loads.
     """
     minute = floor_time("ts", MINUTE)
-    filed_under = F.when(PROVISIONED.matches() & (F.col("ts") > minute), shift_time(minute, MINUTE)).otherwise(minute)
+    filed_under = F.when(F.col("ts") > minute, shift_time(minute, MINUTE)).otherwise(minute)
     reading = F.struct(F.col("ts").alias("capacity_ts"), F.col("unit").alias("capacity"))
-    so_far = Window.partitionBy("name").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    aggregates, carried_forward = unit_sums(), {}
+    so_far = Window.partitionBy("name").orderBy("ts")
+    sums, latest, carried_forward = unit_sums(), [], {}
     for side, provisioned, throttled in zip(SIDES, PROVISIONED, THROTTLED):
-        aggregates.append(total(unit_of(throttled)).alias(f"{side}_throttle_events"))
-        aggregates.append(F.max(F.when(F.col("metric_name") == provisioned, reading)).alias(f"{side}_reading"))
+        sums.append(total(unit_of(throttled)).alias(f"{side}_throttle_events"))
+        latest.append(F.max(F.when(F.col("metric_name") == provisioned, reading)).alias(f"{side}_reading"))
         carried_forward[f"{side}_reading"] = F.last(f"{side}_reading", ignorenulls=True).over(so_far)
-    minutes = (
-        usable_samples(samples, CONSUMED, PROVISIONED, THROTTLED)
-        .groupBy(filed_under.alias("ts"), "name")
-        .agg(*aggregates)
-        .withColumns(carried_forward)
-    )
+    loads = usable_samples(samples, CONSUMED, THROTTLED).groupBy(minute.alias("ts"), "name").agg(*sums)
+    readings = usable_samples(samples, PROVISIONED).groupBy(filed_under.alias("ts"), "name").agg(*latest)
+    minutes = loads.unionByName(readings, allowMissingColumns=True).withColumns(carried_forward)
     limit = F.col("reading.capacity") * MINUTE
     is_fresh = F.col("reading.capacity_ts") >= shift_time("ts", -READING_VALID_SECONDS)
     return (
