@@ -1,11 +1,12 @@
 """Groups of tables whose hourly load rises and falls together, found exactly.
 
-Centred and scaled to length 1, two curves correlate by at least ``r`` just when they lie within
-``sqrt(2 - 2r)`` of each other. No projection increases a distance, so curves are put on a grid by
-their daily harmonic and only nearby cells are compared (Zhu and Shasha, 2002).
+Centred and scaled to length 1, two curves correlate by at least ``r`` just when the angle between them is
+at most ``acos(r)``. Curves are put in cells by their nearest pivot and their angle from it. For two cells,
+the triangle inequality then often shows that no pair of their curves is linked, or that every pair is,
+and neither case needs a product.
 
-Equal shapes are compared once. A crowded cell is cut into blocks of bounded size, and a task
-multiplies one block with another. It emits no pairs: only each shape's number of links, and one
+Equal shapes are compared once. The cells of the remaining pairs are cut into blocks of bounded size, and
+a task multiplies one block with another. It emits no pairs: only each shape's number of links, and one
 edge per shape to keep the tile's groups connected.
 """
 
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,21 @@ from loadledger.functions.clock import HOUR, bucket_number
 from loadledger.functions.metrics import CONSUMED
 from loadledger.functions.names import base_table
 from loadledger.operators.components import smallest_connected
-from loadledger.operators.joins import join_totals
+from loadledger.operators.joins import join_totals, literal_table
 from loadledger.operators.usage import dense_curves, usable_samples
 from loadledger.sources.workspace import checkpoint
 
 SHAPES_PER_BLOCK = 2_000
-MAX_CELLS_PER_RADIUS = 4
-# Coordinates lie between -1 and 1, so the grid has under 2,000 cells and can be broadcast.
-MIN_CELL_WIDTH = 0.05
+# Pivots are chosen from a sample. They decide only how much is multiplied, never a link.
+PIVOT_SAMPLE = 4_000
+MAX_PIVOTS = 128
+# A cell's ring ends at one of these multiples of the linking angle. All within the first are linked to each other.
+RING_EDGES = (0.49, 0.75, 1.5)
+# More than rounding can move an angle, in radians.
+_ANGLE_SLACK = 1e-5
 # Enough to make rescaled copies of a curve equal, and too little to move a correlation by 1e-10.
 _SHAPE_DECIMALS = 12
+_FINDING_COLUMNS = "leader string, anchor string, links bigint"
 
 
 def _unit_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,18 +48,21 @@ def _unit_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = curves - curves.mean(axis=1, keepdims=True)
         shapes /= np.abs(shapes).max(axis=1, keepdims=True)
         shapes = np.around(shapes / np.linalg.norm(shapes, axis=1, keepdims=True), _SHAPE_DECIMALS) + 0.0
-        hours = curves.shape[1]
-        harmonic = shapes @ np.exp(2j * np.pi * np.arange(hours) / 24) * math.sqrt(2 / hours)
         packed = pa.array([shape.tobytes() for shape in shapes], pa.binary())
-        yield pa.record_batch(
-            {"table": batch["base_table_name"], "shape": packed, "x": harmonic.real, "y": harmonic.imag}
-        )
+        yield pa.record_batch({"table": batch["base_table_name"], "shape": packed})
+
+
+def _as_matrix(shapes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(shapes.to_pylist())).reshape(len(shapes), -1)
+
+
+def _angles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(left @ right.T, -1, 1))
 
 
 def _unpack_block(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     leaders, copies, shapes = members.values.flatten()
-    matrix = np.frombuffer(b"".join(shapes.to_pylist())).reshape(len(shapes), -1)
-    return leaders.to_numpy(zero_copy_only=False), copies.to_numpy(), matrix
+    return leaders.to_numpy(zero_copy_only=False), copies.to_numpy(), _as_matrix(shapes)
 
 
 def _anchors(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,50 +97,91 @@ def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
                 if not same:
                     yield _findings(right_leaders, left_leaders[right_anchors], left_copies @ linked)
 
-    return tiles.mapInArrow(compare, "leader string, anchor string, links bigint")
+    return tiles.mapInArrow(compare, _FINDING_COLUMNS)
+
 
+def _choose_pivots(shapes: DataFrame, linking_angle: float, most: int) -> np.ndarray:
+    """The centres of the densest clusters of a sample, each taken out of it before the next is sought."""
+    sample = _as_matrix(shapes.orderBy("digest").limit(PIVOT_SAMPLE).select("shape").toArrow()["shape"])
+    linked, is_left, pivots = sample @ sample.T >= math.cos(linking_angle / 2), np.ones(len(sample), bool), []
+    np.fill_diagonal(linked, True)
+    while is_left.any() and len(pivots) < most:
+        densest = np.argmax(np.count_nonzero(linked & is_left, axis=1) * is_left)
+        cluster = is_left & (sample @ sample[densest] >= math.cos(min(linking_angle, 1)) - _ANGLE_SLACK)
+        pivots.append(sample[cluster].sum(axis=0))
+        is_left &= ~cluster
+    return np.array(pivots) / np.linalg.norm(pivots, axis=1, keepdims=True)
 
-def _nearby_tiles(shapes: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Each pair of blocks whose cells are near enough to hold a link, once."""
-    # Finer cells prune more but make more tiles, so they pay only when there are shapes to fill them.
-    steps = min(max(math.isqrt(shapes.count() // (10 * block_size)), 1), MAX_CELLS_PER_RADIUS)
-    width = max((math.sqrt(2 - 2 * threshold) + 1e-6) / steps, MIN_CELL_WIDTH)
-    cells = shapes.withColumns({axis: F.floor(F.col(axis) / width) for axis in ("x", "y")})
-    sizes = F.broadcast(cells.groupBy("x", "y").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
-    block = F.struct("x", "y", F.pmod(F.xxhash64("leader"), F.col("blocks")).alias("part"))
+
+def _in_cells(shapes: DataFrame, pivots: np.ndarray, linking_angle: float) -> DataFrame:
+    """Add each shape's ``angle`` from its nearest pivot, and the ``cell`` that stands for the pivot and the ring."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            angles = _angles(_as_matrix(batch["shape"]), pivots)
+            rings = np.searchsorted(np.multiply(RING_EDGES, linking_angle), angles.min(axis=1))
+            placed = batch.append_column("cell", pa.array(rings * len(pivots) + angles.argmin(axis=1)))
+            yield placed.append_column("angle", pa.array(angles.min(axis=1)))
+
+    schema = "leader string, copies bigint, shape binary, cell bigint, angle double"
+    return shapes.select("leader", "copies", "shape").mapInArrow(place, schema)
+
+
+def plan_comparisons(shapes: DataFrame, threshold: float, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The tiles that have to be multiplied, and the findings for the pairs of cells that are linked throughout."""
+    spark, linking_angle = shapes.sparkSession, math.acos(threshold)
+    # Pivots prune more but make more tiles, so they pay only when there are shapes to fill them.
+    pivots = _choose_pivots(shapes, linking_angle, min(math.ceil(shapes.count() / block_size), MAX_PIVOTS))
+    placed = checkpoint(_in_cells(shapes, pivots, linking_angle))
+    summary = placed.groupBy("cell").agg(F.count("*"), F.sum("copies"), F.min("leader"), F.min("angle"), F.max("angle"))
+    # There is at most a cell for each pivot and ring.
+    cells, counts, copies, leaders, inner, outer = map(np.array, zip(*summary.collect()))
+
+    apart = _angles(pivots[cells % len(pivots)], pivots[cells % len(pivots)])
+    beyond = inner[:, None] - apart - outer
+    least = np.maximum.reduce([apart - outer[:, None] - outer, beyond, beyond.T])
+    is_whole = apart + outer[:, None] + outer < linking_angle - _ANGLE_SLACK
+    is_whole &= is_whole.T
+    is_open = ~is_whole & (least <= linking_angle + _ANGLE_SLACK) & (cells[:, None] <= cells)
+
+    parts = np.ceil(counts / block_size).astype(int)
+    facts = zip(cells.tolist(), parts.tolist(), leaders.tolist(), (is_whole @ copies).tolist())
+    known = F.broadcast(literal_table(spark, list(facts), "cell bigint, parts int, anchor string, links bigint"))
+    placed = placed.join(known, "cell")
+    bridges = [(*leaders[pair].tolist(), 0) for pair in np.argwhere(np.triu(is_whole))]
+    certain = placed.where("links > 0").select("leader", "anchor", "links")
+    certain = certain.unionByName(literal_table(spark, bridges, _FINDING_COLUMNS))
+
+    block = F.struct("cell", F.pmod(F.xxhash64("leader"), F.col("parts")).alias("part"))
     members = F.collect_list(F.struct("leader", "copies", "shape"))
-    blocks = checkpoint(cells.join(sizes, ["x", "y"]).groupBy(block.alias("block")).agg(members.alias("members")))
-
-    neighbours = [
-        F.struct((F.col("block.x") + dx).alias("x"), (F.col("block.y") + dy).alias("y"))
-        for dx, dy in product(range(-steps, steps + 1), repeat=2)
-        if (dx, dy) >= (0, 0) and math.hypot(max(abs(dx) - 1, 0), max(abs(dy) - 1, 0)) < steps
-    ]
-    return (
-        blocks.select(F.col("block").alias("left_block"), F.inline(F.array(*neighbours)))
-        .join(blocks.select(F.col("block").alias("right_block"), "block.x", "block.y"), ["x", "y"])
+    blocks = checkpoint(placed.groupBy(block.alias("block")).agg(members.alias("members")))
+    open_pairs = F.broadcast(literal_table(spark, cells[np.argwhere(is_open)].tolist(), "cell bigint, other bigint"))
+    tiles = (
+        blocks.select(F.col("block").alias("left_block"), "block.cell")
+        .join(open_pairs, "cell")
+        .join(blocks.select(F.col("block").alias("right_block"), F.col("block.cell").alias("other")), "other")
         .where(F.col("left_block") <= F.col("right_block"))
         .join(blocks.toDF("left_block", "left"), "left_block")
         .join(blocks.toDF("right_block", "right"), "right_block")
         .select((F.col("left_block") == F.col("right_block")).alias("same"), "left", "right")
     )
+    return tiles, certain
 
 
 def group_curves(curves: DataFrame, threshold: float, block_size: int = SHAPES_PER_BLOCK) -> DataFrame:
     """Group tables by chains of correlation. Each ``curve`` covers whole days and is not constant."""
-    tables = checkpoint(
-        curves.mapInArrow(_unit_shapes, "table string, shape binary, x double, y double").withColumn(
-            "digest", F.sha2("shape", 256)
-        )
-    )
+    tables = curves.mapInArrow(_unit_shapes, "table string, shape binary")
+    tables = checkpoint(tables.withColumn("digest", F.sha2("shape", 256)))
     shapes = checkpoint(
         tables.groupBy("digest").agg(
-            F.min("table").alias("leader"),
-            F.count("*").alias("copies"),
-            *(F.first(column).alias(column) for column in ("shape", "x", "y")),
+            F.min("table").alias("leader"), F.count("*").alias("copies"), F.first("shape").alias("shape")
         )
     )
-    found = checkpoint(_compare_tiles(_nearby_tiles(shapes, threshold, block_size), threshold))
+    if shapes.isEmpty():
+        found = literal_table(curves.sparkSession, [], _FINDING_COLUMNS)
+    else:
+        tiles, certain = plan_comparisons(shapes, threshold, block_size)
+        found = checkpoint(_compare_tiles(tiles, threshold).unionByName(certain))
     # A shape is linked to itself, which counts its other copies and one too many.
     links = found.groupBy("leader").agg((F.sum("links") - 1).alias("link_count"))
     roots = smallest_connected(found, "leader", "anchor").withColumnRenamed("node", "leader")
