@@ -17,11 +17,14 @@ _FORMAT = {
     "timeZone": "UTC",
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A field may hold a line break, so a file can't be split for reading. This keeps each to one task's worth.
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier report there."""
-    rows.write.mode("overwrite").options(**_FORMAT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
+    writer = rows.write.options(**_FORMAT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.mode("overwrite").csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
