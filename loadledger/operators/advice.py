@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.config import Analysis, Lookback, ScalingPolicy
 from loadledger.functions import modes
-from loadledger.functions.clock import days_covered, utc_date
+from loadledger.functions.clock import HOUR, days_covered, utc_date
 from loadledger.functions.metrics import PROVISIONED, by_side, side_of_metric
 from loadledger.functions.modes import COSTS, PROVISIONED_MODE
 from loadledger.functions.names import base_table
-from loadledger.operators.backtest import Trial, backtest_trials
+from loadledger.operators.backtest import HOUR_COLUMNS, Trial, backtest_trials, hour_blocks, label_hours
 from loadledger.operators.joins import join_totals
 from loadledger.operators.ledger import cost_totals, price_hours
+from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.settings import AUTOSCALED, NOT_AUTOSCALED, table_modes
+from loadledger.operators.timeline import Timeline, for_each_resource
 from loadledger.sources.workspace import checkpoint
 
 ADVICE_KEY = ["index_name", "metric_name"]
@@ -123,11 +126,35 @@ def advise_whole_tables(advice: DataFrame, table_catalog: DataFrame, retune_thre
     )
 
 
-def plan_changes(priced_hours: DataFrame, settings: DataFrame, catalog: DataFrame, analysis: Analysis) -> DataFrame:
-    """The settings to apply to each used resource and side of the tables that a change would save money on.
+def _hours_of_every_resource(timelines: DataFrame, settings: DataFrame, analysis: Analysis) -> DataFrame:
+    """The backtested hours, and all hours of the listed or used resources that pairing leaves without any.
 
-    The new maximum is the highest capacity of the backtest: any lower, and the backtest would not hold.
+    These need capacity too. They are backtested with their gaps filled, and otherwise hold the minimum.
     """
+    policy, lookback = analysis.policy, analysis.lookback
+
+    def work(timeline: Timeline, listed: bool | None) -> Iterator[tuple]:
+        pairs = timeline.paired_by_position()
+        if not pairs.length and (listed or not np.isnan([timeline.units, timeline.capacity]).all()):
+            pairs = timeline.paired_by_clock()
+            hours = np.arange(lookback.start_second // HOUR * HOUR, lookback.end_second, HOUR)
+            idle = np.setdiff1d(hours, pairs.seconds[0, ::60])
+            for side, minimum in enumerate((float(policy.read_min), float(policy.write_min))):
+                none, least = np.zeros(len(idle), np.int64), np.full(len(idle), minimum)
+                yield side, idle, none, none, none.astype(float), least, least, timeline.capacity_at(side, idle)
+        yield from hour_blocks(timeline, pairs, hold_capacity(pairs.demand(), policy)[0])
+
+    listed = settings.select(F.col("index_name").alias("name"), F.lit(True).alias("listed")).distinct()
+    return label_hours(for_each_resource(timelines.join(listed, "name", "full"), work, HOUR_COLUMNS))
+
+
+def plan_changes(timelines: DataFrame, settings: DataFrame, catalog: DataFrame, analysis: Analysis) -> DataFrame:
+    """The settings to apply to both sides of every resource of the tables that a change would save money on.
+
+    The saving allows for the capacity of idle and one-sided indexes. The new maximum is the highest
+    capacity of the backtest: any lower, and the backtest would not hold.
+    """
+    priced_hours = price_hours(_hours_of_every_resource(timelines, settings, analysis), analysis.rates)
     peak = F.ceil(F.max("est_peak_unit")).alias("peak")
     totals = with_report_keys(priced_hours.groupBy("name", "side").agg(*cost_totals(), peak))
     sides = checkpoint(with_recommendation(totals, analysis.retune_threshold))

@@ -147,4 +147,4 @@ def table_level_advice(spark: SparkSession, data_dir: str, analysis: Analysis =
 def settings_change_plan(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The table-level advice as a work list: the action and the new settings for each resource and side."""
     fleet = Fleet(spark, data_dir, analysis)
-    return plan_changes(fleet.priced_hours(), fleet.settings(), fleet.catalog(), analysis)
+    return plan_changes(fleet.timelines(), checkpoint(fleet.settings()), fleet.catalog(), analysis)
