@@ -2,10 +2,10 @@
 
 Tokens are the runs between ASCII white space, with A to Z in lower case, and one end token per text.
 A frequent word is a symbol of the hidden Markov model. Any other word is emitted in two steps: the
-state emits the class of its ending, and the class emits the word by its discounted corpus count. What
-the discount frees is the probability of the class's unknown word. So the model has a fixed size, while
-the table of word counts covers the whole corpus, grows with it and stays distributed. Its most frequent
-entries travel to the tasks, and the rest is joined.
+state emits the class of its ending, and the class emits the word by its smoothed corpus count, an unknown
+word being the least likely. So the model has a fixed size, while the table of word counts covers the
+whole corpus, grows with it and stays distributed. Its most frequent entries travel to the tasks, and the
+rest is joined.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.numbers import or_zero
 from loadledger.llm.batches import declared, map_columns, sliced
 from loadledger.llm.documents import text_or_empty
 from loadledger.llm.hmm import SYMBOL, Hmm, log10_likelihoods, train_hmm
 from loadledger.sources.workspace import stage
 
 WORD_CLASSES = 256
-DISCOUNT = 0.5
-BASE_SMOOTHING = 0.5
+# Added to the count of every word, and of one unknown word, both within a class and in the baseline.
+SMOOTHING = 0.5
 
 _ENDING_CHARS = 3
 _MIN_SYMBOL_COUNT = 8
@@ -45,9 +46,12 @@ class Lexicon(NamedTuple):
     class_tokens: np.ndarray
     class_words: np.ndarray
 
-    def unknown_weights(self) -> np.ndarray:
-        """What each class sets aside for its unknown word, out of a total weight of its tokens plus 1."""
-        return DISCOUNT * self.class_words + 1
+    def log10_within_symbol(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word given its symbol, which is 0 for one with a symbol of its own."""
+        class_totals = self.class_tokens + SMOOTHING * (self.class_words + 1)
+        logs, classed = np.zeros(len(symbols)), np.flatnonzero(symbols < WORD_CLASSES)
+        logs[classed] = np.log10((counts[classed] + SMOOTHING) / class_totals[symbols[classed]])
+        return logs
 
 
 @dataclass(frozen=True)
@@ -155,20 +159,10 @@ def train_language_model(
     return LanguageModel(hmm, lexicon, vocabulary, int(symbol_counts.sum()), distinct_tokens)
 
 
-def _log10_within_class(lexicon: Lexicon, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The log10 probability of each token given its symbol, which is 0 for a word with a symbol of its own."""
-    classed = np.flatnonzero(symbols < WORD_CLASSES)
-    classes, seen = symbols[classed], counts[classed]
-    weights = np.where(seen > 0, seen - DISCOUNT, lexicon.unknown_weights()[classes])
-    logs = np.zeros(len(symbols))
-    logs[classed] = np.log10(weights / (lexicon.class_tokens[classes] + 1))
-    return logs
-
-
 def _score_by_lexicon(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Scores that take each text's ``unlisted`` words for unknown."""
     shipped = texts.sparkSession.sparkContext.broadcast((tuple(model.lexicon), tuple(model.hmm)))
-    base_total = model.train_tokens + BASE_SMOOTHING * (model.distinct_tokens + 1)
+    base_total = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         lexicon, hmm = Lexicon(*shipped.value[0]), Hmm(*shipped.value[1])
@@ -176,9 +170,9 @@ def _score_by_lexicon(texts: DataFrame, model: LanguageModel) -> DataFrame:
             tokens, starts = _tokenize(batch["text"])
             symbols, counts = _look_up(lexicon, tokens)
             n_tokens, n_known = np.diff(starts, append=len(tokens)), np.add.reduceat(counts > 0, starts)
-            base_scores = np.add.reduceat(np.log10((counts + BASE_SMOOTHING) / base_total), starts)
+            base_scores = np.add.reduceat(np.log10((counts + SMOOTHING) / base_total), starts)
             scores = log10_likelihoods(hmm, np.split(symbols, starts[1:]))
-            scores += np.add.reduceat(_log10_within_class(lexicon, symbols, counts), starts)
+            scores += np.add.reduceat(lexicon.log10_within_symbol(symbols, counts), starts)
             unlisted = pa.ListArray.from_arrays(np.cumsum([0, *(n_tokens - n_known)]), tokens.filter(counts == 0))
             yield batch["doc_id"], n_tokens, n_known, base_scores, scores, unlisted
 
@@ -197,13 +191,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     # Row numbers are safe to join on once they are written.
     scored = stage(_score_by_lexicon(texts, model).withColumn("row", F.monotonically_increasing_id()))
-    unknown_weight = F.lit(model.lexicon.unknown_weights())[F.col("word_class")]
-    gains = {
-        "n_known": F.count("*"),
-        "base_score": F.sum(F.log10(F.col("count") / BASE_SMOOTHING + 1)),
-        "score": F.sum(F.log10((F.col("count") - DISCOUNT) / unknown_weight)),
-    }
     rare_words = scored.select("row", F.explode("unlisted").alias("word")).join(model.vocabulary, "word")
-    gained = rare_words.groupBy("row").agg(*(gain.alias(f"{name}_gain") for name, gain in gains.items()))
-    corrected = ((F.col(name) + F.coalesce(f"{name}_gain", F.lit(0))).alias(name) for name in gains)
-    return scored.join(gained, "row", "left").select("doc_id", "n_tokens", *corrected)
+    over_unknown = F.log10(F.col("count") / SMOOTHING + 1)
+    gained = rare_words.groupBy("row").agg(F.count("*").alias("found"), F.sum(over_unknown).alias("gain"))
+    return scored.join(gained, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + or_zero("found")).alias("n_known"),
+        *((F.col(name) + or_zero("gain")).alias(name) for name in ("base_score", "score")),
+    )
