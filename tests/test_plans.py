@@ -9,6 +9,7 @@ from loadledger.jobs import all_jobs
 from loadledger.operators.joins import join_totals
 from loadledger.operators.timeline import pack_timelines
 from loadledger.plans.advice import CHECKOUT_ANALYSIS
+from loadledger.plans.exports import unpack_exports
 from loadledger.plans.fleet import Fleet
 from tests.fleets import at, listings, sample
 
@@ -25,7 +26,7 @@ SHUFFLE_LIMITS = {
     "load_percentiles": 2,
     "fixed_capacity_sizing": 2,
     "scheduled_capacity_plan": 2,
-    "over_capacity_minutes": 2,
+    "scaling_delay_backlog": 4,
     "hourly_utilization": 2,
     "idle_capacity_cost": 2,
     "load_anomaly_hours": 2,
@@ -60,6 +61,21 @@ def test_one_pruned_scan_few_shuffles_and_no_single_task(spark, awkward_dir, cap
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BroadcastExchange|BatchEvalPython", plan)
 
 
+def test_only_capacity_readings_are_sorted_before_they_are_aggregated(spark, awkward_dir, capsys):
+    plan = plan_of(all_jobs()["over_capacity_minutes"](spark, awkward_dir), capsys)
+    (load_filters, _), (reading_filters, _) = sample_scans(plan)
+    assert "Provisioned" not in load_filters and "Consumed" not in reading_filters and "received_at" not in plan
+    loads = plan[plan.index("Union") : plan.index("Scan parquet")]
+    assert "HashAggregate" in loads and "Sort" not in loads
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3 and "SinglePartition" not in plan
+
+
+def test_exported_lines_are_not_judged_again_when_they_are_read(spark, awkward_dir, out, capsys):
+    plan = plan_of(unpack_exports(spark, awkward_dir, out).summary(), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan json", plan, re.MULTILINE)) == 5
+    assert "from_json" not in plan and "json_text" not in plan
+
+
 def test_the_table_name_and_the_look_back_reach_the_scan(spark, awkward_dir, capsys):
     ((filters, _),) = sample_scans(plan_of(Fleet(spark, awkward_dir, CHECKOUT_ANALYSIS).summary(), capsys))
     for pushed in ("StringStartsWith(name,prod-checkout-sessions)", "GreaterThanOrEqual(ts", "LessThan(ts"):
