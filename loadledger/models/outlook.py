@@ -1,8 +1,7 @@
 """Billing advice for the month ahead, from many possible months of minute-level traffic.
 
-A possible month is a sequence of observed days (a block bootstrap that favours recent days and keeps
-weekends apart), all scaled by a growth factor drawn around the table's trend. Whole days are drawn
-for a table and its indexes together, so bursts keep their shape and their timing.
+A possible month is a sequence of observed days, each scaled to the load that ``daily_load`` projects for
+its place. Whole days are drawn for a table and its indexes together, so bursts keep their shape and timing.
 
 Backtesting every such month would repeat the same days endlessly. Each resource's minutes are
 backtested once per load scale instead, and a month's cost is interpolated from its days' costs.
@@ -13,54 +12,48 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.config import Analysis
 from loadledger.functions import modes
-from loadledger.functions.clock import HOUR
 from loadledger.functions.metrics import PROVISIONED, SIDES, side_of_metric
 from loadledger.functions.modes import COSTS
 from loadledger.functions.names import base_table
 from loadledger.functions.numbers import array_total
 from loadledger.functions.pricing import ondemand_cost, provisioned_cost
-from loadledger.models.forecast import weekend_flags
+from loadledger.models.daily_load import draw_days
 from loadledger.operators.advice import with_recommendation
-from loadledger.operators.scaling_rule import hold_capacity
+from loadledger.operators.scaling_rule import Demand, hold_capacity
 from loadledger.operators.settings import AUTOSCALED
 from loadledger.operators.timeline import Timeline, for_each_resource
 
-LOAD_SCALES = (0.5, 1.0, 2.0)
-RECENCY_HALF_LIFE_DAYS = 4
-# The share of the last week-on-week growth that is expected to recur, and the least doubt about it.
-TREND_DAMPING = 0.5
-MIN_GROWTH_SPREAD = 0.1
+# Costs are interpolated between these factors on a day's load, and go on in a straight line beyond them.
+LOAD_SCALES = (0.0, 0.25, 1.0, 4.0, 64.0)
+_AS_OBSERVED = LOAD_SCALES.index(1.0)
 
 
 def _resource_days(timelines: DataFrame, analysis: Analysis) -> DataFrame:
     """Per resource, side, day and load ``scale``: units, and unit-hours as backtested and as really held."""
-    span, days = analysis.lookback.whole_hours, analysis.lookback.days
-    # Only the minimum is not proportional to the load, so scaling the load is shrinking the minimum.
-    standard = analysis.policy
-    policies = {
-        scale: replace(standard, read_min=standard.read_min / scale, write_min=standard.write_min / scale)
-        for scale in LOAD_SCALES
-    }
+    span, days, policy = analysis.lookback.whole_hours, analysis.lookback.days, analysis.policy
+
+    def unit_hours_at(scale: float, demand: Demand) -> np.ndarray:
+        if not scale or not demand.rate.any():
+            return np.outer([policy.read_min, policy.write_min], np.full(days, 24.0))
+        # Only the minimum is not proportional to the load, so scaling the load is shrinking the minimum.
+        shrunk = replace(policy, read_min=policy.read_min / scale, write_min=policy.write_min / scale)
+        return hold_capacity(demand, shrunk)[0].reshape(2, days, -1).mean(axis=2) * 24 * scale
 
     def work(timeline: Timeline) -> Iterator[tuple]:
         pairs = timeline.paired_by_clock(span)
         demand, daily_units = pairs.demand(), pairs.units.reshape(2, days, -1).sum(axis=2)
-        unit_hours = {
-            scale: hold_capacity(demand, policy)[0].reshape(2, days, -1).mean(axis=2) * 24 * scale
-            for scale, policy in policies.items()
-        }
+        unit_hours = {scale: unit_hours_at(scale, demand) for scale in LOAD_SCALES}
         for side, label in enumerate(SIDES):
-            read = ~np.isnan(timeline.capacity[side])
-            readings = (timeline.seconds[read], timeline.capacity[side, read]) if read.any() else ([0], [np.nan])
-            held = np.interp(np.arange(*span, HOUR), *readings)
+            held = timeline.capacity_throughout(side, span)
             observed = unit_hours[1.0][side], held.reshape(days, -1).sum(axis=1), held[-1] * 24
             for scale in LOAD_SCALES:
                 yield label, np.arange(days), scale, daily_units[side] * scale, unit_hours[scale][side], *observed
@@ -96,27 +89,24 @@ def _table_days(timelines: DataFrame, settings: DataFrame, analysis: Analysis) -
     )
 
 
-def draw_months(costs: np.ndarray, is_weekend: np.ndarray, months: int, random: np.random.Generator) -> np.ndarray:
-    """The three costs of each possible month, from ``costs`` by observed day, load scale and way of paying.
+def draw_months(
+    costs: np.ndarray, first_weekday: int, horizon_days: int, months: int, random: np.random.Generator
+) -> np.ndarray:
+    """The three costs of each possible month, from ``costs`` by observed day, load scale and way of paying."""
+    load = costs[:, _AS_OBSERVED, COSTS.index("ondemand_cost")]
+    days, factors = draw_days(load, first_weekday, horizon_days, months, random)
+    scales = np.array(LOAD_SCALES)
+    above = np.searchsorted(scales[1:-1], factors) + 1
+    along = ((factors - scales[above - 1]) / (scales[above] - scales[above - 1]))[..., None]
+    return ((1 - along) * costs[days, above - 1] + along * costs[days, above]).sum(axis=1).T
 
-    ``is_weekend`` covers the observed days and then the days ahead.
-    """
-    known = len(costs)
-    recency = 0.5 ** (np.arange(known)[::-1] / RECENCY_HALF_LIFE_DAYS)
-    times_drawn = np.zeros((months, known))
-    for weekend in (False, True):
-        weights = recency * (is_weekend[:known] == weekend) if weekend in is_weekend[:known] else recency
-        times_drawn += random.multinomial(np.sum(is_weekend[known:] == weekend), weights / weights.sum(), months)
-
-    load = costs[:, LOAD_SCALES.index(1.0), COSTS.index("ondemand_cost")]
-    last_week, week_before = load[-7:].sum(), load[-14:-7].sum()
-    trend = np.log(last_week / week_before) if known >= 14 and last_week and week_before else 0.0
-    noise = load.std() / load.mean() / np.sqrt(known) if load.any() else 0.0
-    # The noisier the days, the less of the trend is believed.
-    trust = MIN_GROWTH_SPREAD**2 / (MIN_GROWTH_SPREAD**2 + (2 * noise) ** 2)
-    growth = np.exp(random.normal(trend * trust * TREND_DAMPING, np.hypot(noise, MIN_GROWTH_SPREAD), months))
-    mix = np.array([np.interp(growth, LOAD_SCALES, corner) for corner in np.eye(len(LOAD_SCALES))])
-    return np.einsum("msc,sm->cm", np.tensordot(times_drawn, costs, axes=1), mix)
+
+def _pays_off() -> Column:
+    """Whether an advised change saves money or, where none is advised, the other mode would not have."""
+    is_provisioned = F.col("current_mode") == modes.PROVISIONED_MODE
+    other_mode_cost = F.when(is_provisioned, F.col("ondemand_cost")).otherwise(F.col("est_provisioned_cost"))
+    saves = modes.current_cost() > modes.recommended_cost()
+    return F.when(modes.status() == modes.OPTIMIZED, modes.current_cost() <= other_mode_cost).otherwise(saves)
 
 
 def advise_ahead(
@@ -128,13 +118,13 @@ def advise_ahead(
     change is advised, it is the share in which the other mode would not have been cheaper.
     """
     lookback = analysis.lookback
-    is_weekend = weekend_flags(lookback.first_date, lookback.days + horizon_days)
+    draw = partial(draw_months, first_weekday=lookback.first_date.weekday(), horizon_days=horizon_days, months=months)
 
     @F.pandas_udf(", ".join(f"{cost} array<double>" for cost in COSTS))
     def possible_months(names: pd.Series, costs: pd.Series) -> pd.DataFrame:
         generators = (np.random.default_rng(zlib.crc32(name.encode())) for name in names)
         tables = np.stack(costs).reshape(len(names), lookback.days, len(LOAD_SCALES), len(COSTS))
-        drawn = [list(draw_months(table, is_weekend, months, random)) for table, random in zip(tables, generators)]
+        drawn = [list(draw(table, random=random)) for table, random in zip(tables, generators)]
         return pd.DataFrame(drawn, columns=list(COSTS))
 
     table_modes = settings.groupBy("base_table_name").agg(F.max("throughput_mode").alias("throughput_mode"))
@@ -154,8 +144,6 @@ def advise_ahead(
     )
 
     saving = modes.current_cost() - modes.recommended_cost()
-    other_mode_cost = F.when(is_provisioned, F.col("ondemand_cost")).otherwise(F.col("est_provisioned_cost"))
-    pays_off = F.when(modes.status() == modes.OPTIMIZED, modes.current_cost() <= other_mode_cost).otherwise(saving > 0)
     return outcomes.groupBy(*advice).agg(
         F.avg("est_provisioned_cost").alias("est_provisioned_cost"),
         F.avg("ondemand_cost").alias("ondemand_cost"),
@@ -163,5 +151,26 @@ def advise_ahead(
         F.avg(modes.recommended_cost()).alias("recommended_cost"),
         F.avg(saving).alias("expected_saving"),
         F.stddev(saving).alias("saving_stddev"),
-        F.avg(pays_off.cast("double")).alias("confidence"),
+        F.avg(_pays_off().cast("double")).alias("confidence"),
+    )
+
+
+def with_outcomes(advice: DataFrame, timelines: DataFrame, settings: DataFrame, analysis: Analysis) -> DataFrame:
+    """Set ``advise_ahead`` against the days that it was given for, which are the look-back of ``analysis``."""
+
+    def really_cost(way: int) -> Column:
+        place, per_day = _AS_OBSERVED * len(COSTS) + way, len(LOAD_SCALES) * len(COSTS)
+        return array_total(F.filter("costs", lambda _, position: position % per_day == place))
+
+    actual = _table_days(timelines, settings, analysis).select(
+        "base_table_name", *(really_cost(way).alias(cost) for way, cost in enumerate(COSTS))
+    )
+    forecast = advice.withColumnRenamed("ondemand_cost", "expected_ondemand_cost").select(
+        "base_table_name", "current_mode", "recommended_mode", "confidence", "expected_ondemand_cost", "expected_saving"
+    )
+    return forecast.join(actual, "base_table_name").select(
+        *forecast.columns,
+        F.col("ondemand_cost").alias("actual_ondemand_cost"),
+        (modes.current_cost() - modes.recommended_cost()).alias("actual_saving"),
+        _pays_off().alias("paid_off"),
     )

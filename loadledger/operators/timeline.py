@@ -74,6 +74,12 @@ class Timeline(NamedTuple):
         rows = np.minimum(np.searchsorted(self.seconds, hour_starts), len(self.seconds) - 1)
         return np.where(self.seconds[rows] == hour_starts, self.capacity[side, rows], np.nan)
 
+    def capacity_throughout(self, side: int, span: tuple[int, int]) -> np.ndarray:
+        """The capacity held in every hour of ``span``, interpolated between readings; NaN if there is none."""
+        is_read = ~np.isnan(self.capacity[side])
+        readings = (self.seconds[is_read], self.capacity[side, is_read]) if is_read.any() else ([0], [np.nan])
+        return np.interp(np.arange(*span, HOUR), *readings)
+
 
 def sorted_timeline(seconds: np.ndarray, values: np.ndarray) -> Timeline:
     """A timeline from unordered minutes; ``values`` has a row for each wide usage column."""

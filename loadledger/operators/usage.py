@@ -141,6 +141,12 @@ def keep_discovered(usage: DataFrame, discovered: DataFrame) -> DataFrame:
     )
 
 
+def filled_from(usage: DataFrame, reserve: DataFrame) -> DataFrame:
+    """Wide usage, with the values that it lacks taken from ``reserve``. What both hold counts once."""
+    values = (F.coalesce(f"usage.{name}", f"reserve.{name}").alias(name) for name in UNIT_COLUMNS + CAPACITY_COLUMNS)
+    return usage.alias("usage").join(reserve.alias("reserve"), ["name", "ts"], "full").select("name", "ts", *values)
+
+
 def usage_by_metric(usage: DataFrame) -> DataFrame:
     """Wide usage as ``metric_name``, ``ts``, ``name`` and ``unit``."""
     values = [

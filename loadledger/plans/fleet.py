@@ -68,6 +68,10 @@ class Fleet:
         """The same usage with one row per resource, as the backtest takes it."""
         return pack_timelines(self.usage(only))
 
+    def archived_usage(self) -> DataFrame:
+        """Wide usage within the look-back from the long history of minute sums, which no metric catalog lists."""
+        return bucket_usage(keep_table(self.table("usage_archive"), self.analysis.table_name), self.analysis.lookback)
+
     def estimates(self) -> DataFrame:
         """The backtest, minute by minute."""
         return backtest_minutes(self.timelines(CONSUMED.matches()), self.analysis.policy)

@@ -11,44 +11,54 @@ from pyspark.sql import functions as F
 from loadledger.config import DEFAULT_END, DEFAULTS, Analysis, Lookback
 from loadledger.functions.clock import instant
 from loadledger.functions.modes import ONDEMAND_MODE
+from loadledger.functions.names import base_table
 from loadledger.models import first_day, forecast, logistic, outlook, shapes, throttling
 from loadledger.operators.advice import ADVICE_KEY, recommend_modes
 from loadledger.operators.backtest import backtest_hours
 from loadledger.operators.ledger import price_hours
+from loadledger.operators.timeline import pack_timelines
+from loadledger.operators.usage import filled_from
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.csv_reports import write_report
-from loadledger.sources.tables import read_samples
+from loadledger.sources.tables import has_table, read_samples
 from loadledger.sources.workspace import checkpoint, job_folder
 from loadledger.threads import run_together
 
 FORECAST_TRAINING = Lookback(days=12, end=DEFAULT_END - timedelta(days=2))
 THROTTLING_TRAINED_UNTIL = DEFAULT_END - timedelta(days=4)
+ARCHIVE_ANALYSIS = Analysis(lookback=Lookback(days=72))
 
 
 def forecast_hourly_load(
     spark: SparkSession,
     data_dir: str,
-    training: Lookback = FORECAST_TRAINING,
+    lookback: Lookback = FORECAST_TRAINING,
     horizon_days: int = 2,
     output_dir: str | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
-    """Forecast each busy series' hourly units for the days after ``training``, beside what really happened.
+    """Forecast each busy series' hourly units for the days after ``lookback``, beside what really happened.
 
     The mean error is reported together with that of simply repeating the last training day.
     """
-    series = checkpoint(forecast.forecast_series(read_samples(spark, data_dir), training, horizon_days))
+    series = checkpoint(forecast.forecast_series(read_samples(spark, data_dir, table_name), lookback, horizon_days))
     write_report(forecast.forecast_errors(series), f"{job_folder(spark, 'forecast', output_dir)}/quality")
-    return forecast.forecast_hours(series, training)
+    return forecast.forecast_hours(series, lookback)
 
 
 def cluster_workload_shapes(
-    spark: SparkSession, data_dir: str, clusters: int = 6, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 6,
+    output_dir: str | None = None,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
 ) -> DataFrame:
     """Cluster resources by the shape of their day, so that one scaling policy can serve each kind.
 
     The centres are saved, for assigning new resources with ``shapes.assign_clusters``.
     """
-    day_shapes = checkpoint(shapes.day_shapes(read_samples(spark, data_dir)))
+    day_shapes = checkpoint(shapes.day_shapes(read_samples(spark, data_dir, table_name, lookback)))
     centres = shapes.learn_centres(day_shapes, clusters)
     shapes.save_centres(spark, centres, f"{job_folder(spark, 'clusters', output_dir)}/centres")
     return shapes.with_distance_to_mean(checkpoint(shapes.assign_clusters(day_shapes, centres)))
@@ -59,13 +69,14 @@ def predict_throttling(
     data_dir: str,
     trained_until: datetime = THROTTLING_TRAINED_UNTIL,
     output_dir: str | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
     """The risk of throttling in each provisioned hour from ``trained_until`` on, known before the hour starts.
 
     The model is saved, the saved copy does the scoring, and its quality on these hours is reported.
     """
     folder = job_folder(spark, "throttling", output_dir)
-    cases = checkpoint(throttling.throttling_cases(read_samples(spark, data_dir)))
+    cases = checkpoint(throttling.throttling_cases(read_samples(spark, data_dir, table_name)))
     features = [column for column in cases.columns if column not in throttling.CASE_COLUMNS]
     held_out = F.col("hour_start") >= instant(Lookback(end=trained_until).end_second)
     logistic.save(spark, logistic.fit(cases.where(~held_out), features, "throttled"), f"{folder}/model")
@@ -111,6 +122,29 @@ def early_mode_classifier(
 def forward_looking_advice(
     spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS, horizon_days: int = 30, months: int = 200
 ) -> DataFrame:
-    """Each table's billing mode for the coming month from forecast traffic, and the confidence that it pays off."""
+    """Each table's billing mode for the coming month from forecast traffic, and the confidence that it pays off.
+
+    If there is a usage archive, it supplies the minutes that the metrics lack.
+    """
     fleet = Fleet(spark, data_dir, analysis)
-    return outlook.advise_ahead(fleet.timelines(), checkpoint(fleet.settings()), analysis, horizon_days, months)
+    usage = fleet.usage()
+    if has_table(spark, data_dir, "usage_archive"):
+        usage = filled_from(usage, fleet.archived_usage())
+    return outlook.advise_ahead(pack_timelines(usage), checkpoint(fleet.settings()), analysis, horizon_days, months)
+
+
+def forward_advice_outcomes(
+    spark: SparkSession, data_dir: str, analysis: Analysis = ARCHIVE_ANALYSIS, horizon_days: int = 30, months: int = 200
+) -> DataFrame:
+    """The forward-looking advice that the usage archive would have given a month ago, beside how it turned out.
+
+    The last ``horizon_days`` of the look-back are held out, and the advice sees only the days before them.
+    """
+    fleet, lookback = Fleet(spark, data_dir, analysis), analysis.lookback
+    before = fleet.over(Lookback(lookback.days - horizon_days, lookback.end - timedelta(days=horizon_days)))
+    after = fleet.over(Lookback(horizon_days, lookback.end))
+    seen = checkpoint(pack_timelines(before.archived_usage()))
+    settings = checkpoint(fleet.settings().join(seen.select(base_table()), "base_table_name", "left_semi"))
+    advice = outlook.advise_ahead(seen, settings, before.analysis, horizon_days, months)
+    held_out = pack_timelines(after.archived_usage()).join(seen.select("name"), "name", "full")
+    return outlook.with_outcomes(advice, held_out, settings, after.analysis)

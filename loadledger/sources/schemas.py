@@ -9,6 +9,7 @@ _TARGET_KEY = "resource_id string, scalable_dimension string"
 
 TABLE_SCHEMAS = {
     "metric_samples": "metric_name string, ts timestamp, name string, unit double, received_at timestamp",
+    "usage_archive": "metric_name string, ts timestamp, name string, unit double",
     "metric_responses": (
         f"response_id bigint, fetched_at timestamp, {_DIMENSIONS}, "
         "metric_data_results array<struct<label: string, timestamps: array<timestamp>, units: array<double>>>"

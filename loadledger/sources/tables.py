@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.config import Lookback
+from loadledger.functions.clock import within
+from loadledger.functions.names import belongs_to
+from loadledger.sources.folders import exists
 from loadledger.sources.schemas import TABLE_SCHEMAS
 
 
@@ -12,5 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return exists(spark, f"{data_dir}/{table}.parquet")
+
+
+def read_samples(
+    spark: SparkSession, data_dir: str, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
+    """The raw samples; only those of a table and its indexes, or of a look-back, if one is given."""
+    samples = read_table(spark, data_dir, "metric_samples")
+    if table_name:
+        samples = samples.where(belongs_to(table_name))
+    return samples.where(within("ts", lookback)) if lookback else samples

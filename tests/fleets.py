@@ -28,6 +28,7 @@ _SCENARIO = ("scenario_id", "read_utilization", "write_utilization", "read_min",
 _PRICES = ("read_unit_hour", "write_unit_hour", "read_per_million", "write_per_million")
 _COLUMNS = {
     "metric_samples": {"metric_name": _TEXT, "ts": _TIME, "name": _TEXT, "unit": _DOUBLE, "received_at": _TIME},
+    "usage_archive": {"metric_name": _TEXT, "ts": _TIME, "name": _TEXT, "unit": _DOUBLE},
     "metric_responses": {
         "response_id": _LONG,
         "fetched_at": _TIME,

@@ -194,3 +194,45 @@ def test_the_outlook_covers_odd_tables_and_repeats_itself(spark, awkward_dir):
     assert {"", "unused", "reader"} <= set(rows["base_table_name"]) and rows["base_table_name"].is_unique
     assert rows.notna().all(axis=None) and rows["confidence"].between(0, 1).all()
     assert_same_rows(predictions.forward_looking_advice(spark, awkward_dir), outlook)
+
+
+DAYS = np.arange(44)
+HISTORIES = {
+    "rising": 100 + 20.0 * DAYS,
+    "falling": 1_000 - 20.0 * DAYS,
+    "tenfold": np.where(DAYS < 10, 100.0, 1_000.0),
+    "stopped": np.where(DAYS < 7, 1_000.0, 0.0),
+    "weekly": np.where(DAYS % 7 == 3, 500.0, 0.0),
+    "weekdays": np.where((DAYS + 4) % 7 < 5, 100.0, 30.0) * (1 + DAYS / 20),
+}
+
+
+def test_the_outlook_comes_within_five_percent_of_a_held_out_month_of_changing_load(spark, make_fleet):
+    archive = [
+        (CONSUMED.read, at(days=int(day), minutes=minute), name, 6_000 * load[day])
+        for name, load in HISTORIES.items()
+        for day in np.flatnonzero(load)
+        for minute in range(60, 120)
+    ]
+    analysis = Analysis(lookback=Lookback(44, at(days=44)))
+    outcomes = predictions.forward_advice_outcomes(spark, make_fleet(usage_archive=archive), analysis).collect()
+    assert sorted(row.base_table_name for row in outcomes) == sorted(HISTORIES)
+    for row in outcomes:
+        held_out = HISTORIES[row.base_table_name][14:].sum() * 6_000 * 60 * 0.25e-6
+        assert row.actual_ondemand_cost == pytest.approx(held_out)
+        assert row.expected_ondemand_cost == pytest.approx(held_out, rel=0.05)
+        assert row.expected_saving == pytest.approx(row.actual_saving, rel=0.05)
+        assert row.paid_off and (row.recommended_mode == "Ondemand") == (row.base_table_name == "stopped")
+
+
+def test_confidence_matches_how_often_archived_advice_paid_off(spark, sample_dir):
+    outcomes = predictions.forward_advice_outcomes(spark, sample_dir).toPandas()
+    assert len(outcomes) > 30
+    assert outcomes["confidence"].mean() == pytest.approx(outcomes["paid_off"].mean(), abs=0.1)
+
+
+def test_a_minute_in_both_the_metrics_and_the_archive_counts_once(spark, make_fleet):
+    samples = [sample(CONSUMED.read, at(days=day), "t", 4e6) for day in range(14)]
+    archive = [row[:4] for row in samples[:10]]
+    data_dir = make_fleet(metric_samples=samples[5:], usage_archive=archive, metric_catalog=listings("t"))
+    assert predictions.forward_looking_advice(spark, data_dir).first().ondemand_cost == pytest.approx(30, rel=0.03)
