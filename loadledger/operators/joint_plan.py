@@ -6,116 +6,168 @@ that the fleet holds most of the time. Each is turned into a price (Lagrangian r
 expected to earn. At given prices every table chooses alone. For each rebate the search finds a low
 penalty that keeps the budget, then bills that plan exactly, with its best reservation, and keeps the
 cheapest. The plan always keeps the budget, but is not proven to be the cheapest that does.
+
+What a policy holds and misses doesn't depend on prices, so all price lists share one set of backtests
+and the same few passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, fields
+from functools import reduce
+from itertools import batched, product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loadledger.config import Analysis, RateCard, ScalingPolicy
-from loadledger.functions.metrics import SIDES
+from loadledger.config import Analysis, Lookback, RateCard, ScalingPolicy
+from loadledger.functions.metrics import SIDES, by_side
 from loadledger.functions.modes import ONDEMAND_MODE, PROVISIONED_MODE, mode_or_ondemand
 from loadledger.functions.names import base_table
 from loadledger.functions.numbers import total
-from loadledger.functions.pricing import ondemand_cost_of_both, unit_hour_price
+from loadledger.functions.pricing import MILLION
 from loadledger.operators.backtest import HOUR_COLUMNS, label_hours, trial_blocks
 from loadledger.operators.backtest_audit import configured_policies
-from loadledger.operators.joins import join_totals
+from loadledger.operators.joins import join_totals, literal_table
 from loadledger.operators.partitioning import spread
 from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.sizing import with_best_reservation
 from loadledger.operators.timeline import Timeline, for_each_resource
 from loadledger.sources.workspace import checkpoint
 
-# Candidates: each target at the standard minimum, and the highest target on each quantile of the load as minimum.
 TARGETS = (50.0, 70.0, 90.0)
 MINIMUM_QUANTILES = (0.5, 0.95, 0.995, 1.0)
 REBATES = (0.0, 0.5, 0.8, 1.0)
 PENALTY_RANGE = (1e-9, 1e15)
-PENALTIES_PER_PASS = 13
-PENALTY_PASSES = 2
+PENALTIES_PER_PASS = 9
+PENALTY_PASSES = 3
+OFFERS_AT_ONCE = 16
 
 _POLICY_FIELDS = [field.name for field in fields(ScalingPolicy)]
 _OPTION_FIELDS = ["short_minutes", "read_unit_hours", "write_unit_hours", *_POLICY_FIELDS]
+_RESOURCE_FIELDS = ["read_units", "write_units", "read_held", "write_held", "active_minutes"]
+_PRICE_FIELDS = [*(field.name for field in fields(RateCard)), "reserved_discount_pct", "factor", "penalty"]
+
+
+class Offer(NamedTuple):
+    """A price list and its discount on reserved capacity, which is 0 if it sells none."""
+
+    name: str | None
+    rates: RateCard
+    discount_pct: int
+
+
+class _Case(NamedTuple):
+    """An offer, the share of its list price at which capacity is counted, and the price of a short minute."""
+
+    offer: Offer
+    factor: float
+    penalty: float
+
+
+def candidate_policies(rate: np.ndarray, standard: ScalingPolicy) -> list[ScalingPolicy]:
+    """The policies tried for a resource with these minute rates.
+
+    Each side takes any target at the standard minimum, or the highest on a minimum that covers its peak,
+    whatever the other side takes. Lower quantiles of the load are tried as the minimums of both.
+    """
+    minimums = (standard.read_min, standard.write_min)
+    floors = np.maximum(np.ceil(np.quantile(rate, MINIMUM_QUANTILES, axis=1)), minimums).tolist()
+    sides = [
+        [(TARGETS[-1], peak), *((target, minimum) for target in TARGETS if load.any())]
+        for load, minimum, peak in zip(rate, minimums, floors[-1])
+    ]
+    mixed = (ScalingPolicy(read[0], write[0], read[1], write[1]) for read, write in product(*sides))
+    return list(dict.fromkeys([*mixed, *(ScalingPolicy(TARGETS[-1], TARGETS[-1], *floor) for floor in floors)]))
 
 
 def _resource_options(timelines: DataFrame, analysis: Analysis) -> DataFrame:
-    """Per resource, its request cost and the outcome of each candidate policy over the whole look-back."""
-    span, standard = analysis.lookback.whole_hours, analysis.policy
+    """Per resource, its units, the unit-hours it ``held``, and the outcome of each candidate over the look-back.
+
+    A side without a capacity reading is taken to have held what its own or the standard policy would.
+    """
+    span = analysis.lookback.whole_hours
 
     def work(timeline: Timeline, configured: dict | None) -> Iterator[tuple]:
         pairs = timeline.paired_by_clock(span)
-        demand = pairs.demand()
-        minimums = (standard.read_min, standard.write_min)
-        floors = np.maximum(np.ceil(np.quantile(demand.rate, MINIMUM_QUANTILES, axis=1)), minimums)
-        candidates = [ScalingPolicy(target, target, *minimums) for target in TARGETS]
-        candidates += [ScalingPolicy(TARGETS[-1], TARGETS[-1], *floor) for floor in floors.tolist()]
-        candidates += [ScalingPolicy(**configured)] if configured else []
-        load = (*pairs.units.sum(axis=1), np.count_nonzero(pairs.units))
-        for policy in dict.fromkeys(candidates):
+        demand, today = pairs.demand(), ScalingPolicy(**configured) if configured else analysis.policy
+        outcomes = {}
+        for policy in dict.fromkeys([today, *candidate_policies(demand.rate, analysis.policy)]):
             capacity, _ = hold_capacity(demand, policy)
-            yield *load, np.count_nonzero(demand.rate > capacity), *capacity.sum(axis=1) / 60, *astuple(policy)
+            outcomes[policy] = np.count_nonzero(demand.rate > capacity), *capacity.sum(axis=1) / 60
+        read = np.array([timeline.capacity_throughout(side, span).sum() for side in (0, 1)])
+        held = np.where(np.isnan(read), outcomes[today][1:], read)
+        load = (*pairs.units.sum(axis=1), *held, np.count_nonzero(pairs.units))
+        yield from ((*load, *outcome, *astuple(policy)) for policy, outcome in outcomes.items())
 
-    columns = "read_units double, write_units double, active_minutes bigint, short_minutes bigint, "
-    columns += ", ".join(f"{field} double" for field in _OPTION_FIELDS[1:])
-    request_cost = ondemand_cost_of_both(F.max("read_units"), F.max("write_units"), analysis.rates)
+    names = (*_RESOURCE_FIELDS, *_OPTION_FIELDS)
+    columns = ", ".join(f"{name} {'bigint' if name.endswith('minutes') else 'double'}" for name in names)
+    options = F.collect_list(F.struct(*_OPTION_FIELDS)).alias("options")
     return (
         for_each_resource(timelines.select("name", "timeline", "configured"), work, columns)
         .groupBy("name", base_table())
-        .agg(
-            request_cost.alias("ondemand_cost"),
-            F.max("active_minutes").alias("active_minutes"),
-            F.collect_list(F.struct(*_OPTION_FIELDS)).alias("options"),
-        )
+        .agg(*(F.max(name).alias(name) for name in _RESOURCE_FIELDS), options)
     )
 
 
-def _choose(resources: DataFrame, prices: list[tuple[float, float]], rates: RateCard) -> tuple[DataFrame, DataFrame]:
-    """For each ``case`` in ``prices`` (capacity factor, penalty): each resource's policy and each table's mode."""
+def _prices(cases: Sequence[_Case]) -> Column:
+    """The ``_PRICE_FIELDS`` of each case, as one literal array."""
+    rows = [(*astuple(case.offer.rates), case.offer.discount_pct, case.factor, case.penalty) for case in cases]
+    listed = json.dumps([dict(zip(_PRICE_FIELDS, row)) for row in rows])
+    return F.from_json(F.lit(listed), f"array<struct<{', '.join(f'{name}: double' for name in _PRICE_FIELDS)}>>")
+
+
+def _at_list_price(read_unit_hours: Column, write_unit_hours: Column) -> Column:
+    return read_unit_hours * F.col("prices.read_unit_hour") + write_unit_hours * F.col("prices.write_unit_hour")
+
+
+def _choose(resources: DataFrame, cases: Sequence[_Case]) -> tuple[DataFrame, DataFrame]:
+    """For each ``case``, by its position: each resource's policy and each table's mode."""
 
     def scored(option: Column) -> Column:
-        cost = option.read_unit_hours * rates.read_unit_hour + option.write_unit_hours * rates.write_unit_hour
-        score = cost * F.col("prices")[0] + option.short_minutes * F.col("prices")[1]
+        cost = _at_list_price(option.read_unit_hours, option.write_unit_hours)
+        score = cost * F.col("prices.factor") + option.short_minutes * F.col("prices.penalty")
         return F.struct(score.alias("score"), option.alias("option"))
 
-    cases = F.posexplode(F.lit([list(pair) for pair in prices])).alias("case", "prices")
-    best = resources.select("*", cases).withColumn("best", F.array_min(F.transform("options", scored)))
-    chosen = best.select("case", "name", "base_table_name", "ondemand_cost", "active_minutes", "best.*")
+    costs = {
+        "best": F.array_min(F.transform("options", scored)),
+        "ondemand_cost": sum(F.col(f"{side}_units") * F.col(f"prices.{side}_per_million") for side in SIDES) / MILLION,
+        "held_cost": _at_list_price(F.col("read_held"), F.col("write_held")),
+    }
+    priced = resources.select("*", F.posexplode(_prices(cases)).alias("case", "prices")).withColumns(costs)
+    chosen = priced.select("case", "name", "base_table_name", "ondemand_cost", "held_cost", "active_minutes", "best.*")
     tables = chosen.groupBy("case", "base_table_name").agg(
         (F.sum("score") < F.sum("ondemand_cost")).alias("provisioned"),
         F.sum("option.short_minutes").alias("table_short_minutes"),
-        F.sum("ondemand_cost").alias("table_ondemand_cost"),
     )
     return chosen, tables
 
 
-def _prices_within_budget(
-    resources: DataFrame, factors: list[float], rates: RateCard, allowed_minutes: float
-) -> list[tuple[float, float]]:
-    """For each capacity factor, the lowest penalty on a narrowing grid that keeps the budget."""
-    brackets = dict.fromkeys(factors, PENALTY_RANGE)
+def _cases_within_budget(resources: DataFrame, offers: Sequence[Offer], allowed_minutes: float) -> list[_Case]:
+    """For each offer and rebate, the lowest penalty on a narrowing grid that keeps the budget."""
+    terms = ((offer, 1 - rebate * offer.discount_pct / 100) for offer in offers for rebate in REBATES)
+    brackets = dict.fromkeys(terms, PENALTY_RANGE)
     for _ in range(PENALTY_PASSES):
-        grids = {factor: np.geomspace(*bracket, PENALTIES_PER_PASS).tolist() for factor, bracket in brackets.items()}
-        prices = [(factor, penalty) for factor, grid in grids.items() for penalty in grid]
-        _, tables = _choose(resources, prices, rates)
+        grids = {terms: np.geomspace(*bracket, PENALTIES_PER_PASS).tolist() for terms, bracket in brackets.items()}
+        cases = [_Case(*terms, penalty) for terms, grid in grids.items() for penalty in grid]
+        _, tables = _choose(resources, cases)
         shortfalls = tables.where("provisioned").groupBy("case").agg(F.sum("table_short_minutes")).collect()
-        over_budget = {prices[case] for case, minutes in shortfalls if minutes > allowed_minutes}
-        for factor, grid in grids.items():
-            first_kept = next(at for at, penalty in enumerate(grid) if (factor, penalty) not in over_budget)
-            brackets[factor] = grid[max(first_kept - 1, 0)], grid[first_kept]
-    return [(factor, high) for factor, (_, high) in brackets.items()]
+        over_budget = {cases[case] for case, minutes in shortfalls if minutes > allowed_minutes}
+        for terms, grid in grids.items():
+            first_kept = next(at for at, penalty in enumerate(grid) if _Case(*terms, penalty) not in over_budget)
+            brackets[terms] = grid[max(first_kept - 1, 0)], grid[first_kept]
+    return [_Case(*terms, high) for terms, (_, high) in brackets.items()]
 
 
 def _reservations(
-    timelines: DataFrame, provisioned: DataFrame, analysis: Analysis, discount_pct: int
+    timelines: DataFrame, provisioned: DataFrame, cases: Sequence[_Case], lookback: Lookback
 ) -> dict[tuple[int, str], Row]:
     """The best reservation for each case and side, on the hourly capacity that the case would really hold."""
-    span = analysis.lookback.whole_hours
+    span = lookback.whole_hours
 
     def work(timeline: Timeline, choices: list[dict]) -> Iterator[tuple]:
         policies = {choice.pop("case"): ScalingPolicy(**choice) for choice in choices}
@@ -124,25 +176,53 @@ def _reservations(
     choice = F.struct("case", *(f"option.{field}" for field in _POLICY_FIELDS))
     choices = provisioned.groupBy("name").agg(F.collect_list(choice).alias("choices"))
     chosen_timelines = timelines.select("name", "timeline").join(choices, "name")
+    prices = _prices(cases)[F.col("trial")]
     demand = (
         label_hours(for_each_resource(chosen_timelines, work, f"trial int, {HOUR_COLUMNS}"))
         .groupBy("trial", "side", "ts")
         .agg(F.sum("est_provisioned_unit").alias("level"))
         .groupBy("trial", "side")
         .agg(F.collect_list("level").alias("levels"))
-        .withColumns({"unit_hour": unit_hour_price(analysis.rates), "reserved_discount_pct": F.lit(discount_pct)})
+        .withColumn("unit_hour", by_side(prices.read_unit_hour, prices.write_unit_hour))
+        .withColumn("reserved_discount_pct", prices.reserved_discount_pct)
     )
-    best = with_best_reservation(demand, analysis.lookback.hours).drop("levels")
+    best = with_best_reservation(demand, lookback.hours).drop("levels")
     return {(row.trial, row.side): row for row in best.collect()}
 
 
+def _plan_offers(
+    timelines: DataFrame, resources: DataFrame, offers: Sequence[Offer], lookback: Lookback, allowed_minutes: float
+) -> DataFrame:
+    """Each resource's choice in the cheapest case of each offer, with that case's reservations and mean prices."""
+    cases = _cases_within_budget(resources, offers, allowed_minutes)
+    plans = checkpoint(join_totals(*_choose(resources, cases), "case", "base_table_name"))
+    reservations = _reservations(timelines, plans.where("provisioned"), cases, lookback)
+    bills = dict(plans.groupBy("case").agg(total(F.when(~F.col("provisioned"), F.col("ondemand_cost")))).collect())
+    for (case, _), reservation in reservations.items():
+        bills[case] += reservation.cost_with
+
+    def terms(deal: Row | None) -> tuple[float, int]:
+        if not deal or not deal.cost_without:
+            return 0.0, 0
+        return deal.unit_hour * deal.cost_with / deal.cost_without, deal.reserved_units
+
+    winners = []
+    for offer in offers if bills else ():
+        case = min((case for case in sorted(bills) if cases[case].offer == offer), key=bills.get)
+        winners.append((case, offer.name, *(term for side in SIDES for term in terms(reservations.get((case, side))))))
+    columns = "".join(f", {side}_paid double, fleet_reserved_{side}_units bigint" for side in SIDES)
+    won = literal_table(resources.sparkSession, winners, f"case int, plan_name string{columns}")
+    return plans.join(F.broadcast(won), "case")
+
+
 def plan_jointly(
-    timelines: DataFrame, settings: DataFrame, analysis: Analysis, discount_pct: int, budget: float
+    timelines: DataFrame, settings: DataFrame, offers: Iterable[Offer], analysis: Analysis, budget: float
 ) -> DataFrame:
-    """One row per resource that has usage or settings: its mode, its policy and its share of the planned bill.
+    """Per offer and resource with usage or settings: its mode, its policy, and its cost today and as planned.
 
     At most the share ``budget`` of the fleet's minutes with load may be short of capacity. A
-    provisioned resource pays for every hour of the look-back, used or not.
+    provisioned resource pays for every hour of the look-back, used or not. ``current_cost`` is that of
+    today's mode and capacity at the offer's list prices. Without offers, the rates of ``analysis`` are one.
     """
     if not 0 <= budget <= 1:
         raise ValueError(f"the budget is a share of minutes between 0 and 1, got {budget!r}")
@@ -150,30 +230,18 @@ def plan_jointly(
     configured = configured_policies(settings).select("name", F.struct(*_POLICY_FIELDS).alias("configured"))
     timelines = checkpoint(timelines.join(modes.join(configured, "name", "left"), "name", "full"))
     resources = spread(checkpoint(_resource_options(timelines, analysis)), "name")
-
-    factors = sorted({1 - rebate * discount_pct / 100 for rebate in REBATES})
     allowed_minutes = budget * resources.agg(total("active_minutes")).first()[0]
-    prices = _prices_within_budget(resources, factors, analysis.rates, allowed_minutes)
-    chosen, tables = _choose(resources, prices, analysis.rates)
-    plans = checkpoint(join_totals(chosen, tables, "case", "base_table_name"))
-    reservations = _reservations(timelines, plans.where("provisioned"), analysis, discount_pct)
+    groups = list(batched(offers, OFFERS_AT_ONCE)) or [[Offer(None, analysis.rates, 0)]]
+    plans = (_plan_offers(timelines, resources, group, analysis.lookback, allowed_minutes) for group in groups)
 
-    provisioned = F.col("provisioned")
-    bills = dict(plans.groupBy("case").agg(total(F.when(~provisioned, F.col("ondemand_cost")))).collect())
-    for (case, _), reservation in reservations.items():
-        bills[case] += reservation.cost_with
-    winner = min(sorted(bills), key=bills.get, default=0)
-
-    capacity_cost, reserved = F.lit(0.0), []
-    for side in SIDES:
-        deal = reservations.get((winner, side))
-        paid_per_unit_hour = deal.unit_hour * deal.cost_with / deal.cost_without if deal and deal.cost_without else 0.0
-        capacity_cost += F.col(f"option.{side}_unit_hours") * paid_per_unit_hour
-        reserved.append(F.lit(deal.reserved_units if deal else 0).cast("long").alias(f"fleet_reserved_{side}_units"))
+    provisioned, requests_cost = F.col("provisioned"), F.col("ondemand_cost")
+    capacity_cost = sum(F.col(f"option.{side}_unit_hours") * F.col(f"{side}_paid") for side in SIDES)
+    current_cost = F.when(F.col("current_mode") == PROVISIONED_MODE, F.col("held_cost")).otherwise(requests_cost)
     return (
-        plans.where(F.col("case") == winner)
+        reduce(DataFrame.unionByName, plans)
         .join(modes, "name", "left")
         .select(
+            "plan_name",
             F.col("name").alias("index_name"),
             "base_table_name",
             mode_or_ondemand("current_mode").alias("current_mode"),
@@ -182,7 +250,8 @@ def plan_jointly(
             "active_minutes",
             F.when(provisioned, F.col("option.short_minutes")).otherwise(0).alias("short_minutes"),
             "ondemand_cost",
-            F.when(provisioned, capacity_cost).otherwise(F.col("ondemand_cost")).alias("planned_cost"),
-            *reserved,
+            current_cost.alias("current_cost"),
+            F.when(provisioned, capacity_cost).otherwise(requests_cost).alias("planned_cost"),
+            *(f"fleet_reserved_{side}_units" for side in SIDES),
         )
     )

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from loadledger.config import Analysis, Lookback
 from loadledger.functions.clock import HOUR, MINUTE, floor_time, hour_of_day
 from loadledger.functions.metrics import CONSUMED, SIDES, by_side
+from loadledger.functions.names import base_table
 from loadledger.functions.numbers import array_total, nearly_equal, or_zero
 from loadledger.functions.pricing import ondemand_cost, provisioned_cost
+from loadledger.operators.joins import join_options
 from loadledger.operators.usage import CAPACITY_COLUMNS, split_sides, wide_loads
 from loadledger.operators.whatif import prices_by_side
+from loadledger.sources.workspace import checkpoint, stage
 
 RESERVATION_STEP = 100.0
 RESERVATION_TOLERANCE = 1e-12
@@ -118,13 +121,58 @@ def with_best_reservation(demand: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def plan_reservations(usage: DataFrame, price_plans: DataFrame, lookback: Lookback) -> DataFrame:
-    """For each side and each plan with a discount, how much of the fleet's held capacity is worth reserving."""
-    hourly = usage.groupBy("ts").agg(*(F.sum(column).alias(column) for column in CAPACITY_COLUMNS))
-    fleet = hourly.agg(*(F.collect_list(f"{side}_capacity").alias(f"{side}_levels") for side in SIDES))
+def _summed_capacity(usage: DataFrame, *keys: Column | str) -> DataFrame:
+    return usage.groupBy(*keys, "ts").agg(*(F.sum(column).alias(column) for column in CAPACITY_COLUMNS))
+
+
+def _deals(usage: DataFrame, price_plans: DataFrame, lookback: Lookback) -> DataFrame:
+    """Each side of each plan with a discount, with its prices, the fleet's ``levels`` and the best reservation."""
+    fleet = _summed_capacity(usage).agg(*(F.collect_list(f"{side}_capacity").alias(f"{side}_levels") for side in SIDES))
     # Two rows, each with at most one number per hour of the look-back.
     levels = F.broadcast(split_sides(fleet, "levels"))
     offers = prices_by_side(price_plans).where(offers_reservations())
-    return with_best_reservation(offers.join(levels, "side"), lookback.hours).select(
-        "plan_name", "side", "reserved_units", "cost_with", "cost_without"
+    return with_best_reservation(offers.join(levels, "side"), lookback.hours)
+
+
+def plan_reservations(usage: DataFrame, price_plans: DataFrame, lookback: Lookback) -> DataFrame:
+    """For each side and each plan with a discount, how much of the fleet's held capacity is worth reserving."""
+    deals = _deals(usage, price_plans, lookback)
+    return deals.select("plan_name", "side", "reserved_units", "cost_with", "cost_without")
+
+
+def charge_back(usage: DataFrame, price_plans: DataFrame, lookback: Lookback) -> DataFrame:
+    """The bill of each of the ``plan_reservations``, shared out in full among the tables that held capacity.
+
+    In each hour the reservation covers the same share of every table's capacity. What it leaves unused is
+    charged in proportion to the covered unit-hours. A table's hours are packed into one row first, so the
+    plans multiply tables and not their hours.
+    """
+    tables = stage(_summed_capacity(usage, base_table()))
+    # One row per side and hour of the look-back.
+    fleet = split_sides(_summed_capacity(tables), "capacity").withColumnRenamed("capacity", "fleet")
+    held = (
+        split_sides(tables, "capacity")
+        .where(F.col("capacity") > 0)
+        .join(F.broadcast(fleet), ["side", "ts"])
+        .groupBy("base_table_name", "side")
+        .agg(F.sum("capacity").alias("unit_hours"), F.collect_list(F.struct("capacity", "fleet")).alias("hours"))
+    )
+    reserved, covered = F.col("reserved_units").cast("double"), F.col("covered_unit_hours")
+    all_covered = array_total(F.transform("levels", lambda level: F.least(level, reserved)))
+    deals = _deals(tables, price_plans, lookback).select(
+        "plan_name",
+        "side",
+        "reserved_units",
+        "unit_hour",
+        (F.col("unit_hour") * (1 - F.col("reserved_discount_pct") / 100)).alias("discounted"),
+        or_zero(F.try_divide(reserved * lookback.hours - all_covered, all_covered)).alias("unused_per_covered"),
+    )
+    covered_shares = F.transform("hours", lambda hour: hour.capacity * F.least(reserved / hour.fleet, F.lit(1.0)))
+    used_cost = covered * F.col("discounted") + (F.col("unit_hours") - covered) * F.col("unit_hour")
+    return (
+        join_options(held, checkpoint(deals), "side", "base_table_name")
+        .withColumn("covered_unit_hours", array_total(covered_shares))
+        .withColumn("unused_cost", covered * F.col("unused_per_covered") * F.col("discounted"))
+        .withColumn("charged_cost", used_cost + F.col("unused_cost"))
+        .select("plan_name", "side", "base_table_name", "unit_hours", covered, "unused_cost", "charged_cost")
     )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.config import DEFAULTS, Analysis, RateCard
-from loadledger.functions.metrics import CONSUMED, PROVISIONED
-from loadledger.operators.joint_plan import plan_jointly
+from loadledger.functions.metrics import PROVISIONED
+from loadledger.operators.joint_plan import Offer, plan_jointly
 from loadledger.operators.mode_schedule import schedule_modes
-from loadledger.operators.sizing import plan_reservations, schedule_capacity, size_fixed_capacity
+from loadledger.operators.sizing import charge_back, plan_reservations, schedule_capacity, size_fixed_capacity
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.workspace import checkpoint
 
@@ -32,6 +32,12 @@ def reserved_capacity_plan(spark: SparkSession, data_dir: str, analysis: Analysi
     return plan_reservations(fleet.usage(PROVISIONED.matches()), fleet.table("price_plans"), analysis.lookback)
 
 
+def reservation_chargeback(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
+    """The provisioned bill under each reservation plan, charged back to the tables with discount and waste."""
+    fleet = Fleet(spark, data_dir, analysis)
+    return charge_back(fleet.usage(PROVISIONED.matches()), fleet.table("price_plans"), analysis.lookback)
+
+
 def optimal_mode_schedule(
     spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS, wait_hours: int = 24
 ) -> DataFrame:
@@ -48,20 +54,13 @@ def joint_fleet_plan(
 ) -> DataFrame:
     """Modes, scaling policies and reservations for a low bill with at most ``budget`` of used minutes throttled.
 
-    Prices are those of ``plan_name``; by default, of the price list with the deepest reservation
-    discount; without any list, the rates of ``analysis`` with no discount.
+    There is a plan for every price list, or only for ``plan_name``; without any list, for the rates of ``analysis``.
     """
     fleet = Fleet(spark, data_dir, analysis)
-    discount = F.when(F.col("reserved_discount_pct").between(1, 99), F.col("reserved_discount_pct")).otherwise(0)
-    plans = fleet.table("price_plans").withColumn("discount", discount)
-    if plan_name is not None:
-        plans = plans.where(F.col("plan_name") == plan_name)
-    plan = plans.orderBy(F.desc("discount"), "plan_name").first()
-    if plan:
-        rates = RateCard(plan.read_unit_hour, plan.write_unit_hour, plan.read_per_million, plan.write_per_million)
-        analysis = replace(analysis, rates=rates)
-    elif plan_name is not None:
+    plans = fleet.table("price_plans")
+    if plan_name is not None and (plans := plans.where(F.col("plan_name") == plan_name)).isEmpty():
         raise ValueError(f"there is no price list called {plan_name!r}")
-    timelines, settings = fleet.timelines(CONSUMED.matches()), checkpoint(fleet.settings())
-    planned = plan_jointly(timelines, settings, analysis, plan.discount if plan else 0, budget)
-    return planned.withColumn("plan_name", F.lit(plan.plan_name if plan else None).cast("string"))
+    discount = F.when(F.col("reserved_discount_pct").between(1, 99), F.col("reserved_discount_pct")).otherwise(0)
+    listed = plans.select("plan_name", discount, *(price.name for price in fields(RateCard))).toLocalIterator()
+    offers = [Offer(name, RateCard(*prices), discount_pct) for name, discount_pct, *prices in listed]
+    return plan_jointly(fleet.timelines(), checkpoint(fleet.settings()), offers, analysis, budget)

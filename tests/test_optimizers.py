@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from loadledger import Analysis, Lookback, ScalingPolicy
+from loadledger.functions.metrics import PROVISIONED
+from loadledger.operators import correlation
 from loadledger.operators.correlation import group_curves
 from loadledger.operators.joins import literal_table
+from loadledger.operators.joint_plan import candidate_policies
 from loadledger.operators.mode_schedule import cheapest_modes
 from loadledger.operators.whatif import check_scenarios
 from loadledger.plans import planning, whatif
@@ -17,7 +20,7 @@ from loadledger.plans.fleet import Fleet
 from loadledger.statements import statement
 from tests.brute_force import plain_backtest
 from tests.compare import assert_same_rows, run_sql
-from tests.fleets import START, at, listings, minute_series
+from tests.fleets import START, at, listings, minute_series, sample
 
 
 def keeps_the_wait(modes, wait):
@@ -116,6 +119,25 @@ def test_correlated_groups_equal_those_of_all_pairs(spark, block_size):
     assert sorted(group_curves(table, 0.8, block_size).collect()) == expected
 
 
+def test_doubling_a_clustered_fleet_adds_few_tiles(spark, monkeypatch):
+    compare_tiles, multiplied = correlation._compare_tiles, []
+
+    def counting(tiles, threshold):
+        multiplied.append(tiles.count())
+        return compare_tiles(tiles, threshold)
+
+    monkeypatch.setattr(correlation, "_compare_tiles", counting)
+    for tables in (400, 800):
+        phases = np.arange(tables)[:, None] % 4 * np.pi / 2
+        curves = np.random.default_rng(5).normal(9 + np.sin(np.arange(72) * np.pi / 12 + phases), 0.15)
+        rows = [(f"t{n:03}", curve.tolist()) for n, curve in enumerate(curves)]
+        groups = group_curves(literal_table(spark, rows, "base_table_name string, curve array<double>"), 0.8, 25)
+        expected = [(f"t{n:03}", f"t{n % 4:03}", tables / 4, tables / 4 - 1) for n in range(tables)]
+        assert sorted(groups.collect()) == expected
+    # All pairs of blocks would be 136 and 528 tiles.
+    assert multiplied[1] <= 2 * multiplied[0] <= 32
+
+
 class TestJointPlan:
     ONE_DAY = Analysis(lookback=Lookback(1, at(days=1)))
     PRICES = np.array([0.0002, 0.001])
@@ -140,7 +162,9 @@ class TestJointPlan:
         )
 
     def test_the_plan_keeps_its_budget_and_its_bill_can_be_replayed(self, spark, data_dir, rates):
-        plan = {row.index_name: row for row in planning.joint_fleet_plan(spark, data_dir, self.ONE_DAY).collect()}
+        plans = planning.joint_fleet_plan(spark, data_dir, self.ONE_DAY).collect()
+        plan = {row.index_name: row for row in plans if row.plan_name == "deal"}
+        assert sorted(row.index_name for row in plans if row.plan_name == "list") == sorted(plan)
         provisioned = {name for name, row in plan.items() if row.planned_mode == "Provisioned"}
         assert provisioned == {"calm", "calm:by_x", "calm:idle", "wild"}
         assert plan.keys() - provisioned == {"rare", "unused"}
@@ -170,8 +194,43 @@ class TestJointPlan:
         assert strict[1] == 0
         assert strict[2] > strict[0] > loose[0] > discounted[0]
 
+    def test_every_list_gets_a_plan_within_five_percent_of_exhaustive_search(self, spark, make_fleet, rates):
+        loads = {name: np.array(rates[name]) for name in ("calm", "wild", "rare")}
+        loads["wild"][1] = loads["calm"][1] / 4
+        lists = [("list", *self.PRICES, 0.3, 1.5, 0), ("deal", *self.PRICES, 0.3, 1.5, 40)]
+        lists.append(("flat", *self.PRICES, 1, 1, 10))
+        samples = [row for name, sides in loads.items() for row in minute_series(name, *sides)]
+        data_dir = make_fleet(
+            metric_samples=samples + [sample(metric, at(), "calm", 2_000.0) for metric in PROVISIONED],
+            metric_catalog=listings(*loads),
+            table_catalog=[("calm", None, None)],
+            price_plans=lists,
+        )
+        plans = planning.joint_fleet_plan(spark, data_dir, self.ONE_DAY, budget=0.02).toPandas()
+
+        choices = []
+        for load in loads.values():
+            policies = candidate_policies(load, ScalingPolicy())
+            held = [np.array(plain_backtest(load.tolist(), [False] * 1440, policy)) for policy in policies]
+            provisioned = [((load > one).sum(), one.reshape(2, 24, 60).mean(axis=2), np.zeros(2)) for one in held]
+            choices.append([(0, np.zeros((2, 24)), load.sum(axis=1) * 60 / 1e6), *provisioned])
+        allowed, sizes = 0.02 * np.count_nonzero(list(loads.values())), np.arange(0, 12_000, 100)
+        fleets = [[sum(part) for part in zip(*chosen)] for chosen in product(*choices)]
+        for name, _, _, *per_million, discount in lists:
+            best = min(
+                (sizes * 0.24 * (100 - discount) + np.maximum(hourly[..., None] - sizes, 0).sum(axis=1)).min(axis=1)
+                @ self.PRICES
+                + millions @ per_million
+                for short, hourly, millions in fleets
+                if short <= allowed
+            )
+            plan = plans[plans["plan_name"] == name].set_index("index_name")
+            assert best * (1 - 1e-9) <= plan["planned_cost"].sum() <= 1.05 * best
+            assert plan["current_cost"]["calm"] == pytest.approx(2_000 * 24 * self.PRICES.sum())
+            assert plan["current_cost"]["wild"] == plan["ondemand_cost"]["wild"]
+
     def test_odd_resources_share_their_table_s_mode(self, spark, awkward_dir):
         plan = planning.joint_fleet_plan(spark, awkward_dir).toPandas()
-        assert plan["index_name"].is_unique
-        assert (plan.groupby("base_table_name")["planned_mode"].nunique() == 1).all()
+        assert plan["plan_name"].nunique() > 1 and not plan.duplicated(["plan_name", "index_name"]).any()
+        assert (plan.groupby(["plan_name", "base_table_name"])["planned_mode"].nunique() == 1).all()
         assert plan["planned_cost"].sum() <= plan["ondemand_cost"].sum()
