@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.config import Analysis, ScalingPolicy
-from loadledger.functions.clock import HOUR, floor_time, utc_date
-from loadledger.functions.metrics import CONSUMED, SIDES, by_side, per_second
+from loadledger.functions.clock import HOUR, MINUTE, bucket_number, floor_time, utc_date
+from loadledger.functions.metrics import CONSUMED, SIDES, by_side, per_second, side_of_metric
 from loadledger.functions.numbers import or_zero, total
 from loadledger.functions.pricing import provisioned_cost
 from loadledger.operators.backtest import backtest_hours
 from loadledger.operators.ranking import with_global_rank
-from loadledger.operators.timeline import explode_timelines
-from loadledger.operators.usage import long_loads, split_sides, usable_samples, wide_loads
+from loadledger.operators.timeline import pack_timelines
+from loadledger.operators.usage import bucket_usage, split_sides, usable_samples, wide_loads
 from loadledger.sources.workspace import checkpoint
 
 DIGEST_POINTS = 100
+SAMPLE_BROADCAST_ROWS = 1_000_000
 QUANTILE_PERCENTS = (50, 95, 99)
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -102,15 +103,19 @@ def heavy_resources(samples: DataFrame, percent: float, shards: int = 4_096) ->
     )
 
 
-def _size_guides(timelines: DataFrame, policy: ScalingPolicy) -> DataFrame:
+def _size_guides(points: DataFrame, policy: ScalingPolicy) -> DataFrame:
     """For resources with both sides, a rough ``guide`` to each side's unit-hours that needs no backtest.
 
     It adds up what the peak minute of each hour needs, over the hours that pairing by position keeps.
+    Points go straight to hours: a bit marks each used minute, and the peak is taken to be the largest
+    point or the mean minute, whichever is more.
     """
+    minute = F.pmod(bucket_number("ts", MINUTE), F.lit(60)).cast("int")
+    used_minutes = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), minute)))
     hours = (
-        long_loads(explode_timelines(timelines))
-        .groupBy("name", "side", floor_time("ts", HOUR).alias("ts"))
-        .agg(F.count("*").alias("minutes"), F.max("units").alias("peak"))
+        points.groupBy("name", side_of_metric(), floor_time("ts", HOUR).alias("ts"))
+        .agg(used_minutes.alias("minutes"), F.greatest(F.max("unit"), F.sum("unit") / used_minutes).alias("peak"))
+        .repartition("name")
     )
     minutes = F.col("minutes")
     side_minutes = (F.sum(F.when(F.col("side") == side, minutes).otherwise(0)) for side in SIDES)
@@ -125,15 +130,17 @@ def _size_guides(timelines: DataFrame, policy: ScalingPolicy) -> DataFrame:
     )
 
 
-def estimate_fleet_cost(timelines: DataFrame, analysis: Analysis, min_sample_size: int = MIN_SAMPLE_SIZE) -> DataFrame:
-    """Each side's re-tuned provisioned cost, from a backtest of a tenth of the resources.
+def estimate_fleet_cost(
+    points: DataFrame, resources: DataFrame, analysis: Analysis, min_sample_size: int = MIN_SAMPLE_SIZE
+) -> DataFrame:
+    """Each side's re-tuned provisioned cost, from a backtest of the consumed ``points`` of a tenth of ``resources``.
 
     Priority sampling (Duffield, Lund and Thorup, 2007) draws resources by their share of the size
     guide, with a hash of the name as the random number. The large ones are certain to be drawn and
-    count as they are; the others calibrate the guide for the rest of the fleet.
+    count as they are; the others calibrate the guide for the rest of the fleet. While the drawn names
+    can be broadcast, only their minutes are shuffled.
     """
-    timelines = checkpoint(timelines)
-    guides = checkpoint(_size_guides(timelines, analysis.policy))
+    guides = checkpoint(_size_guides(points, analysis.policy).join(resources, "name", "left_semi"))
     population, *guide_totals = guides.agg(F.count("*"), *(F.sum(f"{side}_guide") for side in SIDES)).first()
     sample_size = min(population, max(min_sample_size, population // 10))
 
@@ -144,9 +151,13 @@ def estimate_fleet_cost(timelines: DataFrame, analysis: Analysis, min_sample_siz
     first_left_out = ranked.where(F.col("rank") == sample_size + 1).first()
     threshold = first_left_out.priority if first_left_out else 0.0
 
-    sample = ranked.where(F.col("rank") <= sample_size)
+    sample = ranked.where(F.col("rank") <= sample_size).select("name")
+    if sample_size <= SAMPLE_BROADCAST_ROWS:
+        usage = bucket_usage(points.join(F.broadcast(sample), "name", "left_semi"))
+    else:
+        usage = bucket_usage(points).join(sample, "name")
     measured = (
-        backtest_hours(timelines.join(sample, "name", "left_semi"), analysis.policy)
+        backtest_hours(pack_timelines(usage), analysis.policy)
         .groupBy("name", "side")
         .agg(F.sum("est_provisioned_unit").alias("unit_hours"))
     )

@@ -9,11 +9,12 @@ from loadledger.config import RateCard
 from loadledger.functions.clock import HOUR, bucket_number, floor_time
 from loadledger.functions.modes import ONDEMAND_MODE, mode_or_ondemand, throughput_mode
 from loadledger.functions.names import base_table
-from loadledger.functions.numbers import total
+from loadledger.functions.numbers import or_zero, total
 from loadledger.functions.pricing import ondemand_cost, provisioned_cost
 from loadledger.operators.sequences import collapse_runs
 from loadledger.operators.settings import index_names, table_modes
 from loadledger.operators.usage import side_hours
+from loadledger.sources.workspace import checkpoint
 
 DELETED = "Deleted"
 _DESCRIPTION = ("billing_mode_summary", "global_secondary_indexes")
@@ -89,6 +90,18 @@ def mode_periods(catalog_changes: DataFrame) -> DataFrame:
     )
 
 
+def table_hours(samples: DataFrame, rates: RateCard) -> DataFrame:
+    """What the requests and the held capacity of each table cost in each hour with a sample."""
+    return (
+        side_hours(samples)
+        .groupBy(base_table(), "hour_start")
+        .agg(
+            total(ondemand_cost(F.col("units"), rates)).alias("requests_cost"),
+            total(provisioned_cost(F.col("capacity"), rates)).alias("capacity_cost"),
+        )
+    )
+
+
 def billed_hours(
     samples: DataFrame, catalog_changes: DataFrame, table_catalog: DataFrame, rates: RateCard
 ) -> DataFrame:
@@ -97,14 +110,7 @@ def billed_hours(
     Usage and changes are both reduced to a row per table and hour, and the mode is carried forward
     along that one timeline, so no hour is ever matched against all of a table's changes.
     """
-    hours = (
-        side_hours(samples)
-        .groupBy(base_table(), "hour_start")
-        .agg(
-            total(ondemand_cost(F.col("units"), rates)).alias("requests_cost"),
-            total(provisioned_cost(F.col("capacity"), rates)).alias("capacity_cost"),
-        )
-    )
+    hours = table_hours(samples, rates)
     switches = (
         catalog_changes.where(~_is_delete())
         .groupBy(F.col("table_name").alias("base_table_name"), floor_time("changed_at", HOUR).alias("hour_start"))
@@ -122,44 +128,59 @@ def billed_hours(
     )
 
 
-def _bill(hours: DataFrame, *keys: str) -> DataFrame:
-    return hours.groupBy("base_table_name", "throughput_mode", *keys).agg(
+def bill_by_mode(hours: DataFrame) -> DataFrame:
+    """Each table's ``billed_hours`` totalled per mode."""
+    return hours.groupBy("base_table_name", "throughput_mode").agg(
         F.count("*").alias("billed_hours"),
         F.sum("cost").alias("billed_cost"),
         F.min("hour_start").alias("first_hour"),
         F.max("hour_start").alias("last_hour"),
-        F.sum("requests_cost").alias("requests_cost"),
     )
 
 
-def bill_by_mode(hours: DataFrame) -> DataFrame:
-    """Each table's ``billed_hours`` totalled per mode."""
-    return _bill(hours).drop("requests_cost")
+def _period_bills(hours: DataFrame, periods: DataFrame) -> DataFrame:
+    """The totals of the ``table_hours`` at whose end each period was in force; no row if there is none."""
+    beginnings = periods.groupBy("base_table_name", floor_time("valid_from", HOUR).alias("hour_start")).agg(
+        F.max(F.struct("valid_from", floor_time("valid_to", HOUR).alias("until"))).alias("period")
+    )
+    timeline = Window.partitionBy("base_table_name").orderBy("hour_start")
+    return (
+        hours.unionByName(beginnings, allowMissingColumns=True)
+        .withColumn("period", F.last("period", ignorenulls=True).over(timeline))
+        .where("requests_cost is not null and (period.until is null or hour_start < period.until)")
+        .groupBy("base_table_name", "period.valid_from")
+        .agg(
+            F.max("hour_start").alias("last_hour"),
+            F.sum("requests_cost").alias("requests_cost"),
+            F.sum("capacity_cost").alias("capacity_cost"),
+            F.avg("capacity_cost").alias("hourly_capacity_cost"),
+        )
+    )
 
 
-def switch_outcomes(hours: DataFrame) -> DataFrame:
-    """For each change of mode within ``billed_hours``, the bill since then against that of not switching.
+def switch_outcomes(hours: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each switch between two ``mode_periods``, the bill since then against that of not switching.
 
-    Staying on demand would have cost the requests really made. Staying provisioned would have cost
-    the earlier mean hourly bill in every hour, the idle ones too.
+    ``elapsed_hours`` run from the switch to the new period's last sample. Staying on demand would have
+    cost the requests really made. Staying provisioned would have cost the earlier period's mean hourly
+    bill in each of these hours, which is unknown if that period has no sample.
     """
-    by_hour = Window.partitionBy("base_table_name").orderBy("hour_start")
-    by_spell = Window.partitionBy("base_table_name").orderBy("spell")
-    numbered = hours.withColumn("switched", F.col("throughput_mode") != F.lag("throughput_mode").over(by_hour))
-    spells = _bill(numbered.withColumn("spell", F.count_if("switched").over(by_hour)), "spell")
-    elapsed = bucket_number("last_hour", HOUR) - bucket_number("first_hour", HOUR) + 1
-    kept_capacity = F.lag(F.col("billed_cost") / F.col("billed_hours")).over(by_spell) * elapsed
-    unchanged = F.when(F.col("throughput_mode") == ONDEMAND_MODE, kept_capacity).otherwise(F.col("requests_cost"))
-    return (
-        spells.withColumn("cost_if_unchanged", unchanged)
-        .where(F.col("spell") > 0)
-        .select(
-            "base_table_name",
-            "first_hour",
-            F.col("throughput_mode").alias("new_mode"),
-            elapsed.alias("elapsed_hours"),
-            "billed_cost",
-            "cost_if_unchanged",
-            (F.col("cost_if_unchanged") - F.col("billed_cost")).alias("saving"),
-        )
+    key = ["base_table_name", "valid_from"]
+    periods = checkpoint(periods.withColumnRenamed("table_name", "base_table_name"))
+    billed = checkpoint(periods.join(_period_bills(hours, periods), key, "left"))
+    left_behind = billed.where(F.col("ended_by") == "switch").select(
+        "base_table_name", F.col("valid_to").alias("valid_from"), F.col("hourly_capacity_cost").alias("earlier_cost")
+    )
+    to_ondemand = F.col("throughput_mode") == ONDEMAND_MODE
+    elapsed = or_zero(bucket_number("last_hour", HOUR) - bucket_number("valid_from", HOUR) + 1)
+    paid = or_zero(F.when(to_ondemand, F.col("requests_cost")).otherwise(F.col("capacity_cost")))
+    unchanged = F.when(to_ondemand & (elapsed > 0), F.col("earlier_cost") * elapsed).otherwise(or_zero("requests_cost"))
+    return billed.join(left_behind, key).select(
+        "base_table_name",
+        F.col("valid_from").alias("switched_at"),
+        F.col("throughput_mode").alias("new_mode"),
+        elapsed.alias("elapsed_hours"),
+        paid.alias("billed_cost"),
+        unchanged.alias("cost_if_unchanged"),
+        (unchanged - paid).alias("saving"),
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger.config import DEFAULTS, Analysis, RateCard
+from loadledger.config import DEFAULTS, Analysis, Lookback, RateCard
 from loadledger.functions.metrics import CONSUMED
 from loadledger.operators import spend
 from loadledger.operators.approximate import estimate_fleet_cost
-from loadledger.operators.catalog import bill_by_mode, billed_hours, mode_periods, switch_outcomes
+from loadledger.operators.catalog import bill_by_mode, billed_hours, mode_periods, switch_outcomes, table_hours
+from loadledger.operators.settings import keep_description
+from loadledger.operators.usage import keep_table, usable_samples
 from loadledger.plans.fleet import Fleet
 from loadledger.sources.tables import read_samples, read_table
 
@@ -25,9 +27,15 @@ def top_savings_opportunities(
     return spend.top_savings(Fleet(spark, data_dir, analysis).summary(), count)
 
 
-def cost_concentration(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULTS.rates) -> DataFrame:
+def cost_concentration(
+    spark: SparkSession,
+    data_dir: str,
+    rates: RateCard = DEFAULTS.rates,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
+) -> DataFrame:
     """All tables ranked by the pay-per-request value of their traffic, to show how few make up most of it."""
-    return spend.concentration(read_samples(spark, data_dir), rates)
+    return spend.concentration(read_samples(spark, data_dir, table_name, lookback), rates)
 
 
 def daily_cost_trend(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
@@ -40,31 +48,44 @@ def idle_capacity_cost(spark: SparkSession, data_dir: str, analysis: Analysis =
     return spend.idle_capacity(Fleet(spark, data_dir, analysis).samples(), analysis.lookback, analysis.rates)
 
 
-def index_write_amplification(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULTS.rates) -> DataFrame:
+def index_write_amplification(
+    spark: SparkSession,
+    data_dir: str,
+    rates: RateCard = DEFAULTS.rates,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
+) -> DataFrame:
     """Each index's traffic and cost beside its table's, to find indexes that are written but never read."""
-    return spend.index_amplification(read_samples(spark, data_dir), rates)
+    return spend.index_amplification(read_samples(spark, data_dir, table_name, lookback), rates)
 
 
-def billing_mode_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_mode_history(spark: SparkSession, data_dir: str, table_name: str | None = None) -> DataFrame:
     """The periods during which each table was in each billing mode, from the change log."""
-    return mode_periods(read_table(spark, data_dir, "catalog_changes"))
-
+    return mode_periods(keep_description(read_table(spark, data_dir, "catalog_changes"), table_name))
 
-def _billed_hours(spark: SparkSession, data_dir: str, rates: RateCard) -> DataFrame:
-    tables = (read_table(spark, data_dir, name) for name in ("metric_samples", "catalog_changes", "table_catalog"))
-    return billed_hours(*tables, rates)
 
-
-def billed_cost_by_mode(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULTS.rates) -> DataFrame:
+def billed_cost_by_mode(
+    spark: SparkSession,
+    data_dir: str,
+    rates: RateCard = DEFAULTS.rates,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
+) -> DataFrame:
     """Each table's bill under the mode that was in force in each hour, rather than today's."""
-    return bill_by_mode(_billed_hours(spark, data_dir, rates))
+    catalogs = (read_table(spark, data_dir, name) for name in ("catalog_changes", "table_catalog"))
+    return bill_by_mode(billed_hours(read_samples(spark, data_dir, table_name, lookback), *catalogs, rates))
 
 
-def mode_switch_outcomes(spark: SparkSession, data_dir: str, rates: RateCard = DEFAULTS.rates) -> DataFrame:
+def mode_switch_outcomes(
+    spark: SparkSession, data_dir: str, rates: RateCard = DEFAULTS.rates, table_name: str | None = None
+) -> DataFrame:
     """What each past switch of billing mode has saved or lost, which shows whether advice paid off."""
-    return switch_outcomes(_billed_hours(spark, data_dir, rates))
+    hours = table_hours(read_samples(spark, data_dir, table_name), rates)
+    return switch_outcomes(hours, billing_mode_history(spark, data_dir, table_name))
 
 
 def sampled_fleet_cost(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """A preview of the fleet's re-tuned provisioned cost that backtests only a sample of its resources."""
-    return estimate_fleet_cost(Fleet(spark, data_dir, analysis).timelines(CONSUMED.matches()), analysis)
+    fleet = Fleet(spark, data_dir, analysis)
+    points = usable_samples(keep_table(fleet.points(), analysis.table_name), CONSUMED, lookback=analysis.lookback)
+    return estimate_fleet_cost(points, fleet.discovered().where("consumed"), analysis)
