@@ -1,67 +1,51 @@
-"""Run the billing advice, or any other job, from the command line or under ``spark-submit``."""
+"""Run the billing advice, or any other jobs, from the command line or under ``spark-submit``.
+
+An option that is left out keeps each job's own default, and one that a job can't honour is an error.
+"""
 
 from __future__ import annotations
 
 import argparse
-import inspect
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
 
-from loadledger.config import DEFAULTS, Analysis, Lookback, RateCard, ScalingPolicy
-from loadledger.jobs import Job, all_jobs
+from loadledger.config import Lookback, RateCard, ScalingPolicy
+from loadledger.jobs import all_jobs
+from loadledger.options import bind_options
 from loadledger.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loadledger", description=__doc__)
+    parser = argparse.ArgumentParser(prog="loadledger", description=__doc__, argument_default=argparse.SUPPRESS)
     parser.add_argument("data_dir", help="folder of the input tables")
-    parser.add_argument("output_dir", help="folder for the job's reports, and for its result as Parquet")
-    parser.add_argument("--job", default="recommendation_summary", choices=sorted(all_jobs()), metavar="NAME")
-    parser.add_argument("--table", help="analyse only this table and its indexes")
-    parser.add_argument("--days", type=int, default=DEFAULTS.lookback.days, help="length of the look-back")
+    parser.add_argument("output_dir", help="folder for the jobs' reports, and for their results as Parquet")
+    parser.add_argument("--job", action="append", choices=sorted(all_jobs()), metavar="NAME", help="may be repeated")
+    parser.add_argument("--table", dest="table_name", help="analyse only this table and its indexes")
+    parser.add_argument("--days", type=int, help="length of the look-back")
     parser.add_argument("--end", type=datetime.fromisoformat, help="end of the look-back; default: last UTC midnight")
     parser.add_argument("--debug", action="store_true", help="also write usage, estimates and the hourly ledger")
-    parser.add_argument("--namespace", default=DEFAULTS.namespace, help="the database's metric namespace")
-    parser.add_argument("--service", default=DEFAULTS.service, help="the database's prefix in scalable dimensions")
+    parser.add_argument("--namespace", help="the database's metric namespace")
+    parser.add_argument("--service", help="the database's prefix in scalable dimensions")
     for field in (*fields(ScalingPolicy), *fields(RateCard)):
-        flag = f"--{field.name.replace('_', '-')}"
-        parser.add_argument(flag, type=float, default=field.default, help="default: %(default)s")
+        parser.add_argument(f"--{field.name.replace('_', '-')}", type=float, help=f"usually {field.default}")
     return parser
 
 
-def analysis_of(options: argparse.Namespace) -> Analysis:
-    def section[Section](kind: type[Section]) -> Section:
-        return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
-
-    return Analysis(
-        table_name=options.table,
-        policy=section(ScalingPolicy),
-        lookback=Lookback(options.days, options.end) if options.end else Lookback.until_today(options.days),
-        rates=section(RateCard),
-        namespace=options.namespace,
-        service=options.service,
-    )
-
-
-def arguments_for(job: Job, options: argparse.Namespace) -> dict[str, object]:
-    """The options that ``job`` has a parameter for."""
-    analysis = analysis_of(options)
-    offered = {**vars(analysis), "analysis": analysis, "output_dir": options.output_dir, "debug": options.debug}
-    accepted = inspect.signature(job).parameters
-    return {name: value for name, value in offered.items() if name in accepted}
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
-    options = parser.parse_args(argv)
-    job = all_jobs()[options.job]
+    options = vars(parser.parse_args(argv))
+    data_dir, output_dir = options.pop("data_dir"), options.pop("output_dir")
+    jobs = [all_jobs()[name] for name in options.pop("job", ["recommendation_summary"])]
     try:
-        arguments = arguments_for(job, options)
+        bound = bind_options(jobs, options, default_end=Lookback.until_today().end)
     except ValueError as problem:
         parser.error(str(problem))
-    result = job(build_session(), options.data_dir, **arguments)
-    result.write.mode("overwrite").parquet(f"{options.output_dir}/{options.job}.parquet")
+    spark = build_session()
+    for job, arguments in zip(jobs, bound):
+        if "output_dir" in arguments:
+            arguments["output_dir"] = output_dir if len(jobs) == 1 else f"{output_dir}/{job.__name__}"
+        job(spark, data_dir, **arguments).write.mode("overwrite").parquet(f"{output_dir}/{job.__name__}.parquet")
 
 
 if __name__ == "__main__":

@@ -49,6 +49,18 @@ def cost_totals() -> list[Column]:
     return [total(cost).alias(cost) for cost in COSTS]
 
 
+def policy_columns(policy: ScalingPolicy) -> dict[str, Column]:
+    """The policy of the row's ``side``, in whole numbers unless that would cut off a fraction."""
+
+    def stated(*values: float) -> Column:
+        return by_side(*values).cast("long" if all(value == int(value) for value in values) else "double")
+
+    return {
+        "min_capacity": stated(policy.read_min, policy.write_min),
+        "target_utilization": stated(policy.read_utilization, policy.write_utilization),
+    }
+
+
 def ledger_report(priced_hours: DataFrame, policy: ScalingPolicy) -> DataFrame:
     """Priced hours in the layout of the cost ledger.
 
@@ -67,7 +79,6 @@ def ledger_report(priced_hours: DataFrame, policy: ScalingPolicy) -> DataFrame:
         "est_provisioned_cost",
         "ondemand_cost",
         F.when(held == 0, F.col("ondemand_cost")).otherwise(held).alias("current_cost"),
-        by_side(policy.read_min, policy.write_min).cast("long").alias("min_capacity"),
-        by_side(policy.read_utilization, policy.write_utilization).cast("long").alias("target_utilization"),
+        *(value.alias(column) for column, value in policy_columns(policy).items()),
         base_table(),
     )

@@ -4,27 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger.config import DEFAULTS
+from loadledger.config import DEFAULTS, Lookback
 from loadledger.operators import observed
 from loadledger.sources.tables import read_samples, read_table
 
 
-def hourly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_utilization(
+    spark: SparkSession, data_dir: str, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
     """Hour by hour, how much of its provisioned capacity each resource used, on average and at peak."""
-    return observed.utilization_by_hour(read_samples(spark, data_dir))
+    return observed.utilization_by_hour(read_samples(spark, data_dir, table_name, lookback))
 
 
-def over_capacity_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def over_capacity_minutes(
+    spark: SparkSession, data_dir: str, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
     """The minutes in which demand exceeded the capacity then in force, with the throttling reported."""
-    return observed.minutes_over_capacity(read_samples(spark, data_dir))
+    return observed.minutes_over_capacity(read_samples(spark, data_dir, table_name, lookback))
 
 
-def autoscaling_limit_pressure(spark: SparkSession, data_dir: str, service: str = DEFAULTS.service) -> DataFrame:
+def autoscaling_limit_pressure(
+    spark: SparkSession,
+    data_dir: str,
+    service: str = DEFAULTS.service,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
+) -> DataFrame:
     """How often each autoscaled resource sits at its minimum or maximum, which marks bounds to change."""
     targets = read_table(spark, data_dir, "scaling_targets")
-    return observed.limit_pressure(read_samples(spark, data_dir), targets, service)
+    return observed.limit_pressure(read_samples(spark, data_dir, table_name, lookback), targets, service)
 
 
-def observed_scaling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_scaling_activity(
+    spark: SparkSession, data_dir: str, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
     """Real capacity increases and decreases per day, flagging resources that use up their fast decreases."""
-    return observed.scaling_activity(read_samples(spark, data_dir))
+    return observed.scaling_activity(read_samples(spark, data_dir, table_name, lookback))

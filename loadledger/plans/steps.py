@@ -1,14 +1,14 @@
-"""Each step of the advice as a table of its own, with default parameters, to trace where a figure comes from."""
+"""Each step of the advice as a table of its own, to trace where a figure comes from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.config import DEFAULTS
+from loadledger.config import DEFAULTS, Analysis
 from loadledger.functions import names
 from loadledger.functions.clock import HOUR, days_covered, floor_time
-from loadledger.functions.metrics import CONSUMED, PROVISIONED, by_side, per_second
+from loadledger.functions.metrics import CONSUMED, PROVISIONED, per_second
 from loadledger.functions.modes import COSTS
 from loadledger.functions.pricing import provisioned_cost, request_price, unit_hour_price
 from loadledger.operators import advice, discovery, ledger, series, settings, usage
@@ -35,26 +35,27 @@ _MODES = ("current_mode", "recommended_mode")
 # Settings
 
 
-def table_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_descriptions(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Each table as the catalog describes it."""
-    return read_table(spark, data_dir, "table_catalog").select(
+    return Fleet(spark, data_dir, analysis).catalog().select(
         "table_name", "billing_mode_summary.billing_mode", F.size(settings.index_names()).cast("long").alias("indexes")
     )
 
 
-def table_billing_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_billing_modes(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The billing mode of each table."""
-    return settings.table_modes(read_table(spark, data_dir, "table_catalog"))
+    return settings.table_modes(Fleet(spark, data_dir, analysis).catalog())
 
 
-def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_resources(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Every table and index of the catalog, with the mode that it is billed in."""
-    return settings.explode_resources(read_table(spark, data_dir, "table_catalog"))
+    return settings.explode_resources(Fleet(spark, data_dir, analysis).catalog())
 
 
-def resource_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_lookup_keys(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """For each discovered resource, the id under which the autoscaling service knows it."""
-    return Fleet(spark, data_dir).discovered().select("name", names.resource_id_of_name().alias("resource_id"))
+    resources = Fleet(spark, data_dir, analysis).discovered()
+    return resources.select("name", names.resource_id_of_name().alias("resource_id"))
 
 
 def listed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,42 +80,42 @@ def targets_with_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.attach_policies(fleet.table("scaling_targets"), fleet.table("scaling_policies"))
 
 
-def target_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_metrics(spark: SparkSession, data_dir: str, service: str = DEFAULTS.service) -> DataFrame:
     """The metric that each scaling target controls."""
-    metric = names.metric_of_dimension(DEFAULTS.service).alias("metric_name")
+    metric = names.metric_of_dimension(service).alias("metric_name")
     return read_table(spark, data_dir, "scaling_targets").select(*settings.TARGET_KEY, metric).distinct()
 
 
-def resources_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def resources_with_targets(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Every table and index with the scaling targets that apply to it."""
-    return settings.attach_targets(catalog_resources(spark, data_dir), targets_with_policies(spark, data_dir))
+    return settings.attach_targets(catalog_resources(spark, data_dir, analysis), targets_with_policies(spark, data_dir))
 
 
-def settings_of_both_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_of_both_accounts(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The settings from the tables and those from the JSON exports, in one inventory."""
     kinds = ("table_catalog", "scaling_targets", "scaling_policies")
-    exported = unpack_exports(spark, data_dir, job_folder(spark, "exports"), *kinds).settings()
-    stored = Fleet(spark, data_dir).settings()
+    exported = unpack_exports(spark, data_dir, job_folder(spark, "exports"), *kinds, analysis=analysis).settings()
+    stored = Fleet(spark, data_dir, analysis).settings()
     return stored.withColumn("origin", F.lit("tables")).unionByName(exported.withColumn("origin", F.lit("exports")))
 
 
 # Series and usage
 
 
-def listed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_metrics(spark: SparkSession, data_dir: str, namespace: str = DEFAULTS.namespace) -> DataFrame:
     """The metric catalog's entries for the database, with a row for each of their dimensions."""
-    entries = discovery.in_namespace(read_table(spark, data_dir, "metric_catalog"), DEFAULTS.namespace)
+    entries = discovery.in_namespace(read_table(spark, data_dir, "metric_catalog"), namespace)
     return entries.select("metric_name", F.inline_outer("dimensions"))
 
 
-def catalog_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_series(spark: SparkSession, data_dir: str, namespace: str = DEFAULTS.namespace) -> DataFrame:
     """The resource that each entry of the metric catalog names."""
-    return discovery.listed_series(read_table(spark, data_dir, "metric_catalog"), DEFAULTS.namespace)
+    return discovery.listed_series(read_table(spark, data_dir, "metric_catalog"), namespace)
 
 
-def resource_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_tables(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The table that each discovered resource belongs to."""
-    return Fleet(spark, data_dir).discovered().select(F.col("name").alias("index_name"), names.base_table())
+    return Fleet(spark, data_dir, analysis).discovered().select(F.col("name").alias("index_name"), names.base_table())
 
 
 def response_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +133,10 @@ def points_of_table(spark: SparkSession, data_dir: str, table_name: str = CHECKO
     return usage.keep_table(all_points(spark, data_dir), table_name)
 
 
-def points_in_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_in_lookback(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The points within the look-back."""
-    return usage.usable_samples(Fleet(spark, data_dir).points(), lookback=DEFAULTS.lookback)
+    points = usage.keep_table(Fleet(spark, data_dir).points(), analysis.table_name)
+    return usage.usable_samples(points, lookback=analysis.lookback)
 
 
 def points_of_discovered_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,120 +155,122 @@ def hourly_provisioning(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.hourly_capacity(usage.bucket_usage(Fleet(spark, data_dir).points().where(PROVISIONED.matches())))
 
 
-def hourly_metric_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_metric_means(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The hourly mean of each series of the usage history."""
-    history = usage.usage_by_metric(Fleet(spark, data_dir).usage()).withColumn("ts", floor_time("ts", HOUR))
+    history = usage.usage_by_metric(Fleet(spark, data_dir, analysis).usage()).withColumn("ts", floor_time("ts", HOUR))
     return history.groupBy(*_SERIES_MINUTE).agg(F.avg("unit").alias("unit")).select(*POINT_COLUMNS)
 
 
-def analysed_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysed_resources(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The resources that have any usage history."""
-    return usage.usage_by_metric(Fleet(spark, data_dir).usage()).select("name").distinct()
+    return usage.usage_by_metric(Fleet(spark, data_dir, analysis).usage()).select("name").distinct()
 
 
 # Backtest
 
 
-def consumed_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumed_sides(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The read minutes and the write minutes that the backtest starts from."""
-    minutes = Fleet(spark, data_dir).usage(CONSUMED.matches()).drop(*usage.CAPACITY_COLUMNS)
+    minutes = Fleet(spark, data_dir, analysis).usage(CONSUMED.matches()).drop(*usage.CAPACITY_COLUMNS)
     return usage.long_loads(minutes)
 
 
-def minute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_rates(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Each of those minutes with its rate in units a second."""
-    return consumed_sides(spark, data_dir).withColumn("unitps", per_second(F.col("units")))
+    return consumed_sides(spark, data_dir, analysis).withColumn("unitps", per_second(F.col("units")))
 
 
-def ordered_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_minutes(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Those minutes with each series in one partition and in time order."""
-    return consumed_sides(spark, data_dir).repartition("name").sortWithinPartitions("name", "side", "ts")
+    return consumed_sides(spark, data_dir, analysis).repartition("name").sortWithinPartitions("name", "side", "ts")
 
 
-def minute_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_positions(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The position of each minute in its series."""
-    return series.with_position(consumed_sides(spark, data_dir))
+    return series.with_position(consumed_sides(spark, data_dir, analysis))
 
 
-def paired_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_minutes(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The i-th read minute of each resource beside its i-th write minute."""
-    return series.align_by_position(consumed_sides(spark, data_dir).repartition("name")).where("paired").drop("paired")
+    minutes = consumed_sides(spark, data_dir, analysis).repartition("name")
+    return series.align_by_position(minutes).where("paired").drop("paired")
 
 
-def minutes_kept_by_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+def minutes_kept_by_pairing(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The pairs stacked into long rows again, each side under its own time."""
-    return usage.split_sides(paired_minutes(spark, data_dir), "ts", "units")
+    return usage.split_sides(paired_minutes(spark, data_dir, analysis), "ts", "units")
 
 
-def recent_load_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_load_ranges(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The lowest and highest rate of the previous two minutes, which decide an increase."""
-    return series.trailing_windows(consumed_sides(spark, data_dir)).select(*_SERIES_MINUTE, "min_prev2", "max_prev2")
+    windows = series.trailing_windows(consumed_sides(spark, data_dir, analysis))
+    return windows.select(*_SERIES_MINUTE, "min_prev2", "max_prev2")
 
 
-def trailing_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_peaks(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The highest rate of the previous 15 minutes, which decides a decrease."""
-    return series.trailing_windows(consumed_sides(spark, data_dir)).select(*_SERIES_MINUTE, "peak_prev15")
+    return series.trailing_windows(consumed_sides(spark, data_dir, analysis)).select(*_SERIES_MINUTE, "peak_prev15")
 
 
-def recent_decreases(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_decreases(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """For each backtested minute, whether a recent decrease bars another."""
-    audit = audit_decreases(Fleet(spark, data_dir).estimates())
+    audit = audit_decreases(Fleet(spark, data_dir, analysis).estimates())
     return audit.select(*_SERIES_MINUTE, "recent_fall_15", "recent_fall_60")
 
 
 # Costs
 
 
-def backtested_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtested_hours(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Consumed units and mean backtested capacity per resource, side and hour."""
-    return ledger.hourly_usage(Fleet(spark, data_dir).estimates())
+    return ledger.hourly_usage(Fleet(spark, data_dir, analysis).estimates())
 
 
-def hours_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_with_rates(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Those hours with the policy and the prices of their side."""
-    policy, rates = DEFAULTS.policy, DEFAULTS.rates
-    return backtested_hours(spark, data_dir).withColumns(
+    policy, rates = analysis.policy, analysis.rates
+    return backtested_hours(spark, data_dir, analysis).withColumns(
         {
             "metric_name": PROVISIONED.of_side(),
-            "min_capacity": by_side(policy.read_min, policy.write_min).cast("long"),
-            "target_utilization": by_side(policy.read_utilization, policy.write_utilization).cast("long"),
+            **ledger.policy_columns(policy),
             "unit_hour_price": unit_hour_price(rates),
             "request_price": request_price(rates),
         }
     )
 
 
-def hours_with_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_with_capacity(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Those hours with the capacity that was really held."""
-    hours = Fleet(spark, data_dir).priced_hours()
+    hours = Fleet(spark, data_dir, analysis).priced_hours()
     return hours.select("name", "side", "ts", "ondemand_unit", "est_provisioned_unit", "provisioned_unit")
 
 
-def hourly_usage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_usage_costs(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """What each hour costs as backtested and per request."""
-    return Fleet(spark, data_dir).priced_hours().select("name", "side", "ts", "est_provisioned_cost", "ondemand_cost")
+    hours = Fleet(spark, data_dir, analysis).priced_hours()
+    return hours.select("name", "side", "ts", "est_provisioned_cost", "ondemand_cost")
 
 
-def hourly_capacity_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_capacity_costs(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """What the capacity really held cost in each hour, used or not."""
-    hours = ledger.hourly_capacity(Fleet(spark, data_dir).usage(PROVISIONED.matches()))
-    return hours.withColumn("current_provisioned_cost", provisioned_cost(F.col("provisioned_unit"), DEFAULTS.rates))
+    hours = ledger.hourly_capacity(Fleet(spark, data_dir, analysis).usage(PROVISIONED.matches()))
+    return hours.withColumn("current_provisioned_cost", provisioned_cost(F.col("provisioned_unit"), analysis.rates))
 
 
-def hourly_current_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_current_costs(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """What each hour was billed, beside the two costs that this is chosen from."""
-    hours = ledger.ledger_report(Fleet(spark, data_dir).priced_hours(), DEFAULTS.policy)
+    hours = ledger.ledger_report(Fleet(spark, data_dir, analysis).priced_hours(), analysis.policy)
     return hours.select(*ADVICE_KEY, "ts", "current_provisioned_cost", "ondemand_cost", "current_cost")
 
 
-def period_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_costs(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The three costs of each resource and side over the look-back."""
-    return advice.period_totals(Fleet(spark, data_dir).priced_hours())
+    return advice.period_totals(Fleet(spark, data_dir, analysis).priced_hours())
 
 
-def covered_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def covered_periods(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The first and last used hour of each resource and side, and the days that they span."""
-    hours = Fleet(spark, data_dir).priced_hours()
+    hours = Fleet(spark, data_dir, analysis).priced_hours()
     spans = hours.groupBy("name", "side").agg(F.min("ts").alias("first_hour"), F.max("ts").alias("last_hour"))
     return spans.withColumn("number_of_days", days_covered("first_hour", "last_hour"))
 
@@ -274,74 +278,74 @@ def covered_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 # Decision
 
 
-def chosen_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def chosen_modes(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The recommended mode beside the three costs that decide it."""
-    return Fleet(spark, data_dir).advice().select(*ADVICE_KEY, *COSTS, "recommended_mode")
+    return Fleet(spark, data_dir, analysis).advice().select(*ADVICE_KEY, *COSTS, "recommended_mode")
 
 
-def advice_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def advice_with_settings(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The advice with each resource's current mode and autoscaling settings."""
-    fleet = Fleet(spark, data_dir)
+    fleet = Fleet(spark, data_dir, analysis)
     return advice.attach_settings(fleet.advice(), fleet.settings())
 
 
-def current_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_modes(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The mode that each advised resource is in now."""
-    return advice_with_settings(spark, data_dir).select("index_name", "current_mode").distinct()
+    return advice_with_settings(spark, data_dir, analysis).select("index_name", "current_mode").distinct()
 
 
-def autoscaling_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def autoscaling_flags(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Whether each advised side is autoscaled; the question doesn't arise on demand."""
-    return advice_with_settings(spark, data_dir).select(*ADVICE_KEY, "current_mode", "autoscaling_enabled")
+    return advice_with_settings(spark, data_dir, analysis).select(*ADVICE_KEY, "current_mode", "autoscaling_enabled")
 
 
-def unpublished_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpublished_summary(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The summary as a lazy plan that writes nothing."""
-    return Fleet(spark, data_dir).summary()
+    return Fleet(spark, data_dir, analysis).summary()
 
 
-def optimization_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def optimization_statuses(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Whether each resource and side already is in the recommended mode."""
-    return unpublished_summary(spark, data_dir).select(*ADVICE_KEY, *_MODES, "status")
+    return unpublished_summary(spark, data_dir, analysis).select(*ADVICE_KEY, *_MODES, "status")
 
 
-def current_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_costs(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The period's cost in the current mode."""
-    return unpublished_summary(spark, data_dir).select(*ADVICE_KEY, *COSTS, "current_mode", "current_cost")
+    return unpublished_summary(spark, data_dir, analysis).select(*ADVICE_KEY, *COSTS, "current_mode", "current_cost")
 
 
-def recommended_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommended_costs(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The period's cost in the recommended mode."""
-    return unpublished_summary(spark, data_dir).select(*ADVICE_KEY, *COSTS, *_MODES, "recommended_cost")
+    return unpublished_summary(spark, data_dir, analysis).select(*ADVICE_KEY, *COSTS, *_MODES, "recommended_cost")
 
 
-def relative_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_savings(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The share of the current cost that following the advice saves."""
-    summary = unpublished_summary(spark, data_dir)
+    summary = unpublished_summary(spark, data_dir, analysis)
     return summary.select(*ADVICE_KEY, *_MODES, "current_cost", "recommended_cost", "savings_pct")
 
 
 # Reports, as their readers get them
 
 
-def _published(spark: SparkSession, data_dir: str, report: str, debug: bool = False) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, analysis: Analysis, report: str, debug: bool = False) -> DataFrame:
     folder = job_folder(spark, "advice")
-    written = publish_advice(Fleet(spark, data_dir), folder, debug)[report]
+    written = publish_advice(Fleet(spark, data_dir, analysis), folder, debug)[report]
     return read_report(spark, f"{folder}/{report}", written.schema)
 
 
-def published_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_settings(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The settings, written as CSV and read back."""
     folder = job_folder(spark, "settings")
-    written = settings_inventory(spark, data_dir, output_dir=folder)
+    written = settings_inventory(spark, data_dir, analysis, output_dir=folder)
     return read_report(spark, f"{folder}/{SETTINGS_REPORT}", written.schema)
 
 
-def published_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_summary(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The summary, written as CSV and read back."""
-    return _published(spark, data_dir, SUMMARY_REPORT)
+    return _published(spark, data_dir, analysis, SUMMARY_REPORT)
 
 
-def published_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_ledger(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The hourly ledger, written with the other debug reports and read back."""
-    return _published(spark, data_dir, "cost_estimate", debug=True)
+    return _published(spark, data_dir, analysis, "cost_estimate", debug=True)

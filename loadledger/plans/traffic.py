@@ -14,29 +14,44 @@ from loadledger.sources.tables import read_samples
 from loadledger.sources.workspace import job_folder
 
 
-def trailing_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_load_windows(
+    spark: SparkSession, data_dir: str, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
     """For each minute of each series, the recent load range and trailing peak on which scaling rests."""
-    return trailing_windows(series_minutes(read_samples(spark, data_dir)))
+    return trailing_windows(series_minutes(read_samples(spark, data_dir, table_name, lookback)))
 
 
-def load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_percentiles(
+    spark: SparkSession, data_dir: str, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
     """How steady or spiky each series is, by exact percentiles of its per-second rate."""
-    return profiles.rate_percentiles(read_samples(spark, data_dir))
+    return profiles.rate_percentiles(read_samples(spark, data_dir, table_name, lookback))
 
 
-def weekly_load_profile(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULTS.lookback) -> DataFrame:
+def weekly_load_profile(
+    spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULTS.lookback, table_name: str | None = None
+) -> DataFrame:
     """Each table's traffic by weekday and hour, which shows whether its load is predictable."""
-    return profiles.weekly_profile(read_samples(spark, data_dir), lookback)
+    return profiles.weekly_profile(read_samples(spark, data_dir, table_name), lookback)
 
 
-def load_anomaly_hours(spark: SparkSession, data_dir: str, threshold: float = 5, min_peers: int = 7) -> DataFrame:
+def load_anomaly_hours(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 5,
+    min_peers: int = 7,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
+) -> DataFrame:
     """Hours whose load is far from what is usual at that time of day, as they can distort the advice."""
-    return profiles.anomalous_hours(read_samples(spark, data_dir), threshold, min_peers)
+    return profiles.anomalous_hours(read_samples(spark, data_dir, table_name, lookback), threshold, min_peers)
 
 
-def fleet_peak_contributors(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def fleet_peak_contributors(
+    spark: SparkSession, data_dir: str, count: int = 5, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
     """The fleet's busiest minute of each day, and the resources that caused it."""
-    return profiles.peak_contributors(read_samples(spark, data_dir), count)
+    return profiles.peak_contributors(read_samples(spark, data_dir, table_name, lookback), count)
 
 
 def usage_growth_trend(
@@ -48,30 +63,53 @@ def usage_growth_trend(
 
 
 def load_level_shifts(
-    spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULTS.lookback, min_days: int = 3, min_ratio: float = 2
+    spark: SparkSession,
+    data_dir: str,
+    lookback: Lookback = DEFAULTS.lookback,
+    min_days: int = 3,
+    min_ratio: float = 2,
+    table_name: str | None = None,
 ) -> DataFrame:
     """Each table's history, split where its load changes level for good and the look-back stops being typical."""
-    return trends.level_segments(read_samples(spark, data_dir), lookback, min_days, min_ratio)
+    return trends.level_segments(read_samples(spark, data_dir, table_name), lookback, min_days, min_ratio)
 
 
 def correlated_load_groups(
-    spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULTS.lookback, threshold: float = 0.8
+    spark: SparkSession,
+    data_dir: str,
+    lookback: Lookback = DEFAULTS.lookback,
+    threshold: float = 0.8,
+    table_name: str | None = None,
 ) -> DataFrame:
     """Groups of tables whose traffic rises and falls together, so their capacity can be planned together."""
-    return correlation.correlated_groups(read_samples(spark, data_dir), lookback, threshold)
+    return correlation.correlated_groups(read_samples(spark, data_dir, table_name), lookback, threshold)
 
 
-def approx_load_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_load_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
+) -> DataFrame:
     """Rate percentiles of each series, answered from stored daily digests that combine over any range of days."""
-    digests = approximate.daily_digests(read_samples(spark, data_dir))
+    digests = approximate.daily_digests(read_samples(spark, data_dir, table_name, lookback))
     return approximate.digest_quantiles(store(digests, f"{job_folder(spark, 'digests', output_dir)}/digests", "day"))
 
 
-def approx_active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_resources(
+    spark: SparkSession, data_dir: str, table_name: str | None = None, lookback: Lookback | None = None
+) -> DataFrame:
     """An estimate of how many distinct resources are in use each day and over the trailing week."""
-    return approximate.active_resources(read_samples(spark, data_dir))
+    return approximate.active_resources(read_samples(spark, data_dir, table_name, lookback))
 
 
-def approx_heavy_resources(spark: SparkSession, data_dir: str, percent: float = 1) -> DataFrame:
+def approx_heavy_resources(
+    spark: SparkSession,
+    data_dir: str,
+    percent: float = 1,
+    table_name: str | None = None,
+    lookback: Lookback | None = None,
+) -> DataFrame:
     """The resources that dominate each day's traffic."""
-    return approximate.heavy_resources(read_samples(spark, data_dir), percent)
+    return approximate.heavy_resources(read_samples(spark, data_dir, table_name, lookback), percent)
