@@ -12,14 +12,12 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from loadledger.llm.batches import declared, map_columns, sliced
 from loadledger.llm.chunking import chunk_bounds
@@ -31,7 +29,6 @@ from loadledger.sources.workspace import stage
 CHUNK_CHARS = 1024
 
 _PACKED_BYTES_AT_ONCE = 1 << 20
-_IDS_AT_ONCE = 1 << 19
 
 
 def _ship_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -71,12 +68,14 @@ def _encode_owned(tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch])
         yield zip(*((chunk["digest"], encoder.encode(text[chunk["start"] : chunk["stop"]])) for text, chunk in owned))
 
 
-def _encode_rest(tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _encode_rest(tokenizer: Broadcast[str], decode: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     encoder = Encoder(tokenizer.value)
     for batch, texts in _unpacked(batches):
         known = [[tuple(chunk.values()) for chunk in chunks or ()] for chunks in batch["chunks"].to_pylist()]
         shared_chars = [sum(stop - start for start, stop, _ in chunks) for chunks in known]
-        yield batch["key"].field("doc_id"), list(map(encoder.encode_around, texts, known)), shared_chars
+        ids = list(map(encoder.encode_around, texts, known))
+        columns = batch["key"].field("doc_id"), ids, shared_chars
+        yield (*columns, list(map(encoder.decode, ids))) if decode else columns
 
 
 def _with_chunks(packed: DataFrame, chunks: DataFrame, payload: str) -> DataFrame:
@@ -85,12 +84,15 @@ def _with_chunks(packed: DataFrame, chunks: DataFrame, payload: str) -> DataFram
     return packed.join(listed, "key", "left")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_CHARS, decode: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, the ``token_ids`` of its whole text, and the ``shared_chars`` in reused chunks.
 
     ``tokenizer_path`` names a file of the ``tokenizers`` library on the submitting machine. Its merges
     must stop at white space, or it is refused. No special token is added, and nothing is truncated or
-    padded. ``chunk_chars``, the mean length of a chunk, changes only the cost.
+    padded. ``chunk_chars``, the mean length of a chunk, changes only the cost. ``decode`` adds what
+    ``decode_documents`` would, without a second Python worker for each task.
 
     A null or empty text has no ids. Repeated rows and null ids each give a row, and no rows give no rows.
     """
@@ -110,7 +112,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_chars: int = CH
     # Both sides come straight from a shuffle, so adaptive execution splits the holders of a very common chunk.
     supplied = _with_chunks(packed, chunks.join(encoded, "digest"), "ids")
     columns = f"{declared(docs.select('doc_id'), 'doc_id')}, token_ids array<int>, shared_chars long"
-    return map_columns(supplied, partial(_encode_rest, tokenizer), columns)
+    columns += ", decoded string" if decode else ""
+    return map_columns(supplied, partial(_encode_rest, tokenizer, decode), columns)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -120,19 +123,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     shipped = _ship_tokenizer(encoded.sparkSession, tokenizer_path)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shipped.value)
-        tokens = np.array([tokenizer.id_to_token(number) for number in range(tokenizer.get_vocab_size())], object)
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shipped.value)
+        for lists in batches:
+            texts = (encoder.decode(ids.values.drop_null().to_numpy()) if ids.is_valid else "" for ids in lists)
+            yield pa.array(texts, pa.string())
 
-        def text_of(listed: pa.ListScalar) -> str:
-            ids = listed.values.drop_null().to_numpy() if listed.is_valid else np.zeros(0, np.intp)
-            ids = ids[(ids >= 0) & (ids < len(tokens))]
-            if tokenizer.decoder:
-                return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-            return " ".join(tokens[ids].tolist())
-
-        for batch in sliced(batches, "token_ids", _IDS_AT_ONCE):
-            yield batch.append_column("decoded", pa.array(map(text_of, batch["token_ids"]), pa.string()))
-
-    kept = encoded.drop("decoded")
-    return kept.mapInArrow(decode, kept.withColumn("decoded", F.lit(None).cast("string")).schema)
+    return encoded.withColumn("decoded", decoded("token_ids"))

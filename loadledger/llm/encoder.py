@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,36 +17,65 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 WORD_START = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 64
+_REMEMBERED_CHARS = 6_000_000
+_CHARS_AT_ONCE = 100_000
 _FIRST_REACH = 8
 _PROBE = "It's  42 naïve\tcafés,\n\n(of THE  東京 kind) ...  "
 
 
-class Encoder(dict[str, bytes]):
+def _next_word(text: str, start: int, stop: int) -> int:
+    """Where the first word from ``start`` on begins, or ``stop`` if none does before that."""
+    return found.start() if (found := WORD_START.search(text, start, stop)) else stop
+
+
+class Encoder:
     """A tokenizer without truncation or padding, which remembers the packed ids of the words that it has met."""
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = np.dtype(np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self._vocabulary_size = self._tokenizer.get_vocab_size()
+        self._id_type = np.dtype(np.uint16 if self._vocabulary_size <= 1 << 16 else np.uint32)
+        self._known: dict[str, bytes] = {}
+        self._known_chars = 0
+        self._tokens: np.ndarray | None = None
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array(self._id_type.char, self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self._id_type.char, encoding.ids).tobytes() for encoding in encodings]
+
+    def _encode_words(self, words: list[str]) -> bytes:
+        if self._known_chars > _REMEMBERED_CHARS:
+            self._known, self._known_chars = {}, 0
+        if new := list(set(filterfalse(self._known.__contains__, words))):
+            self._known.update(zip(new, self._encode_each(new)))
+            self._known_chars += sum(map(len, new))
+        return b"".join(map(self._known.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
+        """The packed ids of ``text``, found a stretch of whole words at a time."""
+        stretches, start = [], 0
+        while start < len(text):
+            stop = _next_word(text, start + _CHARS_AT_ONCE, len(text))
+            stretches.append(self._encode_words(_WORD.findall(text, start, stop)))
+            start = stop
+        return b"".join(stretches)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the ids that the vocabulary has, special tokens included."""
+        ids = ids[(ids >= 0) & (ids < self._vocabulary_size)]
+        if self._tokenizer.decoder:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        if self._tokens is None:
+            self._tokens = np.array(list(map(self._tokenizer.id_to_token, range(self._vocabulary_size))), object)
+        return " ".join(self._tokens[ids].tolist())
 
     def keeps_words_apart(self) -> bool:
         """Whether a varied sample encodes word by word as it does whole, on which everything here rests."""
-        return self.encode(_PROBE) == self[_PROBE]
+        return [self.encode(_PROBE)] == self._encode_each([_PROBE])
 
     def _append(self, ids: bytearray, text: str, cut: int, stop: int, more: bytes) -> None:
         """Extend the ``ids`` of the text before ``cut`` by ``more``, which encodes it from there to ``stop``.
@@ -57,7 +88,7 @@ class Encoder(dict[str, bytes]):
             low = max(cut - reach, 0)
             while low and not WORD_START.match(text, low):
                 low -= 1
-            high = found.start() if (found := WORD_START.search(text, cut + reach, stop)) else stop
+            high = _next_word(text, cut + reach, stop)
             before, after, across = (self.encode(part) for part in (text[low:cut], text[cut:high], text[low:high]))
             left_agrees = not low or (ids.endswith(before) and across.startswith(before[:width]))
             right_agrees = high == stop or (more.startswith(after) and across.endswith(after[-width:]))

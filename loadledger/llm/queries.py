@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.llm.bpe import decode_documents, encode_documents
+from loadledger.llm.bpe import encode_documents
 from loadledger.llm.decontamination import find_contamination
 from loadledger.llm.documents import is_held_out, text_or_empty
 from loadledger.llm.extraction import extract_main_text
@@ -100,20 +100,20 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", n_chars, "n_shared_lines", "n_marked_lines")
 
 
-def with_token_digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add the number of ``token_ids``, and digests of the ids and of the text that they decode to."""
+def digested_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Each document's ``token_ids`` with their number, and digests of the ids and of the text that they decode to."""
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode_documents(encoded, tokenizer_path).withColumns(digests).drop("decoded")
+    encoded = encode_documents(docs, tokenizer_path or default_tokenizer(), decode=True)
+    return encoded.withColumns(digests).drop("decoded")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again."""
-    path = tokenizer_path or default_tokenizer()
-    digested = with_token_digests(encode_documents(read_corpus_table(spark, data_dir, "documents"), path), path)
+    digested = digested_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_path)
     return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "shared_chars")
 
 
