@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.llm.bpe import encode_documents
 from loadledger.llm.decontamination import drop_contaminated
 from loadledger.llm.line_dedup import drop_repeated_lines
-from loadledger.llm.queries import corpus_toxicity_model, with_token_digests
+from loadledger.llm.queries import corpus_toxicity_model, digested_tokens
 from loadledger.llm.simhash import drop_near_duplicates
-from loadledger.llm.tables import default_tokenizer, read_corpus_table
+from loadledger.llm.tables import read_corpus_table
 from loadledger.llm.toxicity import drop_toxic
 from loadledger.sources.workspace import stage
 
@@ -26,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut widely repeated lines out of the texts, and recount ``n_chars`` where there is one. Every document stays."""
+    """Cut widely repeated lines out of the texts, and recount ``n_chars`` unless one is null. Every document stays."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
@@ -41,9 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, with their number and digests of them and of their decoded text."""
-    tokenizer = default_tokenizer()
-    return with_token_digests(encode_documents(docs, tokenizer).drop("shared_chars"), tokenizer)
+    """Encode each document and decode it again: its ``token_ids``, their number, and digests of both directions."""
+    return digested_tokens(docs).drop("shared_chars")
 
 
 STAGES = [
