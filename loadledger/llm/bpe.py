@@ -31,8 +31,16 @@ CHUNK_CHARS = 1024
 _PACKED_BYTES_AT_ONCE = 1 << 20
 
 
-def _ship_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def _ship_tokenizer(spark: SparkSession, path: str) -> Broadcast[dict]:
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+
+def _worker_encoder(tokenizer: Broadcast[dict]) -> Encoder:
+    """A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words it knows."""
+    held = tokenizer.value
+    if "encoder" not in held:
+        held["encoder"] = Encoder(held["definition"])
+    return held["encoder"]
 
 
 def _digest_chunks(chunk_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
@@ -61,15 +69,15 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
         yield batch, [decompressor.decompress(packed).decode() for packed in batch["packed"].to_pylist()]
 
 
-def _encode_owned(tokenizer: Broadcast[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-    encoder = Encoder(tokenizer.value)
+def _encode_owned(tokenizer: Broadcast[dict], batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
+    encoder = _worker_encoder(tokenizer)
     for batch, texts in _unpacked(batch.drop_null() for batch in batches):
         owned = [(text, chunk) for text, chunks in zip(texts, batch["chunks"].to_pylist()) for chunk in chunks]
         yield zip(*((chunk["digest"], encoder.encode(text[chunk["start"] : chunk["stop"]])) for text, chunk in owned))
 
 
-def _encode_rest(tokenizer: Broadcast[str], decode: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    encoder = Encoder(tokenizer.value)
+def _encode_rest(tokenizer: Broadcast[dict], decode: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    encoder = _worker_encoder(tokenizer)
     for batch, texts in _unpacked(batches):
         known = [[tuple(chunk.values()) for chunk in chunks or ()] for chunks in batch["chunks"].to_pylist()]
         shared_chars = [sum(stop - start for start, stop, _ in chunks) for chunks in known]
@@ -97,7 +105,7 @@ def encode_documents(
     A null or empty text has no ids. Repeated rows and null ids each give a row, and no rows give no rows.
     """
     tokenizer = _ship_tokenizer(docs.sparkSession, tokenizer_path)
-    if not Encoder(tokenizer.value).keeps_words_apart():
+    if not Encoder(tokenizer.value["definition"]).keeps_words_apart():
         raise ValueError(f"the tokenizer {tokenizer_path} does not encode words independently of each other")
     texts = keyed_texts(docs)
     key = declared(texts, "key")
@@ -125,7 +133,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shipped.value)
+        encoder = _worker_encoder(shipped)
         for lists in batches:
             texts = (encoder.decode(ids.values.drop_null().to_numpy()) if ids.is_valid else "" for ids in lists)
             yield pa.array(texts, pa.string())

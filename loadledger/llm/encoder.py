@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterable
-from itertools import filterfalse
+from itertools import filterfalse, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,9 +16,11 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 WORD_START = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
-_REMEMBERED_CHARS = 6_000_000
+_REMEMBERED_CHARS = 12_000_000
 _CHARS_AT_ONCE = 100_000
 _FIRST_REACH = 8
+# A rare word that is a single token.
+_SEPARATOR = " ^"
 _PROBE = "It's  42 naïve\tcafés,\n\n(of THE  東京 kind) ...  "
 
 
@@ -41,18 +42,34 @@ class Encoder:
         self._id_type = np.dtype(np.uint16 if self._vocabulary_size <= 1 << 16 else np.uint32)
         self._known: dict[str, bytes] = {}
         self._known_chars = 0
-        self._tokens: np.ndarray | None = None
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self._id_type.char, encoding.ids).tobytes() for encoding in encodings]
+        self._separator = self._ids(_SEPARATOR)
+        self._tokens = np.array(list(map(self._tokenizer.id_to_token, range(self._vocabulary_size))), object)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        """Words are encoded in one call, at half the cost, unless their separator can't be told from them."""
+        if len(self._separator) == 1:
+            ids = self._ids(_SEPARATOR.join(words))
+            bounds = [-1, *np.flatnonzero(ids == self._separator).tolist(), len(ids)]
+            if len(bounds) == len(words) + 1:
+                packed, width = ids.tobytes(), self._id_type.itemsize
+                return [packed[(before + 1) * width : after * width] for before, after in pairwise(bounds)]
+        return [self._ids(word).tobytes() for word in words]
+
+    def _remember(self, words: list[str], ids: list[bytes]) -> None:
+        self._known.update(zip(words, ids))
+        self._known_chars += sum(map(len, words))
 
     def _encode_words(self, words: list[str]) -> bytes:
         if self._known_chars > _REMEMBERED_CHARS:
             self._known, self._known_chars = {}, 0
+        # The first word may lack its white space and the last be nothing else, so neither can take a separator.
+        for word in filterfalse(self._known.__contains__, (words[0], words[-1])):
+            self._remember([word], [self._ids(word).tobytes()])
         if new := list(set(filterfalse(self._known.__contains__, words))):
-            self._known.update(zip(new, self._encode_each(new)))
-            self._known_chars += sum(map(len, new))
+            self._remember(new, self._encode_each(new))
         return b"".join(map(self._known.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
@@ -69,13 +86,11 @@ class Encoder:
         ids = ids[(ids >= 0) & (ids < self._vocabulary_size)]
         if self._tokenizer.decoder:
             return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        if self._tokens is None:
-            self._tokens = np.array(list(map(self._tokenizer.id_to_token, range(self._vocabulary_size))), object)
         return " ".join(self._tokens[ids].tolist())
 
     def keeps_words_apart(self) -> bool:
         """Whether a varied sample encodes word by word as it does whole, on which everything here rests."""
-        return [self.encode(_PROBE)] == self._encode_each([_PROBE])
+        return self.encode(_PROBE) == self._ids(_PROBE).tobytes()
 
     def _append(self, ids: bytearray, text: str, cut: int, stop: int, more: bytes) -> None:
         """Extend the ``ids`` of the text before ``cut`` by ``more``, which encodes it from there to ``stop``.

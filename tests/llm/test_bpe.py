@@ -19,7 +19,7 @@ from loadledger.llm.tables import default_tokenizer
 from tests.llm.corpora import as_on_a_cluster, corpus_sql, documents, in_order, odd_documents, prose, table
 
 SPACES = [" ", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\N{EN QUAD}", "\N{ZERO WIDTH SPACE}"]
-PARTS = [*SPACES, *"the ing A İ Σ ß e 's ' 12 . 東 📦 <|endoftext|> <|".split(), "\N{COMBINING ACUTE ACCENT}", "\0"]
+PARTS = [*SPACES, *"the ing A İ Σ ß e 's ' 12 . ^ 東 📦 <|endoftext|> <|".split(), "\N{COMBINING ACUTE ACCENT}", "\0"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
