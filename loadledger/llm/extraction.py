@@ -35,7 +35,6 @@ PARTNERS = 2
 # Partners are sought this many pages to either side in URL order, as a host may interleave many templates.
 REACH = 32
 
-_RANGES_PER_PARTITION = 4
 _MAX_RANGES = 100_000
 _PAGES_AT_ONCE = 256
 _URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
@@ -63,15 +62,19 @@ def _range_edges(places: DataFrame) -> list[list[str]]:
     ranked = with_global_rank(places.distinct(), ["place"])
     count = ranked.count()
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    length = max(math.ceil(count / min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)), 8 * REACH)
+    length = max(math.ceil(count / min(partitions, _MAX_RANGES)), 8 * REACH)
     phase, phases = (F.col("rank") - 1) % length, (length - REACH, 0, REACH)
     edges = ranked.where(phase.isin(*phases) & (F.col("rank") > REACH + 1)).select(phase, "place").collect()
     return [sorted(place for found, place in edges if found == wanted) for wanted in phases]
 
 
 def _parsed_by_range(pages: DataFrame) -> DataFrame:
-    """Each page's compressed lines in its own ``range``, and in any other whose pages have it within reach."""
-    shipped = pages.sparkSession.sparkContext.broadcast(_range_edges(pages.select("place")))
+    """Each page's compressed lines in its own ``range``, and in any other whose pages have it within reach.
+
+    Each range is a partition of its own, where hashing would give some tasks several and others none.
+    """
+    edges = _range_edges(pages.select("place"))
+    shipped = pages.sparkSession.sparkContext.broadcast(edges)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         before_starts, starts, after_starts = shipped.value
@@ -87,7 +90,7 @@ def _parsed_by_range(pages: DataFrame) -> DataFrame:
             yield zip(*rows)
 
     columns = f"{declared(pages, 'page_id', 'url', 'place')}, texts binary, zones binary, is_lent boolean, range int"
-    return map_columns(pages, parse, columns)
+    return map_columns(pages, parse, columns).repartitionById(len(edges[0]) + 1, "range")
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Page]]:
@@ -168,6 +171,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     row, and no rows give no rows.
     """
     placed = pages.select("page_id", "url", _place().alias("place"), F.coalesce("html", F.lit("")).alias("html"))
-    gathered = _parsed_by_range(placed).repartition("range").sortWithinPartitions("range", "place", "texts")
+    gathered = _parsed_by_range(placed).sortWithinPartitions("range", "place", "texts")
     columns = f"{declared(placed, 'page_id', 'url')}, text string, n_shared_lines long, n_marked_lines long"
     return map_columns(gathered, _difference, columns)
