@@ -101,5 +101,6 @@ def drop_near_duplicates(
     groups = _fingerprint_groups(_fingerprinted(docs, shingle_words), max_distance)
     keepers = groups.groupBy("root").agg(F.min("first").alias("first")).select("first.key")
     among_repeats = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = keyed_rows(docs).join(keepers, "key", "left_semi").withColumn("repeat", among_repeats)
+    # The join casts the rows' key to the keepers' nullable type, so only theirs spares the window a shuffle.
+    kept = keepers.join(keyed_rows(docs), "key").withColumn("repeat", among_repeats)
     return kept.where("repeat = 1").select("row.*")

@@ -10,7 +10,7 @@ from loadledger.llm import forests, queries
 from loadledger.llm.anchors import at_anchors, link_fingerprints
 from loadledger.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from loadledger.operators.joins import literal_table
-from tests.llm.corpora import corpus_sql, documents, in_order, odd_documents, prose
+from tests.llm.corpora import as_on_a_cluster, corpus_sql, documents, in_order, odd_documents, prose
 
 
 def signed(bits):
@@ -99,6 +99,13 @@ def test_groups_of_copies_near_copies_and_odd_rows_keep_one_row_each(spark):
     assert in_order(survivors) == in_order({(name, roots[fingerprint]) for _, fingerprint, name in expected})
 
 
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    with as_on_a_cluster(spark):
+        drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain()
+    after_the_texts_are_joined = capsys.readouterr().out.partition("SortMergeJoin")[0]
+    assert "Window" in after_the_texts_are_joined and "Exchange" not in after_the_texts_are_joined
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
