@@ -6,10 +6,16 @@ those. A large group is thereby joined in ``SALTS`` pieces, and a group of one c
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.operators.joins import BROADCAST_ROW_LIMIT
+from loadledger.sources.workspace import stage
+
 SALTS = 4096
+PIECE_ROWS = 10_000
 
 
 def salt_from(*columns: Column | str) -> Column:
@@ -26,3 +32,29 @@ def join_salted(rows: DataFrame, totals: DataFrame, on: str) -> DataFrame:
     """The inner join of salted ``rows`` with the ``totals`` of their group."""
     repeated = totals.withColumn("salt", F.explode("salts")).drop("salts")
     return rows.join(repeated, [on, "salt"]).drop("salt")
+
+
+def split_crowded(
+    rows: DataFrame, values: DataFrame, on: str, spread_by: str, piece_rows: int = PIECE_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``salt`` that cuts each group of ``rows`` into pieces of about ``piece_rows``.
+
+    Only the ``values`` of crowded groups are repeated. ``rows`` are counted first, so they should be
+    cheap to read again. Pieces grow as far as it takes to keep the list of crowded groups, which holds
+    only hashes, within ``BROADCAST_ROW_LIMIT``.
+    """
+    piece_rows = max(piece_rows, math.ceil(rows.count() / BROADCAST_ROW_LIMIT))
+    counted = rows.groupBy(F.xxhash64(on).alias("crowd")).agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
+    crowded, pieces = F.broadcast(stage(counted.where("pieces > 1"))), F.coalesce("pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, F.xxhash64(on) == F.col("crowd"), "left").select(*side.columns, salt.alias("salt"))
+
+    own_salt, every_salt = F.pmod(F.xxhash64(spread_by), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+    return salted(rows, own_salt), salted(values, every_salt)
+
+
+def join_crowded(rows: DataFrame, values: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """The inner join with ``values`` that are no aggregate of ``rows``, and so can't note the salts drawn."""
+    salted, repeated = split_crowded(rows, values, on, spread_by)
+    return salted.join(repeated, [on, "salt"]).drop("salt")
