@@ -23,6 +23,7 @@ from loadledger.llm.batches import declared, map_columns, sliced
 from loadledger.llm.chunking import chunk_bounds
 from loadledger.llm.documents import keyed_texts
 from loadledger.llm.encoder import WORD_START, Encoder
+from loadledger.llm.salting import join_crowded
 from loadledger.sources.workspace import stage
 
 # Long enough that the hundred bytes which track a chunk through the shuffles stay a small part of it.
@@ -117,8 +118,7 @@ def encode_documents(
     holders = chunks.groupBy("digest").agg(F.count("*").alias("uses"), first_holder)
     owned = _with_chunks(packed, holders.where("uses > 1").select("digest", "first.*"), "digest")
     encoded = map_columns(owned, partial(_encode_owned, tokenizer), "digest binary, ids binary")
-    # Both sides come straight from a shuffle, so adaptive execution splits the holders of a very common chunk.
-    supplied = _with_chunks(packed, chunks.join(encoded, "digest"), "ids")
+    supplied = _with_chunks(packed, join_crowded(chunks, encoded, "digest", spread_by="key"), "ids")
     columns = f"{declared(docs.select('doc_id'), 'doc_id')}, token_ids array<int>, shared_chars long"
     columns += ", decoded string" if decode else ""
     return map_columns(supplied, partial(_encode_rest, tokenizer, decode), columns)
