@@ -25,6 +25,7 @@ from loadledger.functions.numbers import or_zero
 from loadledger.llm.batches import declared, map_columns, sliced
 from loadledger.llm.documents import text_or_empty
 from loadledger.llm.hmm import SYMBOL, Hmm, log10_likelihoods, train_hmm
+from loadledger.llm.salting import join_crowded
 from loadledger.sources.workspace import stage
 
 WORD_CLASSES = 256
@@ -191,7 +192,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     # Row numbers are safe to join on once they are written.
     scored = stage(_score_by_lexicon(texts, model).withColumn("row", F.monotonically_increasing_id()))
-    rare_words = scored.select("row", F.explode("unlisted").alias("word")).join(model.vocabulary, "word")
+    # A word too long to be listed, or rare only in training, can still be in most of the scored texts.
+    unlisted = scored.select("row", F.explode("unlisted").alias("word"))
+    rare_words = join_crowded(unlisted, model.vocabulary, "word", spread_by="row")
     over_unknown = F.log10(F.col("count") / SMOOTHING + 1)
     gained = rare_words.groupBy("row").agg(F.count("*").alias("found"), F.sum(over_unknown).alias("gain"))
     return scored.join(gained, "row", "left").select(
