@@ -6,7 +6,8 @@ keep: more than a containing document can lack. A document's sketch holds its ha
 that is kept by a partition which can fit into it, and so grows with its length. Pairs whose sketches
 share enough hashes are then verified on the shingles themselves. The search loses no pair.
 
-While the index is small enough to broadcast, only matching hashes are shuffled.
+While the index is small enough to broadcast, only matching hashes are shuffled. Beyond that, and for an
+item that a great many documents quote, the joins are salted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.llm.documents import document_key, keyed_rows, keyed_texts, text_or_empty
+from loadledger.llm.salting import join_crowded
 from loadledger.operators.joins import broadcast_if_small, join_totals
 from loadledger.sources.workspace import stage
 
@@ -73,6 +75,13 @@ def _item_sketches(items: DataFrame, min_containment: float) -> DataFrame:
     )
 
 
+def _look_up(hashed: DataFrame, index: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Join the ``hash`` of each shingle of a document's ``key`` with a written index."""
+    if index.count() <= broadcast_rows:
+        return hashed.join(F.broadcast(index), "hash")
+    return join_crowded(stage(hashed), index, "hash", spread_by="key")
+
+
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int, broadcast_rows: int) -> DataFrame:
     """The pairs of a document's ``key`` and an ``item`` whose sketches share enough hashes."""
     # Sizes double from one partition to the next, so there are at most 32.
@@ -83,7 +92,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int, broadcast_row
         .select("key", "places", F.xxhash64("shingle").alias("hash"))
         .where(F.col("hash") <= F.array_max(F.array(*ceilings).cast("array<long>")))
     )
-    hits = sketched.join(broadcast_if_small(sketches, broadcast_rows), "hash").where("places >= needed")
+    hits = _look_up(sketched, sketches, broadcast_rows).where("places >= needed")
     return hits.groupBy("key", "item", "min_hits").count().where("count >= min_hits").select("key", "item")
 
 
@@ -96,9 +105,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_containment: f
     candidates = stage(_candidates(texts, stage(_item_sketches(items, min_containment)), width, broadcast_rows))
 
     suspects = texts.join(broadcast_if_small(candidates.select("key")), "key", "left_semi")
-    item_hashes = broadcast_if_small(items.select(F.xxhash64("shingle").alias("hash")), broadcast_rows)
-    present = _shingles(suspects, "key", width).join(item_hashes, F.xxhash64("shingle") == F.col("hash"), "left_semi")
-    shared = candidates.join(items, "item").join(present, ["key", "shingle"], "left_semi")
+    shingle_hash = F.xxhash64("shingle").alias("hash")
+    hashed = _shingles(suspects, "key", width).select("key", "shingle", shingle_hash)
+    present = _look_up(hashed, stage(items.select(shingle_hash).distinct()), broadcast_rows)
+    shared = join_crowded(candidates, items, "item", spread_by="key").join(present, ["key", "shingle"], "left_semi")
     verified = shared.groupBy("key", "item", "size").count()
     return stage(
         verified.where(F.col("count") >= _needed(F.col("size"), min_containment)).select(
