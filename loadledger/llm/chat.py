@@ -16,6 +16,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.llm.salting import join_salted, salt_from, salts_drawn
+from loadledger.operators.joins import broadcast_if_small
+from loadledger.operators.ranking import with_global_rank
+from loadledger.sources.workspace import stage
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 ROLE_NEWLINE = "<|nl|>"
 TURNS_PER_SEGMENT = 512
@@ -76,23 +81,52 @@ def _loss_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, F.struct(F.lit(0).alias("cursor"), no_spans.alias("spans")), advance).spans
 
 
+def long_conversations(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """The ``long_id`` of each conversation that takes several segments, ready to be joined. No text is read."""
+    counted = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    return broadcast_if_small(stage(counted.where(F.col("count") > turns_per_segment).select("long_id")))
+
+
+def _cut_by_position(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Number the turns through ranges, which spread even the equal rows of one conversation over many tasks."""
+    # Row numbers are safe to break ties with once they are written. The struct lets a null id be joined.
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = stage(turns.select(F.struct("conv_id").alias("conversation"), "turn", row))
+    ranked = with_global_rank(numbered, numbered.columns).withColumn("salt", salt_from("rank"))
+    starts = stage(ranked.groupBy("conversation").agg(F.min("rank").alias("first"), salts_drawn()))
+    segment = F.floor((F.col("rank") - F.col("first")) / turns_per_segment).alias("segment")
+    return join_salted(ranked, starts, "conversation").select("conversation.conv_id", "turn", segment)
+
+
+def _with_segments(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Add each turn's ``segment``. Only the turns of long conversations are moved to find it."""
+    long_ids, is_long = long_conversations(turns, turns_per_segment), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    uncut = turns.withColumn("segment", F.lit(0).cast("long"))
+    if long_ids.isEmpty():
+        return uncut
+    cut = _cut_by_position(turns.join(long_ids, is_long, "left_semi"), turns_per_segment)
+    return uncut.join(long_ids, is_long, "left_anti").unionByName(cut)
+
+
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Returns ``conv_id``, ``segment``, the ``formatted`` text and its ``loss_spans``: for each text of
-    ``trained_role``, the code points from ``start`` up to ``stop``, counted from 0. A row covers
-    ``turns_per_segment`` turn numbers. An ordinary conversation is thus the one segment 0, and a huge
-    one is spread over many rows and tasks, whose texts in segment order are again a valid rendering.
+    ``trained_role``, the code points from ``start`` up to ``stop``, counted from 0. A row holds up to
+    ``turns_per_segment`` turns, however they are numbered. An ordinary conversation is thus the one
+    segment 0, and a huge one is spread over many rows and tasks. Each segment opens a new message, so it
+    is a valid rendering by itself, as are all of them in order.
 
     A null role or text is empty. Null turn numbers come first, and equal ones go by role and then text.
     Repeated rows are all kept. Rows with a null ``conv_id`` are one conversation. No rows give no rows.
     """
+    if turns_per_segment < 1:
+        raise ValueError("a segment must hold at least one turn")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    segment = F.floor(F.greatest("turn", F.lit(0)) / turns_per_segment).alias("segment")
     ordered = (
-        turns.select("conv_id", segment, F.struct("turn", role, text).alias("turn"))
+        _with_segments(turns.select("conv_id", F.struct("turn", role, text).alias("turn")), turns_per_segment)
         .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )

@@ -6,7 +6,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from loadledger.llm.chat import format_conversations, parse_turns, text_under_mask
-from tests.llm.corpora import table
+from tests.llm.corpora import as_on_a_cluster, table
 
 COLUMNS = "conv_id long, turn long, role string, text string"
 
@@ -58,6 +58,23 @@ def test_a_huge_conversation_is_spread_over_segments(spark):
     assert [turn for row in rows for turn in row.turns] == [turn[2:] for turn in turns]
 
 
+def test_turns_merge_however_far_apart_their_numbers_are(spark):
+    turns = [(1, 1_000, "user", "a"), (1, 1_700_000_000, "user", "b")]
+    (row,) = format_conversations(table(spark, turns, COLUMNS)).collect()
+    assert (row.segment, row.formatted) == (0, "<|im_start|>user\na<|im_sep|>b<|im_end|>\n")
+
+
+def test_rows_that_share_a_null_id_and_a_turn_number_are_spread_too(spark):
+    crowd = [(None, None, "user", "again")] * 25 + [(None, 0, "assistant", f"{n:02}") for n in range(20)]
+    others = [(conv_id, turn, "user", "x") for conv_id in (10, 11) for turn in range(conv_id)]
+    with as_on_a_cluster(spark):
+        formatted = format_conversations(table(spark, others + crowd[::-1], COLUMNS), turns_per_segment=10)
+        rows = read_back(formatted).orderBy("conv_id", "segment").collect()
+    sizes = [(row.conv_id, row.segment, len(row.turns)) for row in rows]
+    assert sizes == [*((None, n, 10) for n in range(4)), (None, 4, 5), (10, 0, 10), (11, 0, 10), (11, 1, 1)]
+    assert [turn for row in rows[:5] for turn in row.turns] == [turn[2:] for turn in crowd]
+
+
 def test_an_empty_table_and_a_plan_without_python(spark, capsys):
     assert read_back(format_conversations(table(spark, [], COLUMNS))).collect() == []
     read_back(format_conversations(table(spark, [(1, 0, "user", "a")], COLUMNS))).explain()
