@@ -2,18 +2,18 @@
 
 Queries and candidates are hashed into blocks of bounded size and quantised once. For each pair of
 blocks, the product of their codes gives every inner product up to a bound that follows from the
-quantisation errors. A candidate survives unless ``k`` others are certainly nearer. Survivors are
-recomputed in double precision and merged by heaps, so the result equals that of a brute-force search.
-Neither side is broadcast.
+quantisation errors. A candidate survives unless ``k`` others, of this tile or of earlier ones, are
+certainly nearer. Survivors are recomputed in double precision and merged by heaps, so the result equals
+that of a brute-force search. Neither side is broadcast.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -58,30 +58,38 @@ def quantise(ids: np.ndarray, vectors: np.ndarray) -> Block:
     return Block(ids, vectors, codes.astype(np.int8), scales, norms, errors + _ROUNDING_SLACK * norms)
 
 
-def surviving_candidates(queries: Block, candidates: Block, k: int) -> Iterator[np.ndarray]:
-    """For each query in turn, the positions of the candidates that may be among its ``k`` nearest."""
+def surviving_candidates(
+    queries: Block, candidates: Block, k: int, floors: np.ndarray | None = None
+) -> Iterator[np.ndarray]:
+    """For each query in turn, the positions of the candidates that may be among its ``k`` nearest.
+
+    ``floors`` holds the score that ``k`` candidates of other tiles have reached, or minus infinity.
+    """
+    floors = np.full(len(queries.ids), -np.inf) if floors is None else floors
     # Sums of code products are whole numbers, which floats hold exactly and multiply fastest.
     exact_type = np.float32 if candidates.codes.shape[1] * _CODE_LIMIT**2 < 2**24 else np.float64
     columns, count = candidates.codes.T.astype(exact_type), len(candidates.ids)
+    lengths = np.stack([candidates.norms, candidates.errors])
     place, step = max(count - k, 0), max(_PRODUCTS_AT_ONCE // count, 1)
     for start in range(0, len(queries.ids), step):
-        some = Block(*(field[start : start + step] for field in queries))
-        estimates = (some.codes.astype(exact_type) @ columns) * np.outer(some.scales, candidates.scales)
-        bounds = np.outer(some.errors, candidates.norms) + np.outer(some.norms + some.errors, candidates.errors)
+        some, certain = Block(*(field[start : start + step] for field in queries)), floors[start : start + step, None]
+        estimates = (some.codes.astype(exact_type) @ columns) * candidates.scales * some.scales[:, None]
+        bounds = np.column_stack([some.errors, some.norms + some.errors]) @ lengths
         is_other = some.ids[:, None] != candidates.ids
-        certain = np.partition(np.where(is_other, estimates - bounds, -np.inf), place, axis=1)[:, [place]]
+        if np.isneginf(certain).any():
+            at_least = np.where(is_other, estimates - bounds, -np.inf)
+            certain = np.maximum(certain, np.partition(at_least, place, axis=1)[:, [place]])
         yield from map(np.flatnonzero, is_other & (estimates + bounds >= certain))
 
 
-def _nearest_in_tile(queries: Block, candidates: Block, k: int) -> Iterator[list[Neighbour]]:
-    for query, survivors in zip(queries.vectors, surviving_candidates(queries, candidates, k)):
-        # A running sum adds in one fixed order, so equal vectors tie exactly wherever they lie.
-        scores = np.cumsum(candidates.vectors[survivors] * query.astype(float), axis=1)[:, -1]
-        yield heapq.nsmallest(k, zip((-scores).tolist(), candidates.ids[survivors].tolist()))
-
-
-def _merge(nearest: list[Neighbour], more: Iterable[Neighbour], k: int) -> list[Neighbour]:
-    return list(islice(heapq.merge(nearest, more), k))
+def _add_tile(nearest: list[list[Neighbour]], queries: Block, candidates: Block, k: int) -> None:
+    """Merge the survivors of a tile into each query's ``nearest`` so far, whose last they have to match."""
+    floors = np.array([-found[-1][0] if len(found) == k else -np.inf for found in nearest])
+    for found, query, survivors in zip(nearest, queries.vectors, surviving_candidates(queries, candidates, k, floors)):
+        if len(survivors):
+            # A running sum adds in one fixed order, so equal vectors tie exactly wherever they lie.
+            scores = np.cumsum(candidates.vectors[survivors] * query.astype(float), axis=1)[:, -1]
+            found[:] = heapq.nsmallest(k, chain(found, zip((-scores).tolist(), candidates.ids[survivors].tolist())))
 
 
 def _unpack(packed: pa.StructScalar) -> Block:
@@ -94,11 +102,11 @@ def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The nearest of each query over the consecutive tiles of its block, which its first id identifies."""
     tiles = (tuple(map(_unpack, tile)) for batch in batches for tile in zip(batch["queries"], batch["candidates"]))
     for _, same_queries in groupby(tiles, lambda tile: tile[0].ids[0]):
-        nearest: dict[int, list[Neighbour]] = {}
+        nearest: list[list[Neighbour]] = []
         for queries, candidates in same_queries:
-            for query_id, found in zip(queries.ids.tolist(), _nearest_in_tile(queries, candidates, k)):
-                nearest[query_id] = _merge(nearest.get(query_id, []), found, k)
-        yield list(nearest), list(nearest.values())
+            nearest = nearest or [[] for _ in queries.ids]
+            _add_tile(nearest, queries, candidates, k)
+        yield queries.ids, nearest
 
 
 def _merge_lists(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -37,6 +37,16 @@ def test_the_bounds_lose_no_neighbour_and_prune_most_pairs():
     assert np.mean([len(kept) for kept in survivors]) < 30
 
 
+def test_a_floor_from_earlier_tiles_prunes_more_and_keeps_its_ties():
+    vectors, ids = np.random.default_rng(10).normal(size=(3_100, 32)), np.arange(3_100)
+    scores = vectors[:100] @ vectors[100:].T
+    floors = np.sort(scores, axis=1)[:, -2]
+    blocks = quantise(ids[:100], vectors[:100]), quantise(ids[100:], vectors[100:])
+    survivors = list(surviving_candidates(*blocks, 10, floors))
+    assert all(set(np.flatnonzero(row >= floor)) <= set(kept) for row, floor, kept in zip(scores, floors, survivors))
+    assert np.mean([len(kept) for kept in survivors]) < 5
+
+
 @pytest.mark.parametrize("block_values", [64, 1 << 19])
 def test_results_equal_brute_force_with_a_third_of_the_vectors_equal(spark, block_values):
     draw = np.random.default_rng(9)
