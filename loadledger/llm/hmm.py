@@ -23,6 +23,7 @@ SYMBOL = np.uint16
 TRAINING_STRETCH = 1024
 
 _TOKENS_AT_ONCE = 1 << 18
+_PILE_HEIGHT = 64
 # States start out persistent and unequal, which lets a few passes tell languages and topics apart.
 _INITIAL_PERSISTENCE = 0.9
 _INITIAL_SPREAD = 1.0
@@ -60,30 +61,45 @@ def log10_likelihoods(model: Hmm, sequences: Sequence[np.ndarray]) -> np.ndarray
     return totals[np.argsort(order)]
 
 
+def _sums_by_symbol(symbols: np.ndarray, rows: np.ndarray, symbol_count: int) -> np.ndarray:
+    """Add up the ``rows`` of each symbol. Whole rows are added in piles first, which is faster than by column."""
+    order = np.argsort(symbols, kind="stable")
+    ordered = symbols.take(order)
+    starts_pile = np.append(True, ordered[1:] != ordered[:-1])
+    starts_pile[::_PILE_HEIGHT] = True
+    bottoms = np.flatnonzero(starts_pile)
+    heights = np.diff(bottoms, append=len(order))
+    bottoms = bottoms[np.argsort(-heights.astype(np.int8), kind="stable")]
+    piles = np.zeros((len(bottoms), rows.shape[1]))
+    for level, standing in enumerate(len(bottoms) - np.cumsum(np.bincount(heights))[:-1]):
+        piles[:standing] += rows.take(order[bottoms[:standing] + level], axis=0)
+    owners = ordered[bottoms].astype(np.intp)
+    return np.array([np.bincount(owners, column, symbol_count) for column in piles.T]).T
+
+
 def expected_counts(model: Hmm, sequences: Sequence[np.ndarray]) -> np.ndarray:
     """The expected starts, transitions and emissions of sequences sorted longest first, stacked in that order."""
     symbols, steps = _by_time_step(sequences)
-    symbols = symbols.astype(np.intp)
     likelihood = model.emission.take(symbols, axis=0)
     belief, ones = np.empty_like(likelihood), np.ones_like(model.initial)
 
     predicted = np.tile(model.initial, (len(sequences), 1))
     for start, stop in steps:
-        predicted = predicted[: stop - start]
-        likelihood[start:stop] /= ((predicted * likelihood[start:stop]) @ ones)[:, None]
-        belief[start:stop] = predicted * likelihood[start:stop]
-        predicted = belief[start:stop] @ model.transition
+        predicted, evidence, believed = predicted[: stop - start], likelihood[start:stop], belief[start:stop]
+        evidence /= np.multiply(predicted, evidence, out=believed).dot(ones)[:, None]
+        np.multiply(predicted, evidence, out=believed).dot(model.transition, out=predicted)
 
     backward, flows = np.tile(ones, (len(sequences), 1)), np.zeros(model.transition.shape)
+    reverse = np.ascontiguousarray(model.transition.T)
     for (earlier, _), (start, stop) in reversed(list(pairwise(steps))):
-        running = stop - start
-        evidence = likelihood[start:stop] * backward[:running]
-        belief[start:stop] *= backward[:running]
-        flows += belief[earlier : earlier + running].T @ evidence
-        backward[:running] = evidence @ model.transition.T
+        ahead, evidence, believed = backward[: stop - start], likelihood[start:stop], belief[start:stop]
+        evidence *= ahead
+        believed *= ahead
+        flows += belief[earlier : earlier + stop - start].T.dot(evidence)
+        evidence.dot(reverse, out=ahead)
     belief[: len(sequences)] *= backward
 
-    emitted = np.column_stack([np.bincount(symbols, state, len(model.emission)) for state in belief.T])
+    emitted = _sums_by_symbol(symbols, belief, len(model.emission))
     return np.vstack([belief[: len(sequences)].sum(axis=0, dtype=float), flows * model.transition, emitted])
 
 

@@ -5,7 +5,7 @@ A frequent word is a symbol of the hidden Markov model. Any other word is emitte
 state emits the class of its ending, and the class emits the word by its smoothed corpus count, an unknown
 word being the least likely. So the model has a fixed size, while the table of word counts covers the
 whole corpus, grows with it and stays distributed. Its most frequent entries travel to the tasks, and the
-rest is joined.
+rest is joined, once for each slice of texts that holds the word.
 """
 
 from __future__ import annotations
@@ -21,11 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.numbers import or_zero
 from loadledger.llm.batches import declared, map_columns, sliced
 from loadledger.llm.documents import text_or_empty
 from loadledger.llm.hmm import SYMBOL, Hmm, log10_likelihoods, train_hmm
-from loadledger.llm.salting import join_crowded
 from loadledger.sources.workspace import stage
 
 WORD_CLASSES = 256
@@ -36,6 +34,7 @@ _ENDING_CHARS = 3
 _MIN_SYMBOL_COUNT = 8
 _LONGEST_LISTED_WORD = 64
 _TEXT_BYTES_AT_ONCE = 1 << 23
+_SCORE_COLUMNS = "n_tokens long, n_known long, base_score double, score double"
 
 
 class Lexicon(NamedTuple):
@@ -160,25 +159,50 @@ def train_language_model(
     return LanguageModel(hmm, lexicon, vocabulary, int(symbol_counts.sum()), distinct_tokens)
 
 
+def _number_words(tokens: pa.Array, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Give the distinct tokens of consecutive texts slots, in order of appearance.
+
+    Per text: the slot of each token, the first slot that no earlier text uses, and the words from that slot on.
+    """
+    numbered, offsets = tokens.dictionary_encode(), np.append(0, np.cumsum(lengths))
+    slots_used = np.append(0, np.maximum.accumulate(numbered.indices.to_numpy()) + 1)[offsets]
+    new_words = pa.ListArray.from_arrays(slots_used, numbered.dictionary)
+    return pa.ListArray.from_arrays(offsets, numbered.indices), slots_used[:-1], new_words
+
+
 def _score_by_lexicon(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Scores that take each text's ``unlisted`` words for unknown."""
+    """Scores that take unlisted words for unknown, with the ``slots`` that those have in the text's ``slice``."""
     shipped = texts.sparkSession.sparkContext.broadcast((tuple(model.lexicon), tuple(model.hmm)))
     base_total = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         lexicon, hmm = Lexicon(*shipped.value[0]), Hmm(*shipped.value[1])
-        for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
+        for number, batch in enumerate(sliced(batches, "text", _TEXT_BYTES_AT_ONCE)):
             tokens, starts = _tokenize(batch["text"])
             symbols, counts = _look_up(lexicon, tokens)
             n_tokens, n_known = np.diff(starts, append=len(tokens)), np.add.reduceat(counts > 0, starts)
             base_scores = np.add.reduceat(np.log10((counts + SMOOTHING) / base_total), starts)
             scores = log10_likelihoods(hmm, np.split(symbols, starts[1:]))
             scores += np.add.reduceat(lexicon.log10_within_symbol(symbols, counts), starts)
-            unlisted = pa.ListArray.from_arrays(np.cumsum([0, *(n_tokens - n_known)]), tokens.filter(counts == 0))
-            yield batch["doc_id"], n_tokens, n_known, base_scores, scores, unlisted
+            unlisted = _number_words(tokens.filter(counts == 0), n_tokens - n_known)
+            yield batch["doc_id"], n_tokens, n_known, base_scores, scores, *unlisted, np.full(len(starts), number)
+
+    added = f"{_SCORE_COLUMNS}, slots array<int>, first_slot int, new_words array<string>, slice long"
+    scored = map_columns(texts, score, f"{declared(texts, 'doc_id')}, {added}")
+    return scored.withColumn("slice", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("slice"))
+
 
-    added = "n_tokens long, n_known long, base_score double, score double, unlisted array<string>"
-    return map_columns(texts, score, f"{declared(texts, 'doc_id')}, {added}")
+def _credit_rare_words(scored: pa.Table, found: pa.Table) -> pa.Table:
+    """Correct the scores of one slice by the ``count`` of each ``slot`` that was ``found`` in the vocabulary."""
+    slots = pc.list_flatten(scored["slots"]).to_numpy()
+    texts = np.repeat(np.arange(len(scored)), pc.list_value_length(scored["slots"]).to_numpy())
+    counts = np.zeros(slots.max(initial=0) + 1)
+    if len(found):
+        counts[found["slot"].to_numpy()] = found["count"].to_numpy()
+    gain = np.bincount(texts, np.log10(counts / SMOOTHING + 1)[slots], len(scored))
+    n_known = scored["n_known"].to_numpy() + np.bincount(texts[counts[slots] > 0], minlength=len(scored))
+    scores = {name: scored[name].to_numpy() + gain for name in ("base_score", "score")}
+    return pa.table({"doc_id": scored["doc_id"], "n_tokens": scored["n_tokens"], "n_known": n_known, **scores})
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -190,16 +214,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and no rows give no rows.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    # Row numbers are safe to join on once they are written.
-    scored = stage(_score_by_lexicon(texts, model).withColumn("row", F.monotonically_increasing_id()))
-    # A word too long to be listed, or rare only in training, can still be in most of the scored texts.
-    unlisted = scored.select("row", F.explode("unlisted").alias("word"))
-    rare_words = join_crowded(unlisted, model.vocabulary, "word", spread_by="row")
-    over_unknown = F.log10(F.col("count") / SMOOTHING + 1)
-    gained = rare_words.groupBy("row").agg(F.count("*").alias("found"), F.sum(over_unknown).alias("gain"))
-    return scored.join(gained, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + or_zero("found")).alias("n_known"),
-        *((F.col(name) + or_zero("gain")).alias(name) for name in ("base_score", "score")),
-    )
+    # Slice numbers are safe to group by once they are written.
+    scored = stage(_score_by_lexicon(texts, model))
+    # A slice asks for each word once, so even a word that is in every text crowds no task.
+    asked = scored.select("slice", "first_slot", F.posexplode("new_words").alias("place", "word"))
+    asked = asked.select(F.col("slice").alias("asker"), (F.col("first_slot") + F.col("place")).alias("slot"), "word")
+    found = asked.join(model.vocabulary, "word").select("asker", "slot", "count")
+    slices = scored.drop("first_slot", "new_words").groupBy("slice").cogroup(found.groupBy("asker"))
+    return slices.applyInArrow(_credit_rare_words, f"{declared(texts, 'doc_id')}, {_SCORE_COLUMNS}")

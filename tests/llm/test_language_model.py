@@ -10,7 +10,7 @@ import pytest
 
 from loadledger.llm import queries
 from loadledger.llm.hmm import SYMBOL, Hmm, expected_counts, log10_likelihoods, train_hmm
-from loadledger.llm.language_model import WORD_CLASSES, score_documents, train_language_model
+from loadledger.llm.language_model import WORD_CLASSES, _score_by_lexicon, score_documents, train_language_model
 from loadledger.operators.joins import literal_table
 from tests.llm.corpora import documents, in_order, odd_documents, prose
 
@@ -86,6 +86,14 @@ def test_counts_are_exact_and_no_score_depends_on_how_many_are_broadcast(spark):
     assert of_all_words == pytest.approx(1)
 
 
+def test_an_unlisted_word_is_looked_up_once_for_many_texts(spark):
+    first, second = "x" * 70, "y" * 70
+    docs = documents(spark, [(number, f"{first} {second} {first}") for number in range(50)]).coalesce(1)
+    model = train_language_model(docs, 2, 1)
+    assert _score_by_lexicon(docs, model).selectExpr("explode(new_words)").collect() == [(first,), (second,)]
+    assert [row.n_known for row in score_documents(docs, model).collect()] == [4] * 50
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), passes=1)
     assert score_documents(documents(spark, []), model).collect() == []
