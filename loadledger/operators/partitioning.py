@@ -2,10 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from statistics import fmean
+
+from pyspark.sql import Column, DataFrame
+
+from loadledger.sources.folders import file_size
+
+# What a task should have to sort or aggregate. A sample takes some 5 bytes in Parquet and over 100 in memory.
+ROWS_PER_TASK = 750_000
+_STORED_ROW_BYTES = 5
+_FILES_MEASURED = 64
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a scan or a checkpoint that would leave most cores idle among all of them; leave a larger one be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
+def _estimated_rows(rows: DataFrame) -> float:
+    """About how many samples the files behind ``rows`` hold, told without a Spark job."""
+    files = sorted(rows.inputFiles())
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    mean_bytes = fmean(file_size(rows.sparkSession, file) for file in measured) if files else 0
+    return len(files) * mean_bytes / _STORED_ROW_BYTES
+
+
+def cluster(rows: DataFrame, *keys: Column | str, row_count: int | None = None, for_join: bool = False) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that grow in number with the input, and not in size.
+
+    Adaptive execution only merges the session's fixed number of partitions, and goes by their compressed
+    size. It is left to size only inputs that give a core no more than ``ROWS_PER_TASK``. With ``for_join``
+    there are no fewer partitions than the session's, or a later join would shuffle the rows again.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil((_estimated_rows(rows) if row_count is None else row_count) / ROWS_PER_TASK / cores)
+    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if for_join else 1
+    return rows.repartition(max(waves * cores, fewest), *keys) if waves > 1 else rows.repartition(*keys)

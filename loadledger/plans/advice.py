@@ -43,11 +43,12 @@ def publish_advice(fleet: Fleet, output_dir: str, debug: bool = False) -> dict[s
 
     The settings and the summary are always written. ``debug`` adds the usage, the backtested minutes
     and the hourly ledger; each stage is then stored once and feeds the next, so the reports agree.
+    As plain text these three would be many times the size of the input, so their files are compressed.
     """
     analysis = fleet.analysis
     reports = {SETTINGS_REPORT: fleet.settings()}
     if debug:
-        usage = stage(fleet.usage())
+        usage = stage(fleet.usage_by_resource().sortWithinPartitions("name", "ts"))
         estimates = stage(backtest_minutes(pack_timelines(usage), analysis.policy))
         hours = checkpoint(price_hours(attach_provisioned(hourly_usage(estimates), usage), analysis.rates))
         advice = recommend_modes(hours, analysis.retune_threshold)
@@ -62,7 +63,10 @@ def publish_advice(fleet: Fleet, output_dir: str, debug: bool = False) -> dict[s
         write_report(summary.orderBy(*ADVICE_KEY), f"{output_dir}/{SUMMARY_REPORT}")
         return summary
 
-    writes = (partial(write_report, rows, f"{output_dir}/{name}") for name, rows in reports.items())
+    writes = (
+        partial(write_report, rows, f"{output_dir}/{name}", compressed=name != SETTINGS_REPORT)
+        for name, rows in reports.items()
+    )
     return {**reports, SUMMARY_REPORT: run_together(fleet.spark, publish_summary, *writes)[0]}
 
 

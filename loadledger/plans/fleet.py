@@ -12,6 +12,7 @@ from loadledger.operators.advice import recommend_modes, summarize
 from loadledger.operators.backtest import backtest_hours, backtest_minutes
 from loadledger.operators.discovery import discover_resources
 from loadledger.operators.ledger import price_hours
+from loadledger.operators.partitioning import cluster
 from loadledger.operators.responses import POINT_COLUMNS, settled_points
 from loadledger.operators.settings import flatten_settings, keep_description
 from loadledger.operators.timeline import pack_timelines
@@ -57,12 +58,19 @@ class Fleet:
         polled = settled_points(self.table("metric_responses"))
         return self.table("metric_samples").select(*POINT_COLUMNS).unionByName(polled.select(*POINT_COLUMNS))
 
-    def usage(self, only: Column | None = None) -> DataFrame:
-        """Wide usage of the discovered series within the look-back; ``only`` filters points at the scan."""
+    def _bucketed(self, only: Column | None) -> DataFrame:
         points = keep_table(self.points(), self.analysis.table_name)
         if only is not None:
             points = points.where(only)
-        return keep_discovered(bucket_usage(points, self.analysis.lookback), self.discovered())
+        return bucket_usage(points, self.analysis.lookback)
+
+    def usage(self, only: Column | None = None) -> DataFrame:
+        """Wide usage of the discovered series within the look-back; ``only`` filters points at the scan."""
+        return keep_discovered(self._bucketed(only), self.discovered())
+
+    def usage_by_resource(self, only: Column | None = None) -> DataFrame:
+        """The same usage clustered by resource, for work on whole series. The catalog is joined on that shuffle."""
+        return keep_discovered(cluster(self._bucketed(only), "name", for_join=True), self.discovered())
 
     def timelines(self, only: Column | None = None) -> DataFrame:
         """The same usage with one row per resource, as the backtest takes it."""

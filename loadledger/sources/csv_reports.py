@@ -21,10 +21,10 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_report(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of any earlier report there."""
+def write_report(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a folder of CSV files, each with a header, in place of any earlier report there; gzip if ``compressed``."""
     writer = rows.write.options(**_FORMAT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    writer.mode("overwrite").csv(path, compression="gzip" if compressed else None)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

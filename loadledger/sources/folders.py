@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that is named as ``DataFrame.inputFiles`` does, with its special characters escaped."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file."""
     file_system, location = _locate(spark, path)
