@@ -7,10 +7,10 @@ no stored day, and a repeated batch changes nothing.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadledger.config import RateCard
@@ -21,7 +21,7 @@ from loadledger.functions.names import base_table
 from loadledger.functions.numbers import or_zero
 from loadledger.functions.pricing import ondemand_cost, provisioned_cost
 from loadledger.operators.exports import LINE_ORDER, judge_lines, records_of, rejected_lines
-from loadledger.operators.partitioning import spread
+from loadledger.operators.partitioning import cluster, spread
 from loadledger.operators.quality import rejected_samples
 from loadledger.operators.responses import POINT_COLUMNS, flatten_responses
 from loadledger.operators.settings import table_modes
@@ -33,6 +33,8 @@ from loadledger.streaming.feed import Feed
 from loadledger.streaming.runner import Stages
 
 MAX_TIME_RANGES = 32
+# How many of a batch's samples may be broadcast, as hashes of 8 bytes.
+MAX_STRAGGLERS = 500_000
 
 
 def hourly_sums(feed: Feed, output_dir: str) -> Stages:
@@ -70,10 +72,17 @@ def hourly_bill(sums: DataFrame, table_catalog: DataFrame, rates: RateCard) -> D
     )
 
 
-def _at_times_of(arrived: DataFrame) -> Column:
-    """A few ranges of ``second`` that cover all of ``arrived`` and leave out the longest gaps. They reach the scan."""
-    hours = arrived.groupBy(bucket_number("ts", HOUR)).agg(F.min("second"), F.max("second"))
-    if not (spans := sorted((first, last) for _, first, last in hours.collect())):
+def _hours_of(arrived: DataFrame) -> list[Row]:
+    """Each ``hour`` with its number of ``samples`` and their ``first`` and ``last`` second, the emptiest first."""
+    hours = arrived.groupBy(bucket_number("ts", HOUR).alias("hour")).agg(
+        F.count("*").alias("samples"), F.min("second").alias("first"), F.max("second").alias("last")
+    )
+    return sorted(hours.collect(), key=lambda hour: hour.samples)
+
+
+def _at_times_of(hours: list[Row]) -> Column:
+    """A few ranges of ``second`` that cover all of ``hours`` and leave out the longest gaps. They reach the scan."""
+    if not (spans := sorted((hour.first, hour.last) for hour in hours)):
         return F.lit(False)
     gaps = sorted(((last, first) for (_, last), (first, _) in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
     edges = sorted([spans[0][0], *(edge for gap in gaps[: MAX_TIME_RANGES - 1] for edge in gap), spans[-1][1]])
@@ -81,18 +90,39 @@ def _at_times_of(arrived: DataFrame) -> Column:
 
 
 def possible_copies(table: StoredTable, arrived: DataFrame) -> DataFrame:
-    """The stored samples from the times of ``arrived``. Parquet's statistics skip the pages of all others."""
-    return table.read_touched(arrived).where(_at_times_of(arrived))
+    """Stored samples that include all which ``arrived`` repeats. Parquet's statistics skip the pages of other times.
+
+    A few stragglers can touch every hour of several days. In the hours with the fewest arrivals, a stored
+    sample must therefore also match the hash of one. The other hours are taken whole.
+    """
+    hours = _hours_of(arrived)
+    so_far = accumulate(hour.samples for hour in hours)
+    whole_hours = [hour.hour for hour, samples in zip(hours, so_far) if samples > MAX_STRAGGLERS]
+    in_whole_hour, point = bucket_number("ts", HOUR).isin(whole_hours), F.xxhash64("name", "metric_name", "ts")
+    stragglers = arrived.where(~in_whole_hour).select(point.alias("straggler")).distinct()
+    return (
+        table.read_touched(arrived)
+        .where(_at_times_of(hours))
+        .join(F.broadcast(stragglers), point == F.col("straggler"), "left")
+        .where(in_whole_hour | F.col("straggler").isNotNull())
+        .drop("straggler")
+    )
+
+
+def _as_stored(samples: DataFrame) -> DataFrame:
+    return outputs.UNIQUE_SAMPLES.dated(samples.select(*POINT_COLUMNS, F.unix_seconds("ts").alias("second")))
 
 
 def append_unseen(table: StoredTable, samples: DataFrame) -> None:
     """Append the usable samples that the table doesn't hold yet, each once."""
-    points = usable_samples(samples).select(*POINT_COLUMNS, F.unix_seconds("ts").alias("second"))
-    arrived = outputs.UNIQUE_SAMPLES.dated(points)
+    arrived = _as_stored(usable_samples(samples))
     stored = possible_copies(table, arrived).withColumn("stored", F.lit(True))
+    both = stored.unionByName(arrived, allowMissingColumns=True).drop("second", "day")
+    # Copies are rare, so aggregating before the shuffle would only spill. The hour spreads a hot resource.
+    both = cluster(both.withColumn("hour", bucket_number("ts", HOUR)), "name", "hour", row_count=samples.count())
     # One aggregate drops the repeats within the batch and the samples already stored, with no sort.
-    copies = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*arrived.columns)
-    table.append(copies.agg(F.count("stored").alias("stored")).where(F.col("stored") == 0))
+    unseen = both.groupBy(*POINT_COLUMNS, "hour").agg(F.count("stored").alias("stored")).where(F.col("stored") == 0)
+    table.append(_as_stored(unseen))
 
 
 def unique_samples(feed: Feed, output_dir: str) -> Stages:
