@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.clock import utc_date
+from loadledger.functions.clock import HOUR, bucket_number, utc_date
 from loadledger.functions.metrics import has_valid_unit, is_late, is_usable, rejection_reason
 from loadledger.functions.numbers import total
+from loadledger.operators.partitioning import cluster
 from loadledger.operators.responses import POINT_COLUMNS
 from loadledger.operators.settings import explode_resources
 from loadledger.operators.usage import usable_samples
@@ -22,10 +23,13 @@ def rejected_samples(samples: DataFrame) -> DataFrame:
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Each usable sample once, with its first arrival, its number of ``copies`` and its UTC date."""
+    hours = usable_samples(samples).withColumn("hour", bucket_number("ts", HOUR))
+    # Copies are rare, so aggregating before the shuffle would only spill. The hour spreads a hot resource.
     return (
-        usable_samples(samples)
-        .groupBy(*POINT_COLUMNS)
+        cluster(hours, "name", "hour")
+        .groupBy(*POINT_COLUMNS, "hour")
         .agg(F.min("received_at").alias("first_received_at"), F.count("*").alias("copies"))
+        .drop("hour")
         .withColumn("sample_date", utc_date("ts"))
     )
 

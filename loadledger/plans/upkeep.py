@@ -63,7 +63,7 @@ def ingest_metric_samples(spark: SparkSession, data_dir: str, output_dir: str |
     folder = job_folder(spark, "ingest", output_dir)
     samples = read_samples(spark, data_dir)
     store(rejected_samples(samples), f"{folder}/quarantine")
-    return store(distinct_samples(samples), f"{folder}/samples", "sample_date")
+    return store(distinct_samples(samples), f"{folder}/samples", "sample_date", rebalance=False)
 
 
 def merge_metric_responses(
