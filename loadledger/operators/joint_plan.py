@@ -14,29 +14,32 @@ and the same few passes.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, fields
 from functools import reduce
-from itertools import batched, product
+from itertools import batched, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadledger.config import Analysis, Lookback, RateCard, ScalingPolicy
+from loadledger.functions.clock import HOUR
 from loadledger.functions.metrics import SIDES, by_side
 from loadledger.functions.modes import ONDEMAND_MODE, PROVISIONED_MODE, mode_or_ondemand
 from loadledger.functions.names import base_table
 from loadledger.functions.numbers import total
 from loadledger.functions.pricing import MILLION
-from loadledger.operators.backtest import HOUR_COLUMNS, label_hours, trial_blocks
+from loadledger.operators.backtest import label_hours
 from loadledger.operators.backtest_audit import configured_policies
 from loadledger.operators.joins import join_totals, literal_table
 from loadledger.operators.partitioning import spread
 from loadledger.operators.scaling_rule import hold_capacity
 from loadledger.operators.sizing import with_best_reservation
-from loadledger.operators.timeline import Timeline, for_each_resource
+from loadledger.operators.timeline import Timeline, for_each_resource, unpack_timelines
 from loadledger.sources.workspace import checkpoint
 
 TARGETS = (50.0, 70.0, 90.0)
@@ -92,21 +95,31 @@ def _resource_options(timelines: DataFrame, analysis: Analysis) -> DataFrame:
     """
     span = analysis.lookback.whole_hours
 
-    def work(timeline: Timeline, configured: dict | None) -> Iterator[tuple]:
+    def try_policies(timeline: Timeline, today: ScalingPolicy) -> tuple[dict, np.ndarray, int]:
         pairs = timeline.paired_by_clock(span)
-        demand, today = pairs.demand(), ScalingPolicy(**configured) if configured else analysis.policy
-        outcomes = {}
+        demand, outcomes = pairs.demand(), {}
         for policy in dict.fromkeys([today, *candidate_policies(demand.rate, analysis.policy)]):
             capacity, _ = hold_capacity(demand, policy)
             outcomes[policy] = np.count_nonzero(demand.rate > capacity), *capacity.sum(axis=1) / 60
+        return outcomes, pairs.units.sum(axis=1), np.count_nonzero(pairs.units)
+
+    # All resources without load fare alike under a policy.
+    when_idle = {}
+
+    def work(timeline: Timeline, configured: dict | None) -> Iterator[tuple]:
+        today = ScalingPolicy(**configured) if configured else analysis.policy
+        tried = {} if (timeline.units > 0).any() else when_idle
+        if today not in tried:
+            tried[today] = try_policies(timeline, today)
+        outcomes, units, active_minutes = tried[today]
         read = np.array([timeline.capacity_throughout(side, span).sum() for side in (0, 1)])
         held = np.where(np.isnan(read), outcomes[today][1:], read)
-        load = (*pairs.units.sum(axis=1), *held, np.count_nonzero(pairs.units))
+        load = (*units, *held, active_minutes)
         yield from ((*load, *outcome, *astuple(policy)) for policy, outcome in outcomes.items())
 
     names = (*_RESOURCE_FIELDS, *_OPTION_FIELDS)
     columns = ", ".join(f"{name} {'bigint' if name.endswith('minutes') else 'double'}" for name in names)
-    options = F.collect_list(F.struct(*_OPTION_FIELDS)).alias("options")
+    options = F.sort_array(F.collect_list(F.struct(*_OPTION_FIELDS))).alias("options")
     return (
         for_each_resource(timelines.select("name", "timeline", "configured"), work, columns)
         .groupBy("name", base_table())
@@ -125,6 +138,24 @@ def _at_list_price(read_unit_hours: Column, write_unit_hours: Column) -> Column:
     return read_unit_hours * F.col("prices.read_unit_hour") + write_unit_hours * F.col("prices.write_unit_hour")
 
 
+def _cheapest_options(cases: Sequence[_Case]) -> Column:
+    """For each case, the place of the first of a resource's ``options`` with the lowest score."""
+    terms = [(offer.rates.read_unit_hour, offer.rates.write_unit_hour, *weights) for offer, *weights in cases]
+    read_price, write_price, factor, penalty = np.array(terms, dtype=float).T
+
+    @F.arrow_udf("array<int>")
+    def cheapest(options: pa.Array) -> pa.Array:
+        short_minutes, reads, writes = (field.to_numpy()[:, None] for field in options.flatten().flatten()[:3])
+        places = np.empty((len(options), len(factor)), np.int32)
+        for row, bounds in enumerate(pairwise([0, *np.cumsum(options.value_lengths().to_numpy()).tolist()])):
+            own = slice(*bounds)
+            scores = (reads[own] * read_price + writes[own] * write_price) * factor + short_minutes[own] * penalty
+            places[row] = (scores == np.fmin.reduce(scores)).argmax(axis=0)
+        return pa.ListArray.from_arrays(np.arange(len(options) + 1) * len(factor), places.ravel())
+
+    return cheapest("options")
+
+
 def _choose(resources: DataFrame, cases: Sequence[_Case]) -> tuple[DataFrame, DataFrame]:
     """For each ``case``, by its position: each resource's policy and each table's mode."""
 
@@ -134,11 +165,12 @@ def _choose(resources: DataFrame, cases: Sequence[_Case]) -> tuple[DataFrame, Da
         return F.struct(score.alias("score"), option.alias("option"))
 
     costs = {
-        "best": F.array_min(F.transform("options", scored)),
+        "best": scored(F.col("options")[F.col("place")]),
         "ondemand_cost": sum(F.col(f"{side}_units") * F.col(f"prices.{side}_per_million") for side in SIDES) / MILLION,
         "held_cost": _at_list_price(F.col("read_held"), F.col("write_held")),
     }
-    priced = resources.select("*", F.posexplode(_prices(cases)).alias("case", "prices")).withColumns(costs)
+    placed = resources.select("*", F.posexplode(_cheapest_options(cases)).alias("case", "place"))
+    priced = placed.withColumn("prices", _prices(cases)[F.col("case")]).withColumns(costs)
     chosen = priced.select("case", "name", "base_table_name", "ondemand_cost", "held_cost", "active_minutes", "best.*")
     tables = chosen.groupBy("case", "base_table_name").agg(
         (F.sum("score") < F.sum("ondemand_cost")).alias("provisioned"),
@@ -163,24 +195,36 @@ def _cases_within_budget(resources: DataFrame, offers: Sequence[Offer], allowed_
     return [_Case(*terms, high) for terms, (_, high) in brackets.items()]
 
 
+def fleet_levels(batches: Iterable[pa.RecordBatch], span: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """The capacity that packed resources hold together under their ``choices``, per case, side and hour."""
+    hours = np.arange(*span, HOUR)
+    levels = defaultdict(lambda: np.zeros(2 * len(hours)))
+    for batch in batches:
+        for timeline, choices in zip(unpack_timelines(batch["timeline"]), batch["choices"]):
+            demand, hourly = timeline.paired_by_clock(span).demand(), {}
+            cases, *columns = (field.to_numpy().tolist() for field in choices.values.flatten())
+            for case, policy in zip(cases, zip(*columns)):
+                if policy not in hourly:
+                    hourly[policy] = hold_capacity(demand, ScalingPolicy(*policy))[0].reshape(-1, 60).mean(axis=1)
+                levels[case] += hourly[policy]
+    slots = {"side_number": np.repeat([0, 1], len(hours)), "second": np.tile(hours, 2)}
+    for case, level in levels.items():
+        yield pa.record_batch({"trial": np.full(len(level), case, np.int32), **slots, "level": level})
+
+
 def _reservations(
     timelines: DataFrame, provisioned: DataFrame, cases: Sequence[_Case], lookback: Lookback
 ) -> dict[tuple[int, str], Row]:
     """The best reservation for each case and side, on the hourly capacity that the case would really hold."""
-    span = lookback.whole_hours
-
-    def work(timeline: Timeline, choices: list[dict]) -> Iterator[tuple]:
-        policies = {choice.pop("case"): ScalingPolicy(**choice) for choice in choices}
-        return trial_blocks(timeline, timeline.paired_by_clock(span), policies)
-
     choice = F.struct("case", *(f"option.{field}" for field in _POLICY_FIELDS))
     choices = provisioned.groupBy("name").agg(F.collect_list(choice).alias("choices"))
     chosen_timelines = timelines.select("name", "timeline").join(choices, "name")
     prices = _prices(cases)[F.col("trial")]
+    columns, span = "trial int, side_number bigint, second bigint, level double", lookback.whole_hours
     demand = (
-        label_hours(for_each_resource(chosen_timelines, work, f"trial int, {HOUR_COLUMNS}"))
+        label_hours(chosen_timelines.mapInArrow(lambda batches: fleet_levels(batches, span), columns))
         .groupBy("trial", "side", "ts")
-        .agg(F.sum("est_provisioned_unit").alias("level"))
+        .agg(F.sum("level").alias("level"))
         .groupBy("trial", "side")
         .agg(F.collect_list("level").alias("levels"))
         .withColumn("unit_hour", by_side(prices.read_unit_hour, prices.write_unit_hour))

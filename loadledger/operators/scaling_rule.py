@@ -27,9 +27,10 @@ FAST_DECREASES_PER_DAY = 4
 
 
 class Demand(NamedTuple):
-    """The rate of each minute, and what the rule sees during each *run* of minutes that look alike to it.
+    """The rate of each minute, and what the rule sees at the start of each *run* of minutes.
 
-    It does not depend on the policy. An idle stretch of any length is a single run.
+    Within a run the trailing peak stays the same and capacity can't rise, whatever the policy. An idle
+    stretch of any length is a single run.
     """
 
     rate: np.ndarray
@@ -61,26 +62,46 @@ def _moving_max(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _eventful_minutes(rate: np.ndarray, starts_day: np.ndarray) -> np.ndarray:
+    """All minutes but those so deep in an idle stretch that leaving them out changes no window."""
+    has_load = rate.any(axis=0, keepdims=True)
+    has_load[:, :1] = True
+    padded = np.concatenate([np.zeros((1, FALL_WINDOW + 1), bool), has_load], axis=1)
+    return np.flatnonzero(_moving_max(padded, FALL_WINDOW + 2)[0] | starts_day)
+
+
+def _may_rise(low: np.ndarray) -> np.ndarray:
+    """Capacity covers every recent ``low`` until that has left the trailing peak, so a smaller one can't raise it."""
+    earlier = np.concatenate([np.full((2, FALL_WINDOW), -np.inf), low], axis=1)[:, :-1]
+    # Rates this close may be rounded to the same need.
+    return low >= _moving_max(earlier, FALL_WINDOW) * (1 - 1e-9) - 1e-300
+
+
 def measure_demand(rate: np.ndarray, starts_day: np.ndarray, earlier_rate: np.ndarray | None = None) -> Demand:
     """Trailing windows over ``rate``. A resumed series passes its last ``FALL_WINDOW`` rates as ``earlier_rate``."""
     earlier_rate = rate[:, :0] if earlier_rate is None else earlier_rate
-    seen = earlier_rate.shape[1]
-    past = np.concatenate([np.full((2, FALL_WINDOW - seen), -np.inf), earlier_rate, rate], axis=1)[:, :-1]
+    seen, minutes = earlier_rate.shape[1], _eventful_minutes(rate, starts_day)
+    unseen = np.full((2, FALL_WINDOW - seen), -np.inf)
+    past = np.concatenate([unseen, earlier_rate, rate.take(minutes, axis=1)], axis=1)[:, :-1]
     recent = past[:, FALL_WINDOW - RISE_WINDOW :]
     low, high = -_moving_max(-recent, RISE_WINDOW), _moving_max(recent, RISE_WINDOW)
     low[:, : max(WARM_UP_MINUTES - seen, 0)] = -np.inf
     windows = np.concatenate([low, high, _moving_max(past, FALL_WINDOW)])
 
-    starts_run = starts_day.copy()
+    starts_run = starts_day[minutes]
     starts_run[:1] = True
-    starts_run[1:] |= (windows[:, 1:] != windows[:, :-1]).any(axis=0)
+    low_moved, high_moved, peak_moved = np.split(windows[:, 1:] != windows[:, :-1], 3)
+    may_rise = _may_rise(low)
+    starts_run[1:] |= (peak_moved | (may_rise[:, 1:] & (low_moved | high_moved | ~may_rise[:, :-1]))).any(axis=0)
     (runs,) = starts_run.nonzero()
-    return Demand(rate, runs, starts_day[runs], *windows.take(runs, axis=1).reshape(3, 2, -1))
+    return Demand(rate, minutes[runs], starts_day[minutes[runs]], *windows.take(runs, axis=1).reshape(3, 2, -1))
 
 
-def _by_minute(changes: dict[int, float], end: int) -> np.ndarray:
-    steps = np.array([*changes, end])
-    return np.array(list(changes.values())).repeat(steps[1:] - steps[:-1])
+def _by_minute(reads: dict[int, float], writes: dict[int, float], first: int, end: int) -> np.ndarray:
+    """Both sides' changes spread over the steps. They are laid end to end, so that one array is filled once."""
+    steps = np.array([*reads, *writes, end])
+    steps[len(reads) :] += end - first
+    return np.array([*reads.values(), *writes.values()]).repeat(steps[1:] - steps[:-1]).reshape(2, -1)
 
 
 def hold_capacity(
@@ -103,10 +124,15 @@ def hold_capacity(
     next_chance = max(read_fell_at, write_fell_at) + SLOW_DECREASE_WAIT if quota_spent else 0
     reads, writes = {first: read}, {first: write}
 
-    bounds = [*(demand.run_starts + first).tolist(), first + demand.rate.shape[1]]
-    triggers, raised = needed(demand.recent_low), needed(demand.recent_high)
-    lowered = np.maximum(needed(demand.trailing_peak), minimum)
-    runs = zip(bounds[1:], demand.starts_day.tolist(), *triggers.tolist(), *lowered.tolist())
+    triggers, lowered = needed(demand.recent_low), np.maximum(needed(demand.trailing_peak), minimum)
+    # Load that stays below the minimum changes nothing, so such a run is one with the run before it.
+    matters = demand.starts_day | (triggers >= np.minimum(minimum, [[read], [write]])).any(axis=0)
+    matters[1:] |= (lowered[:, 1:] != lowered[:, :-1]).any(axis=0)
+    matters[0] = True
+    (kept,) = matters.nonzero()
+    bounds = [*(demand.run_starts[kept] + first).tolist(), first + demand.rate.shape[1]]
+    triggers, lowered, raised = (rows.take(kept, axis=1) for rows in (triggers, lowered, needed(demand.recent_high)))
+    runs = zip(bounds[1:], demand.starts_day[kept].tolist(), *triggers.tolist(), *lowered.tolist())
     for run, (run_end, starts_day, read_trigger, write_trigger, read_lowered, write_lowered) in enumerate(runs):
         if starts_day:
             fast_decreases = next_chance = 0
@@ -116,7 +142,7 @@ def hold_capacity(
             write = writes[bounds[run]] = raised.item(1, run)
 
         while next_chance < run_end and (read_lowered < read or write_lowered < write):
-            step = max(bounds[run], next_chance)
+            step = next_chance if next_chance > bounds[run] else bounds[run]
             read_falls, write_falls = read_lowered < read, write_lowered < write
             if fast_decreases < FAST_DECREASES_PER_DAY:
                 read_falls &= step - read_fell_at >= FAST_DECREASE_WAIT
@@ -134,4 +160,4 @@ def hold_capacity(
             next_chance = step + (1 if fast_decreases < FAST_DECREASES_PER_DAY else SLOW_DECREASE_WAIT)
 
     after = ScalingState(bounds[-1], read, write, read_fell_at, write_fell_at, fast_decreases, write_has_turn)
-    return np.array([_by_minute(reads, bounds[-1]), _by_minute(writes, bounds[-1])]), after
+    return _by_minute(reads, writes, first, bounds[-1]), after
