@@ -59,7 +59,7 @@ def hourly_bill(sums: DataFrame, table_catalog: DataFrame, rates: RateCard) -> D
     billed = F.when(F.col("throughput_mode") == ONDEMAND_MODE, F.col("ondemand_cost"))
     return (
         sums.select("*", base_table())
-        .join(table_modes(table_catalog), "base_table_name", "left")
+        .join(table_modes(table_catalog).hint("shuffle_hash"), "base_table_name", "left")
         .select(
             "name",
             "side",
