@@ -170,8 +170,8 @@ def analysed_resources(spark: SparkSession, data_dir: str, analysis: Analysis =
 
 
 def consumed_sides(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
-    """The read minutes and the write minutes that the backtest starts from."""
-    minutes = Fleet(spark, data_dir, analysis).usage(CONSUMED.matches()).drop(*usage.CAPACITY_COLUMNS)
+    """The read minutes and the write minutes that the backtest starts from, clustered by resource."""
+    minutes = Fleet(spark, data_dir, analysis).usage_by_resource(CONSUMED.matches()).drop(*usage.CAPACITY_COLUMNS)
     return usage.long_loads(minutes)
 
 
@@ -182,7 +182,7 @@ def minute_rates(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAUL
 
 def ordered_minutes(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """Those minutes with each series in one partition and in time order."""
-    return consumed_sides(spark, data_dir, analysis).repartition("name").sortWithinPartitions("name", "side", "ts")
+    return consumed_sides(spark, data_dir, analysis).sortWithinPartitions("name", "side", "ts")
 
 
 def minute_positions(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
@@ -192,7 +192,7 @@ def minute_positions(spark: SparkSession, data_dir: str, analysis: Analysis = DE
 
 def paired_minutes(spark: SparkSession, data_dir: str, analysis: Analysis = DEFAULTS) -> DataFrame:
     """The i-th read minute of each resource beside its i-th write minute."""
-    minutes = consumed_sides(spark, data_dir, analysis).repartition("name")
+    minutes = consumed_sides(spark, data_dir, analysis)
     return series.align_by_position(minutes).where("paired").drop("paired")
 
 
