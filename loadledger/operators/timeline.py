@@ -7,6 +7,7 @@ calendar (20,160 rows for 14 days) and not by the resource's traffic.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from loadledger.operators.partitioning import cluster
 from loadledger.operators.scaling_rule import Demand, measure_demand
 from loadledger.operators.usage import CAPACITY_COLUMNS, UNIT_COLUMNS
 
+_MINUTES_AT_ONCE = 50_000
 _OUTPUT_BATCH_ROWS = 20_000
 _OUTPUT_BATCH_BLOCKS = 1_000
 
@@ -108,12 +110,15 @@ def explode_timelines(timelines: DataFrame) -> DataFrame:
 
 
 def unpack_timelines(timelines: pa.ListArray) -> Iterator[Timeline]:
-    """The timelines of a batch of packed rows; a null one is empty."""
-    seconds, *columns = (field.to_numpy(zero_copy_only=False) for field in timelines.flatten().flatten())
-    values = np.array(columns)
-    ends = np.cumsum(timelines.value_lengths().fill_null(0).to_numpy()).tolist()
-    for start, end in zip([0, *ends], ends):
-        yield sorted_timeline(seconds[start:end], values[:, start:end])
+    """The timelines of a batch of packed rows; a null one is empty. Only a few are copied out of it at a time."""
+    lengths = timelines.value_lengths().fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _MINUTES_AT_ONCE)) + 1
+    for first, last in pairwise([0, *cuts.tolist(), len(lengths)]):
+        fields = timelines[first:last].flatten().flatten()
+        seconds, *columns = (field.to_numpy(zero_copy_only=False) for field in fields)
+        values = np.array(columns)
+        for start, end in pairwise([0, *np.cumsum(lengths[first:last]).tolist()]):
+            yield sorted_timeline(seconds[start:end], values[:, start:end])
 
 
 def _as_batch(blocks: list[tuple], sizes: list[int], schema: pa.Schema) -> pa.RecordBatch:

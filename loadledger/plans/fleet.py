@@ -74,7 +74,7 @@ class Fleet:
 
     def timelines(self, only: Column | None = None) -> DataFrame:
         """The same usage with one row per resource, as the backtest takes it."""
-        return pack_timelines(self.usage(only))
+        return pack_timelines(self.usage_by_resource(only), clustered=True)
 
     def archived_usage(self) -> DataFrame:
         """Wide usage within the look-back from the long history of minute sums, which no metric catalog lists."""
