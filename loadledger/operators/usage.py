@@ -28,6 +28,7 @@ from loadledger.functions.metrics import (
     unit_of,
 )
 from loadledger.functions.names import belongs_to
+from loadledger.operators.partitioning import cluster
 
 UNIT_COLUMNS = ("read_units", "write_units")
 CAPACITY_COLUMNS = ("read_capacity", "write_capacity")
@@ -91,7 +92,7 @@ def side_loads(
 
 def series_minutes(samples: DataFrame, lookback: Lookback | None = None) -> DataFrame:
     """Minute ``side_loads``, partitioned by resource while still wide, for work on whole series."""
-    return long_loads(wide_loads(samples, MINUTE, lookback).repartition("name"))
+    return long_loads(cluster(wide_loads(samples, MINUTE, lookback), "name"))
 
 
 def side_hours(samples: DataFrame, *aggregates: Column, lookback: Lookback | None = None) -> DataFrame:
