@@ -8,6 +8,7 @@ then its level and slope within their uncertainty. Nothing limits how far it may
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -47,12 +48,20 @@ def _sum(values: np.ndarray) -> np.ndarray:
     return values.sum(axis=1, keepdims=True)
 
 
-def _explain(load: np.ndarray, weekdays: np.ndarray, groups: np.ndarray, sloped: bool) -> Explanations:
-    """Fit the level and the pattern in turns, for every day on which the last level may have begun."""
+def _explain(load: np.ndarray, weekdays: np.ndarray, kinds: list[tuple[np.ndarray, bool]]) -> Explanations:
+    """Fit the level and the pattern in turns, for every day on which the last level may have begun.
+
+    Each of ``kinds`` is a grouping of the weekdays and whether the level has a slope. All are fitted at once.
+    """
     days = np.arange(len(load))
-    least_days = MIN_DAYS_ON_TREND if sloped else MIN_DAYS_AT_LEVEL
-    first_days = np.array([0, *range(MIN_DAYS_AT_LEVEL, len(load) - least_days + 1)])
-    is_recent, is_alike = days >= first_days[:, None], groups[weekdays][:, None] == groups
+    least_days = (MIN_DAYS_ON_TREND if sloped else MIN_DAYS_AT_LEVEL for _, sloped in kinds)
+    beginnings = [[0, *range(MIN_DAYS_AT_LEVEL, len(load) - least + 1)] for least in least_days]
+    first_days, sizes = np.concatenate(beginnings), [len(first) for first in beginnings]
+    groups, sloped = (np.repeat(column, sizes, axis=0) for column in zip(*kinds))
+    rows_of_kind = [slice(*bounds) for bounds in pairwise([0, *np.cumsum(sizes).tolist()])]
+    alike_of_kind = [(grouping[weekdays][:, None] == grouping).astype(float) for grouping, _ in kinds]
+    alike_load = np.repeat([load @ is_alike for is_alike in alike_of_kind], sizes, axis=0)
+    is_recent = days >= first_days[:, None]
     pattern = np.ones((len(first_days), 7))
     for _ in range(4):
         weights, earlier = (pattern[:, weekdays] * chosen for chosen in (is_recent, ~is_recent))
@@ -60,22 +69,24 @@ def _explain(load: np.ndarray, weekdays: np.ndarray, groups: np.ndarray, sloped:
         spread = _sum(weights * (days - centre) ** 2)
         earlier_level = _ratio(_sum(load * ~is_recent), _sum(earlier))
         level = np.where(_sum(weights) > 0, _ratio(_sum(load * is_recent), _sum(weights)), earlier_level)
-        slope = sloped * _ratio(_sum(load * is_recent * (days - centre)), spread * (spread > 1))
+        slope = sloped[:, None] * _ratio(_sum(load * is_recent * (days - centre)), spread * (spread > 1))
         levels = np.where(is_recent, np.maximum(level + slope * (days - centre), 0), earlier_level)
-        pattern = _ratio(load @ is_alike, levels @ is_alike, otherwise=1.0)
+        alike_levels = np.concatenate([levels[rows] @ is_alike for rows, is_alike in zip(rows_of_kind, alike_of_kind)])
+        pattern = _ratio(alike_load, alike_levels, otherwise=1.0)
     fitted = levels * pattern[:, weekdays]
 
     # Square roots even out the noise of busy and quiet days, and allow for idle ones.
     misfit = ((np.sqrt(load) - np.sqrt(fitted)) ** 2).mean(axis=1) + _LEAST_NOISE**2 * load.mean()
     has_jumped = first_days > 0
-    parameters = len(set(groups)) + sloped + 2 * has_jumped
+    parameters = groups.max(axis=1) + 1 + sloped + 2 * has_jumped
     freedom = np.maximum(len(load) - parameters, 0.5)
     criterion = len(load) * np.log(misfit / freedom) + parameters * np.log(len(load))
     criterion += _CHANGE_PENALTY * (has_jumped.astype(int) + sloped)
     dispersion = 4 * (misfit * len(load) / freedom)[:, None] * level
-    errors = np.sqrt(_ratio(dispersion, _sum(weights))), sloped * np.sqrt(_ratio(dispersion, spread * (spread > 1)))
-    line = (column.ravel() for column in (centre, level, errors[0], slope, errors[1]))
-    return Explanations(criterion, first_days, np.tile(groups, (len(first_days), 1)), pattern, fitted, *line)
+    level_error = np.sqrt(_ratio(dispersion, _sum(weights)))
+    slope_error = sloped[:, None] * np.sqrt(_ratio(dispersion, spread * (spread > 1)))
+    line = (column.ravel() for column in (centre, level, level_error, slope, slope_error))
+    return Explanations(criterion, first_days, groups, pattern, fitted, *line)
 
 
 def draw_days(
@@ -92,8 +103,7 @@ def draw_days(
     weekdays, ahead = np.split((first_weekday + np.arange(known + horizon)) % 7, [known])
     groupings = [np.zeros(7, int), np.arange(7) // 5, np.arange(7)][: 1 + known // 7]
     shapes = (False, True) if known >= MIN_DAYS_ON_TREND and np.count_nonzero(load) >= MIN_USED_DAYS else (False,)
-    fits = (_explain(load, weekdays, groups, sloped) for groups in groupings for sloped in shapes)
-    every = Explanations(*map(np.concatenate, zip(*fits)))
+    every = _explain(load, weekdays, [(groups, sloped) for groups in groupings for sloped in shapes])
     odds = np.exp((every.criterion.min() - every.criterion) / 2)
     picks = random.choice(len(odds), futures, p=odds / odds.sum())
     drawn = Explanations(*(column[picks].reshape(futures, -1) for column in every))
@@ -104,8 +114,12 @@ def draw_days(
     expected = np.maximum(level + slope * (np.arange(known, known + horizon) - drawn.centre), 0)
     expected *= drawn.pattern[:, ahead] * drift / drift.mean()
 
-    is_alike = drawn.groups[:, ahead, None] == drawn.groups[:, None, weekdays]
-    chances = drawn.fitted[:, None] * (is_alike & (np.arange(known) >= drawn.first_day)[:, None])
-    chances = np.where(chances.any(axis=2, keepdims=True), chances, drawn.fitted[:, None]).cumsum(axis=2)
-    days = (chances[..., :-1] <= random.random((futures, horizon, 1)) * chances[..., -1:]).sum(axis=2)
-    return days, _ratio(expected, np.take_along_axis(drawn.fitted, days, axis=1))
+    # The chances of the observed days depend only on the explanation and the weekday, not on the future.
+    is_alike = every.groups[:, :, None] == every.groups[:, None, weekdays]
+    chances = every.fitted[:, None] * (is_alike & (np.arange(known) >= every.first_day[:, None])[:, None])
+    chances = np.where(chances.any(axis=2, keepdims=True), chances, every.fitted[:, None]).cumsum(axis=2)
+    by_day, cells = chances.reshape(-1, known).T, picks[:, None] * 7 + ahead
+    lots, days = random.random((futures, horizon)) * by_day[-1].take(cells), np.zeros((futures, horizon), int)
+    for up_to_day in by_day[:-1]:
+        days += up_to_day.take(cells) <= lots
+    return days, _ratio(expected, every.fitted.take(picks[:, None] * known + days))

@@ -48,28 +48,39 @@ def _resource_days(timelines: DataFrame, analysis: Analysis) -> DataFrame:
         shrunk = replace(policy, read_min=policy.read_min / scale, write_min=policy.write_min / scale)
         return hold_capacity(demand, shrunk)[0].reshape(2, days, -1).mean(axis=2) * 24 * scale
 
-    def work(timeline: Timeline) -> Iterator[tuple]:
+    def backtest(timeline: Timeline) -> tuple[np.ndarray, np.ndarray]:
+        """Units and backtested unit-hours, by side, load scale and day."""
         pairs = timeline.paired_by_clock(span)
         demand, daily_units = pairs.demand(), pairs.units.reshape(2, days, -1).sum(axis=2)
-        unit_hours = {scale: unit_hours_at(scale, demand) for scale in LOAD_SCALES}
+        units = np.stack([daily_units * scale for scale in LOAD_SCALES], axis=1)
+        return units, np.stack([unit_hours_at(scale, demand) for scale in LOAD_SCALES], axis=1)
+
+    when_idle = backtest(Timeline(np.empty(0, np.int64), np.empty((2, 0)), np.empty((2, 0))))
+    day, scale = np.tile(np.arange(days), len(LOAD_SCALES)), np.repeat(LOAD_SCALES, days)
+
+    def work(timeline: Timeline, autoscaled_sides: list[str] | None) -> Iterator[tuple]:
+        units, unit_hours = backtest(timeline) if (timeline.units > 0).any() else when_idle
         for side, label in enumerate(SIDES):
             held = timeline.capacity_throughout(side, span)
-            observed = unit_hours[1.0][side], held.reshape(days, -1).sum(axis=1), held[-1] * 24
-            for scale in LOAD_SCALES:
-                yield label, np.arange(days), scale, daily_units[side] * scale, unit_hours[scale][side], *observed
+            observed = unit_hours[side, _AS_OBSERVED, day], held.reshape(days, -1).sum(axis=1)[day], held[-1] * 24
+            autoscaled = label in (autoscaled_sides or ())
+            yield label, day, scale, units[side].ravel(), unit_hours[side].ravel(), *observed, autoscaled
 
     columns = (
         "side string, day int, scale double, units double, backtested double, "
-        "backtested_unscaled double, held double, last_held double"
+        "backtested_unscaled double, held double, last_held double, autoscaled boolean"
     )
     return for_each_resource(timelines, work, columns)
 
 
 def _table_days(timelines: DataFrame, settings: DataFrame, analysis: Analysis) -> DataFrame:
     """Per table, ``costs``: a flat array of the three costs for each day and, within it, each load scale."""
-    listed = settings.select(F.col("index_name").alias("name")).distinct()
-    autoscaled = settings.where((F.col("autoscaling_enabled") == AUTOSCALED) & PROVISIONED.matches()).select(
-        F.col("index_name").alias("name"), side_of_metric(), F.lit(True).alias("autoscaled")
+    is_autoscaled = (F.col("autoscaling_enabled") == AUTOSCALED) & PROVISIONED.matches()
+    # Settings are joined while a resource is one row, and not to each of its days and scales.
+    listed = (
+        settings.select(F.col("index_name").alias("name"), side_of_metric(), is_autoscaled.alias("autoscaled"))
+        .groupBy("name")
+        .agg(F.collect_set(F.when(F.col("autoscaled"), F.col("side"))).alias("autoscaled_sides"))
     )
     # Autoscaled capacity follows the load as the backtest does; fixed capacity stays where it was last seen.
     following = F.col("held") * F.try_divide("backtested", "backtested_unscaled")
@@ -81,7 +92,6 @@ def _table_days(timelines: DataFrame, settings: DataFrame, analysis: Analysis) -
     )
     return (
         _resource_days(timelines.join(listed, "name", "full"), analysis)
-        .join(autoscaled.distinct(), ["name", "side"], "left")
         .groupBy(base_table(), "day", "scale")
         .agg(F.array(*map(F.sum, costs)).alias("costs"))
         .groupBy("base_table_name")
@@ -96,9 +106,10 @@ def draw_months(
     load = costs[:, _AS_OBSERVED, COSTS.index("ondemand_cost")]
     days, factors = draw_days(load, first_weekday, horizon_days, months, random)
     scales = np.array(LOAD_SCALES)
-    above = np.searchsorted(scales[1:-1], factors) + 1
-    along = ((factors - scales[above - 1]) / (scales[above] - scales[above - 1]))[..., None]
-    return ((1 - along) * costs[days, above - 1] + along * costs[days, above]).sum(axis=1).T
+    below = np.searchsorted(scales[1:-1], factors.T)
+    along = (factors.T - scales[below]) / np.diff(scales)[below]
+    by_way, places = costs.reshape(-1, len(COSTS)).T, days.T * len(scales) + below
+    return ((1 - along) * by_way.take(places, axis=1) + along * by_way.take(places + 1, axis=1)).sum(axis=1)
 
 
 def _pays_off() -> Column:
