@@ -88,7 +88,8 @@ def test_counts_are_exact_and_no_score_depends_on_how_many_are_broadcast(spark):
 
 def test_an_unlisted_word_is_looked_up_once_for_many_texts(spark):
     first, second = "x" * 70, "y" * 70
-    docs = documents(spark, [(number, f"{first} {second} {first}") for number in range(50)]).coalesce(1)
+    docs = documents(spark, [(number, f"{first} {second} {first}") for number in range(50)])
+    docs = docs.select("doc_id", "text").coalesce(1)
     model = train_language_model(docs, 2, 1)
     assert _score_by_lexicon(docs, model).selectExpr("explode(new_words)").collect() == [(first,), (second,)]
     assert [row.n_known for row in score_documents(docs, model).collect()] == [4] * 50
