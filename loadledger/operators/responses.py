@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.metrics import is_usable
 from loadledger.functions.names import name_from_dimensions
+from loadledger.operators.partitioning import cluster
 from loadledger.operators.upserts import keep_latest
 
 POINT_KEY = ["name", "metric_name", "ts"]
@@ -16,15 +17,16 @@ POINT_COLUMNS = ["metric_name", "ts", "name", "unit"]
 FETCH_ORDER = ("fetched_at", "response_id")
 
 
-def flatten_responses(responses: DataFrame, carried: Sequence[str] = FETCH_ORDER) -> DataFrame:
+def flatten_responses(responses: DataFrame, carried: Sequence[str] = FETCH_ORDER, by_name: bool = False) -> DataFrame:
     """The usable points of every response, with the ``carried`` columns of the response.
 
     Times and units pair by position. Beyond the shorter list one of them is null, which drops the point.
+    With ``by_name``, the lists are first shuffled by resource, into partitions sized by the input.
     """
     results = responses.select(
         name_from_dimensions("dimensions").alias("name"), "metric_data_results", *carried
     ).select("name", F.inline("metric_data_results"), *carried)
-    points = results.select(
+    points = (cluster(results, "name") if by_name else results).select(
         "name",
         F.col("label").alias("metric_name"),
         F.inline(F.arrays_zip("timestamps", "units")).alias("ts", "unit"),
@@ -34,5 +36,8 @@ def flatten_responses(responses: DataFrame, carried: Sequence[str] = FETCH_ORDER
 
 
 def settled_points(responses: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
-    """One point per series and time: that of the last response in ``order``, then the highest unit."""
-    return keep_latest(flatten_responses(responses, order), POINT_KEY, [*order, "unit"])
+    """One point per series and time: that of the last response in ``order``, then the highest unit.
+
+    A few megabytes of responses hold millions of points, too many for the task that scans them to sort.
+    """
+    return keep_latest(flatten_responses(responses, order, by_name=True), POINT_KEY, [*order, "unit"])
